@@ -50,11 +50,13 @@ def shortest_text(number: Column) -> Column:
     """The shortest text that reads back as the same double: ``75.25``, ``100.0``, ``1.0E7``.
 
     A plain cast gives this below 10^15. Above that, Java before version 19 may print more digits
-    than needed, so the precision is found by trying.
+    than needed, so the precision is found by trying 15, 16 and 17 digits.
     """
+    # Those versions also round twice when they format a double that fits a bigint.
+    whole = F.when(number == F.rint(number), number.try_cast("bigint"))
     text = F.when(F.abs(number) < 1e15, number.cast("string"))
-    for digits in (14, 15, 16):
-        padded = F.format_string(f"%.{digits}E", number)
-        trimmed = F.regexp_replace(padded, r"(?<=[0-9])0*E\+", "E")
-        text = text.when(padded.try_cast("double") == number, trimmed)
+    for digits in (15, 16, 17):
+        pattern = F.lit(f"0.0{'#' * (digits - 2)}E0")
+        shown = F.coalesce(*(F.call_function("format_number", x, pattern) for x in (whole, number)))
+        text = text.when(shown.try_cast("double") == number, shown)
     return text

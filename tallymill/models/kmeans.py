@@ -112,6 +112,11 @@ class Round:
         """The centres at the end of the round."""
         return self.tally.after
 
+    def __str__(self) -> str:
+        state = "settled" if self.converged else "still moving"
+        cost = self.tally.costs_after.sum()
+        return f"{len(self.centers)} centres {state} in round {self.number}, cost {cost:.6g}"
+
 
 def nearest_center(centers: Centers) -> Column:
     """``struct<cid, distance>`` of the centre nearest to each row's ``vector``."""

@@ -1,14 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources import files
+from tallymill.sources.frames import small_frame
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -96,3 +101,34 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def corpus_of(spark: SparkSession, texts: dict[str, str]) -> DataFrame:
+    """``(doc, line_no, text)`` from each document's lines, given as one string."""
+    rows = [
+        (doc, number, line)
+        for doc, text in texts.items()
+        for number, line in enumerate(text.split("\n"), start=1)
+    ]
+    return small_frame(spark, rows, "doc string, line_no bigint, text string")
+
+
+@contextmanager
+def crash_before_commit(table: str) -> Iterator[None]:
+    """Let a table's data be written, but fail the journal entry that would make it count."""
+    write_small_file = files.write_small_file
+
+    def write_or_crash(spark, path, content):
+        if f"/{table}/" in path:
+            raise OSError("made-up crash")
+        write_small_file(spark, path, content)
+
+    with mock.patch.object(files, "write_small_file", write_or_crash):
+        yield

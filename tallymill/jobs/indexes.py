@@ -64,7 +64,7 @@ def write_index_segments(
     """
     segments = listing.select("doc", segment.alias("segment"))
     postings = term_frequency(join_lookup(corpus, segments, "doc"), line_terms, ["doc", "segment"])
-    return write_partitioned_table(postings, output, "segment")
+    return write_partitioned_table(postings, output, "segment", rebalance=False)
 
 
 def merge_index_segments(segments: DataFrame, output: str) -> DataFrame:

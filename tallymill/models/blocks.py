@@ -67,28 +67,29 @@ class SparseBlock:
 
     def __init__(self, vectors: pa.StructArray, width: int):
         indices = vectors.field("indices")
+        self.lengths = indices.value_lengths().to_numpy()
+        self.columns = indices.flatten().to_numpy().astype(np.intp)
+        self.values = vectors.field("values").flatten().to_numpy()
+        self._rows = np.repeat(np.arange(len(vectors)), self.lengths)
         self._n_rows = len(vectors)
         self._width = width
-        self._rows = np.repeat(np.arange(len(vectors)), indices.value_lengths())
-        self._columns = indices.flatten().to_numpy().astype(np.intp)
-        self._values = vectors.field("values").flatten().to_numpy()
 
     def project(self, directions: np.ndarray) -> np.ndarray:
         """The dot product of every row with every direction: ``A @ directions.T``."""
         products = np.empty((self._n_rows, len(directions)))
         for index, direction in enumerate(directions):
-            terms = self._values * direction[self._columns]
+            terms = self.values * direction[self.columns]
             products[:, index] = np.bincount(self._rows, terms, self._n_rows)
         return products
 
     def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
         """One sum of the rows for each column of weights: ``weights.T @ A``."""
-        scaled = (self._values * column[self._rows] for column in weights.T)
-        return np.stack([np.bincount(self._columns, values, self._width) for values in scaled])
+        scaled = (self.values * column[self._rows] for column in weights.T)
+        return np.stack([np.bincount(self.columns, values, self._width) for values in scaled])
 
     def squared_distances(self, centers: np.ndarray) -> np.ndarray:
         """The squared distance of every row from every centre."""
-        own = np.bincount(self._rows, self._values**2, self._n_rows)
+        own = np.bincount(self._rows, self.values**2, self._n_rows)
         return (own[:, None] - 2 * self.project(centers) + squared_norms(centers)).clip(min=0)
 
     def nearest(self, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +99,8 @@ class SparseBlock:
 
     def sums_by_label(self, labels: np.ndarray, n_labels: int) -> np.ndarray:
         """The sum of the rows with each label."""
-        cells = labels[self._rows] * self._width + self._columns
-        return np.bincount(cells, self._values, n_labels * self._width).reshape(-1, self._width)
+        cells = labels[self._rows] * self._width + self.columns
+        return np.bincount(cells, self.values, n_labels * self._width).reshape(-1, self._width)
 
 
 def block_of(vectors: pa.Array, width: int) -> DenseBlock | SparseBlock:

@@ -1,19 +1,29 @@
-"""Topics learned from word counts by Spark ML's latent Dirichlet allocation."""
+"""Topics learned from word counts by probabilistic latent semantic analysis (Hofmann, 1999).
 
+Each pass fits every document's mix to the current topics inside its task, and brings back only how
+much of each word went to each topic. Nothing is stored per document between passes. A small
+pseudo-count smooths both sides, as the priors of latent Dirichlet allocation do; Spark ML's LDA
+needs several times as long for the same number of passes over all documents.
+"""
+
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tallymill.models.blocks import SparseBlock, list_array
 from tallymill.models.document_matrix import DocumentMatrix, build_matrix
-from tallymill.models.passes import require_model_size
+from tallymill.models.passes import Passes, require_model_size
 from tallymill.operators.words import term_frequency
-from tallymill.sources.scratch import materialize, scratch_path
+from tallymill.sources.scratch import materialize
+
+PSEUDO_COUNT = 0.1
+STEPS_PER_DOCUMENT = 10
+DOCUMENTS_PER_BLOCK = 32
 
 
 class Topics(NamedTuple):
@@ -29,7 +39,7 @@ class Topics(NamedTuple):
 def fit_topics(
     corpus: DataFrame,
     n_topics: int = 8,
-    n_passes: int = 10,
+    n_passes: int = 12,
     min_percent: float = 1,
     max_percent: float = 50,
     seed: int = 0,
@@ -45,42 +55,57 @@ def fit_topics(
     n_docs = docs.count()
     in_range = (F.col("df") * 100).between(n_docs * min_percent, n_docs * max_percent)
     matrix = build_matrix(counts, in_range & (F.col("df") > 1), F.col("tf"), unit_length=False)
-    require_model_size(n_topics * matrix.width, "keep fewer words or ask for fewer topics")
+    topics = _learn(matrix, n_topics, n_passes, seed)
+
+    @F.arrow_udf("array<double>")
+    def mix_of(vectors: pa.Array) -> pa.Array:
+        mixes = [_fit_mixes(block, topics)[0] for block in _blocks(vectors, topics)]
+        return list_array(_as_shares(np.hstack(mixes).T))
 
-    even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    if matrix.width == 0:
-        weights, mixes = np.empty((n_topics, 0)), docs.withColumn("mix", even)
-    else:
-        features = _as_ml_vectors(matrix)
-        # Every step sees all documents, so the steps can be large from the start.
-        model = LDA(
-            k=n_topics, maxIter=n_passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed
-        ).fit(features)
-        weights = model.topicsMatrix().toArray().T
-        weights = weights / weights.sum(axis=1, keepdims=True)
-        inferred = model.transform(features).select(
-            "doc", vector_to_array("topicDistribution").alias("mix")
-        )
-        mixes = docs.join(inferred, "doc", "left").withColumn("mix", F.coalesce("mix", even))
+    fitted = matrix.rows.select("doc", mix_of("vector").alias("mix"))
+    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / n_topics), n_topics))
     return Topics(
-        matrix.word_weights(weights, "topic"),
-        mixes.select("doc", F.posexplode("mix").alias("topic", "share")),
+        matrix.word_weights(topics, "topic"),
+        docs.join(fitted, "doc", "left").select("doc", F.posexplode(mix).alias("topic", "share")),
     )
 
 
-def _as_ml_vectors(matrix: DocumentMatrix) -> DataFrame:
-    """Store the rows in the layout of Spark ML's sparse vectors and read them back as that type.
+def _learn(matrix: DocumentMatrix, n_topics: int, n_passes: int, seed: int) -> np.ndarray:
+    """One row of word probabilities per topic, by expectation-maximization from a random start."""
+    require_model_size(n_topics * matrix.width, "keep fewer words or ask for fewer topics")
+    topics = _as_shares(np.random.default_rng(seed).gamma(4, size=(n_topics, matrix.width)))
+    with Passes(matrix.rows.select("vector")) as passes:
+        for _ in range(n_passes if matrix.width else 0):
+            claimed = passes.sum(partial(_claimed_words, topics=topics), topics.shape)
+            topics = _as_shares(claimed + PSEUDO_COUNT)
+    return topics
 
-    SQL has no constructor for the type, and building it in Python would cost a call per row.
-    """
-    spark = matrix.rows.sparkSession
-    features = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(matrix.width).alias("size"),
-        "vector.indices",
-        "vector.values",
-    )
-    path = scratch_path(spark, "features")
-    matrix.rows.select("doc", features.alias("features")).write.parquet(path)
-    schema = StructType([matrix.rows.schema["doc"]]).add("features", VectorUDT())
-    return spark.read.schema(schema).parquet(path)
+
+def _as_shares(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
+
+
+def _blocks(vectors: pa.StructArray, topics: np.ndarray) -> Iterator[SparseBlock]:
+    """A few documents at a time, because the work arrays hold every count once per topic."""
+    for start in range(0, len(vectors), DOCUMENTS_PER_BLOCK):
+        yield SparseBlock(vectors.slice(start, DOCUMENTS_PER_BLOCK), topics.shape[1])
+
+
+def _fit_mixes(block: SparseBlock, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per topic, its weight in each document and the part of each word count that it claims."""
+    likelihoods = topics.take(block.columns, axis=1)
+    starts = np.cumsum(block.lengths) - block.lengths
+    mixes = np.ones((len(topics), len(starts)))
+    for _ in range(STEPS_PER_DOCUMENT):
+        claims = np.repeat(mixes, block.lengths, axis=1) * likelihoods
+        claims *= block.values / claims.sum(axis=0)
+        mixes = np.add.reduceat(claims, starts, axis=1) + PSEUDO_COUNT
+    return mixes, claims
+
+
+def _claimed_words(batch: pa.RecordBatch, topics: np.ndarray) -> np.ndarray:
+    totals = np.zeros(topics.shape)
+    for block in _blocks(batch["vector"], topics):
+        for total, claims in zip(totals, _fit_mixes(block, topics)[1]):
+            np.add.at(total, block.columns, claims)
+    return totals

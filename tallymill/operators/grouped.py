@@ -115,24 +115,25 @@ def collect_sorted(
     )
     oversized = sizes.where(F.col("_length") > max_length)
     if oversized.isEmpty():
-        return _collect_parts(rows.withColumn("part", F.lit(0)), key, columns, totals)
+        whole = _collect(rows, [key], columns, totals)
+        return whole.select(key, F.lit(0).alias("part"), "items", *totals)
 
     oversized = materialize(oversized)
     short = join_lookup(rows, oversized, key, "left_anti").withColumn("part", F.lit(0))
     long = secondary_sort(join_lookup(rows, oversized, key, "left_semi"), key, columns)
     long = long.withColumn("part", F.floor((F.col("place") - 1) / max_length).cast("int"))
-    parts = _collect_parts(short.unionByName(long.drop("place")), key, columns, totals)
+    parts = _collect(short.unionByName(long.drop("place")), [key, "part"], columns, totals)
     return join_lookup(parts, oversized, key, "left").select(
         key, "part", "items", *(F.coalesce(f"_whole_{name}", name).alias(name) for name in totals)
     )
 
 
-def _collect_parts(
-    rows: DataFrame, key: str, columns: Sequence[str], totals: dict[str, Column]
+def _collect(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], totals: dict[str, Column]
 ) -> DataFrame:
     return (
-        rows.repartitionByRange(key, "part")
-        .groupBy(key, "part")
+        rows.repartitionByRange(*keys)
+        .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(F.struct(*columns))).alias("items"),
             *(total.alias(name) for name, total in totals.items()),

@@ -25,28 +25,32 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
+def _field_bytes(prefix: str, struct: StructType) -> str:
+    quoted = (f"{prefix}`{name.replace('`', '``')}`" for name in struct.names)
+    sizes = (_value_bytes(value, field.dataType) for value, field in zip(quoted, struct))
+    return " + ".join([f"{_HEADER_BYTES}L", *sizes])
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
+    """SQL for the memory that a value takes in a row."""
     match data_type:
         case StringType() | BinaryType():
-            content = F.octet_length(value)
+            content = f"octet_length({value})"
         case StructType():
-            content = sum(
-                (_value_bytes(value[field.name], field.dataType) for field in data_type),
-                _HEADER_BYTES,
-            )
+            content = _field_bytes(f"{value}.", data_type)
         case ArrayType(elementType=element):
-            start = F.lit(_HEADER_BYTES).cast("bigint")
-            content = F.aggregate(value, start, lambda size, x: size + _value_bytes(x, element))
+            each = _value_bytes("item", element)
+            content = f"aggregate({value}, {_HEADER_BYTES}L, (size, item) -> size + {each})"
         case MapType(keyType=key, valueType=item):
-            content = _value_bytes(F.map_keys(value), ArrayType(key))
-            content += _value_bytes(F.map_values(value), ArrayType(item))
+            entry = StructType().add("key", key).add("value", item)
+            return _value_bytes(f"map_entries({value})", ArrayType(entry))
         case _:
-            return F.lit(_SLOT_BYTES)
-    return F.coalesce(content.cast("bigint"), F.lit(0)) + _SLOT_BYTES
+            return str(_SLOT_BYTES)
+    return f"{_SLOT_BYTES} + coalesce({content}, 0)"
 
 
 def _row_bytes(schema: StructType) -> Column:
-    return sum((_value_bytes(F.col(field.name), field.dataType) for field in schema), _HEADER_BYTES)
+    return F.expr(_field_bytes("", schema))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -92,9 +92,10 @@ def _tails(keywords: DataFrame) -> DataFrame:
 
 def _tiles(tails: DataFrame, n_related: int, tile_size: int) -> DataFrame:
     """``(word, tile, tile_reach, targets)``, the targets in name order."""
+    marked = tails.withColumn("digest", F.xxhash64("tail"))
     # One more than wanted, because a document may meet itself among them.
-    needed = first_per_group(tails, "tail", ["doc"], n_related + 1).drop("place")
-    ranked = secondary_sort(needed, "word", [F.desc("reach"), "doc"])
+    needed = first_per_group(marked, ["digest", "word", "reach"], ["doc"], n_related + 1)
+    ranked = secondary_sort(needed.select(tails.columns), "word", [F.desc("reach"), "doc"])
     return materialize(
         ranked.groupBy("word", F.floor((F.col("place") - 1) / tile_size).alias("tile")).agg(
             F.max("reach").alias("tile_reach"),

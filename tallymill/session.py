@@ -14,6 +14,11 @@ def local_session(cores: int | str = "*", memory: str = "4g", **settings: str) -
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        # On one machine most time goes into starting many short stages; these make that cheaper.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallymill")
     spark = builder.config(map=defaults | settings).getOrCreate()

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -34,8 +34,8 @@ class CorpusDirectory:
         )
 
     def listing(self) -> DataFrame:
-        """``(doc)`` for every visible file, empty ones too, from the listing Spark already has."""
-        names = ([unquote(path.rsplit("/", 1)[1])] for path in self._scan.inputFiles())
+        """``(doc)`` for every visible file, empty ones too."""
+        names = ([name] for name in files.scanned_names(self._scan))
         return small_frame(self._scan.sparkSession, names, "doc string").where(~is_hidden("doc"))
 
 

@@ -1,8 +1,9 @@
 """Folder checks and small metadata files, on any file system that Spark can read."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -39,6 +40,13 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def scanned_names(scan: DataFrame) -> list[str]:
+    """The base names of the files behind a DataFrame, from the listing that Spark already has."""
+    # DataFrame.inputFiles would fetch the paths from the JVM one call at a time.
+    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return [unquote(uri.rsplit("/", 1)[1]) for uri in uris.mkString(" ").split(" ") if uri]
+
+
 def count_entries(spark: SparkSession, path: str) -> int:
     """The number of files and subfolders in a folder, hidden ones included."""
     system, location = _locate(spark, path)

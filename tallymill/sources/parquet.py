@@ -15,12 +15,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return _read_back(rows, path)
 
 
-def write_partitioned_table(rows: DataFrame, path: str, column: str) -> DataFrame:
+def write_partitioned_table(
+    rows: DataFrame, path: str, column: str, rebalance: bool = True
+) -> DataFrame:
     """Write one subfolder per value of a column.
 
     Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+    It costs a shuffle, which is not worth it when the column has only a handful of values.
     """
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    arranged = rows.hint("rebalance", column) if rebalance else rows
+    arranged.write.partitionBy(column).parquet(path)
     return _read_back(rows, path).select(rows.columns)
 
 

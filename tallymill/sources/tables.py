@@ -26,9 +26,13 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. Larger inputs are not shuffled."""
+    """Spread a scan that would leave half the cores idle. Larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    splits = rows.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # Parquet divides only between row groups, so most splits of one large group are empty.
+        splits = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if splits > cores / 2 else rows.repartition(cores, *keys)
 
 
 def load_corpus(spark: SparkSession, folder: str) -> DataFrame:

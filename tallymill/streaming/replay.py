@@ -7,7 +7,6 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 
 from tallymill.sources import files
-from tallymill.sources.parquet import write_partitioned_table
 from tallymill.sources.scratch import scratch_path
 from tallymill.streaming.base import StreamJob
 
@@ -25,7 +24,7 @@ def replay(
     spark = rows.sparkSession
     folder = scratch_path(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    write_partitioned_table(rows.withColumn("delivery", delivery), waiting, "delivery")
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     deliveries = [name for name in files.names(spark, waiting) if name.startswith("delivery=")]
 
     files.make_folder(spark, inbox)

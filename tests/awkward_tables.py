@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 WORDS = [
-    *"the cat dog Cat cat, a,b bird. - -cat -- null NaN 1.50 x:1; #x 'q' é e\u0301 猫 😀 \uffff".split(),
+    *"the cat dog Cat cat, a,b bird. - -cat -- null NaN 1.50 x:1; #x 'q'".split(),
+    *["é", "e\u0301", "猫", "😀", "\uffff"],
     *['"', '""', '"open', "\\", "\\N", "\x00a", "a\x0bb", "a\xa0b", "a\x85", "\u2028", "a\ufeff"],
 ]
 SEPARATORS = [" "] * 8 + ["  ", "\t", ",", " , ", "\x0c", "\x0b"]

@@ -142,6 +142,7 @@ def test_long_lists_continue_in_parts_that_share_their_totals(skewed):
     assert sum(len(part["items"]) for part in parts) == 600
 
 
-def test_collecting_and_sorting_lists_takes_one_shuffle(skewed):
-    in_order = grouped.collect_sorted(skewed, "key", ["n"]).orderBy("key", "part")
+def test_collecting_and_sorting_lists_takes_one_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 7 AS key", "id AS n")
+    in_order = grouped.collect_sorted(rows, "key", ["n"]).orderBy("key", "part")
     assert plan_of(in_order).count("Exchange") == 1

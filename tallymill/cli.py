@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs import clustering, exports, text, text_sequence
+from tallymill.jobs import clustering, document_models, exports, loads, text, text_sequence
 from tallymill.plans.lookup import run_query
+from tallymill.streaming.inbox import run_stream
 
 COMMANDS: dict[str, Callable] = {
     "word-count": text.run_word_count,
@@ -15,11 +16,17 @@ COMMANDS: dict[str, Callable] = {
     "frequency-sort": text.run_frequency_sort,
     "tf-idf": text.run_tf_idf,
     "text-jobs": text_sequence.run_text_jobs,
+    "document-clusters": document_models.run_document_clusters,
+    "latent-factors": document_models.run_latent_factors,
+    "topics": document_models.run_topics,
     "nation-balance": exports.run_nation_balance,
     "top-orders": exports.run_top_orders,
     "validate": exports.run_validation,
+    "load-customers": loads.run_customer_load,
+    "load-orders": loads.run_order_load,
     "kmeans": clustering.run_kmeans,
     "initial-centers": clustering.run_initial_centers,
+    "stream": run_stream,
     "query": run_query,
 }
 

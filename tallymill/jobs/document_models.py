@@ -1,8 +1,11 @@
-"""Jobs that learn from a corpus and store the model beside what it says about each document."""
+"""Jobs that learn from a corpus and store the model beside what it says about each document.
+
+The vector models use the words found in at least ``min_percent`` of the documents.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import ranking_score
@@ -12,8 +15,9 @@ from tallymill.models.document_matrix import tf_idf_matrix
 from tallymill.models.factors import Factors, fit_factors, project_documents
 from tallymill.models.topics import fit_topics
 from tallymill.operators.grouped import first_per_group
-from tallymill.operators.words import documents
+from tallymill.operators.words import corpus_size, documents
 from tallymill.sources import files
+from tallymill.sources.corpus import CorpusDirectory
 from tallymill.sources.frames import small_frame
 from tallymill.sources.parquet import write_table
 from tallymill.sources.scratch import scratch_scope
@@ -27,20 +31,31 @@ def _leading_words(weights: DataFrame, group: str) -> DataFrame:
     return leading.select(group, "place", "term", "weight")
 
 
-def write_document_clusters(corpus: DataFrame, n_docs: int, output: str, k: int = 20) -> DataFrame:
+def write_document_clusters(
+    corpus: DataFrame, n_docs: int, output: str, k: int = 20, min_percent: float = 1.0
+) -> DataFrame:
     """Cluster the TF-IDF vectors. Writes ``centers``, ``leading_words`` and ``members``, and
     returns the last: ``(doc, cid, distance)``.
     """
     files.require_new(corpus.sparkSession, output)
     with scratch_scope():
-        clusters = cluster_documents(tf_idf_matrix(corpus, n_docs), k)
+        clusters = cluster_documents(tf_idf_matrix(corpus, n_docs, min_percent), k)
         centers = write_table(clusters.centers, f"{output}/centers")
         write_table(_leading_words(centers, "cid"), f"{output}/leading_words")
         return write_table(clusters.members, f"{output}/members")
 
 
+def run_document_clusters(
+    spark: SparkSession, corpus_dir: str, output: str, k: int = 20, min_percent: float = 1.0
+) -> None:
+    """Group the files of a directory into clusters by their words."""
+    directory = CorpusDirectory(spark, corpus_dir)
+    n_docs = corpus_size(directory.listing())
+    write_document_clusters(directory.lines(), n_docs, output, k, min_percent)
+
+
 def write_latent_factors(
-    corpus: DataFrame, n_docs: int, output: str, n_factors: int = 5
+    corpus: DataFrame, n_docs: int, output: str, n_factors: int = 5, min_percent: float = 1.0
 ) -> tuple[Factors, DataFrame]:
     """Factorize the TF-IDF matrix. Writes ``singular_values``, ``word_weights`` and ``documents``,
     and returns the factors and the last table: ``(doc, vector)``.
@@ -48,7 +63,7 @@ def write_latent_factors(
     spark = corpus.sparkSession
     files.require_new(spark, output)
     with scratch_scope():
-        matrix = tf_idf_matrix(corpus, n_docs)
+        matrix = tf_idf_matrix(corpus, n_docs, min_percent)
         factors = fit_factors(matrix, n_factors)
         values = enumerate(factors.singular_values.tolist(), start=1)
         write_table(
@@ -60,18 +75,36 @@ def write_latent_factors(
         return factors, write_table(project_documents(matrix, factors), f"{output}/documents")
 
 
-def write_topics(corpus: DataFrame, output: str, n_topics: int = 8) -> tuple[DataFrame, DataFrame]:
+def run_latent_factors(
+    spark: SparkSession, corpus_dir: str, output: str, n_factors: int = 5, min_percent: float = 1.0
+) -> None:
+    """Give each file of a directory a short dense vector."""
+    directory = CorpusDirectory(spark, corpus_dir)
+    n_docs = corpus_size(directory.listing())
+    write_latent_factors(directory.lines(), n_docs, output, n_factors, min_percent)
+
+
+def write_topics(
+    corpus: DataFrame, output: str, n_topics: int = 8, min_percent: float = 1.0
+) -> tuple[DataFrame, DataFrame]:
     """Learn topics. Writes ``words``, ``leading_words`` and ``mixes``, and returns the last two:
     ``(topic, place, term, weight)`` and ``(doc, topic, share)``.
     """
     files.require_new(corpus.sparkSession, output)
     with scratch_scope():
-        topics = fit_topics(corpus, n_topics)
+        topics = fit_topics(corpus, n_topics, min_percent=min_percent)
         words = write_table(topics.words, f"{output}/words")
         leading = write_table(_leading_words(words, "topic"), f"{output}/leading_words")
         return leading, write_table(topics.mixes, f"{output}/mixes")
 
 
+def run_topics(
+    spark: SparkSession, corpus_dir: str, output: str, n_topics: int = 8, min_percent: float = 1.0
+) -> None:
+    """Learn topics from the files of a directory."""
+    write_topics(CorpusDirectory(spark, corpus_dir).lines(), output, n_topics, min_percent)
+
+
 def write_genre_predictions(
     corpus: DataFrame, listing: DataFrame, train_before: date, output: str
 ) -> DataFrame:

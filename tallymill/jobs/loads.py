@@ -4,6 +4,8 @@ A load is a DataFrame of ``(line_id, landed_at, line)``. Loads may come in any o
 of times, and one that is stopped half way leaves the previous table readable.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallymill.operators.accounts import RECORD_VERSION
 from tallymill.operators.grouped import newer_rows
 from tallymill.sources import exports
 from tallymill.sources.scratch import materialize, scratch_scope
+from tallymill.sources.tables import EXPORT_LINES
 from tallymill.sources.versioned import MergedTable, PartitionedTable
 
 BAD_KEY = "bad_key"
@@ -37,7 +40,7 @@ def parse_keyed_customers(lines: DataFrame) -> DataFrame:
     return exports.also_reject(exports.parse_customers(lines), F.isnull("c_custkey"), BAD_KEY)
 
 
-class _CurrentRecords:
+class _CurrentRecords(ABC):
     KEY: str
     PARTITION: str
     SCHEMA: str
@@ -46,8 +49,9 @@ class _CurrentRecords:
         self._records = PartitionedTable(spark, f"{path}/records", self.SCHEMA, self.PARTITION)
         self._rejected = rejected_lines_table(spark, f"{path}/rejected")
 
+    @abstractmethod
     def _parse(self, lines: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The lines with ``reason`` and all columns of the table."""
 
     def load(self, lines: DataFrame) -> None:
         """Merge a load, rewriting only the partitions in which a record changes."""
@@ -107,3 +111,13 @@ class CurrentOrders(_CurrentRecords):
         parsed = exports.also_reject(exports.parse_orders(lines), F.col(self.KEY) == "", BAD_KEY)
         month = F.coalesce(month_of("o_orderdate"), F.lit("unknown"))
         return parsed.withColumn("order_month", month)
+
+
+def run_customer_load(spark: SparkSession, load: str, table_dir: str) -> None:
+    """Merge a Parquet load of raw customer lines into a table of current customers."""
+    CurrentCustomers(spark, table_dir).load(spark.read.schema(EXPORT_LINES).parquet(load))
+
+
+def run_order_load(spark: SparkSession, load: str, table_dir: str) -> None:
+    """Merge a Parquet load of raw order lines into a table of current orders."""
+    CurrentOrders(spark, table_dir).load(spark.read.schema(EXPORT_LINES).parquet(load))

@@ -44,13 +44,16 @@ def run_inverted_index(
     write_inverted_index(CorpusDirectory(spark, corpus_dir).lines(), output, postings_per_line)
 
 
-def run_frequency_sort(spark: SparkSession, index_dir: str, output: str) -> None:
-    """Sort the terms of a saved index by ascending average frequency.
+def run_frequency_sort(
+    spark: SparkSession, index_dir: str, output: str, descending: bool = False
+) -> None:
+    """Sort the terms of a saved index by average frequency, by default the lowest first.
 
     Writes ``term TAB avg_freq`` lines, ties in byte order of term.
     """
     averages = read_index_averages(spark, index_dir)
-    write_sorted_text(averages, output, ["term", "avg_freq"], order=["avg_freq", "term"])
+    by_average = F.desc("avg_freq") if descending else F.asc("avg_freq")
+    write_sorted_text(averages, output, ["term", "avg_freq"], order=[by_average, "term"])
 
 
 def write_tf_idf(corpus: DataFrame, n_docs: int, output: str, legacy: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.models import kmeans
 from tallymill.models.blocks import SparseBlock
 from tallymill.models.document_matrix import DocumentMatrix
+from tallymill.models.factors import fit_factors
 from tallymill.models.kmeans import Centers, Tally
 from tallymill.models.passes import require_model_size
 from tallymill.sources.frames import small_frame
@@ -37,7 +38,7 @@ def cluster_documents(
         nobody = small_frame(matrix.rows.sparkSession, [], "doc string, cid int, distance double")
         return DocumentClusters(nobody, matrix.word_weights(start.vectors, "cid"))
 
-    settled = _settle(matrix, start, restless_share)
+    settled = _settle(matrix, _main_themes_of(start, matrix, seed), restless_share)
     assigned_by, means = settled.before.vectors, settled.after.vectors
 
     @F.arrow_udf("cid int, distance double")
@@ -62,6 +63,18 @@ def _settle(matrix: DocumentMatrix, start: Centers, restless_share: float) -> Ta
     return settled
 
 
+def _main_themes_of(documents: Centers, matrix: DocumentMatrix, seed: int) -> Centers:
+    """Reduce starting documents to their part in the corpus's strongest factors, at unit length.
+
+    A single document is mostly its own rare words. As a centre it attracts nobody, and the first
+    cluster to grow swallows the corpus. A trace of the document stays to keep the centres distinct.
+    """
+    n_factors = max(1, len(documents) // 2)
+    directions = fit_factors(matrix, n_factors, tolerance=0.2, seed=seed).directions
+    themes = documents.vectors @ directions.T @ directions + 0.05 * documents.vectors
+    return Centers(documents.ids, themes / np.linalg.norm(themes, axis=1, keepdims=True))
+
+
 def _random_documents(matrix: DocumentMatrix, k: int, seed: int) -> Centers:
     """``k`` different document vectors; copies of a document get one chance between them.
 

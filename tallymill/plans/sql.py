@@ -1,4 +1,4 @@
-"""Common table expressions, in DuckDB's dialect, that the queries' reference SQL shares."""
+"""Common table expressions, in DuckDB's dialect, that the queries' equivalent SQL shares."""
 
 WORD = r"'[^ \t\r\n\f]+'"
 TERM = r"'[^, \t-\r]+'"

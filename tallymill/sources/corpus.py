@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import is_hidden
 from tallymill.sources import files
 from tallymill.sources.frames import small_frame
+from tallymill.sources.text import BYTE_ORDER_MARK
 
 LINES_PER_BLOCK = 4096
-BYTE_ORDER_MARK = "\ufeff"
 
 
 class CorpusDirectory:
     """The documents in a directory, listed once when it is opened."""
 
     def __init__(self, spark: SparkSession, path: str):
+        files.require_readable_names(spark, path)
         self._scan = spark.read.text(path)
 
     def lines(self) -> DataFrame:
@@ -95,7 +96,6 @@ def _write_files(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[p
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with system.open_output_stream(draft, compression=None) as stream:
             for block in blocks:
-                # Readers drop one leading mark, so text that starts with one needs a second.
                 if stream.tell() == 0 and block["content"].startswith(BYTE_ORDER_MARK):
                     stream.write(BYTE_ORDER_MARK.encode())
                 stream.write(block["content"].encode())

@@ -1,5 +1,6 @@
 """Folder checks and small metadata files, on any file system that Spark can read."""
 
+import os
 import uuid
 from urllib.parse import unquote
 
@@ -59,6 +60,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def require_readable_names(spark: SparkSession, path: str) -> None:
+    """Refuse a local folder some of whose files Java would skip for lack of a UTF-8 locale."""
+    if spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8":
+        return
+    scheme, _, local = qualified(spark, path).partition(":")
+    if scheme == "file" and os.path.isdir(local) and not all(map(str.isascii, os.listdir(local))):
+        raise ValueError(f"{path} has non-ASCII file names; start Spark with LC_ALL=C.UTF-8")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = _locate(spark, path)

@@ -22,8 +22,8 @@ class Journal:
 
     def latest(self) -> dict | None:
         """The newest entry, if any. An entry cut short by a crash never took effect."""
-        while files.exists(self._spark, self._file(self._last_number + 1)):
-            self._last_number += 1
+        while files.exists(self._spark, self._file(following := self._last_number + 1)):
+            self._last_number = max(self._last_number, following)
         for number in range(self._last_number, 0, -1):
             try:
                 return json.loads(files.read_small_file(self._spark, self._file(number)))
@@ -33,5 +33,6 @@ class Journal:
 
     def append(self, entry: dict) -> None:
         """Add an entry. Fails if someone else has added one since this journal was last read."""
-        files.write_small_file(self._spark, self._file(self._last_number + 1), json.dumps(entry))
-        self._last_number += 1
+        number = self._last_number + 1
+        files.write_small_file(self._spark, self._file(number), json.dumps(entry))
+        self._last_number = number

@@ -18,11 +18,25 @@ SCHEMAS = {
     "center_lines": "line_id bigint, line string",
 }
 
+# Operators call a document ``doc`` and its content ``text``, whether from a table or a file.
+RENAMED_COLUMNS = {
+    "corpus_files": {"file_name": "doc"},
+    "corpus_lines": {"file_name": "doc", "line": "text"},
+    "corpus_changes": {"file_name": "doc"},
+}
+
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    rows = reader.parquet(f"{folder}/{name}.parquet")
+    return rows.withColumnsRenamed(RENAMED_COLUMNS.get(name, {}))
+
+
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder and have the named table's columns."""
+    rows = spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
+    return rows.withColumnsRenamed(RENAMED_COLUMNS.get(name, {}))
 
 
 def use_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -37,16 +51,16 @@ def use_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def load_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus as ``(doc, line_no, text)``, one row per line."""
-    corpus = load_table(spark, folder, "corpus_lines").toDF("doc", "line_no", "text")
+    corpus = load_table(spark, folder, "corpus_lines")
     # Neighbouring lines stay together, which lets most counting finish before the next shuffle.
     return use_all_cores(corpus, "doc", F.shiftright("line_no", 9))
 
 
 def load_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus directory as ``(doc, modified_at, genre)``, hidden entries included."""
-    return load_table(spark, folder, "corpus_files").withColumnRenamed("file_name", "doc")
+    return load_table(spark, folder, "corpus_files")
 
 
 def load_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed as ``(change_id, doc, changed_at, deleted, body)``."""
-    return load_table(spark, folder, "corpus_changes").withColumnRenamed("file_name", "doc")
+    return load_table(spark, folder, "corpus_changes")

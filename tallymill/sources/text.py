@@ -9,6 +9,9 @@ from tallymill.sources import files
 
 TAB = "\t"
 
+# Readers drop this mark from the start of a file, so text that starts with one needs a second.
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder, as the column ``line``."""
@@ -31,6 +34,12 @@ def delimited_line(columns: Sequence[Column | str], separator: str = TAB) -> Col
     return F.concat_ws(separator, *fields)
 
 
+def _keep_leading_mark(line: Column) -> Column:
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    at_risk = (row_in_task == 0) & line.startswith(BYTE_ORDER_MARK)
+    return F.concat(F.when(at_risk, BYTE_ORDER_MARK).otherwise(""), line)
+
+
 def write_sorted_lines(
     rows: DataFrame, path: str, line: Column, order: Sequence[Column | str]
 ) -> None:
@@ -42,7 +51,7 @@ def write_sorted_lines(
     files.require_new(rows.sparkSession, path)
     (
         rows.orderBy(*order)
-        .select(line)
+        .select(_keep_leading_mark(line))
         .write.option("maxRecordsPerFile", 0)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .text(path)

@@ -2,10 +2,12 @@
 
 Overwriting a Parquet folder is not atomic. Here every change goes into a new folder, and a journal
 entry then lists the folders that make up the table. A job that dies half way leaves a folder that
-no entry names, so readers keep seeing the previous version. Nothing is ever deleted.
+no entry names, so readers keep seeing the previous version. Nothing is ever deleted here, since
+only the operator knows when the last reader of an old version is done; see `live_folders`.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
@@ -21,13 +23,21 @@ from tallymill.sources.parquet import write_partitioned_table
 COMPACT_AFTER = 8
 
 
-class _JournaledTable:
+class _JournaledTable(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._data = f"{path}/data"
         self._schema = StructType.fromDDL(schema)
         self._journal = Journal(spark, f"{path}/journal")
 
+    @abstractmethod
+    def _current_folders(self) -> Collection[str]:
+        """The folders of the latest version, relative to the data folder."""
+
+    def live_folders(self) -> list[str]:
+        """The Parquet folders that make up the table now. All others under ``data`` are spent."""
+        return [f"{self._data}/{folder}" for folder in self._current_folders()]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
 
@@ -60,6 +70,9 @@ class MergedTable(_JournaledTable):
     def _state(self) -> dict:
         return self._journal.latest() or {"appends_by_folder": {}, "batch_id": -1}
 
+    def _current_folders(self) -> Collection[str]:
+        return self._state()["appends_by_folder"]
+
     def _write(self, rows: DataFrame) -> str:
         folder = self._new_folder()
         self._conform(rows).write.parquet(f"{self._data}/{folder}")
@@ -71,7 +84,7 @@ class MergedTable(_JournaledTable):
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows, outdated ones included, for callers that filter before they merge."""
-        return self._scan(self._state()["appends_by_folder"])
+        return self._scan(self._current_folders())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add a change. A stream passes its batch id so that a repeated batch is left out."""
@@ -106,9 +119,12 @@ class PartitionedTable(_JournaledTable):
     def _folders_by_partition(self) -> dict[str, str]:
         return self._journal.latest() or {}
 
+    def _current_folders(self) -> Collection[str]:
+        return self._folders_by_partition().values()
+
     def read(self) -> DataFrame:
         """The current rows. A filter on the partition column skips the other folders."""
-        return self._scan(self._folders_by_partition().values())
+        return self._scan(self._current_folders())
 
     def replace_partitions(self, partitions: Collection, rows: DataFrame) -> None:
         """Make the rows the whole content of the given partitions, which may end up empty."""

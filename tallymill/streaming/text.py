@@ -13,6 +13,7 @@ from tallymill.operators.index import build_postings, term_averages
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.tfidf import top_keywords, with_scores
 from tallymill.operators.words import term_frequency, word_count
+from tallymill.sources.scratch import materialize
 from tallymill.sources.versioned import MergedTable
 from tallymill.streaming.base import StreamJob
 
@@ -107,7 +108,7 @@ class KeywordStream(StreamJob):
         repeats = join_lookup(tagged, arrived.select("change_id"), "change_id", "left_semi")
         unseen = arrived.join(repeats, "change_id", "left_anti")
 
-        counts = term_frequency(unseen, by=["change_id", "doc"])
+        counts = materialize(term_frequency(unseen, by=["change_id", "doc"]))
         counts = join_lookup(counts, self._statistics.frequencies, "term", "left").fillna({"df": 0})
         scores = with_scores(counts, self._statistics.n_docs)
         self.keywords.append(top_keywords(scores, self._n_keywords, by="change_id"), batch_id)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.cli import main
 from tallymill.jobs import document_models as jobs
 from tallymill.models import passes
 from tallymill.models.classifier import TextClassifier
@@ -18,7 +19,7 @@ from tallymill.plans import document_models, inputs
 from tallymill.sources.frames import small_frame
 from tallymill.sources.tables import load_corpus, load_listing
 from tests import brute_force
-from tests.support import corpus_of, rows_of, shared_tables
+from tests.support import corpus_of, rows_of, shared_tables, write_files
 
 
 def test_documents_lie_nearest_to_their_own_cluster_mean(spark, any_tables):
@@ -36,6 +37,13 @@ def test_documents_lie_nearest_to_their_own_cluster_mean(spark, any_tables):
     assert np.bincount(labels).max() <= 0.8 * len(rows)
 
 
+def test_no_start_lets_one_cluster_swallow_the_corpus(spark):
+    matrix = tf_idf_matrix(*inputs.corpus_and_size(spark, shared_tables("sf0.01")))
+    for seed in range(3):
+        sizes = Counter(row.cid for row in cluster_documents(matrix, seed=seed).members.collect())
+        assert max(sizes.values()) <= sizes.total() / 3
+
+
 def test_clusters_are_described_by_their_heaviest_words(spark, awkward_tables, tmp_path):
     corpus, n_docs = inputs.corpus_and_size(spark, awkward_tables)
     jobs.write_document_clusters(corpus, n_docs, f"{tmp_path}/o", k=3)
@@ -141,3 +149,13 @@ def test_documents_without_known_words_get_the_commonest_label(spark):
     assert rows_of(predicted) == [("empty", "tree"), ("new", "fish"), ("strange", "tree")]
     untrained = TextClassifier.train(corpus, examples.limit(0)).predict(corpus, asked)
     assert rows_of(untrained) == [("empty", None), ("new", None), ("strange", None)]
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [("document-clusters", "members"), ("latent-factors", "documents"), ("topics", "mixes")],
+)
+def test_models_of_a_directory_cover_every_file(spark, tmp_path, command, table):
+    texts = {"a": "oak elm", "b": "oak elm elm", "c": "cod eel", "d": "eel eel cod"}
+    main([command, write_files(tmp_path / "corpus", texts), f"{tmp_path}/out"])
+    assert {row.doc for row in spark.read.parquet(f"{tmp_path}/out/{table}").collect()} == {*texts}

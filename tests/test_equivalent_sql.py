@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same columns, types and rows as DuckDB."""
+"""Every query that has equivalent SQL gives the same columns, types and rows as DuckDB."""
 
 import pytest
 
@@ -16,7 +16,7 @@ from tallymill.plans import (
 )
 from tests.support import assert_matches_sql, settings, shared_tables
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     words.read_corpus: words.DIRECTORY_LINES_SQL,
     words.word_count_job: words.WORD_COUNT_SQL,
     words.tokenize_whitespace: words.WORD_OCCURRENCES_SQL,
@@ -76,16 +76,16 @@ REFERENCE_SQL = {
     streams.stream_cluster_traffic: streams.DAILY_TRAFFIC_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("query", REFERENCE_SQL, ids=lambda query: query.__name__)
+pytestmark = pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
 
 
 def test_on_generated_tables(spark, query):
     folder = shared_tables("sf0.001")
-    assert_matches_sql(query(spark, folder), REFERENCE_SQL[query], folder)
+    assert_matches_sql(query(spark, folder), EQUIVALENT_SQL[query], folder)
 
 
 @pytest.mark.usefixtures("little_memory", "many_partitions")
 def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_tables, query):
     foreign = {"spark.sql.ansi.enabled": False, "spark.sql.session.timeZone": "Pacific/Auckland"}
     with settings(spark, foreign):
-        assert_matches_sql(query(spark, awkward_tables), REFERENCE_SQL[query], awkward_tables)
+        assert_matches_sql(query(spark, awkward_tables), EQUIVALENT_SQL[query], awkward_tables)

@@ -124,7 +124,8 @@ def test_an_order_moves_between_months_and_other_months_are_left_alone(spark, tm
     table.load(second)
     stored_files = set(table.records().inputFiles())
     assert february < stored_files
-    table.load(second)
+    second.write.parquet(f"{tmp_path}/second")
+    main(["load-orders", f"{tmp_path}/second", str(tmp_path)])
     assert set(table.records().inputFiles()) == stored_files
 
     current = table.records().select("o_orderkey", "line_id", "order_month")
@@ -136,10 +137,11 @@ def test_a_stopped_load_leaves_the_previous_table_and_can_be_repeated(spark, tmp
     def names():
         return rows_of(CurrentCustomers(spark, str(tmp_path)).records().select("c_name"))
 
-    CurrentCustomers(spark, str(tmp_path)).load(load_of(spark, (1, 1, "1|Old||7||1|A|n")))
-    restated = load_of(spark, (2, 1, "+01|New||7||1|A|n"))
+    load_of(spark, (1, 1, "1|Old||7||1|A|n")).write.parquet(f"{tmp_path}/first")
+    load_of(spark, (2, 1, "+01|New||7||1|A|n")).write.parquet(f"{tmp_path}/restated")
+    main(["load-customers", f"{tmp_path}/first", str(tmp_path)])
     with crash_before_commit("records"), pytest.raises(OSError):
-        CurrentCustomers(spark, str(tmp_path)).load(restated)
+        main(["load-customers", f"{tmp_path}/restated", str(tmp_path)])
     assert names() == [("Old",)]
-    CurrentCustomers(spark, str(tmp_path)).load(restated)
+    main(["load-customers", f"{tmp_path}/restated", str(tmp_path)])
     assert names() == [("New",)]

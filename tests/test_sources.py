@@ -16,7 +16,7 @@ from tallymill.sources.corpus import CorpusDirectory, read_corpus, write_corpus
 from tallymill.sources.frames import small_frame
 from tallymill.sources.index_text import read_index_averages, read_index_postings
 from tallymill.sources.journal import Journal
-from tallymill.sources.text import write_sorted_text
+from tallymill.sources.text import BYTE_ORDER_MARK, read_lines, write_sorted_text
 from tests.support import assert_same_rows, corpus_of, rows_of, write_files, written_lines
 
 
@@ -74,6 +74,13 @@ def test_sorted_text_always_has_one_field_per_column(spark, tmp_path, separator,
         write_sorted_text(rows, str(tmp_path / "out"), ["k"], ["k"])
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_byte_order_mark_in_the_data_survives_at_the_start_of_a_file(spark, tmp_path):
+    marked = [(f"{BYTE_ORDER_MARK}{n}",) for n in range(20)]
+    write_sorted_text(small_frame(spark, marked, "v string"), f"{tmp_path}/out", ["v"], ["v"])
+    assert_same_rows(read_lines(spark, f"{tmp_path}/out"), marked)
+
+
 def test_a_result_table_is_external_and_takes_text_literally(spark, tmp_path):
     terms = ['"a', '""', "\\N", "null", "#x", "\x00a", "\x0b", "a\\"]
     folder = write_files(tmp_path / "an output", {"part-0": "".join(f"{t};1\n" for t in terms)})
@@ -152,7 +159,7 @@ def test_a_merged_table_compacts_and_skips_repeated_batches(spark, tmp_path, mon
     snapshot = table.read()
     table.compact()
     table.append(one, batch_id=4)
-    assert rows_of(table.read_unmerged()) == [("a", 5)]
+    assert rows_of(spark.read.parquet(*table.live_folders())) == [("a", 5)]
     table.append(one)
     assert rows_of(snapshot) == [("a", 5)]
 
@@ -166,3 +173,4 @@ def test_a_failed_write_leaves_a_partitioned_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "a:1"), (2, "b")]
     table.replace_partitions(["a:1", "c"], small_frame(spark, [(3, "c")], schema))
     assert rows_of(table.read()) == [(2, "b"), (3, "c")]
+    assert sorted(Path(folder).name for folder in table.live_folders()) == ["part=b", "part=c"]

@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.cli import main
 from tallymill.jobs.indexes import read_corpus_statistics, write_corpus_statistics
 from tallymill.models.kmeans import Centers
 from tallymill.plans import inputs, streams, words
 from tallymill.plans.results import money_as_double
 from tallymill.sources import exports as parsers
 from tallymill.sources.frames import small_frame
-from tallymill.sources.tables import EXPORT_LINES, load_changes, load_corpus, load_table
+from tallymill.sources.tables import EXPORT_LINES, SCHEMAS, load_changes, load_corpus, load_table
 from tallymill.streaming import exports, points, text
+from tallymill.streaming.inbox import run_stream
 from tests.support import assert_matches_sql, crash_before_commit, rows_of
 
 load_customers = partial(load_table, name="customer_tbl")
@@ -133,3 +135,13 @@ def test_centers_move_by_month_whatever_the_batches(spark, tmp_path):
     feed.put(lines_of(spark, (5, 1, "5\t90")))
     feed.run()
     assert rows_of(feed.open_job().result())[2] == (2, [90.0], 1)
+
+
+def test_each_run_over_an_inbox_takes_only_the_new_files(spark, tmp_path):
+    for total, line in enumerate(["a b", "a"], start=1):
+        delivery = small_frame(spark, [("doc", total, line)], SCHEMAS["corpus_lines"])
+        delivery.write.mode("append").parquet(f"{tmp_path}/inbox")
+        counts = run_stream(spark, "word-count", f"{tmp_path}/inbox", f"{tmp_path}/job")
+        assert rows_of(counts) == [("a", total), ("b", 1)]
+    with pytest.raises(SystemExit, match="needs a model"):
+        main(["stream", "kmeans", f"{tmp_path}/inbox", f"{tmp_path}/other"])

@@ -54,6 +54,13 @@ def test_inverted_index_and_frequency_sort(corpus, output):
     assert written_lines(f"{output}-sorted") == BY_FREQUENCY
 
 
+@pytest.mark.parametrize(("options", "expected"), [([], "bca"), (["--descending"], "abc")])
+def test_averages_sort_as_numbers(tmp_path, output, options, expected):
+    index = write_files(tmp_path / "index", {"part": "a\t10.00,x:10;\nc\t9.50,\nb\t9.50,\n"})
+    main(["frequency-sort", index, output, *options])
+    assert "".join(line[0] for line in written_lines(output)) == expected
+
+
 def test_a_list_too_long_for_one_line_continues_and_reads_back_whole(spark, corpus, output):
     main(["inverted-index", corpus, output, "--postings-per-line", "2"])
     continued = ["the\t1.67,a.txt:3;b.txt:1;", "the\t1.67,c.txt:1;"]

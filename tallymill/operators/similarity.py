@@ -6,8 +6,8 @@ Pairing up all documents that share a keyword is quadratic in the commonest keyw
    that keyword on, and the tail's length is its *reach*. At the first keyword that two documents
    share, their cosine is the dot product of their tails, so at most the product of their reaches.
    At later keywords the tails give less, hence the best score seen for a pair is its cosine.
-2. The tails at a keyword are cut into *tiles* of fixed size, longest reach first. Of equal tails,
-   as copies of a document have, only the few that could win a tie by name are needed.
+2. The tails at a keyword are cut into *tiles* of bounded size, longest reach first. Of equal
+   tails, as copies of a document have, only the few that could win a tie by name are needed.
 3. Every document probes the first tile of each of its keywords, which yields a floor under the
    score of its last neighbour.
 4. It then probes only those further tiles whose reach could still meet that floor.
@@ -17,10 +17,6 @@ linear unless very many distinct documents are nearly alike; then it grows, but
 spread over all executors.
 """
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +25,17 @@ from tallymill.operators.grouped import first_per_group
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import secondary_sort
 from tallymill.operators.tfidf import top_keywords
+from tallymill.operators.tile_products import best_in_tiles
 from tallymill.sources.scratch import materialize
 
-TILE_SIZE = 256
+TILE_SIZE = 128
 PROBES_PER_CHUNK = 1024
 
+# Tiles start small, since most probes need only the first, and double up to a full size.
+_GROWING_TILES = [1, 2, 4, 8]
+_UNITS_PER_FULL_TILE = 16
+_TILE_KEY = ["word", "tile"]
+
 # Scores are compared at six places, so one slightly under the floor can still win by name.
 _TIE_MARGIN = 2e-6
 
@@ -50,13 +52,16 @@ def related_documents(
     tiles = _tiles(tails, n_related, tile_size)
 
     first_probes = tails.withColumns({"tile": F.lit(0).cast("bigint"), "floor": F.lit(0.0)})
-    related = _best_partners(_probe(first_probes, tiles, n_related), n_related)
+    found = _probe(first_probes, tiles.where(F.col("tile") == 0), "holders", n_related)
+    related = _best_partners(found, n_related)
 
     further_tiles = tiles.where(F.col("tile") > 0)
     if not further_tiles.isEmpty():
         related = materialize(related)
         probes = _further_probes(tails, further_tiles, related, n_related)
-        found = _probe(probes, further_tiles, n_related)
+        demand = materialize(probes.groupBy(_TILE_KEY).agg(F.count("*").alias("n_probes")))
+        probes = join_lookup(probes, demand, _TILE_KEY, rows_per_key="n_probes")
+        found = _probe(probes, further_tiles.join(demand, _TILE_KEY), "n_probes", n_related)
         related = _best_partners(related.drop("place").unionByName(found), n_related)
     return related.select("doc", "place", "other_doc", "similarity")
 
@@ -91,13 +96,20 @@ def _tails(keywords: DataFrame) -> DataFrame:
 
 
 def _tiles(tails: DataFrame, n_related: int, tile_size: int) -> DataFrame:
-    """``(word, tile, tile_reach, targets)``, the targets in name order."""
+    """``(word, tile, holders, tile_reach, targets)``, the targets in name order.
+
+    A tile is named by where it starts, in units of ``tile_size``: 0, 1, 2, 4, 8, 16, 32, 48, ...
+    """
     marked = tails.withColumn("digest", F.xxhash64("tail"))
     # One more than wanted, because a document may meet itself among them.
     needed = first_per_group(marked, ["digest", "word", "reach"], ["doc"], n_related + 1)
     ranked = secondary_sort(needed.select(tails.columns), "word", [F.desc("reach"), "doc"])
+
+    unit = F.floor((F.col("place") - 1) / tile_size)
+    growing = (F.when(unit >= start, start) for start in _GROWING_TILES)
+    tile = F.greatest(unit - unit % _UNITS_PER_FULL_TILE, *growing)
     return materialize(
-        ranked.groupBy("word", F.floor((F.col("place") - 1) / tile_size).alias("tile")).agg(
+        ranked.groupBy("word", tile.alias("tile"), "holders").agg(
             F.max("reach").alias("tile_reach"),
             F.sort_array(F.collect_list(F.struct("doc", "tail"))).alias("targets"),
         )
@@ -119,27 +131,35 @@ def _further_probes(
         )
     )
     hopeless = F.filter("milestones", lambda m: m.tile_reach * F.col("reach") < F.col("floor"))
+    full_tiles = F.sequence(F.lit(0), "depth", F.lit(_UNITS_PER_FULL_TILE))
     return (
         join_lookup(tails, outlines, "word")
         .join(floors, "doc", "left")
         .fillna({"floor": 0.0})
         .withColumn("depth", F.coalesce(F.array_min(hopeless["tile"]) - 1, "last_tile"))
-        .where(F.col("depth") > 0)
-        .select(*tails.columns, "floor", F.explode(F.sequence(F.lit(1), "depth")).alias("tile"))
+        .withColumn("tile", F.explode(F.concat(F.lit(_GROWING_TILES), full_tiles)))
+        .where(F.col("tile").between(1, F.col("depth")))
+        .select("doc", "tail", "floor", "word", "tile")
     )
 
 
-def _probe(probes: DataFrame, tiles: DataFrame, n_related: int) -> DataFrame:
-    """``(doc, other_doc, similarity)``: the best few targets of each probe's tile."""
-    chunk = F.pmod(F.xxhash64("doc"), F.ceil(F.col("holders") / PROBES_PER_CHUNK))
-    chunks = probes.groupBy("word", "tile", chunk.alias("chunk")).agg(
-        F.collect_list(F.struct("doc", "tail", "floor")).alias("probes")
+def _probe(probes: DataFrame, tiles: DataFrame, n_probes: str, n_related: int) -> DataFrame:
+    """``(doc, other_doc, similarity)``: the best few targets of each probe's tile.
+
+    ``n_probes`` names the column, on both sides, that tells how many probes a tile gets.
+    """
+    chunk = F.pmod(F.xxhash64("doc"), F.ceil(F.col(n_probes) / PROBES_PER_CHUNK))
+    chunks = (
+        probes.withColumn("chunk", chunk)
+        .repartition(*_TILE_KEY, "chunk")
+        .groupBy(*_TILE_KEY, "chunk")
+        .agg(F.collect_list(F.struct("doc", "tail", "floor")).alias("probes"))
     )
     return (
-        join_lookup(chunks, tiles, ["word", "tile"])
+        join_lookup(chunks, tiles, _TILE_KEY, rows_per_key=n_probes)
         .select("probes", "targets")
         .mapInArrow(
-            lambda batches: _best_in_tiles(batches, n_related + 1),
+            lambda batches: best_in_tiles(batches, n_related + 1),
             "doc string, other_doc string, similarity double",
         )
         .where(F.col("doc") != F.col("other_doc"))
@@ -150,58 +170,3 @@ def _best_partners(pairs: DataFrame, n_related: int) -> DataFrame:
     cosines = pairs.groupBy("doc", "other_doc").agg(F.max("similarity").alias("similarity"))
     order = [ranking_score("similarity").desc(), "other_doc"]
     return first_per_group(cosines, "doc", order, n_related)
-
-
-class _TailLists:
-    """A column of lists of ``(doc, tail)``, flattened into numpy arrays."""
-
-    def __init__(self, column: pa.ListArray):
-        self.members = column.flatten()
-        tails = self.members.field("tail")
-        self.starts = np.r_[0, np.cumsum(column.value_lengths())]
-        self._owners = np.repeat(np.arange(len(tails)), tails.value_lengths())
-        self._entry_starts = np.searchsorted(self._owners, self.starts)
-        self._words = tails.flatten().field("word").to_numpy()
-        self._weights = tails.flatten().field("weight").to_numpy()
-
-    def _entries(self, row: int) -> slice:
-        return slice(self._entry_starts[row], self._entry_starts[row + 1])
-
-    def words(self, row: int) -> np.ndarray:
-        return np.unique(self._words[self._entries(row)])
-
-    def matrix(self, row: int, words: np.ndarray) -> np.ndarray:
-        """One list's tails as dense rows over the given sorted words."""
-        entries = self._entries(row)
-        columns = np.searchsorted(words, self._words[entries]).clip(max=len(words) - 1)
-        known = words[columns] == self._words[entries]
-        dense = np.zeros((self.starts[row + 1] - self.starts[row], len(words)))
-        lines = self._owners[entries] - self.starts[row]
-        dense[lines[known], columns[known]] = self._weights[entries][known]
-        return dense
-
-
-def _best_in_tiles(batches: Iterable[pa.RecordBatch], n_best: int) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        probes, targets = _TailLists(batch["probes"]), _TailLists(batch["targets"])
-        found = []
-        for row in range(len(batch)):
-            words = targets.words(row)
-            scores = probes.matrix(row, words) @ targets.matrix(row, words).T
-            n_probes, n_targets = scores.shape
-            kept = min(n_best, n_targets)
-            by_score_then_name = np.arange(n_targets) - np.rint(scores * 1e6) * n_targets
-            target = np.argpartition(by_score_then_name, kept - 1)[:, :kept].ravel()
-            probe = np.repeat(np.arange(n_probes), kept)
-            found.append(
-                (probe + probes.starts[row], target + targets.starts[row], scores[probe, target])
-            )
-        probe, target, similarity = map(np.concatenate, zip(*found))
-        useful = similarity >= probes.members.field("floor").to_numpy()[probe]
-        yield pa.record_batch(
-            {
-                "doc": probes.members.field("doc").take(probe[useful]),
-                "other_doc": targets.members.field("doc").take(target[useful]),
-                "similarity": similarity[useful],
-            }
-        )

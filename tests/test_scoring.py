@@ -148,6 +148,17 @@ def test_related_documents_are_exact_when_a_keyword_spans_many_tiles(spark, kind
     assert_same_rows(related, brute_force.nearest_by_cosine(vectors, 5))
 
 
+@pytest.mark.parametrize("tile_size", [2, similarity.TILE_SIZE])
+def test_related_documents_are_exact_for_long_and_varied_vectors(spark, tile_size):
+    draw = random.Random(0)
+    vectors = {
+        f"doc{doc}": {f"w{k}": draw.uniform(1, 3) for k in [*draw.sample(range(250), 18), 250]}
+        for doc in range(400)
+    }
+    related = similarity.related_documents(scores_of(spark, vectors), tile_size=tile_size)
+    assert_same_rows(related, brute_force.nearest_by_cosine(vectors, 5))
+
+
 @pytest.mark.parametrize("kind", ["copies", "one leading word"])
 def test_a_keyword_in_a_third_of_the_documents_costs_linear_work(spark, kind, monkeypatch):
     n_probes, probe = [], similarity._probe

@@ -117,15 +117,19 @@ def run_kmeans(
     return write_kmeans(lines, centers, output, tolerance, max_rounds, progress_dir)
 
 
-def write_labelled_points(points: DataFrame, centers: Centers, output: str) -> DataFrame:
+def write_labelled_points(
+    points: DataFrame, centers: Centers, output: str, key: str = "id"
+) -> DataFrame:
     """Fit the points, then write ``<output>/points``, partitioned by cid, and ``<output>/centers``.
 
-    Returns the stored points, which have gained ``cid`` and ``distance``.
+    A large cluster is divided into files by ranges of ``key``. Returns the stored points, which
+    have gained ``cid`` and ``distance``.
     """
     files.require_new(points.sparkSession, output)
     final = kmeans.fit(points, centers).centers
     write_centers(points.sparkSession, final, f"{output}/centers")
-    return write_partitioned_table(kmeans.assign(points, final), f"{output}/points", "cid")
+    labelled = kmeans.assign(points, final)
+    return write_partitioned_table(labelled, f"{output}/points", "cid", spread_by=key)
 
 
 def write_initial_centers(

@@ -46,7 +46,9 @@ class _CurrentRecords(ABC):
     SCHEMA: str
 
     def __init__(self, spark: SparkSession, path: str):
-        self._records = PartitionedTable(spark, f"{path}/records", self.SCHEMA, self.PARTITION)
+        self._records = PartitionedTable(
+            spark, f"{path}/records", self.SCHEMA, self.PARTITION, self.KEY
+        )
         self._rejected = rejected_lines_table(spark, f"{path}/rejected")
 
     @abstractmethod

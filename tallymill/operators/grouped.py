@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.fields import fail
 from tallymill.functions.numeric import exact_sum, is_finite
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_lookup, narrowed_to
 from tallymill.operators.ordering import Order, secondary_sort
 from tallymill.sources.scratch import materialize
 
@@ -84,11 +84,11 @@ def newer_rows(
 ) -> DataFrame:
     """The latest incoming row of each key, where it is newer than all stored rows of that key.
 
-    The stored row that it replaces is added as the struct ``previous``, null for a new key. The
-    stored side is cut down to the incoming keys before it is shuffled.
+    The stored row that it replaces is added as the struct ``previous``, null for a new key. When
+    few rows come in, the stored side is cut down to their keys before it is shuffled.
     """
     latest = latest_per_key(incoming, key, version)
-    affected = join_lookup(stored, latest.select(key), key, "left_semi")
+    affected = narrowed_to(stored, incoming.select(key))
     previous = latest_per_key(affected, key, version).select(key, F.struct("*").alias("previous"))
     previous_version = F.struct([F.col("previous")[name].alias(name) for name in version])
     return latest.join(previous, key, "left").where(

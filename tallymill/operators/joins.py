@@ -66,6 +66,16 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out rows whose key is not wanted, if that can be done without a shuffle.
+
+    This only saves work for a join that follows: with too many wanted keys, all rows stay.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return _join(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -113,7 +123,14 @@ def join_lookup(
 
 def _profile_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key of ``rows`` with its lookup rows if any, its row count and its lookup bytes."""
-    demand = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    profile = _join(demand, lookup.withColumn("_found", F.lit(True)), keys, "left")
-    key_bytes = F.sum(_row_bytes(lookup.schema)).over(Window.partitionBy(*keys))
-    return materialize(profile.withColumn("_bytes", key_bytes))
+    demand = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    offers = narrowed_to(lookup, demand.select(keys)).withColumn("_found", F.lit(True))
+    per_key = Window.partitionBy(*keys)
+    profile = offers.unionByName(demand, allowMissingColumns=True).withColumns(
+        {
+            "_rows": F.sum("_rows").over(per_key),
+            "_bytes": F.sum(_row_bytes(lookup.schema)).over(per_key),
+            "_absent": F.count("_found").over(per_key) == 0,
+        }
+    )
+    return materialize(profile.where(F.isnotnull("_rows") & (F.col("_found") | F.col("_absent"))))

@@ -88,8 +88,8 @@ def kmeans_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kmeans_label_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit, then store every point under its final cluster."""
     points, centers = _stored_points(spark, sf_dir), inputs.initial_centers(spark, sf_dir)
-    stored = clustering.write_labelled_points(points, centers, scratch_path(spark, "labelled"))
-    return stored.drop("vector")
+    output = scratch_path(spark, "labelled")
+    return clustering.write_labelled_points(points, centers, output, key="line_id").drop("vector")
 
 
 def kmeans_cluster_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,14 +16,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned_table(
-    rows: DataFrame, path: str, column: str, rebalance: bool = True
+    rows: DataFrame, path: str, column: str, spread_by: str | None = None
 ) -> DataFrame:
     """Write one subfolder per value of a column.
 
-    Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-    It costs a shuffle, which is not worth it when the column has only a handful of values.
+    Every task writes a file for each value that it holds, which suits a handful of values. With
+    ``spread_by``, a column that varies from row to row, the rows are first shuffled so that a small
+    partition becomes one file and a large one is still written by many tasks.
     """
-    arranged = rows.hint("rebalance", column) if rebalance else rows
+    arranged = rows.repartitionByRange(column, spread_by) if spread_by else rows
     arranged.write.partitionBy(column).parquet(path)
     return _read_back(rows, path).select(rows.columns)
 

@@ -112,9 +112,10 @@ class MergedTable(_JournaledTable):
 class PartitionedTable(_JournaledTable):
     """A table that is changed by rewriting some of its partitions, and read without merging."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str, key: str):
         super().__init__(spark, path, schema)
-        self.partition_by = partition_by
+        self._partition_by = partition_by
+        self._key = key
 
     def _folders_by_partition(self) -> dict[str, str]:
         return self._journal.latest() or {}
@@ -131,9 +132,10 @@ class PartitionedTable(_JournaledTable):
         replaced = {str(value) for value in partitions}
         folders = {k: v for k, v in self._folders_by_partition().items() if k not in replaced}
         written = self._new_folder()
-        write_partitioned_table(self._conform(rows), f"{self._data}/{written}", self.partition_by)
-        for name in files.names(self._spark, f"{self._data}/{written}"):
+        path = f"{self._data}/{written}"
+        write_partitioned_table(self._conform(rows), path, self._partition_by, spread_by=self._key)
+        for name in files.names(self._spark, path):
             column, _, value = name.partition("=")
-            if column == self.partition_by:
+            if column == self._partition_by:
                 folders[unquote(value)] = f"{written}/{name}"
         self._journal.append(folders)

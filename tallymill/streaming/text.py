@@ -10,7 +10,7 @@ from tallymill.functions.text import terms
 from tallymill.jobs.changes import DocumentCounts
 from tallymill.jobs.indexes import CorpusStatistics
 from tallymill.operators.index import build_postings, term_averages
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_lookup, narrowed_to
 from tallymill.operators.tfidf import top_keywords, with_scores
 from tallymill.operators.words import term_frequency, word_count
 from tallymill.sources.scratch import materialize
@@ -105,8 +105,8 @@ class KeywordStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.dropDuplicates(["change_id"])
         tagged = self.keywords.read().where(F.col("place") == 1).select("change_id")
-        repeats = join_lookup(tagged, arrived.select("change_id"), "change_id", "left_semi")
-        unseen = arrived.join(repeats, "change_id", "left_anti")
+        tagged = narrowed_to(tagged, batch.select("change_id"))
+        unseen = arrived.join(tagged, "change_id", "left_anti")
 
         counts = materialize(term_frequency(unseen, by=["change_id", "doc"]))
         counts = join_lookup(counts, self._statistics.frequencies, "term", "left").fillna({"df": 0})

@@ -10,8 +10,12 @@ from tests.support import settings, shared_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = local_session(cores=4, **warehouse)
+    for_tests = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The inputs are too small for Java's optimizing compiler to pay off.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+    }
+    session = local_session(cores=4, **for_tests)
     session.sparkContext.setLogLevel("OFF")
     return session
 

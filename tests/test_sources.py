@@ -166,7 +166,7 @@ def test_a_merged_table_compacts_and_skips_repeated_batches(spark, tmp_path, mon
 
 def test_a_failed_write_leaves_a_partitioned_table_as_it_was(spark, tmp_path):
     schema = "n int, part string"
-    table = versioned.PartitionedTable(spark, str(tmp_path), schema, "part")
+    table = versioned.PartitionedTable(spark, str(tmp_path), schema, "part", key="n")
     table.replace_partitions(["a:1", "b"], small_frame(spark, [(1, "a:1"), (2, "b")], schema))
     with pytest.raises(Exception, match="lost"):
         table.replace_partitions(["b"], table.read().withColumn("n", F.raise_error("lost")))

@@ -26,11 +26,6 @@ def words(text: Column | str) -> Column:
     return _matches(text, f"[^{WORD_SEPARATORS}]+")
 
 
-def has_word(text: Column | str) -> Column:
-    """Whether a text holds any word; false for null text."""
-    return F.coalesce(F.rlike(text, F.lit(f"[^{WORD_SEPARATORS}]")), F.lit(False))
-
-
 def terms(text: Column | str) -> Column:
     """The non-empty terms of a text, in order; null for null text."""
     return _matches(text, f"[^{TERM_SEPARATORS}]+")

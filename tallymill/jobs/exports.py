@@ -79,7 +79,7 @@ def run_top_orders(
 
 
 class Export(NamedTuple):
-    """The raw lines of an export, and the ``parse_*`` function that judges them."""
+    """The raw lines of an export, and the ``parse_*`` function that checks them."""
 
     name: str
     lines: DataFrame

@@ -62,7 +62,7 @@ def cluster_quality(points: DataFrame, tally: Tally) -> DataFrame:
     variances = tally.costs_after[used] / sizes
 
     @F.arrow_udf("cid bigint, squared double, silhouette double")
-    def judge(vectors: pa.Array) -> pa.Array:
+    def score(vectors: pa.Array) -> pa.Array:
         block = DenseBlock(vectors, means.shape[1])
         own = block.nearest(assigned_by)[0]
         squared = squared_norms(block.matrix - means[own])
@@ -79,7 +79,7 @@ def cluster_quality(points: DataFrame, tally: Tally) -> DataFrame:
         )
 
     return (
-        points.select(judge("vector").alias("point"))
+        points.select(score("vector").alias("point"))
         .select("point.*")
         .groupBy("cid")
         .agg(

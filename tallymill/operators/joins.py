@@ -93,6 +93,8 @@ def join_lookup(
     If the lookup was aggregated from ``rows``, name its count column in ``rows_per_key`` to save
     counting again. Both inputs may be read more than once, so store costly ones first.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be joined as {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how)

@@ -92,7 +92,8 @@ def _match_in_place(occurrences: DataFrame, phrases: DataFrame) -> DataFrame:
     """Compare a phrase with the line wherever its first term stands. No text is shuffled."""
     following = F.slice("tokens", F.col("pos") + 1, F.size("phrase"))
     anchored = occurrences.join(F.broadcast(phrases), F.col("term") == F.get("phrase", 0))
-    return anchored.where(following == F.col("phrase"))
+    # From a plain equality Spark would infer a null check that tokenizes every line again.
+    return anchored.where(following.eqNullSafe(F.col("phrase")))
 
 
 def _match_by_position(occurrences: DataFrame, phrases: DataFrame) -> DataFrame:

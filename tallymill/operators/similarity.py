@@ -28,12 +28,12 @@ from tallymill.operators.tfidf import top_keywords
 from tallymill.operators.tile_products import best_in_tiles
 from tallymill.sources.scratch import materialize
 
-TILE_SIZE = 128
+TILE_SIZE = 512
 PROBES_PER_CHUNK = 1024
 
 # Tiles start small, since most probes need only the first, and double up to a full size.
-_GROWING_TILES = [1, 2, 4, 8]
-_UNITS_PER_FULL_TILE = 16
+_GROWING_TILES = [1, 2]
+_UNITS_PER_FULL_TILE = 4
 _TILE_KEY = ["word", "tile"]
 
 # Scores are compared at six places, so one slightly under the floor can still win by name.
@@ -98,7 +98,7 @@ def _tails(keywords: DataFrame) -> DataFrame:
 def _tiles(tails: DataFrame, n_related: int, tile_size: int) -> DataFrame:
     """``(word, tile, holders, tile_reach, targets)``, the targets in name order.
 
-    A tile is named by where it starts, in units of ``tile_size``: 0, 1, 2, 4, 8, 16, 32, 48, ...
+    A tile is named by where it starts, in units of ``tile_size``: 0, 1, 2, 4, 8, 12, 16, ...
     """
     marked = tails.withColumn("digest", F.xxhash64("tail"))
     # One more than wanted, because a document may meet itself among them.

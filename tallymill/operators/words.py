@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import Tokenizer, has_word, is_hidden, words
+from tallymill.functions.text import Tokenizer, is_hidden, words
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import running_total
 from tallymill.sources.scratch import materialize
@@ -30,14 +30,15 @@ def tokenize(
     return corpus.select(*keep, F.explode(tokenizer("text")).alias("term"))
 
 
-def positioned_tokens(corpus: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def positioned_tokens(
+    corpus: DataFrame, tokenizer: Tokenizer, keep_rows_without: bool = False
+) -> DataFrame:
     """Each occurrence as ``pos`` and ``term``, beside the array ``tokens`` that it came from."""
     # For a plain explode Spark adds a filter on the array's size, which would tokenize twice more.
-    return (
-        corpus.withColumn("tokens", tokenizer("text"))
-        .select("*", F.posexplode_outer("tokens").alias("pos", "term"))
-        .where(F.isnotnull("pos"))
+    occurrences = corpus.withColumn("tokens", tokenizer("text")).select(
+        "*", F.posexplode_outer("tokens").alias("pos", "term")
     )
+    return occurrences if keep_rows_without else occurrences.where(F.isnotnull("pos"))
 
 
 def word_occurrences(corpus: DataFrame) -> DataFrame:
@@ -64,23 +65,23 @@ def term_totals(counts: DataFrame) -> DataFrame:
 
 def document_profile(listing: DataFrame, corpus: DataFrame) -> DataFrame:
     """Line and word figures for every listed document; all zero for an empty one."""
-    by_line = corpus.groupBy("doc").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(~has_word("text")).alias("n_wordless"),
-        F.max(F.char_length("text")).alias("longest_line"),
+    # A line without words comes out as one null term, and each line is counted at its first row.
+    occurrences = positioned_tokens(
+        corpus.withColumn("length", F.char_length("text")), words, keep_rows_without=True
     )
-    by_word = (
-        term_frequency(corpus)
-        .groupBy("doc")
-        .agg(F.sum("tf").alias("n_words"), F.count("*").alias("n_distinct"))
+    by_word = occurrences.groupBy("doc", "term").agg(
+        F.count("term").alias("tf"),
+        F.count_if(F.zeroifnull("pos") == 0).alias("n_lines"),
+        F.max("length").alias("length"),
     )
-    figures = ["n_lines", "n_wordless", "n_words", "n_distinct", "longest_line"]
-    return (
-        documents(listing)
-        .join(by_line, "doc", "left")
-        .join(by_word, "doc", "left")
-        .select("doc", *(F.coalesce(name, F.lit(0)).alias(name) for name in figures))
+    by_document = by_word.groupBy("doc").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum(F.when(F.isnull("term"), F.col("n_lines"))).alias("n_wordless"),
+        F.sum("tf").alias("n_words"),
+        F.count("term").alias("n_distinct"),
+        F.max("length").alias("longest_line"),
     )
+    return documents(listing).select("doc").join(by_document, "doc", "left").fillna(0)
 
 
 def top_words(corpus: DataFrame, limit: int = 100) -> DataFrame:

@@ -24,15 +24,27 @@ from tallymill.sources.parquet import write_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TEXT_MODULES = (words, index, scoring, search, document_models, estimates)
-_OTHER_MODULES = (exports, balances, orders, tables, clustering, streams)
+_QUERY_MODULES = (
+    words,
+    index,
+    scoring,
+    search,
+    document_models,
+    estimates,
+    exports,
+    balances,
+    orders,
+    tables,
+    clustering,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in _TEXT_MODULES + _OTHER_MODULES
+        for module in _QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -65,7 +65,9 @@ def _split_at_pipes(lines: DataFrame, text: Column, layout: dict) -> DataFrame:
     return _computed_once(lines, "_fields", F.split(text, r"\|")).withColumns(typed)
 
 
-def _judge(parsed: DataFrame, faults: dict[str, Column], fatal: Sequence[str] = ()) -> DataFrame:
+def _with_reason(
+    parsed: DataFrame, faults: dict[str, Column], fatal: Sequence[str] = ()
+) -> DataFrame:
     """Add the first fault that applies as ``reason``, and stop the job if it is a fatal one."""
     line = F.col("line")
     reason = F.lit(None).cast("string")
@@ -84,7 +86,7 @@ def parse_customers(lines: DataFrame, strict: bool = False) -> DataFrame:
         FIELD_COUNT: F.size("_fields") != len(CUSTOMER_FIELDS),
         BAD_NUMBER: F.isnull("c_nationkey") | F.isnull("c_acctbal"),
     }
-    return _judge(parsed, faults, fatal=[BAD_NUMBER] if strict else [])
+    return _with_reason(parsed, faults, fatal=[BAD_NUMBER] if strict else [])
 
 
 def parse_orders(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -97,7 +99,7 @@ def parse_orders(lines: DataFrame, strict: bool = False) -> DataFrame:
         FIELD_COUNT: n_fields < REQUIRED_ORDER_FIELDS,
         BAD_NUMBER: F.isnull("o_shippriority"),
     }
-    return _judge(parsed, faults, fatal=[BLANK, *faults] if strict else [])
+    return _with_reason(parsed, faults, fatal=[BLANK, *faults] if strict else [])
 
 
 def parse_vectors(lines: DataFrame, dimension: int = DEFAULT_DIMENSION) -> DataFrame:
@@ -113,7 +115,7 @@ def parse_vectors(lines: DataFrame, dimension: int = DEFAULT_DIMENSION) -> DataF
         DIMENSION: F.coalesce(F.array_size("vector"), F.size(numbers)) != dimension,
         BAD_NUMBER: F.isnull("id") | ~is_finite_vector(F.col("vector")),
     }
-    return _judge(parsed, faults)
+    return _with_reason(parsed, faults)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -2,6 +2,7 @@
 
 import json
 import re
+from functools import lru_cache, partial
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,8 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        # Entries never change, so the one read last need not be fetched again.
+        self._read = lru_cache(maxsize=1)(partial(files.read_small_file, spark))
         matches = (re.fullmatch(r"(\d+)\.json", name) for name in files.names(spark, path))
         self._last_number = max((int(match[1]) for match in matches if match), default=0)
 
@@ -26,7 +29,7 @@ class Journal:
             self._last_number = max(self._last_number, following)
         for number in range(self._last_number, 0, -1):
             try:
-                return json.loads(files.read_small_file(self._spark, self._file(number)))
+                return json.loads(self._read(self._file(number)))
             except json.JSONDecodeError:
                 continue
         return None

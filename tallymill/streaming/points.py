@@ -88,6 +88,7 @@ class MonthlyKMeansStream(StreamJob):
         state = self._state()
         lines = batch.withColumn("month", F.greatest(month_of("landed_at"), F.lit(state["month"])))
         for (month,) in sorted(lines.select("month").distinct().collect()):
+            # A repeated batch skips the months whose steps were saved before the crash.
             if (batch_id, month) > (state["batch_id"], state["month"]):
                 state = self._step(state, lines.where(F.col("month") == month), month)
                 self._journal.append(state | {"batch_id": batch_id})

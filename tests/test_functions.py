@@ -1,4 +1,4 @@
-"""Tokenizers, field formats and number formats."""
+"""Tokenizers, field formats and number formats. The damaged values are made up."""
 
 import math
 import random
@@ -41,7 +41,6 @@ def all_strings(alphabet: str, longest: int) -> list[str]:
 def test_the_two_tokenizers(spark, line, terms, words):
     assert evaluate(spark, text.line_terms, [line]) == [terms]
     assert evaluate(spark, text.words, [line]) == [words]
-    assert evaluate(spark, text.has_word, [line]) == [bool(words)]
 
 
 def test_line_terms_equal_a_split_without_trailing_empty_pieces(spark):

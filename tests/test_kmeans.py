@@ -233,6 +233,7 @@ def test_a_resumed_fit_repeats_no_round(spark, awkward_tables, tmp_path, monkeyp
 
 
 def test_from_files_to_centers_that_start_another_run(spark, tmp_path, capsys):
+    # Made-up files; the last point and two of the centre files are damaged on purpose.
     contents = {
         "points": "1\t0,0\n2\t0,2\n3\t10,0\n4\t10,2\n5\t5,1\n6\tNaN,1\n",
         "centers": "10\t100,100\n0\t0,1\n2\t10,1\n",

@@ -1,12 +1,14 @@
 """What holds for every named query."""
 
+import re
+
 import pytest
 
 from tallymill.cli import main
 from tallymill.plans.lookup import named_queries
 from tallymill.plans.tables import BALANCE_SUMS_SQL
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 # Without input, most queries give no rows. These report on jobs, sources or the one given centre.
 ROWS_WITHOUT_INPUT = {
@@ -38,6 +40,16 @@ def test_runs_on_empty_tables_and_leaves_nothing_in_the_session(spark, empty_tab
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name", ["document_profile", "search_phrase", "term_statistics", "tokenize_index"]
+)
+def test_the_text_is_read_and_tokenized_once(spark, awkward_tables, name):
+    plan = plan_of(named_queries()[name](spark, awkward_tables))
+    assert len(re.findall(r"FileScan parquet \[[^]]*line#", plan)) == 1
+    assert len(re.findall(r"regexp_extract_all\((text|line)#", plan)) == 1
+    assert "Python" not in plan
+
+
 def test_a_query_runs_from_the_command_line(spark, awkward_tables, tmp_path):
     main(["query", "group_sum", awkward_tables, "--output", f"{tmp_path}/out"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), BALANCE_SUMS_SQL, awkward_tables)

@@ -45,6 +45,11 @@ def test_join_lookup_keeps_a_hot_key_spread_within_the_budget(skewed, monkeypatc
     assert sent and all(map(joins.fits_broadcast, sent))
 
 
+def test_join_lookup_refuses_joins_that_keep_unmatched_lookup_rows(skewed):
+    with pytest.raises(ValueError, match="full"):
+        joins.join_lookup(skewed, skewed.select("key"), "key", "full")
+
+
 def test_the_size_check_counts_bytes_not_rows(spark):
     wide = "x" * 2000
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: 1000}):

@@ -159,6 +159,13 @@ def test_related_documents_are_exact_for_long_and_varied_vectors(spark, tile_siz
     assert_same_rows(related, brute_force.nearest_by_cosine(vectors, 5))
 
 
+@pytest.mark.usefixtures("little_memory", "many_partitions")
+def test_related_documents_are_exact_when_the_tiles_cannot_be_broadcast(spark):
+    vectors = keyword_vectors("ties", 120)
+    related = similarity.related_documents(scores_of(spark, vectors), tile_size=3)
+    assert_same_rows(related, brute_force.nearest_by_cosine(vectors, 5))
+
+
 @pytest.mark.parametrize("kind", ["copies", "one leading word"])
 def test_a_keyword_in_a_third_of_the_documents_costs_linear_work(spark, kind, monkeypatch):
     n_probes, probe = [], similarity._probe

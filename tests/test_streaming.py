@@ -1,4 +1,7 @@
-"""Streams give the batch result in any arrival order, and across crashes at the worst moments."""
+"""Streams give the batch result in any arrival order, and across crashes at the worst moments.
+
+The records and the crashes are made up for the tests.
+"""
 
 from datetime import datetime
 from functools import partial

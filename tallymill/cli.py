@@ -6,7 +6,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs import clustering, document_models, exports, loads, text, text_sequence
+from tallymill.jobs import (
+    clustering,
+    document_models,
+    exports,
+    indexes,
+    loads,
+    search,
+    text,
+    text_sequence,
+)
 from tallymill.plans.lookup import run_query
 from tallymill.streaming.inbox import run_stream
 
@@ -16,6 +25,10 @@ COMMANDS: dict[str, Callable] = {
     "frequency-sort": text.run_frequency_sort,
     "tf-idf": text.run_tf_idf,
     "text-jobs": text_sequence.run_text_jobs,
+    "corpus-statistics": indexes.run_corpus_statistics,
+    "search-index": search.run_search_index,
+    "search": search.run_search,
+    "related-documents": search.run_related_documents,
     "document-clusters": document_models.run_document_clusters,
     "latent-factors": document_models.run_latent_factors,
     "topics": document_models.run_topics,

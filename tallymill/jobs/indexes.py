@@ -12,8 +12,9 @@ from tallymill.operators.grouped import collect_sorted
 from tallymill.operators.index import build_postings
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows
-from tallymill.operators.words import term_frequency
+from tallymill.operators.words import corpus_size, term_frequency
 from tallymill.sources import files
+from tallymill.sources.corpus import CorpusDirectory
 from tallymill.sources.frames import small_frame
 from tallymill.sources.parquet import write_partitioned_table, write_sorted_table, write_table
 from tallymill.sources.scratch import materialize
@@ -37,6 +38,12 @@ def write_corpus_statistics(corpus: DataFrame, n_docs: int, output: str) -> None
     write_table(small_frame(spark, [[n_docs]], "n_docs bigint"), f"{output}/size")
 
 
+def run_corpus_statistics(spark: SparkSession, corpus_dir: str, output: str) -> None:
+    """Store the statistics of a directory that the keywords stream scores against."""
+    directory = CorpusDirectory(spark, corpus_dir)
+    write_corpus_statistics(directory.lines(), corpus_size(directory.listing()), output)
+
+
 def read_corpus_statistics(spark: SparkSession, path: str) -> CorpusStatistics:
     """Open what `write_corpus_statistics` stored."""
     size = spark.read.schema("n_docs bigint").parquet(f"{path}/size")

@@ -64,7 +64,8 @@ class _CurrentRecords(ABC):
             versions = stored.select(self.KEY, *RECORD_VERSION, self.PARTITION)
             changes = materialize(newer_rows(incoming, versions, self.KEY, RECORD_VERSION))
 
-            # A record may move, so the partition that it leaves is rewritten too.
+            # A record may move, so the partition that it leaves is rewritten too. Only the names
+            # of the partitions are fetched, and their number does not depend on that of the rows.
             homes = F.array_compact(F.array(self.PARTITION, f"previous.{self.PARTITION}"))
             touched = [row[0] for row in changes.select(F.explode(homes)).distinct().collect()]
             if touched:

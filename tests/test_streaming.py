@@ -16,7 +16,8 @@ from tallymill.jobs.indexes import read_corpus_statistics, write_corpus_statisti
 from tallymill.models.kmeans import Centers
 from tallymill.plans import inputs, streams, words
 from tallymill.plans.results import money_as_double
-from tallymill.sources import exports as parsers
+from tallymill.sources import files
+from tallymill.sources.exports import parse_vectors, rejected_records
 from tallymill.sources.frames import small_frame
 from tallymill.sources.tables import EXPORT_LINES, SCHEMAS, load_changes, load_corpus, load_table
 from tallymill.streaming import exports, points, text
@@ -91,7 +92,7 @@ def test_cluster_traffic_sets_each_invalid_line_aside_once(spark, awkward_tables
     centers = inputs.initial_centers(spark, awkward_tables)
     job = deliver_with_a_crash(Feed(spark, tmp_path, points.ClusterTrafficStream, centers), lines)
     assert_matches_sql(job.result(), streams.DAILY_TRAFFIC_SQL, awkward_tables)
-    invalid = parsers.rejected_records(parsers.parse_vectors(lines))
+    invalid = rejected_records(parse_vectors(lines))
     assert rows_of(job.rejected.read()) == rows_of(invalid)
 
 
@@ -140,6 +141,24 @@ def test_centers_move_by_month_whatever_the_batches(spark, tmp_path):
     assert rows_of(feed.open_job().result())[2] == (2, [90.0], 1)
 
 
+def test_a_crash_between_two_months_of_one_batch_counts_neither_twice(spark, tmp_path):
+    initial = Centers(np.arange(2), np.array([[0.0], [10.0]]))
+    feed = Feed(spark, tmp_path, points.MonthlyKMeansStream, initial)
+    feed.put(lines_of(spark, (1, 1, "1\t4"), (2, 2, "2\t6"), (3, 3, "3\t9")))
+    write_small_file = files.write_small_file
+
+    def crash_on_third_step(spark, path, content):
+        if path.endswith("3.json"):
+            raise OSError("made-up crash")
+        write_small_file(spark, path, content)
+
+    with mock.patch.object(files, "write_small_file", crash_on_third_step):
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            feed.run()
+    feed.run()
+    assert rows_of(feed.open_job().result()) == [(0, [5.0], 2), (1, [9.0], 1)]
+
+
 def test_each_run_over_an_inbox_takes_only_the_new_files(spark, tmp_path):
     for total, line in enumerate(["a b", "a"], start=1):
         delivery = small_frame(spark, [("doc", total, line)], SCHEMAS["corpus_lines"])

@@ -1,13 +1,16 @@
 """The text jobs from directory to written lines, run through the command line."""
 
 import math
+import re
 
 import pytest
 
 from tallymill.cli import main
 from tallymill.jobs import text_sequence
+from tallymill.jobs.indexes import read_corpus_statistics
+from tallymill.jobs.search import run_search
 from tallymill.sources.index_text import read_index_postings
-from tests.support import rows_of, write_files, written_lines
+from tests.support import assert_same_rows, rows_of, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark", "many_partitions")
 
@@ -115,6 +118,23 @@ def test_the_sort_needs_a_finished_index(tmp_path, output):
         main(["frequency-sort", str(tmp_path / "index"), output])
 
 
+def test_searching_a_stored_index(spark, corpus, output, capsys):
+    main(["search-index", corpus, output])
+    main(["search", output, "dog -Cat"])
+    assert re.findall(r"\w\.txt", capsys.readouterr().out) == ["b.txt"]
+    ranked = run_search(spark, output, "the bird.", ranked=True).collect()
+    assert [row.doc for row in ranked] == ["c.txt", "b.txt", "a.txt"]
+
+
+def test_related_files_and_statistics_of_a_directory(spark, tmp_path, output):
+    corpus = write_files(tmp_path / "in", {"a": "oak elm", "b": "elm oak", "c": "eel", "d": ""})
+    main(["related-documents", corpus, output])
+    assert_same_rows(spark.read.parquet(output), [("a", 1, "b", 1.0), ("b", 1, "a", 1.0)])
+    main(["corpus-statistics", corpus, f"{output}-statistics"])
+    frequencies, n_docs = read_corpus_statistics(spark, f"{output}-statistics")
+    assert (rows_of(frequencies), n_docs) == ([("eel", 1), ("elm", 2), ("oak", 2)], 4)
+
+
 def test_a_restart_redoes_only_unfinished_jobs(spark, corpus, tmp_path, output, monkeypatch):
     def die_half_way(corpus, n_docs, folder):
         write_files(tmp_path / "output" / "tf_idf", {"part-00000": "a.txt, th"})

@@ -42,8 +42,11 @@ def term_averages(postings: DataFrame) -> DataFrame:
 
 def with_term_averages(postings: DataFrame) -> DataFrame:
     """Add each term's ``df`` and ``avg_freq`` to stored postings."""
-    averages = materialize(term_averages(postings).drop("total"))
-    return join_lookup(postings, averages, "term", rows_per_key="df")
+    # Most terms have a single posting, which is its own average, so the lookup omits them.
+    shared = materialize(term_averages(postings).where(F.col("df") > 1).drop("total"))
+    return join_lookup(postings, shared, "term", "left", rows_per_key="df").withColumns(
+        {"df": F.coalesce("df", F.lit(1)), "avg_freq": F.coalesce("avg_freq", "tf")}
+    )
 
 
 def posting_lists(postings: DataFrame, max_length: int = MAX_LIST_LENGTH) -> DataFrame:

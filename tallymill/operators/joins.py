@@ -91,7 +91,8 @@ def join_lookup(
     Null keys match each other.
 
     If the lookup was aggregated from ``rows``, name its count column in ``rows_per_key`` to save
-    counting again. Both inputs may be read more than once, so store costly ones first.
+    counting again; it may then lack only rare keys. Both inputs may be read more than once, so
+    store costly ones first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")

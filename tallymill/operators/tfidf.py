@@ -25,11 +25,6 @@ def with_idf(frequencies: DataFrame, n_docs: int) -> DataFrame:
     return frequencies.withColumn("idf", inverse_document_frequency(F.col("df"), n_docs))
 
 
-def with_scores(counts: DataFrame, n_docs: int) -> DataFrame:
-    """Replace ``df`` by ``idf`` and ``tfidf`` in rows that also have ``tf``."""
-    return with_idf(counts, n_docs).withColumn("tfidf", F.col("tf") * F.col("idf")).drop("df")
-
-
 def term_statistics(corpus: DataFrame, n_docs: int) -> DataFrame:
     """The corpus dictionary ``(term, total, df, avg_freq, n_docs, idf)``."""
     averages = term_averages(term_frequency(corpus))
@@ -38,9 +33,19 @@ def term_statistics(corpus: DataFrame, n_docs: int) -> DataFrame:
 
 def score_counts(counts: DataFrame, n_docs: int) -> DataFrame:
     """``(doc, term, tf, idf, tfidf)`` from stored term frequencies."""
-    frequencies = materialize(document_frequency(counts))
-    joined = join_lookup(counts.select("doc", "term", "tf"), frequencies, "term", rows_per_key="df")
-    return with_scores(joined, n_docs)
+    # Most words are in a single document. They all have the same IDF, so the lookup omits them.
+    shared = materialize(with_idf(document_frequency(counts).where(F.col("df") > 1), n_docs))
+    idf = F.coalesce("idf", inverse_document_frequency(F.lit(1), n_docs))
+    return join_lookup(counts, shared, "term", "left", rows_per_key="df").select(
+        "doc", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf")
+    )
+
+
+def score_new_counts(counts: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
+    """Add ``tfidf`` to stored counts of new text, by the ``(term, df)`` of an existing corpus."""
+    idf = inverse_document_frequency(F.zeroifnull("df"), n_docs)
+    joined = join_lookup(counts, frequencies, "term", "left")
+    return joined.select(*counts.columns, (F.col("tf") * idf).alias("tfidf"))
 
 
 def tf_idf(corpus: DataFrame, n_docs: int) -> DataFrame:

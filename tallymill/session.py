@@ -3,7 +3,9 @@
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", memory: str = "4g", **settings: str) -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "4g", task_attempts: int = 1, **settings: str
+) -> SparkSession:
     """Start or reuse a local session with as many shuffle partitions as cores and no web UI.
 
     On a cluster, use the session that ``spark-submit`` configures; the library needs nothing from
@@ -20,7 +22,8 @@ def local_session(cores: int | str = "*", memory: str = "4g", **settings: str) -
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("tallymill")
+    master = f"local[{cores},{task_attempts}]" if task_attempts > 1 else f"local[{cores}]"
+    builder = SparkSession.builder.master(master).appName("tallymill")
     spark = builder.config(map=defaults | settings).getOrCreate()
     if "spark.sql.shuffle.partitions" not in settings:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)

@@ -28,11 +28,11 @@ class CorpusDirectory:
 
     def lines(self) -> DataFrame:
         """``(doc, text)`` for every line of every visible file; LF, CRLF and CR end a line."""
+        name = F.col("_metadata.file_name")
         # Spark percent-encodes the name but leaves '+' alone, which url_decode reads as a space.
-        encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        return self._scan.where(~is_hidden("_metadata.file_name")).select(
-            F.url_decode(encoded).alias("doc"), F.col("value").alias("text")
-        )
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        doc = F.when(name.contains("%"), decoded).otherwise(name)
+        return self._scan.where(~is_hidden(name)).select(doc, "value").toDF("doc", "text")
 
     def listing(self) -> DataFrame:
         """``(doc)`` for every visible file, empty ones too."""

@@ -10,8 +10,8 @@ from tallymill.functions.text import terms
 from tallymill.jobs.changes import DocumentCounts
 from tallymill.jobs.indexes import CorpusStatistics
 from tallymill.operators.index import build_postings, term_averages
-from tallymill.operators.joins import join_lookup, narrowed_to
-from tallymill.operators.tfidf import top_keywords, with_scores
+from tallymill.operators.joins import narrowed_to
+from tallymill.operators.tfidf import score_new_counts, top_keywords
 from tallymill.operators.words import term_frequency, word_count
 from tallymill.sources.scratch import materialize
 from tallymill.sources.versioned import MergedTable
@@ -109,8 +109,7 @@ class KeywordStream(StreamJob):
         unseen = arrived.join(tagged, "change_id", "left_anti")
 
         counts = materialize(term_frequency(unseen, by=["change_id", "doc"]))
-        counts = join_lookup(counts, self._statistics.frequencies, "term", "left").fillna({"df": 0})
-        scores = with_scores(counts, self._statistics.n_docs)
+        scores = score_new_counts(counts, self._statistics.frequencies, self._statistics.n_docs)
         self.keywords.append(top_keywords(scores, self._n_keywords, by="change_id"), batch_id)
 
     def result(self) -> DataFrame:

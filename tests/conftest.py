@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         # The inputs are too small for Java's optimizing compiler to pay off.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
-    session = local_session(cores=4, **for_tests)
+    session = local_session(cores=4, task_attempts=2, **for_tests)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,7 +7,7 @@ the commonest key to one task, and an unchecked broadcast fails once the lookup
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -18,6 +18,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _SLOT_BYTES = 8
 _HEADER_BYTES = 16
+_ROWS_PER_SALT = 128
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -59,8 +60,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= broadcast_budget(rows.sparkSession)
 
 
+def _names(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys match each other, as they do in ``groupBy``."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be joined as {how!r}")
     renamed = {key: f"_lookup_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
@@ -85,55 +92,61 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be arbitrarily skewed, to a lookup with few rows per key.
 
-    A lookup within the broadcast budget is broadcast whole. Beyond it, only the frequent keys are
-    broadcast, so their rows are never shuffled, and the remaining rows take a shuffle join in which
-    no key is large. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    Null keys match each other.
-
-    If the lookup was aggregated from ``rows``, name its count column in ``rows_per_key`` to save
-    counting again; it may then lack only rare keys. Both inputs may be read more than once, so
-    store costly ones first.
+    A lookup within the broadcast budget is broadcast; a larger one takes `join_salted`, which
+    explains the arguments. The lookup is read more than once, so store a costly one first.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A lookup cannot be joined as {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        return _join(rows, F.broadcast(lookup), keys, how)
+        return _join(rows, F.broadcast(lookup), _names(on), how)
+    return join_salted(rows, lookup, on, how, rows_per_key)
+
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    rows_per_key: str | None = None,
+) -> DataFrame:
+    """One shuffle join in which the rows of each frequent key are dealt over many tasks.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match each other.
+
+    Finding the frequent keys takes a pass over the key columns of ``rows``. If the lookup was
+    aggregated from ``rows``, name its count column in ``rows_per_key`` to save that pass; it may
+    then lack only rare keys.
+    """
+    keys = _names(on)
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
     if rows_per_key:
-        profile = lookup.withColumns(
-            {
-                "_rows": F.col(rows_per_key),
-                "_bytes": _row_bytes(lookup.schema),
-                "_found": F.lit(True),
-            }
-        )
+        spreads = _spreads(lookup.select(key_hash, F.col(rows_per_key).alias("count")))
     else:
-        profile = _profile_keys(rows, lookup, keys)
-
-    # A key is hot if its share of the rows is at least the share of the budget that it takes up.
-    # The first shares add up to one, so the hot keys together always fit the budget.
-    n_rows = profile.agg(F.sum("_rows")).first()[0] or 1
-    is_hot = F.col("_rows") / n_rows * broadcast_budget(rows.sparkSession) >= F.col("_bytes")
-    hot_keys = F.broadcast(profile.where(is_hot).select(keys))
-    hot_lookup = F.broadcast(profile.where(F.col("_found") & is_hot).select(lookup.columns))
-    cold_lookup = profile.where(F.col("_found") & ~is_hot).select(lookup.columns)
-
-    hot_rows = rows if how in ("inner", "left_semi") else _join(rows, hot_keys, keys, "left_semi")
-    cold_rows = _join(rows, hot_keys, keys, "left_anti")
-    return _join(hot_rows, hot_lookup, keys, how).union(_join(cold_rows, cold_lookup, keys, how))
-
-
-def _profile_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every key of ``rows`` with its lookup rows if any, its row count and its lookup bytes."""
-    demand = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    offers = narrowed_to(lookup, demand.select(keys)).withColumn("_found", F.lit(True))
-    per_key = Window.partitionBy(*keys)
-    profile = offers.unionByName(demand, allowMissingColumns=True).withColumns(
-        {
-            "_rows": F.sum("_rows").over(per_key),
-            "_bytes": F.sum(_row_bytes(lookup.schema)).over(per_key),
-            "_absent": F.count("_found").over(per_key) == 0,
-        }
+        spreads = materialize(_spreads(rows.groupBy(key_hash).count()))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.join(F.broadcast(spreads), key_hash == F.col("_key_hash"), "left")
+        return known.withColumn("_salt", salt).drop("_key_hash", "_spread")
+
+    spread = F.coalesce("_spread", F.lit(1))
+    # Neither part of the hash depends on row order, so a repeated task deals its rows alike.
+    plain = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), spread))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), spread - 1)))
+    return _join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _spreads(counts: DataFrame) -> DataFrame:
+    """Over how many tasks to deal each frequent key: at most one short row per shuffle partition.
+
+    Any key left out holds no more rows than an average task gets.
+    """
+    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salts fall on tasks by chance, so an even load takes several for each task.
+    spread = F.least(F.ceil(F.max("count") / _ROWS_PER_SALT), F.lit(4 * n_tasks))
+    frequent = counts.where(F.col("count") > _ROWS_PER_SALT)
+    return (
+        frequent.groupBy("_key_hash")
+        .agg(F.max("count").alias("count"), spread.alias("_spread"))
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(n_tasks)
+        .drop("count")
     )
-    return materialize(profile.where(F.isnotnull("_rows") & (F.col("_found") | F.col("_absent"))))

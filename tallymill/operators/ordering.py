@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
-from tallymill.sources.frames import small_frame
 from tallymill.sources.parquet import write_sorted_table
 from tallymill.sources.scratch import materialize, scratch_path
 from tallymill.sources.text import read_lines
@@ -31,14 +30,11 @@ def _sort_into_files(rows: DataFrame, order: Order, path: str | None = None) ->
 
 def _with_earlier_files(rows: DataFrame, **measures: Column) -> DataFrame:
     """Add, for each named whole-number aggregate, its sum over all files before the row's own."""
-    running = [0] * len(measures)
-    offsets = []
-    for file, *values in sorted(rows.groupBy("_file").agg(*measures.values()).collect()):
-        offsets.append([file, *running])
-        running = [before + (value or 0) for before, value in zip(running, values)]
-    schema = ", ".join(["_file int", *(f"{name} bigint" for name in measures)])
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_file").agg(*(value.alias(name) for name, value in measures.items()))
+    offsets = sizes.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in measures})
     # One short row per file: smaller than the file listing that Spark keeps for the same scan.
-    return rows.join(F.broadcast(small_frame(rows.sparkSession, offsets, schema)), "_file")
+    return rows.join(F.broadcast(offsets), "_file")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "place", first: int = 1) -> DataFrame:

@@ -25,6 +25,9 @@ RENAMED_COLUMNS = {
     "corpus_changes": {"file_name": "doc"},
 }
 
+# Parquet divides only between row groups, which are usually this large.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
@@ -40,13 +43,15 @@ def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread a scan that would leave half the cores idle. Larger inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = rows.rdd.getNumPartitions()
-    if cores / 2 < splits <= 2 * cores:
-        # Parquet divides only between row groups, so most splits of one large group are empty.
-        splits = rows.select(F.spark_partition_id()).distinct().count()
-    return rows if splits > cores / 2 else rows.repartition(cores, *keys)
+    """Spread a scan that would leave half the cores idle. Larger inputs are not shuffled.
+
+    The choice rests on the file listing alone and starts no job.
+    """
+    half = rows.sparkSession.sparkContext.defaultParallelism / 2
+    n_bytes = rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    if n_bytes > half * _ROW_GROUP_BYTES or len(rows._jdf.inputFiles()) > half:
+        return rows
+    return rows.repartition(round(2 * half), *keys)
 
 
 def load_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,15 +34,19 @@ def test_join_lookup_equals_a_plain_join(spark, skewed, how, frequent_key, budge
 
 @pytest.mark.usefixtures("little_memory", "many_partitions")
 @pytest.mark.parametrize("rows_per_key", ["count", None])
-def test_join_lookup_keeps_a_hot_key_spread_within_the_budget(skewed, monkeypatch, rows_per_key):
+def test_join_lookup_keeps_a_hot_key_spread_within_the_budget(spark, monkeypatch, rows_per_key):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE 'k' || id % 100 END")
+    rows = spark.range(60_000).withColumn("key", key)
     sent = []
     monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or rows.hint("broadcast"))
-    joined = joins.join_lookup(skewed, skewed.groupBy("key").count(), "key", "left", rows_per_key)
-
-    tasks = Counter(rows_of(joined.select("key", F.spark_partition_id())))
-    assert sum(tasks.values()) == 600
-    assert max(tasks.values()) <= 50
-    assert sent and all(map(joins.fits_broadcast, sent))
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        joined = joins.join_lookup(rows, rows.groupBy("key").count(), "key", "left", rows_per_key)
+        tasks = Counter(rows_of(joined.select("key", F.spark_partition_id())))
+        assert sent and all(map(joins.fits_broadcast, sent))
+
+    assert sum(tasks.values()) == 60_000
+    assert max(tasks.values()) <= 20_000 / 4
+    assert plan_of(joined).count("SortMergeJoin") == 1
 
 
 def test_join_lookup_refuses_joins_that_keep_unmatched_lookup_rows(skewed):

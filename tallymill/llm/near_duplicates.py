@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import binary_array, string_buffers, text_slices, whole_groups
+from tallymill.llm.batches import binary_array, scramble, string_buffers, text_slices, whole_groups
 from tallymill.llm.columns import ROW, enclose, release
 from tallymill.llm.components import LINKS, connected_components
 from tallymill.llm.hyperminhash import N_BUCKETS, REGISTER, estimate_jaccard, sketch

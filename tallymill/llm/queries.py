@@ -4,13 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.embedding_duplicates import embedding_duplicates
+from tallymill.llm.extraction import extract_text
+from tallymill.llm.language_model import LanguageModel
 from tallymill.llm.near_duplicates import Resemblance, near_duplicates
 from tallymill.llm.quality import assess_quality
 from tallymill.llm.recipe import END_ID, corpus_tokenizer, source_mixture, training_sequences
 from tallymill.llm.token_store import write_token_store
+from tallymill.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
+from tallymill.sources.frames import small_frame
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.tables import load_table, use_all_cores
 
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return use_all_cores(load_table(spark, sf_dir, name))
@@ -30,12 +41,29 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with a model trained on four fifths of them, beside a unigram model."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = LanguageModel(docs.where(~held_out))
+    train_tokens = F.lit(model.shortlist.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into the mix, beside its source's size and target."""
     decisions = source_mixture(_table(spark, sf_dir, "documents")).decisions()
     return decisions.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that fits it best, and whether it is allowed."""
+    judged = judge_urls(load_table(spark, sf_dir, "pages"), small_frame(spark, URL_RULES, RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's links and group at a cosine of 0.95 or more."""
     return embedding_duplicates(load_table(spark, sf_dir, "embeddings"), min_cosine=0.95)
@@ -46,6 +74,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assess_quality(_table(spark, sf_dir, "documents")).drop("content_hash")
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page as plain text, one block per line."""
+    return extract_text(_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every token of every document lies in the training sequences."""
     return training_sequences(_table(spark, sf_dir, "documents"))

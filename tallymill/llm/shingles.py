@@ -6,10 +6,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from tallymill.llm.batches import offsets_of, run_bounds, scramble
-from tallymill.llm.words import lower_words
+from tallymill.llm.words import hashed_words, lower_words
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     # Zeros after each text keep shingles within it and fill up the shingle of a short one.
     places = np.arange(len(words)) + owners * (width - 1)
     padded = np.zeros(len(words) + (len(texts) + 1) * (width - 1), np.uint64)
-    padded[places] = _word_hashes(words)
+    padded[places] = np.take(*hashed_words(words))
     runs = padded[: len(padded) - width + 1]
     for step in range(1, width):
         runs = scramble(runs) ^ padded[step : step + len(runs)]
@@ -72,10 +71,3 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     distinct = run_bounds(owners, hashes)[:-1]
     sizes = np.bincount(owners[distinct], minlength=len(texts))
     return ShingleSets(hashes[distinct], offsets_of(sizes))
-
-
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    encoded = pc.dictionary_encode(words)
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[encoded.indices.to_numpy()]

@@ -6,6 +6,7 @@ The rule is stated twice, as a column expression and for Arrow arrays inside tas
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +30,11 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     owners = np.repeat(np.arange(len(texts)), np.diff(pieces.offsets.to_numpy()))
     filled = pc.binary_length(words).to_numpy() > 0
     return (words, owners) if filled.all() else (words.filter(filled), owners[filled])
+
+
+def hashed_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each distinct word, and for every word the place of its hash."""
+    encoded = pc.dictionary_encode(words)
+    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes, encoded.indices.to_numpy()

@@ -8,15 +8,16 @@
    them go.
 """
 
+import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import enclose, release
-from tallymill.llm.html_tree import BLOCKS, HEADINGS, PARAGRAPHS, Element, Page, parse, squeeze
+from tallymill.llm.html_tree import BLOCKS, HEADINGS, TEXT_PARTS, Element, Page, parse, squeeze
 
 # Elements whose content is never running text.
 _UNREAD_TAGS = frozenset(
@@ -37,13 +38,15 @@ _FURNITURE_NAMES = frozenset(
     "sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:reader )?(?:comments?|replies|commentaires?|comentarios?|kommentare?)[\W\d]*+",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 # A class such as "has-sidebar" or "tag-social" describes an element without naming it.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Parts of a text rather than containers of one: they pass their points on undivided.
-_TEXT_PARTS = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol ul".split())
 _LISTS = frozenset("div dl ol section table ul".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
@@ -77,27 +80,21 @@ class _ScoredPage:
     def __init__(self, page: Page):
         self.elements = page.elements
         self.blocks: list[tuple[Element, str]] = []
-        chars, links, self.points = ([0] * len(page.elements) for _ in range(3))
+        chars, links, own = ([0] * len(page.elements) for _ in range(3))
         dropped = _furniture(page)
         for run in page.runs:
             pieces = [(element, text) for element, text in run if not dropped[element.number]]
             text = squeeze("".join(text for _, text in pieces))
             if text.strip():
                 owner = pieces[0][0].block
+                plain = squeeze("".join(part for at, part in pieces if not at.in_link))
                 self.blocks.append((owner, text))
                 chars[owner.number] += len(text)
-                links[owner.number] += sum(len(squeeze(part)) for at, part in pieces if at.in_link)
-                self._pass_up(owner, _points(text))
-        self.chars, self.links = _subtree_sums(page, chars), _subtree_sums(page, links)
-
-    def _pass_up(self, element: Element, points: float) -> None:
-        while element.tag in _TEXT_PARTS:
-            element = element.parent.block
-        for share in _ANCESTOR_SHARES:
-            self.points[element.number] += share * points
-            if not element.parent:
-                break
-            element = element.parent.block
+                links[owner.number] += len(text) - len(plain)
+                own[owner.container.number] += _points(plain)
+        self.points = _passed_up(page, own)
+        self.chars, self.links = _over_subtrees(page, chars), _over_subtrees(page, links)
+        self.all_points, self.peak_points = _over_subtrees(page, own), _over_subtrees(page, own, max)
 
     def link_density(self, element: Element) -> float:
         return self.links[element.number] / max(self.chars[element.number], 1)
@@ -135,12 +132,17 @@ class _ScoredPage:
             return False
         if sibling.tag == "h1" and sibling.number < best.number:
             return True
-        kind = sibling.tag, sibling.attributes.get("class")
-        alike = kind == (best.tag, best.attributes.get("class"))
-        strong = self.score(sibling) >= _MIN_SIBLING_SHARE * self.score(best)
+        own_class, best_class = (element.attributes.get("class") for element in (sibling, best))
+        alike = (sibling.tag, own_class) == (best.tag, best_class)
+        # Text spread over many containers is a list of teasers or comments.
+        peak = self.peak_points[sibling.number]
+        strong = 2 * peak > self.all_points[sibling.number]
+        strong &= peak >= _MIN_SIBLING_SHARE * self.peak_points[best.number]
         if _is_article(best):
             return alike and strong
-        return strong or sibling.tag in _TEXT_PARTS or alike and (kind[0] == "section" or bool(kind[1]))
+        if sibling.tag in TEXT_PARTS or alike and (own_class or sibling.tag == "section"):
+            return True
+        return strong and (not own_class or bool(_names(sibling) & (_names(best) | _ARTICLE_NAMES)))
 
 
 def _points(text: str) -> float:
@@ -148,9 +150,22 @@ def _points(text: str) -> float:
     return min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + len(text) / 100 + commas
 
 
-def _subtree_sums(page: Page, values: list[int]) -> list[int]:
+def _passed_up(page: Page, own: list[float]) -> list[float]:
+    points = [0.0] * len(own)
+    for element, earned in zip(page.elements, own):
+        for share in _ANCESTOR_SHARES if earned else ():
+            points[element.number] += share * earned
+            if not element.parent:
+                break
+            element = element.parent.container
+    return points
+
+
+def _over_subtrees(page: Page, values: list, combine: Callable = operator.add) -> list:
+    values = list(values)
     for element in reversed(page.elements[1:]):
-        values[element.parent.number] += values[element.number]
+        above = element.parent.number
+        values[above] = combine(values[above], values[element.number])
     return values
 
 
@@ -186,32 +201,32 @@ def _furniture(page: Page) -> list[bool]:
     What only looks like furniture stays: a form or layout element around the page's main element
     or around its title and most of its text, and the headings in an article's own header.
     """
-    unread, in_article = [False] * len(page.elements), [False] * len(page.elements)
-    for element in page.elements[1:]:
+    elements = page.elements
+    unread, in_article, in_header = ([False] * len(elements) for _ in range(3))
+    for element in elements[1:]:
         unread[element.number] = unread[element.parent.number] or _is_unread(element)
-    chars = [0] * len(page.elements)
+    dropped, chars = list(unread), [0] * len(elements)
     for element, text in (piece for run in page.runs for piece in run):
-        if not (unread[element.number] or element.in_link or element.block.tag in HEADINGS):
-            chars[element.number] += len(text.strip())
-    chars = _subtree_sums(page, chars)
-    mains, titles = (
-        _subtree_sums(page, [element.tag == tag for element in page.elements])
-        for tag in ("main", "h1")
-    )
-
-    dropped, in_header = list(unread), [False] * len(page.elements)
-    for element in page.elements[1:]:
+        block = element.block
+        if block.tag not in HEADINGS:
+            chars[element.number] += 0 if unread[element.number] or element.in_link else len(text.strip())
+        elif 0 < block.parent.number == block.number - 1 and _COMMENTS_HEADING.fullmatch(text):
+            dropped[block.parent.number] = True
+    chars = _over_subtrees(page, chars)
+    mains, titles = (_over_subtrees(page, [e.tag == tag for e in elements]) for tag in ("main", "h1"))
+
+    for element in elements[1:]:
         at, above = element.number, element.parent.number
         in_article[at] = in_article[above] or _is_article(element)
         in_header[at] = in_header[above]
         dropped[at] |= dropped[above]
-        if not dropped[at] and _looks_like_furniture(element):
-            is_header = element.tag == "header" or "header" in _names(element)
-            if is_header and in_article[at]:
-                in_header[at] = True
-            else:
-                dropped[at] = not (mains[at] or titles[at] and 2 * chars[at] > chars[0] and not is_header)
+        if dropped[at] or mains[at] or not _looks_like_furniture(element):
+            continue
+        if element.tag == "header" or "header" in _names(element):
+            in_header[at], dropped[at] = True, not in_article[at]
+        else:
+            dropped[at] = not (titles[at] and 2 * chars[at] > chars[0])
     return [
         dropped[at] or in_header[at] and element.block.tag not in HEADINGS
-        for at, element in enumerate(page.elements)
+        for at, element in enumerate(elements)
     ]

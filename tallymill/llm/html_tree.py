@@ -1,26 +1,28 @@
 """A forgiving reading of HTML as a tree of elements and a list of text blocks.
 
-Nothing here is recursive or searches the open elements, so any page is read in linear time.
+Nothing here is recursive or searches the open elements, so any page is read in linear time. The
+standard library's parser does not promise that, and it refuses some broken declarations.
 """
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Kinds of elements, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
-BLOCKS = PARAGRAPHS | frozenset(
-    "article aside blockquote body center details dialog div dl fieldset figure footer form header "
-    "hgroup hr legend main menu nav ol search section table tbody td tfoot th thead tr ul".split()
+TEXT_PARTS = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol ul".split())
+BLOCKS = TEXT_PARTS | frozenset(
+    "article aside body center details dialog div fieldset footer form header hr legend main menu "
+    "nav search section table tbody td tfoot th thead tr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("b big code em font i s small span strike strong tt u".split())
 _IGNORED = frozenset(("html", "head", "body"))
 
 # A start tag ends an open element of the first kinds, unless one of the second lies in between.
 _IMPLIED_ENDS = {
-    "a": (("a",), ()),
     "li": (("li",), ("ul", "ol", "menu")),
     "dd": (("dd", "dt"), ("dl",)),
     "dt": (("dd", "dt"), ("dl",)),
@@ -29,19 +31,36 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
+_MARKUP = re.compile(
+    r"""<!--.*?(?:--!?>|\Z)
+      | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# Within these elements nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")
+}
 _SPACE = re.compile(r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+")
-# Python refuses to read a number of thousands of digits, and no character has one of ten.
+# Python refuses to read a number of thousands of digits, and no character has such a number.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element:
-    """One element. ``number`` counts the start tags before its own."""
+    """One element. ``number`` counts the start tags before its own.
+
+    ``block`` is the nearest block around it, itself included, and ``container`` the nearest one
+    that is more than a part of a text.
+    """
 
-    __slots__ = ("tag", "attributes", "parent", "number", "block", "in_link")
+    __slots__ = ("tag", "attributes", "parent", "number", "block", "container", "in_link")
 
     def __init__(self, tag: str, attributes: dict, parent: "Element | None", number: int):
         self.tag, self.attributes, self.parent, self.number = tag, attributes, parent, number
         self.block = self if tag in BLOCKS else parent.block
+        self.container = self if tag in BLOCKS and tag not in TEXT_PARTS else parent.container
         self.in_link = tag == "a" and "href" in attributes or bool(parent and parent.in_link)
 
 
@@ -55,9 +74,19 @@ class Page:
 
 def parse(html: str) -> Page:
     """Read any string. End tags may be missing or stray, and character references are decoded."""
-    builder = _Builder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html))
-    builder.close()
+    builder, place = _Builder(), 0
+    while markup := _MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        is_end, tag, rest = markup.groups("")
+        place, tag = markup.end(), tag.lower()
+        if tag and not is_end:
+            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+            builder.start(tag, attributes)
+        if is_end or _SELF_CLOSING.search(rest):
+            builder.end(tag)
+        elif tag in _RAW_TEXT_ENDS:
+            place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+    builder.add_text(html[place:])
     return Page(builder.elements, [run for run in builder.runs if run])
 
 
@@ -66,47 +95,50 @@ def squeeze(text: str) -> str:
     return _SPACE.sub(" ", text).strip(" ")
 
 
-class _Builder(HTMLParser):
+class _Builder:
     def __init__(self):
-        super().__init__()
         self._current = Element("body", {}, None, 0)
         self._open = defaultdict(list)
         self.elements, self.runs = [self._current], [[]]
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _IGNORED:
             return
         if tag in BLOCKS and self._current.block.tag == "p":
-            self._end(self._current.block)
+            self._close(self._current.block)
         if tag in PARAGRAPHS and self._current.block.tag in HEADINGS:
-            self._end(self._current.block)
+            self._close(self._current.block)
+        if tag == "a" and self._current.tag == "a":
+            self._close(self._current)
         if tag in _IMPLIED_ENDS:
             ended, fence = map(self._innermost, _IMPLIED_ENDS[tag])
             if ended > fence:
-                self.handle_endtag(self.elements[ended].tag)
+                self.end(self.elements[ended].tag)
         if tag in BLOCKS or tag == "br":
             self._break()
         if tag not in _VOID:
-            self._current = Element(tag, dict(attrs), self._current, len(self.elements))
+            self._current = Element(tag, attributes, self._current, len(self.elements))
             self.elements.append(self._current)
             self._open[tag].append(self._current)
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if self._open[tag]:
             element = self._open[tag][-1]
-            # The end of an inline element leaves a block that was opened within it alone.
-            if tag in BLOCKS or element.block is self._current.block or self._current.tag == "p":
-                self._end(element)
+            # The end of a formatting element leaves a block that was opened within it alone.
+            if tag not in _FORMATTING or element.block is self._current.block:
+                self._close(element)
         elif tag in ("p", "br"):
             self._break()
 
-    def handle_data(self, data):
-        self.runs[-1].append((self._current, data))
+    def add_text(self, text: str) -> None:
+        if text:
+            decoded = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            self.runs[-1].append((self._current, decoded))
 
     def _innermost(self, tags: tuple[str, ...]) -> int:
         return max((self._open[tag][-1].number for tag in tags if self._open[tag]), default=0)
 
-    def _end(self, element: Element) -> None:
+    def _close(self, element: Element) -> None:
         if self._current.block is not element.parent.block:
             self._break()
         while self._current is not element.parent:

@@ -109,7 +109,7 @@ class ClassSoftmax:
         for number, distances in enumerate(self.features):
             context = np.uint64(number << 32)
             for distance in distances:
-                earlier = symbols.take(places - distance, mode="clip")
+                earlier = symbols.take(places - distance, mode="clip").astype(np.uint64)
                 context = scramble(context ^ np.where(depth < distance, _BEFORE_TEXT, earlier))
             contexts[number] = context
         return contexts

@@ -64,6 +64,20 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = f"""
+    WITH rules(domain, start, ruling) AS (VALUES {", ".join(map(str, URL_RULES))}),
+    urls AS (
+        SELECT page_id,
+               translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+               regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages)
+    SELECT page_id, host, path, domain || start AS rule, coalesce(ruling, 'allow') AS verdict
+    FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || start) DESC) = 1
+"""
+
+
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's links and group at a cosine of 0.95 or more."""
     return embedding_duplicates(load_table(spark, sf_dir, "embeddings"), min_cosine=0.95)

@@ -140,6 +140,7 @@ def _spreads(counts: DataFrame) -> DataFrame:
     Any key left out holds no more rows than an average task gets.
     """
     n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    room = broadcast_budget(counts.sparkSession) // (_HEADER_BYTES + 2 * _SLOT_BYTES)
     # Salts fall on tasks by chance, so an even load takes several for each task.
     spread = F.least(F.ceil(F.max("count") / _ROWS_PER_SALT), F.lit(4 * n_tasks))
     frequent = counts.where(F.col("count") > _ROWS_PER_SALT)
@@ -147,6 +148,6 @@ def _spreads(counts: DataFrame) -> DataFrame:
         frequent.groupBy("_key_hash")
         .agg(F.max("count").alias("count"), spread.alias("_spread"))
         .orderBy(F.desc("count"), "_key_hash")
-        .limit(n_tasks)
+        .limit(min(n_tasks, room))
         .drop("count")
     )

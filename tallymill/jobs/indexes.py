@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import average_frequency
 from tallymill.functions.text import line_terms
 from tallymill.operators import tfidf
-from tallymill.operators.grouped import collect_sorted
+from tallymill.operators.grouped import in_piece_order, sorted_pieces
 from tallymill.operators.index import build_postings
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows
@@ -95,8 +95,8 @@ def write_tf_idf_vectors(corpus: DataFrame, n_docs: int, output: str) -> DataFra
     """Store unit-length TF-IDF vectors over the whole vocabulary, numbered in byte order.
 
     ``<output>/vocabulary`` holds ``(term_id, term, df, idf)`` and ``<output>/vectors`` holds
-    ``(doc, part, indices, values)``; only a document with millions of distinct words has more than
-    one part. Returns the same matrix as ``(doc, term_id, term, weight)``.
+    one ``(doc, indices, values)`` per document. Returns the same matrix as
+    ``(doc, term_id, term, weight)``.
     """
     files.require_new(corpus.sparkSession, output)
     counts = materialize(term_frequency(corpus))
@@ -109,12 +109,14 @@ def write_tf_idf_vectors(corpus: DataFrame, n_docs: int, output: str) -> DataFra
             "doc", "term_id", "term", (F.col("tf") * F.col("idf")).alias("tfidf")
         )
     )
-    weights = tfidf.unit_weights(scores).drop("tfidf")
-    vectors = collect_sorted(weights, "doc", ["term_id", "weight"]).select(
-        "doc",
-        "part",
-        F.col("items.term_id").alias("indices"),
-        F.col("items.weight").alias("values"),
+    weights = materialize(tfidf.unit_weights(scores).drop("tfidf"))
+    vectors = (
+        sorted_pieces(weights.drop("term"), "doc", ["term_id", "weight"])
+        .groupBy("doc")
+        .agg(
+            F.flatten(in_piece_order("items.term_id")).alias("indices"),
+            F.flatten(in_piece_order("items.weight")).alias("values"),
+        )
     )
     write_table(vectors, f"{output}/vectors")
     return weights

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.grouped import MAX_LIST_LENGTH
-from tallymill.operators.index import build_postings, posting_lists
+from tallymill.operators.index import build_postings
 from tallymill.operators.tfidf import tf_idf
 from tallymill.operators.words import corpus_size, word_count
 from tallymill.sources import files
 from tallymill.sources.corpus import CorpusDirectory
 from tallymill.sources.index_text import read_index_averages, write_index_text
-from tallymill.sources.scratch import materialize, scratch_scope
+from tallymill.sources.scratch import scratch_scope
 from tallymill.sources.text import TAB, write_sorted_lines, write_sorted_text
 
 
@@ -24,34 +23,30 @@ def run_word_count(spark: SparkSession, corpus_dir: str, output: str) -> None:
     write_word_count(CorpusDirectory(spark, corpus_dir).lines(), output)
 
 
-def write_inverted_index(
-    corpus: DataFrame, output: str, postings_per_line: int = MAX_LIST_LENGTH
-) -> None:
-    """Write ``term TAB average,doc:count;...`` lines in byte order of term.
-
-    A term in more than ``postings_per_line`` documents continues on further lines.
-    """
-    files.require_new(corpus.sparkSession, output)
-    with scratch_scope():
-        postings = materialize(build_postings(corpus))
-        write_index_text(posting_lists(postings, postings_per_line), output)
+def write_inverted_index(corpus: DataFrame, output: str) -> None:
+    """Write one ``term TAB average,doc:count;...`` line per term, in byte order of term."""
+    write_index_text(build_postings(corpus), output)
 
 
-def run_inverted_index(
-    spark: SparkSession, corpus_dir: str, output: str, postings_per_line: int = MAX_LIST_LENGTH
-) -> None:
+def run_inverted_index(spark: SparkSession, corpus_dir: str, output: str) -> None:
     """Build the inverted index of a directory of text files."""
-    write_inverted_index(CorpusDirectory(spark, corpus_dir).lines(), output, postings_per_line)
+    write_inverted_index(CorpusDirectory(spark, corpus_dir).lines(), output)
 
 
 def run_frequency_sort(
-    spark: SparkSession, index_dir: str, output: str, descending: bool = False
+    spark: SparkSession,
+    index_dir: str,
+    output: str,
+    descending: bool = False,
+    unmarked: bool = False,
 ) -> None:
     """Sort the terms of a saved index by average frequency, by default the lowest first.
 
-    Writes ``term TAB avg_freq`` lines, ties in byte order of term.
+    Writes ``term TAB avg_freq`` lines, ties in byte order of term. An index without ``_SUCCESS``
+    counts as half written, unless it is declared to be complete but unmarked.
     """
-    averages = read_index_averages(spark, index_dir)
+    files.require_new(spark, output)
+    averages = read_index_averages(spark, index_dir, unmarked)
     by_average = F.desc("avg_freq") if descending else F.asc("avg_freq")
     write_sorted_text(averages, output, ["term", "avg_freq"], order=[by_average, "term"])
 
@@ -76,6 +71,6 @@ def run_tf_idf(spark: SparkSession, corpus_dir: str, output: str, legacy: bool =
     Empty files count as documents. For the legacy layout every directory entry does, hidden or not.
     """
     directory = CorpusDirectory(spark, corpus_dir)
-    n_docs = files.count_entries(spark, corpus_dir) if legacy else corpus_size(directory.listing())
+    n_docs = directory.entries.count() if legacy else corpus_size(directory.listing())
     with scratch_scope():
         write_tf_idf(directory.lines(), n_docs, output, legacy)

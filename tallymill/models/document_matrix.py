@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import inverse_document_frequency, vector_length
 from tallymill.models.blocks import list_array
-from tallymill.operators.grouped import MAX_LIST_LENGTH
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows
 from tallymill.operators.tfidf import document_frequency
@@ -50,8 +49,6 @@ def build_matrix(
     kept = document_frequency(counts).where(keep_word)
     vocabulary = materialize(number_rows(kept, ["term"], "term_id", first=0))
     width = vocabulary.count()
-    if width > MAX_LIST_LENGTH:
-        raise ValueError(f"{width:,} words are too many to model; require them in more documents")
 
     entry = F.struct(F.col("term_id").cast("int").alias("term_id"), "weight")
     entries = (

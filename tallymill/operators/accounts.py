@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import exact_sum
-from tallymill.operators.grouped import latest_per_key, top_per_group
+from tallymill.operators.grouped import latest_per_key, top_per_large_group
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def reconcile_balances(customers: DataFrame) -> DataFrame:
 
 def top_orders(orders: DataFrame) -> DataFrame:
     """Every order tied at the highest ship priority of its order priority."""
-    return top_per_group(orders, "o_orderpriority", "o_shippriority")
+    return top_per_large_group(orders, "o_orderpriority", "o_shippriority")
 
 
 def top_orders_by_nation(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -73,4 +73,4 @@ def top_orders_by_nation(orders: DataFrame, customers: DataFrame) -> DataFrame:
             "line_id", "c_nationkey", *TOP_ORDER_COLUMNS
         )
     )
-    return top_per_group(located, ["c_nationkey", "o_orderpriority"], "o_shippriority")
+    return top_per_large_group(located, ["c_nationkey", "o_orderpriority"], "o_shippriority")

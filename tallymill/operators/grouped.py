@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import fail
-from tallymill.functions.numeric import exact_sum, is_finite
+from tallymill.functions import wide_sums
 from tallymill.operators.joins import join_lookup, narrowed_to
-from tallymill.operators.ordering import Order, secondary_sort
+from tallymill.operators.ordering import Order
 from tallymill.sources.scratch import materialize
 
-MAX_LIST_LENGTH = 2_000_000
+PIECE_ROWS = 16_384
 
 
 def _names(keys: str | Sequence[str]) -> list[str]:
@@ -26,16 +25,18 @@ def _with_value(rows: DataFrame, value: str) -> DataFrame:
 
 
 def group_sum(rows: DataFrame, key: str, value: str, places: int = 2) -> DataFrame:
-    """``(key, <value>_sum)``: the exact decimal sum of the values, each rounded to ``places``.
+    """``(key, <value>_sum)``: the exact sum of the values, each rounded to ``places``, as a double.
 
-    Null, NaN and infinite values are ignored. A value of more than 38 digits is an error.
+    Null, NaN and infinite values are ignored, and a group with no other value has a null sum.
     """
-    amount = F.col(value)
-    rounded = F.coalesce(
-        amount.try_cast(f"decimal(38,{places})"), fail("Too large to sum", amount.cast("string"))
+    return (
+        wide_sums.with_tiers(rows.select(key, F.col(value).alias("_value")), "_value", places)
+        .groupBy(key, "_tier")
+        .agg(wide_sums.tier_total().alias("_amount"))
+        .groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_tier", "_amount"))).alias("_tiers"))
+        .select(key, wide_sums.nearest_double(F.col("_tiers"), places).alias(f"{value}_sum"))
     )
-    total = exact_sum(F.when(is_finite(amount), rounded), places)
-    return rows.groupBy(key).agg(total.alias(f"{value}_sum"))
 
 
 def group_max(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -51,8 +52,17 @@ def group_max(rows: DataFrame, key: str, value: str) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
     """Every row tied at the highest value of its group. Null and NaN values are ignored.
 
-    A rank window would gather all ties of a group in one task, and nearly a whole group may tie.
-    Here the maxima go to the rows instead.
+    One scan and one shuffle, of only each task's leaders. A group's ties meet in one task, so
+    where those can be very many, take `top_per_large_group`.
+    """
+    rank = F.rank().over(Window.partitionBy(_names(keys)).orderBy(F.desc(value)))
+    return _with_value(rows, value).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def top_per_large_group(rows: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
+    """Like `top_per_group`, for groups so large that their ties must stay spread over the tasks.
+
+    The maxima go to the rows, which are read twice and, while the maxima are few, not shuffled.
     """
     rows = _with_value(rows, value)
     maxima = materialize(
@@ -96,46 +106,25 @@ def newer_rows(
     )
 
 
-def collect_sorted(
-    rows: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    max_length: int = MAX_LIST_LENGTH,
-    **totals: Column,
-) -> DataFrame:
-    """``(key, part, items, *totals)``: each key's rows as a sorted array of structs.
+def sorted_pieces(rows: DataFrame, key: str, columns: Sequence[str], **totals: Column) -> DataFrame:
+    """``(key, piece, items, *totals)``: each key's rows as sorted arrays of bounded length.
 
-    A key with more than ``max_length`` rows continues in parts 1, 2, ... so that no array and no
-    task grows with the data. ``totals`` are named aggregates over all parts of the key. The result
-    is range-partitioned by key and part, so sorting it that way costs no further shuffle.
+    A key's pieces cover successive ranges of ``columns``, which must tell its rows apart. So the
+    rows of a very frequent key are sorted by many tasks, and `in_piece_order` need only line up
+    what was made of each piece. ``totals`` are named aggregates over a piece.
     """
-    sizes = rows.groupBy(key).agg(
-        F.count("*").alias("_length"),
-        *(total.alias(f"_whole_{name}") for name, total in totals.items()),
-    )
-    oversized = sizes.where(F.col("_length") > max_length)
-    if oversized.isEmpty():
-        whole = _collect(rows, [key], columns, totals)
-        return whole.select(key, F.lit(0).alias("part"), "items", *totals)
-
-    oversized = materialize(oversized)
-    short = join_lookup(rows, oversized, key, "left_anti").withColumn("part", F.lit(0))
-    long = secondary_sort(join_lookup(rows, oversized, key, "left_semi"), key, columns)
-    long = long.withColumn("part", F.floor((F.col("place") - 1) / max_length).cast("int"))
-    parts = _collect(short.unionByName(long.drop("place")), [key, "part"], columns, totals)
-    return join_lookup(parts, oversized, key, "left").select(
-        key, "part", "items", *(F.coalesce(f"_whole_{name}", name).alias(name) for name in totals)
-    )
-
-
-def _collect(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], totals: dict[str, Column]
-) -> DataFrame:
+    piece = F.call_function("div", F.monotonically_increasing_id(), F.lit(PIECE_ROWS))
     return (
-        rows.repartitionByRange(*keys)
-        .groupBy(*keys)
+        rows.orderBy(key, *columns)
+        .withColumn("piece", piece)
+        .groupBy(key, "piece")
         .agg(
             F.sort_array(F.collect_list(F.struct(*columns))).alias("items"),
             *(total.alias(name) for name, total in totals.items()),
         )
     )
+
+
+def in_piece_order(column: str) -> Column:
+    """Aggregate: an array of a column's values over the `sorted_pieces` of one key."""
+    return F.sort_array(F.collect_list(F.struct("piece", F.col(column).alias("value"))))["value"]

@@ -4,12 +4,14 @@ Its working form is the table of *postings* ``(term, doc, tf)``, which has no la
 common a term is. Lists of documents per term are built only for output.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import average_frequency
 from tallymill.functions.text import line_terms, lines, terms
-from tallymill.operators.grouped import MAX_LIST_LENGTH, collect_sorted
+from tallymill.operators.grouped import in_piece_order, sorted_pieces
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.words import positioned_tokens, term_frequency, term_totals
 from tallymill.sources.scratch import materialize
@@ -49,14 +51,30 @@ def with_term_averages(postings: DataFrame) -> DataFrame:
     )
 
 
-def posting_lists(postings: DataFrame, max_length: int = MAX_LIST_LENGTH) -> DataFrame:
-    """``(term, part, avg_freq, postings)`` from stored postings, each list in document order.
+def posting_lists(postings: DataFrame) -> DataFrame:
+    """``(term, avg_freq, postings)``: one row per term, with its ``(doc, tf)`` in document order."""
+    lists = _per_term(postings, F.col("items"))
+    return lists.select("term", "avg_freq", F.flatten("pieces").alias("postings"))
 
-    A term has one row, part 0, unless more than ``max_length`` documents hold it.
-    """
-    average = average_frequency(F.sum("tf"), F.count("*"))
-    lists = collect_sorted(postings, "term", ["doc", "tf"], max_length, avg_freq=average)
-    return lists.select("term", "part", "avg_freq", F.col("items").alias("postings"))
+
+def rendered_lists(postings: DataFrame, render: Callable[[Column], Column]) -> DataFrame:
+    """Like `posting_lists`, with ``postings`` as one text. ``render`` gives that of a ``(doc, tf)``."""
+    lists = _per_term(postings, F.array_join(F.transform("items", render), ""))
+    return lists.select("term", "avg_freq", F.array_join("pieces", "").alias("postings"))
+
+
+def _per_term(postings: DataFrame, finished: Column) -> DataFrame:
+    """Only finished pieces meet in a term's task. The result is range-partitioned by term."""
+    pieces = sorted_pieces(postings, "term", ["doc", "tf"], total=F.sum("tf"), df=F.count("*"))
+    return (
+        pieces.select("term", "piece", "total", "df", finished.alias("finished"))
+        .repartitionByRange("term")
+        .groupBy("term")
+        .agg(
+            average_frequency(F.sum("total"), F.sum("df")).alias("avg_freq"),
+            in_piece_order("finished").alias("pieces"),
+        )
+    )
 
 
 def term_top_documents(postings: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """The inverted index as text: ``term TAB 1.50,a.txt:1;b.txt:2;``.
 
 After the tab come the term's average frequency and its count in each document. A term holds no tab
-or comma and a document name no tab or colon, so the format needs no escaping. A list too long for
-one record continues on the next lines, each repeating the term and its average.
+or comma and a document name no tab or colon, so the format needs no escaping.
+
+The readers refuse a folder without ``_SUCCESS``, unless told that it is complete but ``unmarked``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import fields
+from tallymill.operators.index import rendered_lists
 from tallymill.sources import files
 from tallymill.sources.text import TAB, read_lines, write_sorted_lines
 
@@ -16,21 +18,24 @@ _HEAD = rf"[^\t]*+\t({fields.NUMBER})"
 _POSTING = r"([^:\t]++:[0-9]{1,18}+);"
 
 
-def write_index_text(lists: DataFrame, path: str) -> None:
-    """Write ``(term, part, avg_freq, postings)`` rows in byte order of term."""
-    postings = F.transform(
-        "postings", lambda posting: F.concat(posting.doc, F.lit(":"), posting.tf, F.lit(";"))
-    )
+def write_index_text(postings: DataFrame, path: str) -> None:
+    """Write ``(term, doc, tf)`` as one line per term, in byte order of term."""
+
+    def render(posting: Column) -> Column:
+        return F.concat(posting.doc, F.lit(":"), posting.tf, F.lit(";"))
+
     average = F.col("avg_freq").cast("decimal(20,2)")
-    line = F.concat("term", F.lit(TAB), average, F.lit(","), F.array_join(postings, ""))
-    write_sorted_lines(lists, path, line, ["term", "part"])
+    line = F.concat("term", F.lit(TAB), average, F.lit(","), "postings")
+    write_sorted_lines(rendered_lists(postings, render), path, line, ["term"])
 
 
-def _checked_entries(spark: SparkSession, path: str, well_formed: Column) -> DataFrame:
-    if not files.exists(spark, path) or not files.count_entries(spark, path):
+def _checked_entries(
+    spark: SparkSession, path: str, well_formed: Column, unmarked: bool
+) -> DataFrame:
+    if not files.exists(spark, path):
         raise FileNotFoundError(f"No index at {path}")
-    if files.exists(spark, f"{path}/_temporary") and not files.is_finished(spark, path):
-        raise FileNotFoundError(f"The index at {path} is only half written")
+    if not unmarked and not files.is_finished(spark, path):
+        raise FileNotFoundError(f"The index at {path} is only half written: it lacks _SUCCESS")
     complaint = fields.fail("Malformed index line", F.col("line"))
     return (
         read_lines(spark, path)
@@ -43,18 +48,18 @@ def _checked_entries(spark: SparkSession, path: str, well_formed: Column) -> Dat
     )
 
 
-def read_index_averages(spark: SparkSession, path: str) -> DataFrame:
+def read_index_averages(spark: SparkSession, path: str, unmarked: bool = False) -> DataFrame:
     """``(term, avg_freq)`` of a saved index. A line without a numeric average is an error."""
-    entries = _checked_entries(spark, path, F.col("line").rlike(rf"\A{_HEAD}(?:,|\z)"))
-    return entries.select("term", "avg_freq").distinct()
+    entries = _checked_entries(spark, path, F.col("line").rlike(rf"\A{_HEAD}(?:,|\z)"), unmarked)
+    return entries.select("term", "avg_freq")
 
 
-def read_index_postings(spark: SparkSession, path: str) -> DataFrame:
+def read_index_postings(spark: SparkSession, path: str, unmarked: bool = False) -> DataFrame:
     """``(term, doc, tf, avg_freq)`` of a saved index. A malformed line is an error."""
     well_formed = fields.has_format(F.col("line"), f"{_HEAD},(?:{_POSTING})++")
     listed = F.substr("entry", F.instr("entry", ",") + 1)
     return (
-        _checked_entries(spark, path, well_formed)
+        _checked_entries(spark, path, well_formed, unmarked)
         .withColumn("posting", F.explode(F.regexp_extract_all(listed, F.lit(_POSTING), 1)))
         .select(
             "term",

@@ -1,14 +1,18 @@
 """The general operators, including the paths that only large or skewed data takes."""
 
+import random
+import re
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import grouped, joins, ordering
+from tallymill.plans import tables
 from tallymill.sources.frames import small_frame
+from tallymill.sources.tables import load_corpus, load_listing
 from tallymill.sources.text import write_sorted_text
 from tests.support import assert_same_rows, part_files, plan_of, rows_of, settings
 
@@ -103,24 +107,46 @@ def test_range_parts_cover_all_rows_in_order(skewed):
 def test_group_sum_is_exact_and_rounds_by_the_shortest_decimal_form(spark):
     rows = [("a", 0.1)] * 10 + [("b", 1.005), ("b", None), ("c", -2.675), (None, float("inf"))]
     amounts = small_frame(spark, rows, "shop string, paid double")
-    expected = [("a", Decimal("1")), ("b", Decimal("1.01")), ("c", Decimal("-2.68")), (None, None)]
-    assert_same_rows(grouped.group_sum(amounts.repartition(5), "shop", "paid"), expected)
-    assert ("b", Decimal("1.005")) in rows_of(grouped.group_sum(amounts, "shop", "paid", places=3))
-
-
-def test_group_sum_does_not_drop_a_value_that_overflows(spark):
-    amounts = small_frame(spark, [("a", 1e300), ("a", 1.0)], "shop string, paid double")
+    expected = [("a", 1.0), ("b", 1.01), ("c", -2.68), (None, None)]
+    assert rows_of(grouped.group_sum(amounts.repartition(5), "shop", "paid")) == expected
+    assert ("b", 1.005) in rows_of(grouped.group_sum(amounts, "shop", "paid", places=3))
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+def test_group_sum_is_exact_for_any_finite_doubles(spark, ansi):
+    draw = random.Random(0)
+    groups = [[1e36], [9e35, 9e35], [1e300, 0.25, -1e300], [-1e20, 0.01], [2e23, -1e23, -1e23]]
+    groups += [[1.7e308, 1.7e308], [5e-324, 0.005], [1e21, -9.9e19, -9.01e20]]
+    groups += [[draw.uniform(-9, 9) * 10 ** draw.randrange(n) for _ in range(9)] for n in range(1, 60)]
+    rows = [(number, value) for number, values in enumerate(groups) for value in values]
+    with localcontext(prec=400, rounding=ROUND_HALF_UP):
+        expected = [float(sum(round(Decimal(repr(x)), 2) for x in values)) for values in groups]
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        sums = grouped.group_sum(small_frame(spark, rows, "shop int, paid double"), "shop", "paid")
+        assert dict(sums.collect()) == dict(enumerate(expected))
+
+
+def test_group_sum_never_turns_an_overflow_into_null(spark):
+    amounts = small_frame(spark, [("a", Decimal("9e35"))] * 2, "shop string, paid decimal(38,2)")
     with settings(spark, {"spark.sql.ansi.enabled": False}):
         with pytest.raises(Exception, match="Too large to sum"):
             grouped.group_sum(amounts, "shop", "paid").collect()
 
 
-def test_top_per_group_agrees_with_group_max_and_is_idempotent(skewed):
+@pytest.mark.parametrize("top_of", [grouped.top_per_group, grouped.top_per_large_group])
+def test_top_per_group_agrees_with_group_max_and_is_idempotent(skewed, top_of):
     rows = skewed.withColumn("value", F.col("n") % 4)
-    top = grouped.top_per_group(rows, "key", "value")
+    top = top_of(rows, "key", "value")
     maxima = grouped.group_max(rows, "key", "value").drop("n_rows")
     assert_same_rows(top.groupBy("key", "value").count(), maxima.collect())
-    assert rows_of(grouped.top_per_group(top, "key", "value")) == rows_of(top)
+    assert rows_of(top_of(top, "key", "value")) == rows_of(top)
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_the_top_of_many_small_groups_takes_one_scan_and_one_shuffle(spark, awkward_tables):
+    plan = plan_of(tables.top_per_group(spark, awkward_tables))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert "WindowGroupLimit" in plan.split("Exchange")[-1]
 
 
 def test_first_per_group_cuts_groups_down_before_the_shuffle(skewed):
@@ -140,18 +166,19 @@ def test_newer_rows_names_what_each_replaces(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_long_lists_continue_in_parts_that_share_their_totals(skewed):
-    lists = grouped.collect_sorted(skewed, "key", ["n"], max_length=64, size=F.count("*"))
-    parts = lists.orderBy("key", "part").collect()
-    assert max(len(part["items"]) for part in parts) == 64
-    for key, first in (("hot", 0), (None, 1)):
-        own = [part for part in parts if part.key == key]
-        assert [(part.part, part.size) for part in own] == [(n, 200) for n in range(4)]
-        assert [item.n for part in own for item in part["items"]] == list(range(first, 600, 3))
-    assert sum(len(part["items"]) for part in parts) == 600
-
-
-def test_collecting_and_sorting_lists_takes_one_shuffle(spark):
-    rows = spark.range(100).selectExpr("id % 7 AS key", "id AS n")
-    in_order = grouped.collect_sorted(rows, "key", ["n"]).orderBy("key", "part")
-    assert plan_of(in_order).count("Exchange") == 1
+def test_a_long_list_is_sorted_in_bounded_pieces_by_several_tasks(skewed, monkeypatch):
+    monkeypatch.setattr(grouped, "PIECE_ROWS", 64)
+    pieces = grouped.sorted_pieces(skewed, "key", ["n"], size=F.count("*"))
+    hot = pieces.where("key = 'hot'").collect()
+    assert max(piece.size for piece in hot) <= 64
+    assert len({piece.piece * 64 >> 33 for piece in hot}) > 1
+    lists = dict(pieces.groupBy("key").agg(F.flatten(grouped.in_piece_order("items.n"))).collect())
+    assert (lists["hot"], lists[None]) == (list(range(0, 600, 3)), list(range(1, 600, 3)))
+    assert sum(map(len, lists.values())) == 600
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_a_join_to_a_large_listing_reads_the_text_once(spark, awkward_tables):
+    corpus, listing = load_corpus(spark, awkward_tables), load_listing(spark, awkward_tables)
+    plan = plan_of(joins.join_lookup(corpus, listing, "doc"))
+    assert len(re.findall(r"FileScan parquet \[[^]]*line#", plan)) == 1

@@ -12,7 +12,7 @@ from tallymill.functions.text import line_terms
 from tallymill.jobs import indexes
 from tallymill.jobs.changes import DocumentCounts
 from tallymill.jobs.text import write_tf_idf
-from tallymill.operators import index, search, similarity, tfidf
+from tallymill.operators import grouped, index, search, similarity, tfidf
 from tallymill.plans import scoring
 from tallymill.sources.frames import small_frame
 from tallymill.sources.tables import SCHEMAS, load_corpus, load_listing
@@ -52,7 +52,7 @@ def test_empty_terms_can_be_dropped(spark):
 def test_posting_lists_of_whole_documents_are_in_document_order(spark):
     documents = small_frame(spark, [(10, "a\r\na\n"), (9, "a")], "doc bigint, text string")
     lists = index.posting_lists(index.build_postings(index.split_into_lines(documents)))
-    assert rows_of(lists) == [("a", 0, 1.5, [(9, 1), (10, 2)])]
+    assert rows_of(lists) == [("a", 1.5, [(9, 1), (10, 2)])]
 
 
 def test_scoring_neither_reads_the_text_again_nor_shuffles_the_counts(spark, awkward_tables):
@@ -60,7 +60,8 @@ def test_scoring_neither_reads_the_text_again_nor_shuffles_the_counts(spark, awk
     assert "Generate" not in plan and "hashpartitioning" not in plan
 
 
-def test_stored_vectors_and_vocabulary_hold_the_returned_matrix(spark, tmp_path):
+def test_stored_vectors_and_vocabulary_hold_the_returned_matrix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouped, "PIECE_ROWS", 2)
     corpus = corpus_of(spark, {"a": "z x x y", "b": "z y", "flat": "z"})
     cells = indexes.write_tf_idf_vectors(corpus, 4, f"{tmp_path}/out")
     vocabulary = spark.read.parquet(f"{tmp_path}/out/vocabulary").select("term_id", "term", "idf")

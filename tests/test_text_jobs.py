@@ -9,6 +9,7 @@ from tallymill.cli import main
 from tallymill.jobs import text_sequence
 from tallymill.jobs.indexes import read_corpus_statistics
 from tallymill.jobs.search import run_search
+from tallymill.operators import grouped
 from tallymill.sources.index_text import read_index_postings
 from tests.support import assert_same_rows, rows_of, write_files, written_lines
 
@@ -60,18 +61,18 @@ def test_inverted_index_and_frequency_sort(corpus, output):
 @pytest.mark.parametrize(("options", "expected"), [([], "bca"), (["--descending"], "abc")])
 def test_averages_sort_as_numbers(tmp_path, output, options, expected):
     index = write_files(tmp_path / "index", {"part": "a\t10.00,x:10;\nc\t9.50,\nb\t9.50,\n"})
-    main(["frequency-sort", index, output, *options])
+    main(["frequency-sort", index, output, "--unmarked", *options])
     assert "".join(line[0] for line in written_lines(output)) == expected
 
 
-def test_a_list_too_long_for_one_line_continues_and_reads_back_whole(spark, corpus, output):
-    main(["inverted-index", corpus, output, "--postings-per-line", "2"])
-    continued = ["the\t1.67,a.txt:3;b.txt:1;", "the\t1.67,c.txt:1;"]
-    assert written_lines(output) == INDEX[:-1] + continued
-    postings = read_index_postings(spark, output).where("term = 'the'").select("doc", "tf")
-    assert rows_of(postings) == [("a.txt", 3), ("b.txt", 1), ("c.txt", 1)]
-    main(["frequency-sort", output, f"{output}-sorted"])
-    assert written_lines(f"{output}-sorted") == BY_FREQUENCY
+def test_a_list_made_in_many_pieces_is_one_line(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(grouped, "PIECE_ROWS", 3)
+    names = sorted(f"{number}.txt" for number in range(40))
+    main(["inverted-index", write_files(tmp_path / "in", {n: f"the {n}" for n in names}), output])
+    lines = written_lines(output)
+    assert lines[:-1] == [f"{name}\t1.00,{name}:1;" for name in names]
+    assert lines[-1] == "the\t1.00," + "".join(f"{name}:1;" for name in names)
+    assert read_index_postings(spark, output).count() == 80
 
 
 def test_tf_idf(corpus, output):
@@ -113,7 +114,7 @@ def test_an_existing_output_folder_is_refused(corpus, tmp_path, command):
 def test_the_sort_needs_a_finished_index(tmp_path, output):
     with pytest.raises(SystemExit, match="No index"):
         main(["frequency-sort", str(tmp_path / "index"), output])
-    (tmp_path / "index" / "_temporary").mkdir(parents=True)
+    write_files(tmp_path / "index", {"part-0": "x\t9.00,a:9;\n"})
     with pytest.raises(SystemExit, match="half written"):
         main(["frequency-sort", str(tmp_path / "index"), output])
 

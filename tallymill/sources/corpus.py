@@ -2,55 +2,117 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import partial
+from itertools import batched, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import is_hidden
+from tallymill.functions.text import is_hidden, lines
+from tallymill.operators.joins import join_lookup
 from tallymill.sources import files
-from tallymill.sources.frames import small_frame
+from tallymill.sources.scratch import materialize
+from tallymill.sources.task_files import TaskFolder
 from tallymill.sources.text import BYTE_ORDER_MARK
 
+DECOMPRESS_SETTING = "spark.tallymill.decompressCorpus"
 LINES_PER_BLOCK = 4096
+BYTES_PER_READ = 1 << 20
+
+# Spark's reader skips files with the first ending, and decompresses those with the others.
+_SKIPPED = r"\._COPYING_\z"
+_COMPRESSED = r"(?i:\.(?:bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|passthrough|snappy|zst|zstd))\z"
+_ENTRIES_PER_BATCH = 10_000
 
 
 class CorpusDirectory:
-    """The documents in a directory, listed once when it is opened."""
+    """The documents in a directory. A task lists it once, into the table ``entries``.
+
+    A file is plain text whatever its name, unless ``decompress`` is set; its default is the setting
+    ``spark.tallymill.decompressCorpus``. Spark's text reader reads the files. Those whose names it
+    would skip or mistake for archives are streamed by tasks as raw bytes.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, decompress: bool | None = None):
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"No directory at {path}")
         files.require_readable_names(spark, path)
+        if decompress is None:
+            decompress = spark.conf.get(DECOMPRESS_SETTING, "false").lower() == "true"
+        self._raw_names = _SKIPPED if decompress else f"{_SKIPPED}|{_COMPRESSED}"
         self._scan = spark.read.text(path)
+        self._folder = TaskFolder.of(spark, path)
+        listed = spark.range(1, numPartitions=1).mapInArrow(
+            partial(_list_entries, self._folder), "doc string, n_bytes bigint"
+        )
+        self.entries = materialize(listed)
+
+    def _documents(self) -> DataFrame:
+        return self.entries.where(F.isnotnull("n_bytes") & ~is_hidden("doc"))
+
+    def listing(self) -> DataFrame:
+        """``(doc)`` for every visible file, empty ones too."""
+        return self._documents().select("doc")
+
+    def empty_files(self) -> DataFrame:
+        """``(doc)`` for every visible file of length zero."""
+        return self._documents().where("n_bytes = 0").select("doc")
 
     def lines(self) -> DataFrame:
         """``(doc, text)`` for every line of every visible file; LF, CRLF and CR end a line."""
         name = F.col("_metadata.file_name")
-        # Spark percent-encodes the name but leaves '+' alone, which url_decode reads as a space.
-        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        doc = F.when(name.contains("%"), decoded).otherwise(name)
-        return self._scan.where(~is_hidden(name)).select(doc, "value").toDF("doc", "text")
+        scanned = self._scan.where(~is_hidden(name) & ~name.rlike(self._raw_names))
+        scanned = scanned.select(_decoded(name), "value").toDF("doc", "text")
+        raw = self.listing().where(F.col("doc").rlike(self._raw_names))
+        if raw.isEmpty():
+            return scanned
+        blocks = raw.repartition(raw.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+            partial(_read_blocks, self._folder), "doc string, block binary"
+        )
+        return scanned.union(blocks.select("doc", F.explode(lines(F.col("block").cast("string")))))
 
-    def listing(self) -> DataFrame:
-        """``(doc)`` for every visible file, empty ones too."""
-        names = ([name] for name in files.scanned_names(self._scan))
-        return small_frame(self._scan.sparkSession, names, "doc string").where(~is_hidden("doc"))
+
+def _decoded(name: Column) -> Column:
+    """Spark percent-encodes a file name but leaves '+' alone, which url_decode reads as a space."""
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
+
+
+def _list_entries(folder: TaskFolder, _: Iterable) -> Iterator[pa.RecordBatch]:
+    """The name and size of each entry; a subfolder has no size."""
+    system, path = folder.open()
+    for entries in batched(system.get_file_info(FileSelector(path)), _ENTRIES_PER_BATCH):
+        sizes = pa.array([entry.size for entry in entries], pa.int64())
+        yield pa.record_batch({"doc": [entry.base_name for entry in entries], "n_bytes": sizes})
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+def _read_blocks(folder: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = folder.open()
+    for name in (name for batch in batches for name in batch["doc"].to_pylist()):
+        with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
+            for number, block in enumerate(_whole_lines(stream)):
+                content = block if number else block.removeprefix(BYTE_ORDER_MARK.encode())
+                yield pa.record_batch({"doc": [name], "block": [content]})
+
+
+def _whole_lines(stream: pa.NativeFile) -> Iterator[bytes]:
+    """A file in blocks that end where a line does, and never between CR and LF."""
+    unfinished = []
+    while read := stream.read(BYTES_PER_READ):
+        if end := max(read.rfind(b"\n"), read.rfind(b"\r", 0, -1)) + 1:
+            yield b"".join([*unfinished, read[:end]])
+            unfinished = []
+        unfinished.append(read[end:])
+    yield b"".join(unfinished)
+
+
+def read_corpus(spark: SparkSession, path: str, decompress: bool | None = None) -> DataFrame:
     """Read a directory as ``(doc, text)``, one row per line. An empty file gives one null text."""
-    directory = CorpusDirectory(spark, path)
-    # Selecting only the path reads no content; files of length zero are left out by Spark.
-    filled = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(F.substring_index("path", "/", -1).alias("doc"))
-    )
-    empty = directory.listing().join(filled, "doc", "left_anti")
-    return directory.lines().unionByName(empty, allowMissingColumns=True)
+    directory = CorpusDirectory(spark, path, decompress)
+    return directory.lines().unionByName(directory.empty_files(), allowMissingColumns=True)
 
 
 def write_corpus(listing: DataFrame, corpus: DataFrame, path: str) -> None:
@@ -65,31 +127,30 @@ def write_corpus(listing: DataFrame, corpus: DataFrame, path: str) -> None:
     files.make_folder(spark, path)
 
     ended = F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("ended")
-    blocks = corpus.groupBy("doc", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")).agg(
+    listed = join_lookup(corpus, listing.select("doc"), "doc", "left_semi")
+    blocks = listed.groupBy("doc", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("line_no", ended)))["ended"], "").alias(
             "content"
         )
     )
-    location = quote(files.qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
     (
         blocks.unionByName(listing.select("doc"), allowMissingColumns=True)
         .repartition("doc")
         .sortWithinPartitions("doc", F.asc_nulls_first("block"))
-        .mapInArrow(lambda batches: _write_files(batches, location), "n_files bigint")
+        .mapInArrow(partial(_write_files, TaskFolder.of(spark, path)), "n_files bigint")
         .write.format("noop")
         .mode("append")
         .save()
     )
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    """Write a task's documents. A listed document starts with a row that has no block."""
-    system, folder = FileSystem.from_uri(location)
+def _write_files(target: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a task's documents. Each starts with its row of the listing, which has no block."""
+    system, folder = target.open()
     rows = (row for batch in batches for row in batch.to_pylist())
     n_files = 0
     for name, blocks in groupby(rows, itemgetter("doc")):
-        if next(blocks)["block"] is not None:
-            continue
+        next(blocks)
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"Not a file name: {name!r}")
         # A repeated or speculative attempt must never leave half a document under its real name.

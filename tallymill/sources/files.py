@@ -2,9 +2,10 @@
 
 import os
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -41,19 +42,6 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def scanned_names(scan: DataFrame) -> list[str]:
-    """The base names of the files behind a DataFrame, from the listing that Spark already has."""
-    # DataFrame.inputFiles would fetch the paths from the JVM one call at a time.
-    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
-    return [unquote(uri.rsplit("/", 1)[1]) for uri in uris.mkString(" ").split(" ") if uri]
-
-
-def count_entries(spark: SparkSession, path: str) -> int:
-    """The number of files and subfolders in a folder, hidden ones included."""
-    system, location = _locate(spark, path)
-    return len(system.listStatus(location))
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system, which means the same on every machine."""
     system, location = _locate(spark, path)
@@ -84,6 +72,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot rename {source} to {target}")
 
 
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a draft path for an output of several parts. It gets its real name once all are written.
+
+    A crash leaves only ``<path>.draft-...``, which neither looks finished nor blocks a rerun.
+    """
+    require_new(spark, path)
+    draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
+    yield draft
+    rename(spark, draft, path)
+
+
 def write_small_file(spark: SparkSession, path: str, content: str) -> None:
     """Create a text file that appears whole or not at all."""
     folder, name = path.rsplit("/", 1)

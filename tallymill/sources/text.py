@@ -12,6 +12,9 @@ TAB = "\t"
 # Readers drop this mark from the start of a file, so text that starts with one needs a second.
 BYTE_ORDER_MARK = "\ufeff"
 
+# Spark pads part numbers to five digits, so more files than this would not sort by name.
+MAX_FILES = 100_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder, as the column ``line``."""
@@ -49,6 +52,9 @@ def write_sorted_lines(
     the key with a column that varies, so that its rows spread over many files.
     """
     files.require_new(rows.sparkSession, path)
+    n_ranges = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    if n_ranges > MAX_FILES:
+        rows = rows.repartitionByRange(MAX_FILES, *order)
     (
         rows.orderBy(*order)
         .select(_keep_leading_mark(line))

@@ -31,7 +31,7 @@ def test_a_retried_scan_adds_no_rows(spark, awkward_tables, tmp_path):
 
 def test_a_writer_that_dies_inside_a_document_leaves_no_visible_part(spark, tmp_path, monkeypatch):
     write_files, unreliable = corpus._write_files, failing_once()
-    monkeypatch.setattr(corpus, "_write_files", lambda rows, to: write_files(unreliable(rows), to))
+    monkeypatch.setattr(corpus, "_write_files", lambda to, rows: write_files(to, unreliable(rows)))
     lines = corpus_of(spark, {f"doc{n}": f"first {n}\nsecond {n}" for n in range(5)})
     corpus.write_corpus(lines.select("doc").distinct(), lines, f"{tmp_path}/out")
 

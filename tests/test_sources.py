@@ -1,5 +1,6 @@
 """Directories, delimited text, catalog tables and versioned tables."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,14 +11,25 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.sources import scratch, versioned
+from tallymill.sources import corpus as corpus_source
+from tallymill.sources import files, scratch, versioned
+from tallymill.sources import text as text_source
 from tallymill.sources.catalog import register_result_table
 from tallymill.sources.corpus import CorpusDirectory, read_corpus, write_corpus
 from tallymill.sources.frames import small_frame
 from tallymill.sources.index_text import read_index_averages, read_index_postings
 from tallymill.sources.journal import Journal
+from tallymill.sources.task_files import TaskFolder
 from tallymill.sources.text import BYTE_ORDER_MARK, read_lines, write_sorted_text
-from tests.support import assert_same_rows, corpus_of, rows_of, write_files, written_lines
+from tests.support import (
+    assert_same_rows,
+    corpus_of,
+    part_files,
+    rows_of,
+    settings,
+    write_files,
+    written_lines,
+)
 
 
 def test_read_corpus_accepts_all_line_endings_and_keeps_empty_files(spark, tmp_path):
@@ -44,6 +56,50 @@ def test_any_corpus_survives_a_trip_through_a_directory(spark, tmp_path_factory,
     assert_same_rows(read_corpus(spark, str(folder)), corpus.drop("line_no").collect())
 
 
+def test_names_that_spark_would_skip_or_unpack_are_plain_documents(spark, tmp_path):
+    names = ["notes.gz", "x.bz2", "X.ZSTD", "draft._COPYING_", "a %41.gz", "plain"]
+    corpus = corpus_of(spark, {name: f"{BYTE_ORDER_MARK}{name}\n\né" for name in names})
+    listing = small_frame(spark, [[name] for name in [*names, "empty.gz"]], "doc string")
+    write_corpus(listing, corpus, f"{tmp_path}/out")
+    (tmp_path / "out" / "subfolder").mkdir()
+    expected = [*corpus.drop("line_no").collect(), ("empty.gz", None)]
+    assert_same_rows(read_corpus(spark, f"{tmp_path}/out"), expected)
+    assert rows_of(CorpusDirectory(spark, f"{tmp_path}/out").listing()) == rows_of(listing)
+
+
+def test_raw_reading_ends_lines_like_spark_wherever_a_read_stops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_source, "BYTES_PER_READ", 2)
+    content = "1\r\n22\r\n3\r\r\n\n\ré😀\r4"
+    lines = read_corpus(spark, write_files(tmp_path / "in", {"a": content, "a.gz": content}))
+    expected = ["1", "22", "3", "", "", "", "é😀", "4"]
+    assert_same_rows(lines, [(name, line) for name in ("a", "a.gz") for line in expected])
+
+
+def test_archives_are_unpacked_on_request(spark, tmp_path):
+    (tmp_path / "a.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
+    lines = read_corpus(spark, str(tmp_path), decompress=True)
+    assert rows_of(lines) == [("a.gz", "one"), ("a.gz", "two")]
+
+
+def test_tasks_reach_a_store_with_the_settings_of_the_session(spark, monkeypatch):
+    monkeypatch.setattr(files, "qualified", lambda spark, path: path)
+    # These credentials and this bucket are made up for the test.
+    made_up = {"access.key": "id", "secret.key": "secret", "endpoint.region": "eu-north-1"}
+    with settings(spark, {f"fs.s3a.{name}": value for name, value in made_up.items()}):
+        folder = TaskFolder.of(spark, "s3a://made-up/a corpus")
+    system, path = folder.open()
+    assert (system.region, path) == ("eu-north-1", "made-up/a corpus")
+    assert folder.settings["secret_key"] == "secret" and "secret" not in repr(folder)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_sorted_text_has_no_more_files_than_sort_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_source, "MAX_FILES", 2)
+    write_sorted_text(spark.range(100), f"{tmp_path}/out", ["id"], [F.desc("id")])
+    assert len(part_files(tmp_path / "out")) == 2
+    assert written_lines(tmp_path / "out") == [str(number) for number in reversed(range(100))]
+
+
 def test_write_corpus_keeps_the_order_of_a_long_document(spark, tmp_path):
     lines = spark.range(10_000).repartition(7)
     corpus = lines.selectExpr("'long' AS doc", "id AS line_no", "string(id) AS text")
@@ -104,14 +160,15 @@ def test_a_result_table_is_external_and_takes_text_literally(spark, tmp_path):
     ],
 )
 def test_a_malformed_index_line_is_an_error(spark, tmp_path, read, line):
-    folder = write_files(tmp_path / "index", {"part-0": f"dog\t1.00,a:1;\n{line}\n"})
+    folder = write_files(tmp_path / "index", {"part-0": f"dog\t1.00,a:1;\n{line}\n", "_SUCCESS": ""})
     with pytest.raises(Exception, match="Malformed index line"):
         read(spark, folder).count()
 
 
 def test_a_very_long_index_line_can_be_read(spark, tmp_path):
     line = "the\t1.00," + "".join(f"doc;{n}, x:1;" for n in range(200_000))
-    assert read_index_postings(spark, write_files(tmp_path / "i", {"p": line})).count() == 200_000
+    folder = write_files(tmp_path / "index", {"part-0": line, "_SUCCESS": ""})
+    assert read_index_postings(spark, folder).count() == 200_000
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):

@@ -88,16 +88,15 @@ def write_kmeans(
     With a progress folder, a run that was stopped goes on from its last saved round.
     """
     spark = point_lines.sparkSession
-    files.require_new(spark, output)
-    with scratch_scope():
+    with files.drafted(spark, output) as draft, scratch_scope():
         parsed = exports.parse_vectors(point_lines, centers.dimension)
         points, rejected = exports.screen(parsed, ["vector"])
         if progress_dir:
             last = fit_resumably(points, centers, progress_dir, tolerance, max_rounds)
         else:
             last = kmeans.fit(points, centers, tolerance, max_rounds)
-        write_centers(spark, last.centers, output)
-        write_table(rejected, f"{output}/{REJECTED}")
+        write_centers(spark, last.centers, draft)
+        write_table(rejected, f"{draft}/{REJECTED}")
     return last
 
 

@@ -26,13 +26,12 @@ BALANCE_TABLE_SCHEMA = "c_nationkey string, c_acctbal_sum string"
 
 def write_nation_balance(lines: DataFrame, output: str, strict: bool = False) -> None:
     """Write ``c_nationkey TAB sum`` lines in numeric key order."""
-    files.require_new(lines.sparkSession, output)
-    with scratch_scope():
+    with files.drafted(lines.sparkSession, output) as draft, scratch_scope():
         parsed = exports.parse_customers(lines, strict)
         customers, rejected = exports.screen(parsed, ["c_nationkey", "c_acctbal"])
         columns = ["c_nationkey", shortest_text(F.col("c_acctbal_sum").cast("double"))]
-        write_sorted_text(nation_balances(customers), output, columns, order=["c_nationkey"])
-        write_table(rejected, f"{output}/{REJECTED}")
+        write_sorted_text(nation_balances(customers), draft, columns, order=["c_nationkey"])
+        write_table(rejected, f"{draft}/{REJECTED}")
 
 
 def run_nation_balance(
@@ -65,8 +64,9 @@ def write_top_orders(
     if legacy:
         top = top.where(F.col("o_orderpriority") != "")
         line = F.concat("o_orderkey", "o_orderpriority", -F.col("o_shippriority").cast("bigint"))
-    write_sorted_lines(top, output, line, order=["o_orderpriority", "o_orderkey", "serial"])
-    write_table(rejected, f"{output}/{REJECTED}")
+    with files.drafted(lines.sparkSession, output) as draft:
+        write_sorted_lines(top, draft, line, order=["o_orderpriority", "o_orderkey", "serial"])
+        write_table(rejected, f"{draft}/{REJECTED}")
     return top.select(*TOP_ORDER_COLUMNS, line.alias("line"))
 
 

@@ -49,7 +49,8 @@ PUBLISHED_BALANCES_SQL = f"""
 def balance_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the totals as a table and query them by nation name, with subtotals per region.
 
-    The table holds decimals, so that the subtotals are exact to the cent as well.
+    The table holds decimals, so that the subtotals are exact to the cent as well. The grand total is
+    always there, and 0 if no line is valid.
     """
     output = scratch_path(spark, "nation_totals")
     totals = nation_balances(inputs.customers(spark, sf_dir))
@@ -63,9 +64,11 @@ def balance_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
                 FROM {balances}
                 LEFT JOIN {{nations}} ON c_nationkey = n_nationkey
                 LEFT JOIN {{regions}} ON n_regionkey = r_regionkey)
-            SELECT coalesce(region, 'ALL') AS r_name, coalesce(nation, 'ALL') AS n_name,
+            SELECT region AS r_name, coalesce(nation, 'ALL') AS n_name,
                    CAST(sum(balance) AS DOUBLE) AS total
-            FROM named GROUP BY ROLLUP (region, nation)
+            FROM named GROUP BY region, ROLLUP (nation)
+            UNION ALL
+            SELECT 'ALL', 'ALL', CAST(coalesce(sum(balance), 0) AS DOUBLE) FROM {balances}
             """,
             nations=load_table(spark, sf_dir, "nation"),
             regions=load_table(spark, sf_dir, "region"),
@@ -75,11 +78,11 @@ def balance_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
 REGION_BALANCES_SQL = f"""
     WITH {sql.CUSTOMERS}
     SELECT coalesce(r, 'ALL') AS r_name, coalesce(n, 'ALL') AS n_name,
-           sum(c_acctbal)::DOUBLE AS total
+           coalesce(sum(c_acctbal), 0)::DOUBLE AS total
     FROM (SELECT coalesce(r_name, 'UNKNOWN') AS r, coalesce(n_name, 'UNKNOWN') AS n, c_acctbal
           FROM customers LEFT JOIN nation ON c_nationkey = n_nationkey
           LEFT JOIN region ON n_regionkey = r_regionkey)
-    GROUP BY ROLLUP (r, n) HAVING count(*) > 0
+    GROUP BY ROLLUP (r, n)
 """
 
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -54,6 +55,17 @@ def test_nation_balance(spark, tmp_path):
         main(["nation-balance", source, output])
 
 
+@pytest.mark.parametrize(("command", "lines"), [("nation-balance", CUSTOMERS), ("top-orders", ORDERS)])
+def test_a_crash_before_the_rejects_are_written_does_not_block_a_rerun(tmp_path, command, lines):
+    arguments = [command, export(tmp_path / "in", lines), f"{tmp_path}/out"]
+    with mock.patch("tallymill.jobs.exports.write_table", side_effect=OSError("made-up crash")):
+        with pytest.raises(OSError, match="made-up crash"):
+            main(arguments)
+    assert not (tmp_path / "out").exists()
+    main(arguments)
+    assert {"_SUCCESS", "_rejected"} <= {entry.name for entry in (tmp_path / "out").iterdir()}
+
+
 def test_strict_balances_fail_on_bad_numbers_but_not_on_other_field_counts(spark, tmp_path):
     miscounted = export(tmp_path / "a", CUSTOMERS)
     assert exports.read_customers(spark, miscounted, strict=True).count() == 3

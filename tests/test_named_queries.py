@@ -10,10 +10,11 @@ from tallymill.plans.tables import BALANCE_SUMS_SQL
 from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql, plan_of
 
-# Without input, most queries give no rows. These report on jobs, sources or the one given centre.
+# Without input, most queries give no rows. These report on jobs, sources, a total or a centre.
 ROWS_WITHOUT_INPUT = {
     "text_jobs_restart": 3,
     "export_validation_report": 3,
+    "balance_by_region": 1,
     "read_vectors": 16,
     "kmeans_update": 16,
     "kmeans_job": 16,

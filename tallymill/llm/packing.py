@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import run_bounds, whole_groups
@@ -68,11 +68,14 @@ def pack_documents(
     n_pieces = F.ceil(F.col("size") / longest)
     total = sizes.agg(F.sum(n_pieces * F.col("count"))).first()[0] or 1
 
+    # One row per distinct size, so the window stays small however often an id is repeated.
+    n_shorter = F.sum("count").over(Window.partitionBy("doc_id").orderBy("size")) - F.col("count")
+    copies = _numbered(sizes.withColumn("n_shorter", n_shorter), F.col("count"), "copy")
     offset = F.col("piece") * longest
     draw = F.xxhash64(F.lit(seed), "doc_id", "size", "copy", "piece")
-    pieces = _numbered(_numbered(sizes, F.col("count"), "copy"), n_pieces, "piece").select(
+    pieces = _numbered(copies, n_pieces, "piece").select(
         "doc_id",
-        "copy",
+        (F.col("n_shorter") + F.col("copy")).alias("copy"),
         offset.alias("doc_offset"),
         F.least(F.col("size") - offset, F.lit(longest)).alias("n_tokens"),
         F.pmod(draw, -(-total // shard_pieces)).alias("shard"),

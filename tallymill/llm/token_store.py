@@ -18,11 +18,9 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +32,7 @@ from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import running_total
 from tallymill.sources import files
 from tallymill.sources.scratch import materialize
+from tallymill.sources.task_files import TaskFolder
 
 _MARK = b"TOKDAC01"
 _HEADER_BYTES = len(_MARK) + 16
@@ -43,13 +42,13 @@ _PAGE_BITS = 20
 
 
 class TokenStore:
-    """Reads a store. The executors open its data files through ``pyarrow.fs``."""
+    """Reads a store. Tasks fetch just the ranges of its data files that they need."""
 
     def __init__(self, spark: SparkSession, path: str):
         if not files.is_finished(spark, f"{path}/segments"):
             raise FileNotFoundError(f"No finished token store at {path}")
         self.segments = spark.read.parquet(f"{path}/segments")
-        self._data = _data_uri(spark, path)
+        self._data = TaskFolder.of(spark, f"{path}/data")
 
     def documents(self) -> DataFrame:
         """``(doc_id, start, n_tokens, ids)``; ``start`` counts the tokens of earlier documents.
@@ -103,7 +102,8 @@ def write_token_store(
         .orderBy(*order, "origin")
         .drop("origin")
     )
-    write = partial(_write_file, _data_uri(spark, path), tokenizer, end_id, segment_bytes)
+    data = TaskFolder.of(spark, f"{path}/data")
+    write = partial(_write_file, data, tokenizer, end_id, segment_bytes)
     written = materialize(in_order.mapInArrow(write, _WRITTEN))
     start = F.col("running_n_tokens") - F.col("n_tokens")
     segments = running_total(written, ["task", "offset"], "n_tokens")
@@ -113,12 +113,8 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
-def _data_uri(spark: SparkSession, path: str) -> str:
-    return quote(files.qualified(spark, f"{path}/data").replace("s3a://", "s3://", 1), safe=":/@")
-
-
 def _write_file(
-    data: str,
+    data: TaskFolder,
     tokenizer: SharedTokenizer,
     end_id: int,
     segment_bytes: int,
@@ -130,7 +126,7 @@ def _write_file(
         return
     task = TaskContext.get().partitionId()
     name = f"{task:08d}-{uuid.uuid4().hex}.dac"
-    system, folder = FileSystem.from_uri(data)
+    system, folder = data.open()
     segments = []
     with system.open_output_stream(f"{folder}/{name}") as file:
         for rows in chain([first], slices):
@@ -171,15 +167,15 @@ class Segment:
         return content
 
 
-def _open_segments(data: str, batch: pa.RecordBatch) -> Iterator[tuple[Segment, list[dict]]]:
+def _open_segments(data: TaskFolder, batch: pa.RecordBatch) -> Iterator[tuple[Segment, list[dict]]]:
     """Each segment that a run of rows points to, with those rows."""
-    system, folder = FileSystem.from_uri(data)
+    system, folder = data.open()
     for (name, offset), rows in groupby(batch.to_pylist(), itemgetter("file", "offset")):
         with system.open_input_file(f"{folder}/{name}") as file:
             yield Segment(file, offset), list(rows)
 
 
-def _read_documents(data: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_documents(data: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for segment, [listed] in _open_segments(data, batch):
             doc_ids, lengths = segment.documents()
@@ -195,7 +191,7 @@ def _read_documents(data: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             )
 
 
-def _read_tokens(data: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_tokens(data: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for segment, rows in _open_segments(data, batch):
             positions = [row["position"] for row in rows]

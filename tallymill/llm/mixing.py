@@ -4,6 +4,8 @@ Everything here is built-in column expressions, and texts are never shuffled whi
 sources fits a broadcast. That table may still be as long as a list of all web domains.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows
 from tallymill.sources.scratch import materialize
 
-# A source is summed up in 2**16 cells of draws, and only one of them is ever sorted row by row.
-_CELL_SHIFT = 63 - 16
+# A source's draws are narrowed to one of 256 cells, twice. Only that cell is sorted row by row.
+_CELL_SHIFTS = (63 - 8, 63 - 16)
 
 
 def cycled_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
@@ -129,25 +131,28 @@ def _targets(sources: DataFrame, total: float | None, max_epochs: float) -> Data
 
 def _with_last_draws(targets: DataFrame, draws: DataFrame) -> DataFrame:
     """Add ``last_draw``, up to which the documents of a source make up the rest of its target."""
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size")
+
+    def parts_of(cells: DataFrame, cell_shift: int, part_shift: int) -> DataFrame:
+        located = draws.withColumn("cell", F.shiftright("draw", cell_shift))
+        return (
+            join_lookup(located, cells, ["source", "cell"])
+            .groupBy("source", "cell", "rest", F.shiftright("draw", part_shift).alias("part"))
+            .agg(F.sum("size").alias("size"))
+        )
 
-    def before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
-
-    draws = draws.withColumn("cell", F.shiftright("draw", _CELL_SHIFT))
-    cells = draws.groupBy("source", "cell").agg(F.sum("size").alias("size"))
-    last_cells = materialize(
-        join_lookup(cells, targets.select("source", "rest"), "source")
-        .withColumn("rest", F.col("rest") - before("cell"))
-        .where("rest > 0 AND rest <= size")
-        .drop("size")
-    )
-    closer = before("draw") + F.col("size") / 2 < F.col("rest")
-    cell_start = F.shiftleft(F.min("cell"), _CELL_SHIFT)
+    cells = targets.select("source", F.lit(0).cast("bigint").alias("cell"), "rest")
+    for cell_shift, part_shift in pairwise((63, *_CELL_SHIFTS)):
+        cells = materialize(
+            parts_of(cells, cell_shift, part_shift)
+            .withColumn("rest", F.col("rest") - before)
+            .where("rest > 0 AND rest <= size")
+            .select("source", F.col("part").alias("cell"), "rest")
+        )
+    cell_start = F.shiftleft(F.min("cell"), _CELL_SHIFTS[-1])
     last_draws = (
-        join_lookup(draws, last_cells, ["source", "cell"])
-        .groupBy("source", "cell", "rest", "draw")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("drawn", F.when(closer, F.col("draw")))
+        parts_of(cells, _CELL_SHIFTS[-1], 0)
+        .withColumn("drawn", F.when(before + F.col("size") / 2 < F.col("rest"), F.col("part")))
         .groupBy(F.col("source").alias("drawn_source"))
         .agg(F.coalesce(F.max("drawn"), cell_start - 1).alias("last_draw"))
     )

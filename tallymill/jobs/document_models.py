@@ -1,20 +1,21 @@
 """Jobs that learn from a corpus and store the model beside what it says about each document.
 
-The vector models use the words found in at least ``min_percent`` of the documents.
+Clusters and factors use the words found in at least ``min_percent`` of the documents.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import ranking_score
 from tallymill.models.classifier import TextClassifier, accuracy
 from tallymill.models.document_clusters import cluster_documents
-from tallymill.models.document_matrix import tf_idf_matrix
-from tallymill.models.factors import Factors, fit_factors, project_documents
+from tallymill.models.document_matrix import tf_idf_matrix, word_weights
+from tallymill.models.factors import EXTRA_DIRECTIONS, factorize
 from tallymill.models.topics import fit_topics
 from tallymill.operators.grouped import first_per_group
+from tallymill.operators.joins import join_lookup
 from tallymill.operators.words import corpus_size, documents
 from tallymill.sources import files
 from tallymill.sources.corpus import CorpusDirectory
@@ -25,9 +26,9 @@ from tallymill.sources.scratch import scratch_scope
 N_LEADING_WORDS = 10
 
 
-def _leading_words(weights: DataFrame, group: str) -> DataFrame:
-    order = [ranking_score("weight").desc(), "term"]
-    leading = first_per_group(weights, group, order, N_LEADING_WORDS)
+def _leading_words(weights: DataFrame, group: str, score: Column) -> DataFrame:
+    positive = weights.withColumn("score", score).where(F.col("weight") > 0)
+    leading = first_per_group(positive, group, [F.desc("score"), "term"], N_LEADING_WORDS)
     return leading.select(group, "place", "term", "weight")
 
 
@@ -39,12 +40,19 @@ def write_document_clusters(
     """
     files.require_new(corpus.sparkSession, output)
     with scratch_scope():
-        clusters = cluster_documents(tf_idf_matrix(corpus, n_docs, min_percent), k)
+        clusters = cluster_documents(tf_idf_matrix(corpus, n_docs, min_percent, k), k)
         centers = write_table(clusters.centers, f"{output}/centers")
-        write_table(_leading_words(centers, "cid"), f"{output}/leading_words")
+        leading = _leading_words(centers, "cid", ranking_score("weight"))
+        write_table(leading, f"{output}/leading_words")
         return write_table(clusters.members, f"{output}/members")
 
 
+def read_cluster_tags(spark: SparkSession, path: str) -> DataFrame:
+    """``(doc, cid, place, term, weight)``: each document of stored clusters with their leading words."""
+    members = spark.read.parquet(f"{path}/members").select("doc", "cid")
+    return join_lookup(members, spark.read.parquet(f"{path}/leading_words"), "cid")
+
+
 def run_document_clusters(
     spark: SparkSession, corpus_dir: str, output: str, k: int = 20, min_percent: float = 1.0
 ) -> None:
@@ -56,23 +64,22 @@ def run_document_clusters(
 
 def write_latent_factors(
     corpus: DataFrame, n_docs: int, output: str, n_factors: int = 5, min_percent: float = 1.0
-) -> tuple[Factors, DataFrame]:
+) -> tuple[list[float], DataFrame]:
     """Factorize the TF-IDF matrix. Writes ``singular_values``, ``word_weights`` and ``documents``,
-    and returns the factors and the last table: ``(doc, vector)``.
+    and returns the singular values and the last table: ``(doc, vector)``.
     """
     spark = corpus.sparkSession
     files.require_new(spark, output)
     with scratch_scope():
-        matrix = tf_idf_matrix(corpus, n_docs, min_percent)
-        factors = fit_factors(matrix, n_factors)
-        values = enumerate(factors.singular_values.tolist(), start=1)
+        matrix = tf_idf_matrix(corpus, n_docs, min_percent, n_factors + EXTRA_DIRECTIONS)
+        factors = factorize(matrix, n_factors)
+        values = factors.singular_values.tolist()
         write_table(
-            small_frame(spark, values, "factor int, singular_value double"),
+            small_frame(spark, enumerate(values, start=1), "factor int, singular_value double"),
             f"{output}/singular_values",
         )
-        weights = matrix.word_weights(factors.directions, "factor", first=1)
-        write_table(weights, f"{output}/word_weights")
-        return factors, write_table(project_documents(matrix, factors), f"{output}/documents")
+        write_table(word_weights(factors.words, "factor", first=1), f"{output}/word_weights")
+        return values, write_table(factors.documents, f"{output}/documents")
 
 
 def run_latent_factors(
@@ -85,24 +92,30 @@ def run_latent_factors(
 
 
 def write_topics(
-    corpus: DataFrame, output: str, n_topics: int = 8, min_percent: float = 1.0
+    corpus: DataFrame, output: str, n_topics: int = 8, tolerance: float = 0.002
 ) -> tuple[DataFrame, DataFrame]:
     """Learn topics. Writes ``words``, ``leading_words`` and ``mixes``, and returns the last two:
     ``(topic, place, term, weight)`` and ``(doc, topic, share)``.
+
+    The commonest words are heavy in every topic. So a topic is led by the words that add most to
+    its divergence from the average topic.
     """
     files.require_new(corpus.sparkSession, output)
+    weight = F.col("weight")
+    usual = F.avg(weight).over(Window.partitionBy("term_id"))
+    divergence = F.when(weight > usual, weight * F.log(weight / usual) - weight + usual)
     with scratch_scope():
-        topics = fit_topics(corpus, n_topics, min_percent=min_percent)
+        topics = fit_topics(corpus, n_topics, tolerance)
         words = write_table(topics.words, f"{output}/words")
-        leading = write_table(_leading_words(words, "topic"), f"{output}/leading_words")
+        leading = write_table(_leading_words(words, "topic", divergence), f"{output}/leading_words")
         return leading, write_table(topics.mixes, f"{output}/mixes")
 
 
 def run_topics(
-    spark: SparkSession, corpus_dir: str, output: str, n_topics: int = 8, min_percent: float = 1.0
+    spark: SparkSession, corpus_dir: str, output: str, n_topics: int = 8, tolerance: float = 0.002
 ) -> None:
     """Learn topics from the files of a directory."""
-    write_topics(CorpusDirectory(spark, corpus_dir).lines(), output, n_topics, min_percent)
+    write_topics(CorpusDirectory(spark, corpus_dir).lines(), output, n_topics, tolerance)
 
 
 def write_genre_predictions(

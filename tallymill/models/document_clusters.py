@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tallymill.models import kmeans
 from tallymill.models.blocks import SparseBlock
-from tallymill.models.document_matrix import DocumentMatrix
+from tallymill.models.document_matrix import DocumentMatrix, word_weights
 from tallymill.models.factors import fit_factors
 from tallymill.models.kmeans import Centers, Tally
-from tallymill.models.passes import require_model_size
+from tallymill.models.passes import Passes
+from tallymill.operators.joins import join_lookup
 from tallymill.sources.frames import small_frame
+from tallymill.sources.scratch import materialize
 
 
 class DocumentClusters(NamedTuple):
@@ -32,13 +34,13 @@ def cluster_documents(
     The last few documents take many rounds to settle and hardly move the centres, so fitting stops
     once no more than ``restless_share`` of them have another cluster's mean nearer.
     """
-    require_model_size(k * matrix.width, "keep fewer words or ask for fewer clusters")
     start = _random_documents(matrix, k, seed)
     if not len(start):
         nobody = small_frame(matrix.rows.sparkSession, [], "doc string, cid int, distance double")
-        return DocumentClusters(nobody, matrix.word_weights(start.vectors, "cid"))
+        return DocumentClusters(nobody, word_weights(matrix.word_vectors(start.vectors), "cid"))
 
-    settled = _settle(matrix, _main_themes_of(start, matrix, seed), restless_share)
+    with Passes(matrix.rows.select("vector")) as passes:
+        settled = _settle(passes, _main_themes_of(start, passes, seed), restless_share)
     assigned_by, means = settled.before.vectors, settled.after.vectors
 
     @F.arrow_udf("cid int, distance double")
@@ -49,12 +51,37 @@ def cluster_documents(
         return pa.StructArray.from_arrays([own, np.sqrt(squared)], ["cid", "distance"])
 
     members = matrix.rows.select("doc", place("vector").alias("place")).select("doc", "place.*")
-    return DocumentClusters(members, matrix.word_weights(means, "cid"))
-
-
-def _settle(matrix: DocumentMatrix, start: Centers, restless_share: float) -> Tally:
+    if matrix.is_folded:
+        return _measured_exactly(matrix, materialize(members.select("doc", "cid")))
+    return DocumentClusters(members, word_weights(matrix.word_vectors(means), "cid"))
+
+
+def _measured_exactly(matrix: DocumentMatrix, members: DataFrame) -> DocumentClusters:
+    """The means of given clusters over the whole vocabulary, and each member's distance."""
+    weight, mean = F.col("weight"), F.col("mean")
+    cells = join_lookup(matrix.cells, members, "doc")
+    sums = cells.groupBy("cid", "term_id").agg(
+        F.sum(weight).alias("total"), F.count("*").alias("n_cells")
+    )
+    sized = join_lookup(sums, members.groupBy("cid").count(), "cid")
+    means = materialize(sized.withColumn("mean", F.col("total") / F.col("count")))
+    lengths = materialize(means.groupBy("cid").agg(F.sum(mean * mean).alias("squared_length")))
+    own_words = (
+        join_lookup(cells, means, ["cid", "term_id"], rows_per_key="n_cells")
+        .groupBy("doc", "cid")
+        .agg(F.sum(weight * (weight - 2 * mean)).alias("own_part"))
+    )
+    distance = F.sqrt(F.abs(F.col("own_part") + F.col("squared_length"))).alias("distance")
+    named = means.join(matrix.vocabulary, "term_id")
+    return DocumentClusters(
+        join_lookup(own_words, lengths, "cid").select("doc", "cid", distance),
+        named.select("cid", "term_id", "term", mean.alias("weight")),
+    )
+
+
+def _settle(passes: Passes, start: Centers, restless_share: float) -> Tally:
     """The first tally whose means, as the next round shows, nearly all documents agree with."""
-    with closing(kmeans.rounds(matrix.rows, start, count_arrivals=True)) as rounds:
+    with closing(kmeans.rounds(passes, start, count_arrivals=True)) as rounds:
         settled = next(rounds).tally
         for following in rounds:
             if following.tally.arrivals.sum() <= restless_share * settled.counts.sum():
@@ -63,14 +90,14 @@ def _settle(matrix: DocumentMatrix, start: Centers, restless_share: float) -> Ta
     return settled
 
 
-def _main_themes_of(documents: Centers, matrix: DocumentMatrix, seed: int) -> Centers:
+def _main_themes_of(documents: Centers, passes: Passes, seed: int) -> Centers:
     """Reduce starting documents to their part in the corpus's strongest factors, at unit length.
 
     A single document is mostly its own rare words. As a centre it attracts nobody, and the first
     cluster to grow swallows the corpus. A trace of the document stays to keep the centres distinct.
     """
     n_factors = max(1, len(documents) // 2)
-    directions = fit_factors(matrix, n_factors, tolerance=0.2, seed=seed).directions
+    directions = fit_factors(passes, documents.dimension, n_factors, 0.2, seed).directions
     themes = documents.vectors @ directions.T @ directions + 0.05 * documents.vectors
     return Centers(documents.ids, themes / np.linalg.norm(themes, axis=1, keepdims=True))
 

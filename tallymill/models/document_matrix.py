@@ -1,7 +1,10 @@
-"""Documents as sparse vectors over the words that are common enough to model.
+"""Documents as sparse vectors, for models that hold one number per column and component.
 
-Keeping only words found in a fixed percentage of the documents bounds the vocabulary by the typical
-document's length, however many documents there are.
+Every task gets a copy of such a model, so the columns are limited, but the vocabulary is not. While
+the words fit, each has its own column. Beyond that the matrix is *folded*: the commonest words keep
+theirs, and the others share the remaining half by hash (Weinberger et al., "Feature hashing for
+large scale multitask learning", 2009). No word is left out. A model is then fitted to the folded
+rows, and what it says about words and documents is worked out from the exact cells, by joins.
 """
 
 from dataclasses import dataclass
@@ -12,66 +15,120 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import inverse_document_frequency, vector_length
+from tallymill.models import passes
 from tallymill.models.blocks import list_array
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows
-from tallymill.operators.tfidf import document_frequency
+from tallymill.operators.tfidf import document_frequency, unit_weights
 from tallymill.operators.words import term_frequency
 from tallymill.sources.scratch import materialize
 
+MAX_COLUMNS = 2**18
+
 
 @dataclass(frozen=True)
 class DocumentMatrix:
-    """Stored ``rows (doc, vector)`` over ``vocabulary (term_id, term)`` of ``width`` words."""
+    """Stored ``rows (doc, vector)`` of ``width`` columns, and ``vocabulary (term_id, term, column)``.
+
+    A folded matrix also has its exact ``cells (doc, term_id, weight)``.
+    """
 
     rows: DataFrame
     vocabulary: DataFrame
     width: int
+    cells: DataFrame | None = None
+
+    @property
+    def is_folded(self) -> bool:
+        """Whether some words share a column."""
+        return self.cells is not None
+
+    def word_vectors(self, model: np.ndarray) -> DataFrame:
+        """``(term_id, term, vector)``: for each word, its column of a model."""
+        columns = pa.table({"column": np.arange(self.width), "vector": list_array(model.T)})
+        columns = self.rows.sparkSession.createDataFrame(columns)
+        return self.vocabulary.join(columns, "column").drop("column")
+
+    def sum_by_word(self, by_document: DataFrame, length: int) -> DataFrame:
+        """``(term_id, vector)``: the exact cells, transposed, times stored ``(doc, vector)``."""
+        return self._product(by_document, "doc", "term_id", length)
+
+    def sum_by_document(self, by_word: DataFrame, length: int) -> DataFrame:
+        """``(doc, vector)``: the exact cells times stored ``(term_id, vector)``."""
+        return self._product(by_word, "term_id", "doc", length)
+
+    def _product(self, vectors: DataFrame, inner: str, outer: str, length: int) -> DataFrame:
+        sums = [F.sum(F.col("weight") * F.col("vector")[place]) for place in range(length)]
+        joined = join_lookup(self.cells, vectors, inner)
+        return materialize(joined.groupBy(outer).agg(F.array(sums).alias("vector")))
+
+
+def word_weights(word_vectors: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """``(term_id, term, vector)`` as ``(name, term_id, term, weight)``, without zeros."""
+    return (
+        word_vectors.select("term_id", "term", F.posexplode("vector").alias("pos", "weight"))
+        .where(F.col("weight") != 0)
+        .select((F.col("pos") + first).alias(name), "term_id", "term", "weight")
+    )
 
-    def word_weights(self, vectors: np.ndarray, name: str, first: int = 0) -> DataFrame:
-        """Dense vectors over the vocabulary as ``(name, term_id, term, weight)``, without zeros."""
-        by_word = pa.table({"term_id": np.arange(self.width), "weights": list_array(vectors.T)})
-        return (
-            self.vocabulary.join(self.rows.sparkSession.createDataFrame(by_word), "term_id")
-            .select("term_id", "term", F.posexplode("weights").alias("pos", "weight"))
-            .where(F.col("weight") != 0)
-            .select((F.col("pos") + first).alias(name), "term_id", "term", "weight")
-        )
 
+def count_matrix(corpus: DataFrame, n_components: int = 1) -> DocumentMatrix:
+    """The counts of all words, for a model of so many components."""
+    return _build(corpus, n_components, min_df=0, weight=F.col("tf"), geometric=False)
 
-def build_matrix(
-    counts: DataFrame, keep_word: Column, weight: Column, unit_length: bool
+
+def tf_idf_matrix(
+    corpus: DataFrame, n_docs: int, min_percent: float = 1, n_components: int = 1
 ) -> DocumentMatrix:
-    """Vectors from stored ``(term, doc, tf)``; documents whose vector is zero are left out.
+    """Unit-length TF-IDF vectors over the words in at least ``min_percent`` of the documents.
 
-    ``keep_word`` is a condition on ``df`` and ``weight`` an expression of ``tf`` and ``df``.
+    Documents whose vector is zero are left out.
     """
-    kept = document_frequency(counts).where(keep_word)
-    vocabulary = materialize(number_rows(kept, ["term"], "term_id", first=0))
-    width = vocabulary.count()
+    weight = F.col("tf") * inverse_document_frequency(F.col("df"), n_docs)
+    return _build(corpus, n_components, n_docs * min_percent / 100, weight, geometric=True)
 
-    entry = F.struct(F.col("term_id").cast("int").alias("term_id"), "weight")
-    entries = (
-        join_lookup(counts, vocabulary, "term")
-        .withColumn("weight", weight.cast("double"))
+
+def _build(
+    corpus: DataFrame, n_components: int, min_df: float, weight: Column, geometric: bool
+) -> DocumentMatrix:
+    """``geometric`` rows have length 1, and fold with random signs, which preserves their angles."""
+    counts = materialize(term_frequency(corpus))
+    kept = document_frequency(counts).where(F.col("df") >= min_df)
+    numbered = materialize(number_rows(kept, [F.desc("df"), "term"], "term_id", first=0))
+    n_words = numbered.count()
+    width = min(n_words, MAX_COLUMNS, passes.MAX_MODEL_VALUES // n_components)
+    cells = (
+        join_lookup(counts, numbered, "term", rows_per_key="df")
+        .select("doc", "term_id", weight.cast("double").alias("weight"))
         .where(F.col("weight") != 0)
-        .repartition("doc")
+    )
+    if width == n_words:
+        rows = _rows(cells.withColumnRenamed("term_id", "column"), unit_length=geometric)
+        vocabulary = numbered.select("term_id", "term", F.col("term_id").alias("column"))
+        return DocumentMatrix(rows, vocabulary, width)
+
+    if geometric:
+        cells = unit_weights(cells.withColumnRenamed("weight", "tfidf")).drop("tfidf")
+    cells, n_own, draw = materialize(cells), width // 2, F.xxhash64("term_id")
+    shares = F.col("term_id") >= n_own
+    column = F.when(shares, n_own + F.pmod(draw, width - n_own)).otherwise(F.col("term_id"))
+    sign = F.when(shares & (draw < 0) & F.lit(geometric), -1).otherwise(1)
+    folded = cells.groupBy("doc", column.alias("column")).agg(
+        F.sum(sign * F.col("weight")).alias("weight")
+    )
+    vocabulary = numbered.select("term_id", "term", column.alias("column"))
+    return DocumentMatrix(_rows(folded, unit_length=False), vocabulary, width, cells)
+
+
+def _rows(cells: DataFrame, unit_length: bool) -> DataFrame:
+    entry = F.struct(F.col("column").cast("int").alias("column"), "weight")
+    entries = (
+        cells.repartition("doc")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
     scale = vector_length(F.col("entries.weight")) if unit_length else F.lit(1.0)
     # Repeating the scale computes it once per document; inside the lambda it would be per word.
     values = F.zip_with("entries.weight", F.array_repeat(scale, F.size("entries")), F.try_divide)
-    vector = F.struct(F.col("entries.term_id").alias("indices"), values.alias("values"))
-    rows = materialize(entries.select("doc", vector.alias("vector")))
-    return DocumentMatrix(rows, vocabulary.select("term_id", "term"), width)
-
-
-def tf_idf_matrix(corpus: DataFrame, n_docs: int, min_percent: float = 1) -> DocumentMatrix:
-    """Unit-length TF-IDF vectors over the words in at least ``min_percent`` of the documents."""
-    return build_matrix(
-        materialize(term_frequency(corpus)),
-        keep_word=F.col("df") * 100 >= n_docs * min_percent,
-        weight=F.col("tf") * inverse_document_frequency(F.col("df"), n_docs),
-        unit_length=True,
-    )
+    vector = F.struct(F.col("entries.column").alias("indices"), values.alias("values"))
+    return materialize(entries.select("doc", vector.alias("vector")))

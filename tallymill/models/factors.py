@@ -7,15 +7,17 @@ solver that works one vector at a time takes around a hundred.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.models.blocks import SparseBlock, list_array
+from tallymill.models.blocks import DenseBlock, SparseBlock, list_array
 from tallymill.models.document_matrix import DocumentMatrix
-from tallymill.models.passes import Passes, require_model_size
+from tallymill.models.passes import Passes, passes_over
+from tallymill.sources.scratch import materialize
 
 EXTRA_DIRECTIONS = 7
 KEPT_BLOCKS = 3
@@ -33,21 +35,36 @@ class Factors:
     directions: np.ndarray
 
 
+class Factorization(NamedTuple):
+    """Singular values, with ``words (term_id, term, vector)`` and ``documents (doc, vector)``."""
+
+    singular_values: np.ndarray
+    words: DataFrame
+    documents: DataFrame
+
+
+def factorize(matrix: DocumentMatrix, n_factors: int = 5, tolerance: float = 0.005) -> Factorization:
+    """The leading factors, each word's weights in them and each document's dense coordinates."""
+    factors = fit_factors(matrix.rows, matrix.width, n_factors, tolerance)
+    documents = _project(matrix.rows, factors.directions)
+    if matrix.is_folded and len(factors.singular_values):
+        return _unfolded(matrix, documents, factors.singular_values, tolerance)
+    return Factorization(factors.singular_values, matrix.word_vectors(factors.directions), documents)
+
+
 def fit_factors(
-    matrix: DocumentMatrix, n_factors: int = 5, tolerance: float = 0.005, seed: int = 0
+    rows: DataFrame | Passes, width: int, n_factors: int, tolerance: float, seed: int = 0
 ) -> Factors:
-    """The ``n_factors`` leading factors, or as many as the matrix's rank allows.
+    """The ``n_factors`` leading factors of sparse rows, or as many as their rank allows.
 
     Each squared singular value is within the relative ``tolerance`` of a true one.
     """
-    if matrix.width == 0:
+    if width == 0:
         return Factors(np.empty(0), np.empty((0, 0)))
     block_size = n_factors + EXTRA_DIRECTIONS
-    require_model_size(block_size * matrix.width, "keep fewer words or ask for fewer factors")
-
-    basis = images = np.empty((0, matrix.width))
-    trials = np.random.default_rng(seed).standard_normal((block_size, matrix.width))
-    with Passes(matrix.rows.select("vector")) as passes:
+    basis = images = np.empty((0, width))
+    trials = np.random.default_rng(seed).standard_normal((block_size, width))
+    with passes_over(rows) as passes:
         for _ in range(MAX_PASSES):
             trials = _new_directions(trials, basis)
             basis = np.vstack([basis, trials])
@@ -90,12 +107,46 @@ def _heaviest_word_positive(directions: np.ndarray) -> np.ndarray:
     return directions * np.sign(heaviest)[:, None]
 
 
-def project_documents(matrix: DocumentMatrix, factors: Factors) -> DataFrame:
-    """``(doc, vector)``: each document's dense coordinates, ready for K-Means."""
-    directions = factors.directions
-
+def _project(rows: DataFrame, directions: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         return list_array(SparseBlock(vectors, directions.shape[1]).project(directions))
 
-    return matrix.rows.select("doc", project("vector").alias("vector"))
+    return rows.select("doc", project("vector").alias("vector"))
+
+
+def _unfolded(
+    matrix: DocumentMatrix, documents: DataFrame, singular_values: np.ndarray, tolerance: float
+) -> Factorization:
+    """Subspace iteration on the exact cells, from the coordinates that the folded rows gave."""
+    squares = singular_values**2
+    for _ in range(MAX_PASSES):
+        words = matrix.sum_by_word(materialize(_times(documents, np.diag(1 / squares))), len(squares))
+        documents = matrix.sum_by_document(words, len(squares))
+        lengths, axes = np.linalg.eigh(_gram(words, len(squares)))
+        spanned = lengths > _NOISE * lengths.max()
+        orthonormal = axes[:, spanned] / np.sqrt(lengths[spanned])
+        found, mixes = np.linalg.eigh(orthonormal.T @ _gram(documents, len(squares)) @ orthonormal)
+        rotation, previous, squares = orthonormal @ mixes[:, ::-1], squares, found[::-1]
+        documents = _times(documents, rotation)
+        if np.allclose(squares, previous[: len(squares)], rtol=tolerance / 10, atol=0):
+            break
+    named = matrix.vocabulary.drop("column").join(_times(words, rotation), "term_id")
+    return Factorization(np.sqrt(squares), named, documents)
+
+
+def _gram(vectors: DataFrame, length: int) -> np.ndarray:
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        rows = DenseBlock(batch["vector"], length).matrix
+        return rows.T @ rows
+
+    with Passes(vectors.select("vector"), repeated=False) as passes:
+        return passes.sum(measure, (length, length))
+
+
+def _times(vectors: DataFrame, factor: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def times(rows: pa.Array) -> pa.Array:
+        return list_array(DenseBlock(rows, len(factor)).matrix @ factor)
+
+    return vectors.withColumn("vector", times("vector"))

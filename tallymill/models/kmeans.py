@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.models.blocks import block_of, list_array, squared_norms
-from tallymill.models.passes import MAX_MODEL_VALUES, Passes, require_model_size
+from tallymill.models.passes import MAX_MODEL_VALUES, Passes, passes_over, require_model_size
 
 TOLERANCE = 1e-6
 MAX_ROUNDS = 100
 
+# The share of the cost that a sample may fail to foresee before its fit is repaired.
+UNFORESEEN_SHARE = 0.1
+
 
 @dataclass(frozen=True, eq=False)
 class Centers:
@@ -173,7 +176,7 @@ def tally(points: DataFrame, centers: Centers) -> Tally:
 
 
 def rounds(
-    points: DataFrame,
+    points: DataFrame | Passes,
     centers: Centers,
     tolerance: float = TOLERANCE,
     max_rounds: int = MAX_ROUNDS,
@@ -186,7 +189,7 @@ def rounds(
     which costs arithmetic but stores nothing per point. Without it every point counts as new.
     """
     earlier = None
-    with Passes(points.select("vector")) as passes:
+    with passes_over(points) as passes:
         for number in range(first_number, max_rounds + 1):
             (found,) = _tally_all(passes, [centers], [earlier])
             finished = _finish(number, found, tolerance)
@@ -231,7 +234,26 @@ def fit(
 
 def fit_on_sample(
     points: DataFrame, centers: Centers, share: float = 0.1, min_points: int = 2000, seed: int = 0
-) -> Round:
-    """Fit on a uniform random share of the points, but on about ``min_points`` at least."""
+) -> Tally:
+    """Fit on a uniform random share of the points, about ``min_points`` at least; tally all points.
+
+    A sample can miss a few far points that outweigh all others. If the cost is clearly more than the
+    sample foretold, and the farthest points are why, they join the sample and it is fitted again.
+    """
+    points = points.select("vector")
     fraction = min(1.0, max(share, min_points / max(points.count(), 1)))
-    return fit(points.sample(fraction=fraction, seed=seed), centers)
+    sample = points.sample(fraction=fraction, seed=seed)
+    fitted = fit(sample, centers)
+    foretold = fitted.tally.costs_after.sum() / fraction
+    best = tally(points, fitted.centers)
+    while foretold < (1 - UNFORESEEN_SHARE) * (cost := best.costs.sum()):
+        by_distance = assign(points, best.before).orderBy(F.desc("distance"))
+        farthest = by_distance.limit(len(centers)).toArrow()
+        if (farthest["distance"].to_numpy() ** 2).sum() < UNFORESEEN_SHARE * cost:
+            break
+        sample = sample.union(points.sparkSession.createDataFrame(farthest.select(["vector"])))
+        repaired = tally(points, fit(sample, centers).centers)
+        if repaired.costs.sum() >= cost:
+            break
+        best = repaired
+    return best

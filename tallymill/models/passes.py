@@ -5,12 +5,14 @@ rows stay where they are; only those sums are moved.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, nullcontext
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tallymill.models.blocks import list_array
 
 Measure = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -18,7 +20,10 @@ Measure = Callable[[pa.RecordBatch], np.ndarray]
 MAX_MODEL_VALUES = 2**25
 
 # Task results are fetched directly up to this many numbers, and added up by a shuffle beyond it.
-MAX_FETCHED_VALUES = 2**21
+MAX_FETCHED_VALUES = 2**23
+
+_BLOCK_VALUES = 4096
+_BLOCKS = "block bigint, values array<double>"
 
 
 def require_model_size(n_values: int, advice: str) -> None:
@@ -52,20 +57,40 @@ class Passes:
         """Add up what ``measure`` returns for each batch of rows."""
         packed = self._repeated
         size = int(np.prod(shape))
+        block_size = min(max(size, 1), _BLOCK_VALUES)
+        layout = (-(-size // block_size), block_size)
 
         def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(size)
+            total = np.zeros(layout)
             for batch in filter(len, _unpack(batches) if packed else batches):
-                total += measure(batch).ravel()
-            slots = np.flatnonzero(total)
-            yield pa.record_batch({"slot": slots, "value": total[slots]})
+                total.ravel()[:size] += measure(batch).ravel()
+            yield _filled_blocks(total)
 
-        sums = self._rows.mapInArrow(task_sum, "slot bigint, value double")
+        sums = self._rows.mapInArrow(task_sum, _BLOCKS)
         if self._n_tasks * size > MAX_FETCHED_VALUES:
-            sums = sums.groupBy("slot").agg(F.sum("value").alias("value"))
-        fetched = sums.toArrow()
-        total = np.bincount(fetched["slot"].to_numpy(), fetched["value"].to_numpy(), size)
-        return total.astype(float).reshape(shape)
+            sums = sums.repartition("block").mapInArrow(
+                lambda batches: iter([_filled_blocks(_added_up(batches, layout))]), _BLOCKS
+            )
+        return _added_up(sums.toArrow().to_batches(), layout).ravel()[:size].reshape(shape)
+
+
+def passes_over(vectors: DataFrame | Passes) -> AbstractContextManager[Passes]:
+    """Passes over the column ``vector``, or the ones that the caller already has open."""
+    return nullcontext(vectors) if isinstance(vectors, Passes) else Passes(vectors.select("vector"))
+
+
+def _filled_blocks(total: np.ndarray) -> pa.RecordBatch:
+    filled = np.flatnonzero(total.any(axis=1))
+    return pa.record_batch({"block": filled, "values": list_array(total[filled])})
+
+
+def _added_up(batches: Iterable[pa.RecordBatch], layout: tuple[int, int]) -> np.ndarray:
+    total = np.zeros(layout)
+    for batch in batches:
+        values = batch["values"].flatten().to_numpy().reshape(-1, layout[1])
+        for block, addend in zip(batch["block"].to_numpy(), values):
+            total[block] += addend
+    return total
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

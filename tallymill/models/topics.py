@@ -8,22 +8,22 @@ needs several times as long for the same number of passes over all documents.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.models.blocks import SparseBlock, list_array
-from tallymill.models.document_matrix import DocumentMatrix, build_matrix
-from tallymill.models.passes import Passes, require_model_size
-from tallymill.operators.words import term_frequency
+from tallymill.models.document_matrix import DocumentMatrix, count_matrix, word_weights
+from tallymill.models.passes import Passes
 from tallymill.sources.scratch import materialize
 
 PSEUDO_COUNT = 0.1
 STEPS_PER_DOCUMENT = 10
-DOCUMENTS_PER_BLOCK = 32
+COUNTS_PER_BLOCK = 8192
 
 
 class Topics(NamedTuple):
@@ -37,48 +37,59 @@ class Topics(NamedTuple):
 
 
 def fit_topics(
-    corpus: DataFrame,
-    n_topics: int = 8,
-    n_passes: int = 12,
-    min_percent: float = 1,
-    max_percent: float = 50,
-    seed: int = 0,
+    corpus: DataFrame, n_topics: int = 8, tolerance: float = 0.002, seed: int = 0
 ) -> Topics:
-    """Learn topics from every document that has a word.
+    """Learn topics from all counts of all words, and give a mix to every document that has one.
 
-    Words in fewer than ``min_percent`` of those documents, or in only one, say little about a
-    topic, and words in more than ``max_percent`` would lead all topics. A document with none of the
-    words in between gets an even mix.
+    Training ends when the log-likelihood per word is rising ever more slowly, and a pass has added
+    less than ``tolerance`` to it.
     """
-    counts = materialize(term_frequency(corpus))
-    docs = counts.select("doc").distinct()
-    n_docs = docs.count()
-    in_range = (F.col("df") * 100).between(n_docs * min_percent, n_docs * max_percent)
-    matrix = build_matrix(counts, in_range & (F.col("df") > 1), F.col("tf"), unit_length=False)
-    topics = _learn(matrix, n_topics, n_passes, seed)
+    if n_topics < 1 or tolerance <= 0:
+        raise ValueError("n_topics and tolerance must be positive")
+    matrix = count_matrix(corpus, n_topics)
+    topics = _learn(matrix, n_topics, tolerance, seed)
 
     @F.arrow_udf("array<double>")
     def mix_of(vectors: pa.Array) -> pa.Array:
-        mixes = [_fit_mixes(block, topics)[0] for block in _blocks(vectors, topics)]
-        return list_array(_as_shares(np.hstack(mixes).T))
-
-    fitted = matrix.rows.select("doc", mix_of("vector").alias("mix"))
-    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / n_topics), n_topics))
+        mixes = [_fit_mixes(block, topics).mixes for block in _blocks(vectors, topics)]
+        return list_array(_as_shares(np.hstack(mixes, dtype=float).T))
+
+    mixes = matrix.rows.select("doc", mix_of("vector").alias("vector"))
+    words = matrix.word_vectors(_as_shares(topics.astype(float)))
+    if matrix.is_folded:
+        mixes = materialize(mixes)
+        words = _shared_out(matrix, words, mixes, n_topics)
     return Topics(
-        matrix.word_weights(topics, "topic"),
-        docs.join(fitted, "doc", "left").select("doc", F.posexplode(mix).alias("topic", "share")),
+        word_weights(words, "topic"),
+        mixes.select("doc", F.posexplode("vector").alias("topic", "share")),
     )
 
 
-def _learn(matrix: DocumentMatrix, n_topics: int, n_passes: int, seed: int) -> np.ndarray:
-    """One row of word probabilities per topic, by expectation-maximization from a random start."""
-    require_model_size(n_topics * matrix.width, "keep fewer words or ask for fewer topics")
-    topics = _as_shares(np.random.default_rng(seed).gamma(4, size=(n_topics, matrix.width)))
+def _learn(matrix: DocumentMatrix, n_topics: int, tolerance: float, seed: int) -> np.ndarray:
+    """One row of column probabilities per topic, by expectation-maximization from a random start."""
+    claimed = np.random.default_rng(seed).gamma(4, size=(n_topics, matrix.width))
+    fits = []
     with Passes(matrix.rows.select("vector")) as passes:
-        for _ in range(n_passes if matrix.width else 0):
-            claimed = passes.sum(partial(_claimed_words, topics=topics), topics.shape)
-            topics = _as_shares(claimed + PSEUDO_COUNT)
-    return topics
+        while True:
+            topics = _as_shares(claimed + PSEUDO_COUNT).astype(np.float32)
+            gains = np.diff(fits[1:])
+            if not matrix.width or len(gains) > 1 and gains[-1] < min(tolerance, gains[-2] + 1e-6):
+                return topics
+            sums = passes.sum(partial(_claims_and_fit, topics=topics), (topics.size + 1,))
+            claimed = sums[:-1].reshape(topics.shape)
+            fits.append(sums[-1] / claimed.sum())
+
+
+def _shared_out(matrix: DocumentMatrix, words: DataFrame, mixes: DataFrame, n_topics: int) -> DataFrame:
+    """Divide a column's weight in each topic among its words, as that topic's documents use them."""
+    uses = matrix.sum_by_word(mixes, n_topics).withColumnRenamed("vector", "uses")
+    in_column = Window.partitionBy("column")
+    weights = [
+        F.col("vector")[topic] * F.col("uses")[topic] / F.sum(F.col("uses")[topic]).over(in_column)
+        for topic in range(n_topics)
+    ]
+    placed = words.join(matrix.vocabulary.drop("term"), "term_id").join(uses, "term_id")
+    return placed.select("term_id", "term", F.array(weights).alias("vector"))
 
 
 def _as_shares(rows: np.ndarray) -> np.ndarray:
@@ -87,25 +98,38 @@ def _as_shares(rows: np.ndarray) -> np.ndarray:
 
 def _blocks(vectors: pa.StructArray, topics: np.ndarray) -> Iterator[SparseBlock]:
     """A few documents at a time, because the work arrays hold every count once per topic."""
-    for start in range(0, len(vectors), DOCUMENTS_PER_BLOCK):
-        yield SparseBlock(vectors.slice(start, DOCUMENTS_PER_BLOCK), topics.shape[1])
+    ends = np.cumsum(vectors.field("indices").value_lengths().to_numpy())
+    starts = np.unique(ends // COUNTS_PER_BLOCK, return_index=True)[1]
+    for start, end in pairwise([*starts, len(vectors)]):
+        yield SparseBlock(vectors.slice(start, end - start), topics.shape[1])
 
 
-def _fit_mixes(block: SparseBlock, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class _Fit(NamedTuple):
     """Per topic, its weight in each document and the part of each word count that it claims."""
+
+    mixes: np.ndarray
+    claims: np.ndarray
+    log_likelihood: float
+
+
+def _fit_mixes(block: SparseBlock, topics: np.ndarray) -> _Fit:
     likelihoods = topics.take(block.columns, axis=1)
-    starts = np.cumsum(block.lengths) - block.lengths
-    mixes = np.ones((len(topics), len(starts)))
+    counts, starts = block.values.astype(topics.dtype), np.cumsum(block.lengths) - block.lengths
+    mixes = np.ones((len(topics), len(starts)), topics.dtype)
     for _ in range(STEPS_PER_DOCUMENT):
-        claims = np.repeat(mixes, block.lengths, axis=1) * likelihoods
-        claims *= block.values / claims.sum(axis=0)
+        claims = np.repeat(mixes / mixes.sum(axis=0), block.lengths, axis=1) * likelihoods
+        chances = claims.sum(axis=0)
+        claims *= counts / chances
         mixes = np.add.reduceat(claims, starts, axis=1) + PSEUDO_COUNT
-    return mixes, claims
+    return _Fit(mixes, claims, block.values @ np.log(chances))
 
 
-def _claimed_words(batch: pa.RecordBatch, topics: np.ndarray) -> np.ndarray:
-    totals = np.zeros(topics.shape)
+def _claims_and_fit(batch: pa.RecordBatch, topics: np.ndarray) -> np.ndarray:
+    """What each topic claims of each column, followed by the log-likelihood of the batch."""
+    totals, log_likelihood = np.zeros(topics.shape), 0.0
     for block in _blocks(batch["vector"], topics):
-        for total, claims in zip(totals, _fit_mixes(block, topics)[1]):
+        fit = _fit_mixes(block, topics)
+        log_likelihood += fit.log_likelihood
+        for total, claims in zip(totals, fit.claims.astype(float)):
             np.add.at(total, block.columns, claims)
-    return totals
+    return np.append(totals, log_likelihood)

@@ -117,8 +117,8 @@ def kmeans_k_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 def kmeans_sampled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit cheaply on a random tenth of the points, then measure those centres on all of them."""
     points = _stored_points(spark, sf_dir)
-    last = kmeans.fit_on_sample(points, inputs.initial_centers(spark, sf_dir))
-    return _measured(points, last.centers)
+    tally = kmeans.fit_on_sample(points, inputs.initial_centers(spark, sf_dir))
+    return coordinates(tally.before.to_frame(spark, n_points=tally.counts, cost=tally.costs))
 
 
 def kmeans_initial_centers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,12 +20,19 @@ def document_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return document_models.write_document_clusters(*corpus_and_size(spark, sf_dir), output)
 
 
+def document_cluster_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster the documents, and tag each with the ten heaviest words of its cluster's mean."""
+    output = scratch_path(spark, "document_clusters")
+    document_models.write_document_clusters(*corpus_and_size(spark, sf_dir), output)
+    return document_models.read_cluster_tags(spark, output)
+
+
 def latent_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's coordinates on the five strongest factors of the TF-IDF matrix."""
     output = scratch_path(spark, "latent_factors")
     corpus, n_docs = corpus_and_size(spark, sf_dir)
-    factors, documents = document_models.write_latent_factors(corpus, n_docs, output)
-    singular_values = F.lit(factors.singular_values.tolist()).cast("array<double>")
+    values, documents = document_models.write_latent_factors(corpus, n_docs, output)
+    singular_values = F.lit(values).cast("array<double>")
     return documents.select("doc", F.posexplode("vector").alias("pos", "coordinate")).select(
         "doc",
         (F.col("pos") + 1).alias("factor"),

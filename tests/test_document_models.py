@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from datetime import date, datetime
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pytest
@@ -10,16 +12,16 @@ from pyspark.sql import functions as F
 
 from tallymill.cli import main
 from tallymill.jobs import document_models as jobs
-from tallymill.models import passes
+from tallymill.models import document_matrix, passes
 from tallymill.models.classifier import TextClassifier
 from tallymill.models.document_clusters import cluster_documents
 from tallymill.models.document_matrix import tf_idf_matrix
-from tallymill.models.factors import fit_factors
+from tallymill.models.factors import factorize
 from tallymill.plans import document_models, inputs
 from tallymill.sources.frames import small_frame
 from tallymill.sources.tables import load_corpus, load_listing
 from tests import brute_force
-from tests.support import corpus_of, rows_of, shared_tables, write_files
+from tests.support import assert_same_rows, corpus_of, rows_of, shared_tables, write_files
 
 
 def test_documents_lie_nearest_to_their_own_cluster_mean(spark, any_tables):
@@ -70,33 +72,67 @@ def test_factors_match_a_dense_decomposition(spark, any_tables):
 @pytest.mark.parametrize("n_words", [1, 40])
 def test_there_are_no_more_factors_than_the_rank(spark, n_words):
     texts = {f"{k}{n}": " ".join(f"{k}{w}" for w in range(n_words)) for n, k in enumerate("aaaab")}
-    factors = fit_factors(tf_idf_matrix(corpus_of(spark, texts), n_docs=10))
+    factors = factorize(tf_idf_matrix(corpus_of(spark, texts), n_docs=10))
     assert factors.singular_values == pytest.approx([2, 1])
 
 
-def test_a_model_too_large_for_the_tasks_is_refused(spark, monkeypatch):
-    matrix = tf_idf_matrix(corpus_of(spark, {"a": "x y z"}), n_docs=5)
-    monkeypatch.setattr(passes, "MAX_MODEL_VALUES", 5)
-    with pytest.raises(ValueError, match="fewer"):
-        cluster_documents(matrix, k=2)
+def test_every_document_is_tagged_with_the_heaviest_words_of_its_cluster(spark, awkward_tables):
+    names, matrix = brute_force.tf_idf_matrix(awkward_tables)
+    rows = sorted(document_models.document_cluster_words(spark, awkward_tables).collect())
+    clusters = {row.doc: row.cid for row in rows}
+    assert set(clusters) == set(names)
+    for doc, own in groupby(rows, attrgetter("doc")):
+        mean = matrix[[clusters[name] == clusters[doc] for name in names]].mean(axis=0)
+        heaviest = sorted(mean[mean > 0], reverse=True)[:10]
+        places, weights = zip(*((row.place, row.weight) for row in own))
+        assert places == tuple(range(1, len(heaviest) + 1))
+        assert weights == pytest.approx(heaviest, abs=1e-6)
 
 
-def test_topics_recover_planted_themes(spark, tmp_path):
-    # Made-up documents, each drawn from the words of one of three themes.
-    draw = random.Random(0)
+def test_clusters_and_factors_of_more_words_than_a_model_has_columns(spark, monkeypatch):
+    folder = shared_tables("sf0.01")
+    names, exact = brute_force.tf_idf_matrix(folder)
+    monkeypatch.setattr(passes, "MAX_MODEL_VALUES", exact.shape[1] // 3)
+    matrix = tf_idf_matrix(*inputs.corpus_and_size(spark, folder))
+    assert matrix.is_folded
+
+    clusters = cluster_documents(matrix, k=6)
+    members = sorted(clusters.members.collect())
+    used, labels = np.unique([row.cid for row in members], return_inverse=True)
+    means = np.array([exact[labels == k].mean(axis=0) for k in range(len(used))])
+    distances = np.sqrt(brute_force.squared_distances(exact, means))
+    assert [row.distance for row in members] == pytest.approx(distances[range(len(names)), labels])
+    assert (distances.argmin(axis=1) == labels).mean() >= 0.95
+    assert clusters.centers.count() == np.count_nonzero(means)
+
+    factors = factorize(matrix)
+    values = factors.singular_values
+    assert values == pytest.approx(np.linalg.svd(exact, compute_uv=False)[:5], rel=0.01)
+    for table, scale in ((factors.documents, values), (factors.words, 1)):
+        vectors = np.array([row.vector for row in table.collect()]) / scale
+        assert vectors.T @ vectors == pytest.approx(np.eye(5), abs=1e-8)
+
+
+@pytest.mark.parametrize("max_columns", [document_matrix.MAX_COLUMNS, 56])
+def test_topics_recover_planted_themes_however_rare(spark, tmp_path, monkeypatch, max_columns):
+    monkeypatch.setattr(document_matrix, "MAX_COLUMNS", max_columns)
+    # Made-up documents, each drawn from the words of one theme. Theme d is in under 1% of them.
+    draw, sizes = random.Random(0), {"a": 110, "b": 110, "c": 110, "d": 3}
     texts = {
-        f"{theme}{n}": "the " + " ".join(f"{theme}{draw.randrange(15)}" for _ in range(40))
-        for theme in "abc"
-        for n in range(30)
+        f"{theme}{n}": "the " + " ".join(f"{theme}{draw.randrange(15)}" for _ in range(4400 // size))
+        for theme, size in sizes.items()
+        for n in range(size)
     }
-    corpus = corpus_of(spark, texts | {"plain": "the the"})
-    leading, mixes = jobs.write_topics(corpus, f"{tmp_path}/out", n_topics=3)
+    corpus = corpus_of(spark, texts | {"lone": "unheard-of"})
+    leading, mixes = jobs.write_topics(corpus, f"{tmp_path}/out", n_topics=4)
 
     themes = set(rows_of(leading.select("topic", F.left("term", F.lit(1)))))
-    assert sorted(theme for _, theme in themes) == ["a", "b", "c"]
+    assert sorted(theme for _, theme in themes) == list(sizes)
     dominant = rows_of(mixes.where("share > 0.9").select("topic", F.left("doc", F.lit(1))))
-    assert Counter(dominant) == dict.fromkeys(themes, 30)
-    assert rows_of(mixes.where("doc = 'plain'").select("share")) == [(1 / 3,)] * 3
+    assert Counter(dominant) == {(topic, theme): sizes[theme] for topic, theme in themes}
+    assert mixes.where("doc = 'lone' AND share != 0.25").count() == 4
+    words = spark.read.parquet(f"{tmp_path}/out/words").groupBy("topic")
+    assert_same_rows(words.agg(F.count("*"), F.sum("weight")), [(n, 62, 1.0) for n in range(4)])
 
 
 def test_topics_of_the_generated_corpus_follow_genres_that_they_never_saw(spark):

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import (
+    changes,
     clustering,
     document_models,
     exports,
@@ -17,6 +18,7 @@ from tallymill.jobs import (
     text_sequence,
 )
 from tallymill.plans.lookup import run_query
+from tallymill.sources.versioned import spent_folders
 from tallymill.streaming.inbox import run_stream
 
 COMMANDS: dict[str, Callable] = {
@@ -26,6 +28,9 @@ COMMANDS: dict[str, Callable] = {
     "tf-idf": text.run_tf_idf,
     "text-jobs": text_sequence.run_text_jobs,
     "corpus-statistics": indexes.run_corpus_statistics,
+    "apply-changes": changes.run_apply_changes,
+    "index-segment": indexes.run_index_segment,
+    "merge-segments": indexes.run_merge_segments,
     "search-index": search.run_search_index,
     "search": search.run_search,
     "related-documents": search.run_related_documents,
@@ -40,6 +45,7 @@ COMMANDS: dict[str, Callable] = {
     "kmeans": clustering.run_kmeans,
     "initial-centers": clustering.run_initial_centers,
     "stream": run_stream,
+    "spent-folders": spent_folders,
     "query": run_query,
 }
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import Tokenizer
+from tallymill.functions.text import Tokenizer, line_terms
 from tallymill.operators.grouped import latest_per_key, newer_rows
 from tallymill.operators.index import split_into_lines
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.words import term_frequency
+from tallymill.sources.corpus import CorpusDirectory
 from tallymill.sources.scratch import materialize, scratch_scope
 from tallymill.sources.versioned import MergedTable
 
@@ -18,19 +19,26 @@ CHANGE_VERSION = ("changed_at", "change_id")
 class DocumentCounts:
     """A stored table of ``(term, doc, tf)`` in which a change costs only its own text.
 
-    Every version of a document has one header row, with a null term, and one row per term. Headers
-    remember empty and removed documents, so that a late, older change cannot bring one back. Rows
-    of replaced versions are left out on reading and dropped for good on compaction.
+    Every version of a document has one row under ``kind=header`` and one per term under
+    ``kind=posting``. Headers remember empty and removed documents, so that a late, older change
+    cannot bring one back. Rows of replaced versions are left out on reading, until `compact` drops
+    them for good.
     """
 
     SCHEMA = (
         "term string, doc string, tf bigint, "
-        "changed_at timestamp_ntz, change_id bigint, deleted boolean"
+        "changed_at timestamp_ntz, change_id bigint, deleted boolean, kind string"
     )
 
     def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._table = MergedTable(spark, path, self.SCHEMA, merge=_drop_replaced_versions)
+        self.table = MergedTable(
+            spark, path, self.SCHEMA, _drop_replaced_versions, ["doc", "term"], partition_by=["kind"]
+        )
+
+    def _append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        kind = F.when(F.isnull("term"), "header").otherwise("posting")
+        self.table.append(rows.withColumn("kind", kind), batch_id)
 
     def build(self, corpus: DataFrame, listing: DataFrame | None = None) -> None:
         """Count the starting corpus, one row per line. Only the first call has an effect.
@@ -41,7 +49,7 @@ class DocumentCounts:
         if listing is not None:
             rows = rows.unionByName(listing.select("doc"), allowMissingColumns=True)
         unchanged = {"changed_at": F.lit(None), "change_id": F.lit(None), "deleted": F.lit(False)}
-        self._table.append(rows.withColumns(unchanged), batch_id=0)
+        self._append(rows.withColumns(unchanged), batch_id=0)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge ``(change_id, doc, changed_at, deleted, body)``. Stale and repeated changes do
@@ -49,32 +57,56 @@ class DocumentCounts:
         """
         header = ["doc", *CHANGE_VERSION, "deleted"]
         with scratch_scope():
-            known = _headers(self._table.read_unmerged())
+            known = _headers(self.table.read_unmerged())
             fresh = materialize(newer_rows(changes, known, "doc", CHANGE_VERSION).drop("previous"))
             if fresh.isEmpty():
                 return
             written = fresh.where(~F.col("deleted")).withColumnRenamed("body", "text")
             counts = term_frequency(split_into_lines(written), self._tokenizer, by=header)
-            self._table.append(counts.unionByName(fresh.select(header), allowMissingColumns=True))
+            self._append(counts.unionByName(fresh.select(header), allowMissingColumns=True))
 
     def counts(self) -> DataFrame:
         """The current ``(term, doc, tf, change_id)``; the id is null for an unchanged document."""
-        current = self._table.read()
-        return current.where(F.isnotnull("term")).select("term", "doc", "tf", "change_id")
+        current = self.table.read()
+        return current.where("kind = 'posting'").select("term", "doc", "tf", "change_id")
 
     def listing(self) -> DataFrame:
         """The ``doc`` of every file now present, empty ones included."""
-        latest = latest_per_key(_headers(self._table.read_unmerged()), "doc", CHANGE_VERSION)
+        latest = latest_per_key(_headers(self.table.read_unmerged()), "doc", CHANGE_VERSION)
         return latest.where(~F.col("deleted")).select("doc")
 
     def compact(self) -> None:
         """Rewrite the table without the rows of replaced and removed documents."""
-        with scratch_scope():
-            self._table.compact()
+        self.table.compact()
+
+
+def run_apply_changes(
+    spark: SparkSession, index_dir: str, changes: str | None = None, corpus_dir: str | None = None
+) -> None:
+    """Bring a stored index up to date with a Parquet table of changes.
+
+    The changes are (change_id, file_name, changed_at, deleted, body). Name a corpus directory on
+    the first run to build the index from it.
+    """
+    stored = DocumentCounts(spark, index_dir, line_terms)
+    if corpus_dir:
+        directory = CorpusDirectory(spark, corpus_dir)
+        stored.build(directory.lines(), directory.listing())
+    if changes:
+        stored.apply(spark.read.parquet(changes).withColumnRenamed("file_name", "doc"))
+    stored.compact()
+
+
+def changed_corpus(corpus: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(doc, text)``, one row per line, of a corpus after the winning change to each file."""
+    winners = materialize(latest_per_key(changes, "doc", CHANGE_VERSION))
+    untouched = join_lookup(corpus.select("doc", "text"), winners.select("doc"), "doc", "left_anti")
+    written = winners.where(~F.col("deleted")).select("doc", F.col("body").alias("text"))
+    return untouched.union(split_into_lines(written))
 
 
 def _headers(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull("term")).drop("term", "tf")
+    return rows.where("kind = 'header'").drop("term", "tf", "kind")
 
 
 def _drop_replaced_versions(rows: DataFrame) -> DataFrame:

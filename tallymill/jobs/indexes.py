@@ -1,6 +1,7 @@
 """Indexes and score matrices stored as Parquet, for other jobs to query."""
 
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,19 @@ def merge_index_segments(segments: DataFrame, output: str) -> DataFrame:
     return write_table(terms, f"{output}/terms")
 
 
+def run_index_segment(spark: SparkSession, corpus_dir: str, segments_dir: str, name: str) -> None:
+    """Index a directory as one more segment, to be merged with the others later."""
+    folder = f"{segments_dir}/segment={quote(name, safe='')}"
+    files.require_new(spark, folder)
+    write_table(build_postings(CorpusDirectory(spark, corpus_dir).lines()), folder)
+
+
+def run_merge_segments(spark: SparkSession, segments_dir: str, output: str) -> None:
+    """Merge index segments over different files into one index, without reading their text."""
+    schema = "term string, doc string, tf bigint, segment string"
+    merge_index_segments(spark.read.schema(schema).parquet(segments_dir), output)
+
+
 def write_tf_idf_vectors(corpus: DataFrame, n_docs: int, output: str) -> DataFrame:
     """Store unit-length TF-IDF vectors over the whole vocabulary, numbered in byte order.
 

@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _SLOT_BYTES = 8
 _HEADER_BYTES = 16
 _ROWS_PER_SALT = 128
+_MAX_PUSHED_KEYS = 200
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -74,13 +75,20 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out rows whose key is not wanted, if that can be done without a shuffle.
+    """Leave out rows whose key is not in the one column of ``wanted``, without a shuffle.
 
-    This only saves work for a join that follows: with too many wanted keys, all rows stay.
+    A few keys, or else their range, go to the scan, which then skips the files of other keys. This
+    only saves work for a join that follows: with too many wanted keys, all rows in range stay.
     """
-    if not fits_broadcast(wanted):
-        return rows
-    return _join(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    key = F.col(*wanted.columns)
+    n_bytes = F.zeroifnull(F.sum(_row_bytes(wanted.schema)))
+    n_keys, lowest, highest, size = wanted.agg(F.count("*"), F.min(key), F.max(key), n_bytes).first()
+    in_range = rows.where(key.between(lowest, highest) | key.isNull())
+    if size > broadcast_budget(rows.sparkSession):
+        return in_range
+    if n_keys <= _MAX_PUSHED_KEYS:
+        return rows.where(key.isin([value for value, in wanted.dropna().collect()]) | key.isNull())
+    return _join(in_range, F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 def join_lookup(
@@ -89,13 +97,15 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     rows_per_key: str | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be arbitrarily skewed, to a lookup with few rows per key.
 
     A lookup within the broadcast budget is broadcast; a larger one takes `join_salted`, which
-    explains the arguments. The lookup is read more than once, so store a costly one first.
+    explains the arguments. The lookup is read more than once, so store a costly one first. For a
+    lookup that is joined again and again, pass what `fits_broadcast` said as ``fits``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if fits is None else fits:
         return _join(rows, F.broadcast(lookup), _names(on), how)
     return join_salted(rows, lookup, on, how, rows_per_key)
 

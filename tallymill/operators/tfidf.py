@@ -41,10 +41,12 @@ def score_counts(counts: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
-def score_new_counts(counts: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
+def score_new_counts(
+    counts: DataFrame, frequencies: DataFrame, n_docs: int, fits: bool | None = None
+) -> DataFrame:
     """Add ``tfidf`` to stored counts of new text, by the ``(term, df)`` of an existing corpus."""
     idf = inverse_document_frequency(F.zeroifnull("df"), n_docs)
-    joined = join_lookup(counts, frequencies, "term", "left")
+    joined = join_lookup(counts, frequencies, "term", "left", fits=fits)
     return joined.select(*counts.columns, (F.col("tf") * idf).alias("tfidf"))
 
 

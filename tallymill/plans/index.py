@@ -183,6 +183,7 @@ def index_apply_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = DocumentCounts(spark, scratch_path(spark, "index"), line_terms)
     stored.build(load_corpus(spark, sf_dir))
     stored.apply(load_changes(spark, sf_dir))
+    stored.compact()
     return index.with_term_averages(stored.counts()).select("term", "doc", "tf", "avg_freq")
 
 

@@ -3,12 +3,12 @@
 Overwriting a Parquet folder is not atomic. Here every change goes into a new folder, and a journal
 entry then lists the folders that make up the table. A job that dies half way leaves a folder that
 no entry names, so readers keep seeing the previous version. Nothing is ever deleted here, since
-only the operator knows when the last reader of an old version is done; see `live_folders`.
+only the operator knows when the last reader of an old version is done; see `spent_folders`.
 """
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from tallymill.sources import files
 from tallymill.sources.frames import small_frame
 from tallymill.sources.journal import Journal
 from tallymill.sources.parquet import write_partitioned_table
+from tallymill.sources.scratch import scratch_scope
 
 COMPACT_AFTER = 8
 
@@ -59,13 +60,24 @@ class MergedTable(_JournaledTable):
     Changes are appended, and ``merge`` folds them into current rows on reading: it may add up
     counts or keep the latest row per key. It must accept its own output, because every
     `COMPACT_AFTER` folders of like age are replaced by their merged rows.
+
+    Merged folders are divided into files by ranges of ``key``, and all folders into subfolders by
+    ``partition_by``, so that a filter on either skips most of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
+        self._partition_by = partition_by
+        self._order = [*partition_by, *key]
 
     def _state(self) -> dict:
         return self._journal.latest() or {"appends_by_folder": {}, "batch_id": -1}
@@ -73,14 +85,22 @@ class MergedTable(_JournaledTable):
     def _current_folders(self) -> Collection[str]:
         return self._state()["appends_by_folder"]
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self._new_folder()
-        self._conform(rows).write.parquet(f"{self._data}/{folder}")
+    def _write(self, rows: DataFrame, in_ranges: bool = False) -> str:
+        folder, rows = self._new_folder(), self._conform(rows)
+        if self._order:
+            rows = rows.orderBy(self._order) if in_ranges else rows.sortWithinPartitions(self._order)
+        rows.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{folder}")
         return folder
 
+    def _write_merged(self, folders: Collection[str]) -> str:
+        with scratch_scope():
+            return self._write(self._merge(self._scan(folders)), in_ranges=True)
+
     def read(self) -> DataFrame:
         """The current rows. Later changes do not affect the returned DataFrame."""
-        return self._merge(self.read_unmerged())
+        state = self._state()
+        stored = self._scan(state["appends_by_folder"])
+        return stored if state.get("compact") else self._merge(stored)
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows, outdated ones included, for callers that filter before they merge."""
@@ -98,15 +118,16 @@ class MergedTable(_JournaledTable):
         folders[self._write(rows)] = appends
         while len(alike := [name for name in folders if folders[name] == appends]) >= COMPACT_AFTER:
             appends = sum(folders.pop(name) for name in alike)
-            folders[self._write(self._merge(self._scan(alike)))] = appends
-        self._journal.append(state)
+            folders[self._write_merged(alike)] = appends
+        self._journal.append(state | {"compact": False})
 
     def compact(self) -> None:
-        """Rewrite the table as one folder that holds only current rows."""
+        """Rewrite the table as one folder that holds only current rows, unless it is that already."""
         state = self._state()
         folders = state["appends_by_folder"]
-        merged = self._write(self._merge(self._scan(folders)))
-        self._journal.append(state | {"appends_by_folder": {merged: sum(folders.values())}})
+        if folders and not state.get("compact"):
+            merged = {self._write_merged(folders): sum(folders.values())}
+            self._journal.append(state | {"appends_by_folder": merged, "compact": True})
 
 
 class PartitionedTable(_JournaledTable):
@@ -139,3 +160,16 @@ class PartitionedTable(_JournaledTable):
             if column == self._partition_by:
                 folders[unquote(value)] = f"{written}/{name}"
         self._journal.append(folders)
+
+
+def spent_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """List the folders of a stored table that its latest version does not use.
+
+    They can be deleted while no job writes the table, once no reader has an older version open.
+    """
+    latest = Journal(spark, f"{table_dir}/journal").latest()
+    if latest is None:
+        raise FileNotFoundError(f"No stored table at {table_dir}")
+    live = {folder.split("/")[0] for folder in latest.get("appends_by_folder", latest.values())}
+    written = files.names(spark, f"{table_dir}/data")
+    return [f"{table_dir}/data/{name}" for name in written if name not in live]

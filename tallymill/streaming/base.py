@@ -38,6 +38,9 @@ class StreamJob(ABC):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of transformed rows."""
 
+    def compact(self) -> None:
+        """After a run, leave only current rows in the tables, so that any Parquet reader can use them."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The result over all committed batches. It may be read while the stream runs."""

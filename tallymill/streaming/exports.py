@@ -36,6 +36,7 @@ class NationBalanceStream(StreamJob):
             """c_custkey bigint, landed_at timestamp_ntz, line_id bigint,
                c_nationkey int, c_acctbal decimal(18,2)""",
             merge=current_customers,
+            key=["c_custkey"],
         )
         self.totals = MergedTable(
             spark,
@@ -59,6 +60,10 @@ class NationBalanceStream(StreamJob):
         self.totals.append(_add_totals(movements), batch_id)
         self.customers.append(changes, batch_id)
 
+    def compact(self) -> None:
+        self.totals.compact()
+        self.customers.compact()
+
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("n_customers") > 0)
 
@@ -93,6 +98,9 @@ class TopOrdersStream(StreamJob):
         self.rejected.append(rejected, batch_id)
         self.leaders.append(top_orders(orders), batch_id)
 
+    def compact(self) -> None:
+        self.leaders.compact()
+
     def result(self) -> DataFrame:
         return self.leaders.read()
 
@@ -134,5 +142,8 @@ class DailyShipPriorityStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.days.append(batch)
 
+    def compact(self) -> None:
+        self.days.compact()
+
     def result(self) -> DataFrame:
         return self.days.read()

@@ -28,11 +28,13 @@ def run_stream(
     job_dir: str,
     model: str | None = None,
     every: str | None = None,
+    skip_compaction: bool = False,
 ) -> DataFrame:
     """Feed a streaming job the Parquet files that have arrived since its last run.
 
     ``model`` is the saved corpus statistics for keywords, and a file of centres for cluster-traffic
     and kmeans. With ``every``, such as "1 minute", the job keeps running and looks that often.
+    Otherwise it ends by rewriting its tables with only current rows, which frequent runs may skip.
     """
     if job not in JOBS:
         raise ValueError(f"No streaming job is called {job!r}; choose from {', '.join(JOBS)}")
@@ -45,4 +47,6 @@ def run_stream(
     writer = opened.writer(stream_table(spark, inbox, table))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
+    if not skip_compaction:
+        opened.compact()
     return opened.result()

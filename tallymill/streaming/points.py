@@ -10,6 +10,8 @@ from tallymill.models import kmeans
 from tallymill.models.kmeans import Centers
 from tallymill.sources import exports
 from tallymill.sources.journal import Journal
+from tallymill.sources.parquet import write_partitioned_table
+from tallymill.sources.scratch import scratch_path
 from tallymill.sources.versioned import MergedTable
 from tallymill.streaming.base import StreamJob
 
@@ -42,6 +44,9 @@ class ClusterTrafficStream(StreamJob):
         self.rejected.append(rejected, batch_id)
         self.days.append(_pool_days(single_points), batch_id)
 
+    def compact(self) -> None:
+        self.days.compact()
+
     def result(self) -> DataFrame:
         return self.days.read()
 
@@ -87,7 +92,10 @@ class MonthlyKMeansStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         state = self._state()
         lines = batch.withColumn("month", F.greatest(month_of("landed_at"), F.lit(state["month"])))
-        for (month,) in sorted(lines.select("month").distinct().collect()):
+        months = sorted(month for month, in lines.select("month").distinct().collect())
+        if len(months) > 1:
+            lines = write_partitioned_table(lines, scratch_path(self._spark, "months"), "month")
+        for month in months:
             # A repeated batch skips the months whose steps were saved before the crash.
             if (batch_id, month) > (state["batch_id"], state["month"]):
                 state = self._step(state, lines.where(F.col("month") == month), month)

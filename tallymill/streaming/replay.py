@@ -38,4 +38,6 @@ def replay(
                 query.processAllAvailable()
         finally:
             query.stop()
-    return open_job(f"{folder}/job")
+    job = open_job(f"{folder}/job")
+    job.compact()
+    return job

@@ -3,6 +3,8 @@
 Lines arrive as ``(doc, text)`` and changes as ``(change_id, doc, changed_at, deleted, body)``.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallymill.functions.text import terms
 from tallymill.jobs.changes import DocumentCounts
 from tallymill.jobs.indexes import CorpusStatistics
 from tallymill.operators.index import build_postings, term_averages
-from tallymill.operators.joins import narrowed_to
+from tallymill.operators.joins import fits_broadcast, narrowed_to
 from tallymill.operators.tfidf import score_new_counts, top_keywords
 from tallymill.operators.words import term_frequency, word_count
 from tallymill.sources.scratch import materialize
@@ -19,25 +21,26 @@ from tallymill.streaming.base import StreamJob
 
 
 class WordCountStream(StreamJob):
-    """``(term, n)`` over all lines so far. Each batch stores only the counts that it changed."""
+    """``(term, n)`` over all lines so far.
 
-    output_mode = "update"
+    The vocabulary grows without bound, so it is not kept as streaming state: each batch's counts go
+    straight to the table, which adds them up.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        # Counts only grow, so the highest stored count of a word is its current one.
         self.counts = MergedTable(
             spark,
             f"{path}/counts",
             "term string, n bigint",
-            merge=lambda rows: rows.groupBy("term").agg(F.max("n").alias("n")),
+            merge=lambda rows: rows.groupBy("term").agg(F.sum("n").alias("n")),
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return word_count(stream)
-
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.append(batch)
+        self.counts.append(word_count(batch), batch_id)
+
+    def compact(self) -> None:
+        self.counts.compact()
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -62,6 +65,9 @@ class InvertedIndexStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.postings.append(build_postings(batch), batch_id)
 
+    def compact(self) -> None:
+        self.postings.compact()
+
     def result(self) -> DataFrame:
         return term_averages(self.postings.read())
 
@@ -76,6 +82,9 @@ class IndexChangesStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.index.apply(batch)
 
+    def compact(self) -> None:
+        self.index.compact()
+
     def result(self) -> DataFrame:
         return self.index.counts().select("doc", "term", "tf", "change_id")
 
@@ -96,8 +105,13 @@ class KeywordStream(StreamJob):
             f"{path}/keywords",
             "change_id bigint, place int, doc string, term string, tfidf double",
             merge=lambda rows: rows,
+            key=["change_id"],
         )
 
+    @cached_property
+    def _vocabulary_fits(self) -> bool:
+        return fits_broadcast(self._statistics.frequencies)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         written = stream.where(~F.col("deleted"))
         return written.select("change_id", "doc", F.col("body").alias("text"))
@@ -109,7 +123,7 @@ class KeywordStream(StreamJob):
         unseen = arrived.join(tagged, "change_id", "left_anti")
 
         counts = materialize(term_frequency(unseen, by=["change_id", "doc"]))
-        scores = score_new_counts(counts, self._statistics.frequencies, self._statistics.n_docs)
+        scores = score_new_counts(counts, *self._statistics, fits=self._vocabulary_fits)
         self.keywords.append(top_keywords(scores, self._n_keywords, by="change_id"), batch_id)
 
     def result(self) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import narrowed_to
 from tallymill.sources import corpus as corpus_source
 from tallymill.sources import files, scratch, versioned
 from tallymill.sources import text as text_source
@@ -221,6 +222,19 @@ def test_a_merged_table_compacts_and_skips_repeated_batches(spark, tmp_path, mon
     assert rows_of(snapshot) == [("a", 5)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("n_keys", [3, 500])
+def test_looking_up_a_small_batch_skips_most_of_a_merged_table(spark, tmp_path, n_keys):
+    table = versioned.MergedTable(spark, str(tmp_path), "key bigint, n bigint", add_up, ["key"])
+    table.append(spark.range(40_000).selectExpr("id * 7919 % 40000 AS key", "1 AS n"))
+    table.compact()
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = narrowed_to(table.read(), spark.range(n_keys).toDF("key"))
+        assert len(found.collect()) == n_keys
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 40_000 / 3
+
+
 def test_a_failed_write_leaves_a_partitioned_table_as_it_was(spark, tmp_path):
     schema = "n int, part string"
     table = versioned.PartitionedTable(spark, str(tmp_path), schema, "part", key="n")

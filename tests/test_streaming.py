@@ -5,6 +5,7 @@ The records and the crashes are made up for the tests.
 
 from datetime import datetime
 from functools import partial
+from operator import attrgetter
 from unittest import mock
 
 import numpy as np
@@ -20,6 +21,7 @@ from tallymill.sources import files
 from tallymill.sources.exports import parse_vectors, rejected_records
 from tallymill.sources.frames import small_frame
 from tallymill.sources.tables import EXPORT_LINES, SCHEMAS, load_changes, load_corpus, load_table
+from tallymill.sources.versioned import spent_folders
 from tallymill.streaming import exports, points, text
 from tallymill.streaming.inbox import run_stream
 from tests.support import assert_matches_sql, crash_before_commit, rows_of
@@ -71,21 +73,29 @@ def deliver_with_a_crash(feed: Feed, rows):
 
 
 @pytest.mark.parametrize(
-    ("job_class", "load", "sql"),
+    ("job_class", "load", "sql", "main_table"),
     [
-        (text.WordCountStream, load_corpus, words.WORD_COUNT_SQL),
-        (text.InvertedIndexStream, load_corpus, streams.TERM_AVERAGES_SQL),
-        (text.IndexChangesStream, load_changes, streams.WINNING_POSTINGS_SQL),
-        (exports.NationBalanceStream, load_customers, streams.CURRENT_BALANCES_SQL),
-        (exports.TopOrdersStream, load_orders, streams.LEADING_ORDERS_SQL),
-        (exports.DailyShipPriorityStream, load_orders, streams.DAILY_ORDERS_SQL),
+        (text.WordCountStream, load_corpus, words.WORD_COUNT_SQL, "counts"),
+        (text.InvertedIndexStream, load_corpus, streams.TERM_AVERAGES_SQL, "postings"),
+        (text.IndexChangesStream, load_changes, streams.WINNING_POSTINGS_SQL, "index.table"),
+        (exports.NationBalanceStream, load_customers, streams.CURRENT_BALANCES_SQL, "customers"),
+        (exports.TopOrdersStream, load_orders, streams.LEADING_ORDERS_SQL, "leaders"),
+        (exports.DailyShipPriorityStream, load_orders, streams.DAILY_ORDERS_SQL, "days"),
     ],
     ids=["words", "index", "changes", "balances", "top_orders", "daily_orders"],
 )
-def test_a_repeated_batch_counts_once(spark, awkward_tables, tmp_path, job_class, load, sql):
+def test_a_repeated_batch_counts_once_and_compaction_leaves_current_rows(
+    spark, awkward_tables, tmp_path, job_class, load, sql, main_table
+):
     job = deliver_with_a_crash(Feed(spark, tmp_path, job_class), load(spark, awkward_tables))
     assert_matches_sql(money_as_double(job.result()), sql, awkward_tables)
 
+    table = attrgetter(main_table)(job)
+    current = table.read()
+    job.compact()
+    plain = spark.read.parquet(*table.live_folders())
+    assert rows_of(plain.select(current.columns)) == rows_of(current)
+
 
 def test_cluster_traffic_sets_each_invalid_line_aside_once(spark, awkward_tables, tmp_path):
     lines = load_points(spark, awkward_tables)
@@ -165,5 +175,8 @@ def test_each_run_over_an_inbox_takes_only_the_new_files(spark, tmp_path):
         delivery.write.mode("append").parquet(f"{tmp_path}/inbox")
         counts = run_stream(spark, "word-count", f"{tmp_path}/inbox", f"{tmp_path}/job")
         assert rows_of(counts) == [("a", total), ("b", 1)]
+    written = set(map(str, tmp_path.glob("job/counts/data/*")))
+    (live,) = written - set(spent_folders(spark, f"{tmp_path}/job/counts"))
+    assert rows_of(spark.read.parquet(live)) == [("a", 2), ("b", 1)]
     with pytest.raises(SystemExit, match="needs a model"):
         main(["stream", "kmeans", f"{tmp_path}/inbox", f"{tmp_path}/other"])

@@ -2,15 +2,20 @@
 
 import math
 import re
+from datetime import datetime
 
 import pytest
 
 from tallymill.cli import main
+from tallymill.functions.text import line_terms
 from tallymill.jobs import text_sequence
+from tallymill.jobs.changes import DocumentCounts
 from tallymill.jobs.indexes import read_corpus_statistics
 from tallymill.jobs.search import run_search
 from tallymill.operators import grouped
+from tallymill.sources.frames import small_frame
 from tallymill.sources.index_text import read_index_postings
+from tallymill.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, rows_of, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark", "many_partitions")
@@ -136,6 +141,24 @@ def test_related_files_and_statistics_of_a_directory(spark, tmp_path, output):
     assert (rows_of(frequencies), n_docs) == ([("eel", 1), ("elm", 2), ("oak", 2)], 4)
 
 
+def test_applied_changes_leave_only_current_postings_on_disk(spark, corpus, tmp_path, output):
+    day = datetime(2025, 1, 1)
+    changes = [(1, "a.txt", day, True, None), (2, "b.txt", day, False, "new new")]
+    small_frame(spark, changes, SCHEMAS["corpus_changes"]).write.parquet(f"{tmp_path}/changes")
+    main(["apply-changes", output, "--corpus-dir", corpus, "--changes", f"{tmp_path}/changes"])
+    (live,) = DocumentCounts(spark, output, line_terms).table.live_folders()
+    postings = spark.read.parquet(f"{live}/kind=posting").select("term", "doc", "tf")
+    assert rows_of(postings) == [("bird.", "c.txt", 1), ("new", "b.txt", 2), ("the", "c.txt", 1)]
+
+
+def test_segments_are_built_one_by_one_and_merged(spark, corpus, tmp_path, output):
+    later = write_files(tmp_path / "later", {"d.txt": "dog dog dog"})
+    main(["index-segment", corpus, f"{tmp_path}/segments", "2024/1"])
+    main(["index-segment", later, f"{tmp_path}/segments", "2024/2"])
+    main(["merge-segments", f"{tmp_path}/segments", output])
+    assert ("dog", 6, 3, 2.0, 2) in rows_of(spark.read.parquet(f"{output}/terms"))
+
+
 def test_a_restart_redoes_only_unfinished_jobs(spark, corpus, tmp_path, output, monkeypatch):
     def die_half_way(corpus, n_docs, folder):
         write_files(tmp_path / "output" / "tf_idf", {"part-00000": "a.txt, th"})

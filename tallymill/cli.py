@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import (
+    audit,
     changes,
     clustering,
     document_models,
@@ -31,14 +32,18 @@ COMMANDS: dict[str, Callable] = {
     "apply-changes": changes.run_apply_changes,
     "index-segment": indexes.run_index_segment,
     "merge-segments": indexes.run_merge_segments,
+    "index-audit": audit.run_index_audit,
     "search-index": search.run_search_index,
     "search": search.run_search,
+    "suggest": search.run_suggest,
     "related-documents": search.run_related_documents,
     "document-clusters": document_models.run_document_clusters,
     "latent-factors": document_models.run_latent_factors,
     "topics": document_models.run_topics,
     "nation-balance": exports.run_nation_balance,
     "top-orders": exports.run_top_orders,
+    "publish-results": exports.run_publish_results,
+    "sql": exports.run_sql,
     "validate": exports.run_validation,
     "load-customers": loads.run_customer_load,
     "load-orders": loads.run_order_load,

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import shortest_text
 from tallymill.operators.accounts import TOP_ORDER_COLUMNS, nation_balances, top_orders
 from tallymill.sources import exports, files
-from tallymill.sources.catalog import register_result_table
+from tallymill.sources.catalog import publish_table, register_result_table, restore_table
 from tallymill.sources.frames import small_frame
 from tallymill.sources.parquet import write_table
-from tallymill.sources.scratch import scratch_scope
+from tallymill.sources.scratch import materialize, scratch_scope
 from tallymill.sources.text import delimited_line, read_lines, write_sorted_lines, write_sorted_text
 
 REJECTED = "_rejected"
@@ -40,10 +40,11 @@ def run_nation_balance(
     """Total the account balances of a customer export per nation.
 
     With a table name, the output is also registered as an external table of two string columns.
+    Unless Spark has a metastore that table ends with the job, so its definition is saved as well.
     """
     write_nation_balance(read_lines(spark, customers), output, strict)
     if table:
-        register_result_table(spark, table, output, BALANCE_TABLE_SCHEMA)
+        register_result_table(spark, table, output, BALANCE_TABLE_SCHEMA, save=True)
 
 
 def write_top_orders(
@@ -78,6 +79,33 @@ def run_top_orders(
         write_top_orders(read_lines(spark, orders), output, strict, legacy)
 
 
+def publish_results(
+    customer_lines: DataFrame, order_lines: DataFrame, output: str, prefix: str = ""
+) -> None:
+    """Publish ``<output>/nation_balance`` and ``<output>/top_orders`` as tables of those names."""
+    spark = customer_lines.sparkSession
+    files.require_new(spark, output)
+    with scratch_scope():
+        orders = materialize(exports.read_orders(spark, order_lines).select(*TOP_ORDER_COLUMNS))
+        balances = nation_balances(exports.read_customers(spark, customer_lines))
+        for name, rows in {"nation_balance": balances, "top_orders": top_orders(orders)}.items():
+            publish_table(rows, prefix + name, f"{output}/{name}")
+
+
+def run_publish_results(
+    spark: SparkSession, customers: str, orders: str, output: str, prefix: str = ""
+) -> None:
+    """Save the balances and the top orders of two exports as SQL tables that outlive the job."""
+    publish_results(read_lines(spark, customers), read_lines(spark, orders), output, prefix)
+
+
+def run_sql(spark: SparkSession, outputs: str, statement: str = "SHOW TABLES") -> DataFrame:
+    """Restore the tables saved in some output folders, separated by commas, and query them."""
+    for output in outputs.split(","):
+        restore_table(spark, output)
+    return spark.sql(statement)
+
+
 class Export(NamedTuple):
     """The raw lines of an export, and the ``parse_*`` function that checks them."""
 

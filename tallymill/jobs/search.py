@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.indexes import write_score_index, write_search_index
 from tallymill.operators.search import search_boolean, search_ranked
 from tallymill.operators.similarity import related_documents
+from tallymill.operators.spelling import suggest_terms
 from tallymill.operators.tfidf import tf_idf
 from tallymill.operators.words import corpus_size
 from tallymill.sources import files
@@ -41,6 +42,13 @@ def run_search(
     return found.drop("request_id").orderBy(F.desc("hits"), "doc")
 
 
+def run_suggest(spark: SparkSession, index_dir: str, request: str, limit: int = 5) -> DataFrame:
+    """List the terms of a stored index that are spelled most like those of a request."""
+    requests = small_frame(spark, [(1, request)], SCHEMAS["search_requests"])
+    postings = spark.read.parquet(f"{index_dir}/postings")
+    return suggest_terms(postings, requests, limit).orderBy("term", "place")
+
+
 def run_related_documents(
     spark: SparkSession, corpus_dir: str, output: str, n_keywords: int = 20, n_related: int = 5
 ) -> None:

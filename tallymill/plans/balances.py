@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.exports import BALANCE_TABLE_SCHEMA, write_nation_balance
+from tallymill.jobs.exports import BALANCE_TABLE_SCHEMA, publish_results, write_nation_balance
 from tallymill.operators.accounts import nation_balances, reconcile_balances
 from tallymill.plans import inputs, sql
 from tallymill.plans.results import money_as_double
-from tallymill.sources.catalog import result_table
+from tallymill.sources.catalog import dropped_afterwards, restore_table, result_table, unique_name
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.tables import load_table
 from tallymill.sources.text import read_key_values, write_sorted_text
@@ -46,6 +46,36 @@ PUBLISHED_BALANCES_SQL = f"""
 """
 
 
+def result_tables_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the balances and top orders, restore both tables from their files, and query them."""
+    output = scratch_path(spark, "published")
+    lines = (load_table(spark, sf_dir, name) for name in ("customer_tbl", "orders_tbl"))
+    publish_results(*lines, output, prefix=f"{unique_name('published')}_")
+    with (
+        dropped_afterwards(spark, restore_table(spark, f"{output}/nation_balance")) as balances,
+        dropped_afterwards(spark, restore_table(spark, f"{output}/top_orders")) as orders,
+    ):
+        return spark.sql(f"""
+            SELECT 'nation_balance' AS result_name, c_nationkey,
+                   CAST(c_acctbal_sum AS DOUBLE) AS c_acctbal_sum,
+                   NULL AS o_orderkey, NULL AS o_orderpriority, NULL AS o_shippriority
+            FROM {balances}
+            UNION ALL
+            SELECT 'top_orders', NULL, NULL, o_orderkey, o_orderpriority, o_shippriority
+            FROM {orders}
+        """)
+
+
+RESTORED_RESULTS_SQL = f"""
+    SELECT 'nation_balance' AS result_name, * FROM ({NATION_BALANCES_SQL})
+    UNION ALL BY NAME
+    (WITH {sql.ORDERS}
+     SELECT 'top_orders' AS result_name, replace(o_orderkey, chr(9), ' ') AS o_orderkey,
+            replace(o_orderpriority, chr(9), ' ') AS o_orderpriority, o_shippriority
+     FROM top_orders)
+"""
+
+
 def balance_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the totals as a table and query them by nation name, with subtotals per region.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import line_terms
-from tallymill.jobs.changes import DocumentCounts
+from tallymill.jobs.audit import write_index_audit
+from tallymill.jobs.changes import DocumentCounts, changed_corpus
 from tallymill.jobs.indexes import merge_index_segments, write_index_segments
 from tallymill.jobs.text import run_frequency_sort, write_inverted_index, write_word_count
 from tallymill.jobs.text_sequence import write_text_jobs
@@ -191,3 +192,23 @@ CHANGED_POSTINGS_SQL = f"""
     WITH {sql.CHANGED_LINES}, {sql.counted(sql.line_terms_of("line"), "changed_lines")}
     SELECT term, doc, tf, {sql.AVERAGE} AS avg_freq FROM counts JOIN totals USING (term)
 """
+
+
+def index_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the index, and report for each file how it differs from the corpus after its changes."""
+    saved = index_text.read_index_postings(spark, _saved_index(spark, sf_dir))
+    current = changed_corpus(load_corpus(spark, sf_dir), load_changes(spark, sf_dir))
+    return write_index_audit(saved, current, scratch_path(spark, "audit"))
+
+
+AUDITED_FILES_SQL = f"""
+    WITH {sql.CHANGED_LINES},
+    saved AS (WITH {sql.TERM_COUNTS} SELECT doc, term, tf AS was FROM counts),
+    fresh AS (
+        WITH {sql.counted(sql.LINE_TERMS, "changed_lines")} SELECT doc, term, tf AS now FROM counts)
+    SELECT doc, count(*) FILTER (was IS NULL) AS n_missing, count(*) FILTER (now IS NULL) AS n_stale,
+           count(*) FILTER (was <> now) AS n_miscounted, count(*) FILTER (was = now) AS n_right,
+           CASE WHEN count(was) = 0 THEN 'unindexed' WHEN count(now) = 0 THEN 'orphaned'
+                WHEN n_right = count(*) THEN 'current' ELSE 'outdated' END AS status
+    FROM saved FULL JOIN fresh USING (doc, term) GROUP BY doc
+"""

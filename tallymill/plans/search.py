@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.indexes import write_score_index, write_search_index
-from tallymill.operators import search
+from tallymill.operators import search, spelling
 from tallymill.plans import sql
 from tallymill.plans.inputs import corpus_and_size
 from tallymill.sources.scratch import scratch_path
@@ -51,6 +51,12 @@ RANKED_MATCHES_SQL = f"""
 """
 
 
+def search_suggest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the index, then suggest its five closest spellings for every requested term."""
+    index = write_search_index(load_corpus(spark, sf_dir), scratch_path(spark, "search_index"))
+    return spelling.suggest_terms(index, load_table(spark, sf_dir, "search_requests"))
+
+
 def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files in which each request occurs as an exact phrase, and the first line it does."""
     requests = load_table(spark, sf_dir, "search_requests")

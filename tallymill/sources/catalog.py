@@ -1,46 +1,116 @@
-"""External SQL tables over the text that jobs write."""
+"""External SQL tables over the text that jobs write.
 
+Spark's default catalog is in memory and ends with the application. A table outlives it as a
+``CREATE TABLE`` statement in the file ``_table.sql`` of its folder, from which any session can
+restore it.
+"""
+
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.sources import files
 from tallymill.sources.text import TAB
 
+DEFINITION = "_table.sql"
+
 # The CSV reader cannot run without a quote character, so it gets one that no line can hold.
-_NEVER_A_QUOTE = "\r"
+_UNQUOTED = {"quote": "\r"}
+# With every field in quotes, and a marker for null that no value can hold, empty text stays text.
+_QUOTED = {"sep": TAB, "quote": '"', "escape": '"', "nullValue": TAB}
+_CREATE = "CREATE TABLE IF NOT EXISTS"
+_NAME = r"\w+(?:\.\w+)*"
+
+
+def _literal(text: str) -> str:
+    return "'" + re.sub(r"[\\'$\x00-\x1f]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
+def _definition(
+    spark: SparkSession, name: str, path: str, schema: str, options: Mapping[str, str]
+) -> str:
+    if not re.fullmatch(_NAME, name):
+        raise ValueError(f"Not a table name: {name!r}")
+    listed = ", ".join(f"{option} {_literal(value)}" for option, value in options.items())
+    location = _literal(files.qualified(spark, path))
+    return (
+        f"{_CREATE} {name} ({schema})\nUSING csv OPTIONS ({listed}, mode 'FAILFAST')\n"
+        f"LOCATION {location}\nCOMMENT {location}\n"
+    )
+
+
+def _create(spark: SparkSession, definition: str) -> str:
+    head = re.match(f"{_CREATE} ({_NAME}) ", definition)
+    if not head:
+        raise ValueError(f"A table's definition must start with {_CREATE}")
+    spark.sql(definition)
+    if f"COMMENT {_literal(spark.catalog.getTable(head[1]).description or '')}" not in definition:
+        raise FileExistsError(f"Another table is already called {head[1]}")
+    return head[1]
 
 
 def register_result_table(
-    spark: SparkSession, name: str, path: str, schema: str, separator: str = TAB
+    spark: SparkSession, name: str, path: str, schema: str, separator: str = TAB, save: bool = False
 ) -> None:
     """Make a folder of delimited text a catalog table. Dropping the table leaves the files.
 
-    Quotes and backslashes are ordinary characters. An empty field reads as null.
+    Quotes and backslashes are ordinary characters. An empty field reads as null. With ``save``,
+    the definition is also left in the folder, for `restore_table`.
     """
-    spark.catalog.createTable(
-        name,
-        path=files.qualified(spark, path),
-        source="csv",
-        schema=StructType.fromDDL(schema),
-        sep=separator,
-        quote=_NEVER_A_QUOTE,
-        mode="FAILFAST",
+    definition = _definition(spark, name, path, schema, {"sep": separator, **_UNQUOTED})
+    if save:
+        files.write_small_file(spark, f"{path}/{DEFINITION}", definition)
+    _create(spark, definition)
+
+
+def publish_table(rows: DataFrame, name: str, path: str) -> None:
+    """Write rows to a new folder as quoted, tab-separated text, with their table's definition.
+
+    A tab, CR or LF within a value becomes a space. All other text reads back as it was.
+    """
+    files.require_new(rows.sparkSession, path)
+    definition = _definition(rows.sparkSession, name, path, rows.schema.toNullable().toDDL(), _QUOTED)
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    one_line = rows.withColumns({column: F.translate(column, "\t\r\n", "   ") for column in texts})
+    one_line.write.csv(
+        path, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTED
     )
+    files.write_small_file(rows.sparkSession, f"{path}/{DEFINITION}", definition)
+
+
+def restore_table(spark: SparkSession, output: str) -> str:
+    """Register the table whose definition is saved in an output folder, and give its name.
+
+    Restoring it again changes nothing. A half-written output is refused.
+    """
+    if not files.is_finished(spark, output) or not files.exists(spark, f"{output}/{DEFINITION}"):
+        raise FileNotFoundError(f"{output} is half written, or was not saved as a table")
+    return _create(spark, files.read_small_file(spark, f"{output}/{DEFINITION}"))
+
+
+def unique_name(prefix: str) -> str:
+    """A table name that nobody else in the catalog uses."""
+    return f"{prefix}_{uuid.uuid4().hex}"
 
 
 @contextmanager
-def result_table(spark: SparkSession, path: str, schema: str) -> Iterator[str]:
-    """Register a uniquely named result table for the length of a block, and yield its name.
+def dropped_afterwards(spark: SparkSession, name: str) -> Iterator[str]:
+    """Yield the name of an external table, and take it out of the catalog when the block ends.
 
     A query planned inside the block can still be run after it, since the files stay.
     """
-    name = f"result_{uuid.uuid4().hex}"
-    register_result_table(spark, name, path, schema)
     try:
         yield name
     finally:
         spark.sql(f"DROP TABLE {name}")
+
+
+def result_table(spark: SparkSession, path: str, schema: str) -> AbstractContextManager[str]:
+    """Register a uniquely named result table for the length of a block, which gets its name."""
+    name = unique_name("result")
+    register_result_table(spark, name, path, schema)
+    return dropped_afterwards(spark, name)

@@ -35,6 +35,7 @@ EQUIVALENT_SQL = {
     index.term_top_documents: index.TERM_TOP_DOCUMENTS_SQL,
     index.index_merge_segments: index.MERGED_TERMS_SQL,
     index.index_apply_changes: index.CHANGED_POSTINGS_SQL,
+    index.index_audit: index.AUDITED_FILES_SQL,
     scoring.tf_idf_job: scoring.TF_IDF_SQL,
     scoring.term_statistics: scoring.TERM_STATISTICS_SQL,
     scoring.document_keywords: scoring.DOCUMENT_KEYWORDS_SQL,
@@ -54,6 +55,7 @@ EQUIVALENT_SQL = {
     exports.orders_upsert: exports.CURRENT_ORDERS_SQL,
     balances.nation_balance_job: balances.NATION_BALANCES_SQL,
     balances.balance_result_table: balances.PUBLISHED_BALANCES_SQL,
+    balances.result_tables_restore: balances.RESTORED_RESULTS_SQL,
     balances.balance_by_region: balances.REGION_BALANCES_SQL,
     balances.balance_reconcile: balances.RECONCILED_BALANCES_SQL,
     orders.top_orders_job: orders.TOP_ORDERS_SQL,

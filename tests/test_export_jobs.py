@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from tallymill.cli import main
+from tallymill.jobs.exports import run_sql
 from tallymill.jobs.loads import CurrentCustomers, CurrentOrders
 from tallymill.sources import exports
 from tallymill.sources.frames import small_frame
@@ -48,6 +49,8 @@ def test_nation_balance(spark, tmp_path):
     assert written_lines(output) == ["7\t75.25", "10\t1.0E7"]
     assert rows_of(spark.sql("SELECT * FROM balances")) == [("10", "1.0E7"), ("7", "75.25")]
     spark.sql("DROP TABLE balances")
+    assert run_sql(spark, output, "SELECT * FROM balances").count() == 2
+    spark.sql("DROP TABLE balances")
 
     reasons = spark.read.parquet(f"{output}/_rejected").groupBy("reason").count()
     assert rows_of(reasons) == [("bad_number", 1), ("blank", 1), ("field_count", 3)]

@@ -15,7 +15,13 @@ from tallymill.operators.joins import narrowed_to
 from tallymill.sources import corpus as corpus_source
 from tallymill.sources import files, scratch, versioned
 from tallymill.sources import text as text_source
-from tallymill.sources.catalog import register_result_table
+from tallymill.sources.catalog import (
+    DEFINITION,
+    dropped_afterwards,
+    publish_table,
+    register_result_table,
+    restore_table,
+)
 from tallymill.sources.corpus import CorpusDirectory, read_corpus, write_corpus
 from tallymill.sources.frames import small_frame
 from tallymill.sources.index_text import read_index_averages, read_index_postings
@@ -148,6 +154,24 @@ def test_a_result_table_is_external_and_takes_text_literally(spark, tmp_path):
     assert len(written_lines(folder)) == len(terms)
 
 
+def test_a_published_table_is_restored_from_its_folder_with_the_same_text(spark, tmp_path):
+    texts = ["", None, " a ", '"', '""', 'a"b\\"', "\\", "\\N", "NULL", "#x", "é\u2028", BYTE_ORDER_MARK]
+    rows = [*enumerate(texts), (None, "a\tb")]
+    folder = f"{tmp_path}/it's 100% $x"
+    publish_table(small_frame(spark, rows, "n int, text string"), "kept", folder)
+    assert not spark.catalog.tableExists("kept")
+    with dropped_afterwards(spark, restore_table(spark, folder)):
+        assert restore_table(spark, folder) == "kept"
+        assert_same_rows(spark.table("kept"), [*rows[:-1], (None, "a b")])
+
+        publish_table(spark.range(1), "kept", f"{tmp_path}/rival")
+        with pytest.raises(FileExistsError, match="already called"):
+            restore_table(spark, f"{tmp_path}/rival")
+    half = write_files(tmp_path / "half", {DEFINITION: Path(folder, DEFINITION).read_text()})
+    with pytest.raises(FileNotFoundError, match="half written"):
+        restore_table(spark, half)
+
+
 # These index lines are corrupted on purpose for the test.
 @pytest.mark.parametrize(
     ("read", "line"),

@@ -151,6 +151,21 @@ def test_applied_changes_leave_only_current_postings_on_disk(spark, corpus, tmp_
     assert rows_of(postings) == [("bird.", "c.txt", 1), ("new", "b.txt", 2), ("the", "c.txt", 1)]
 
 
+def test_an_audit_writes_every_differing_posting(spark, corpus, tmp_path, output):
+    main(["inverted-index", corpus, f"{tmp_path}/index"])
+    now = {"a.txt": "Cat the\ndog the cat the", "b.txt": "dog eel", "d.txt": "new"}
+    main(["index-audit", f"{tmp_path}/index", write_files(tmp_path / "now", now), output])
+    assert rows_of(spark.read.parquet(f"{output}/report")) == [
+        ("a.txt", 0, 0, 0, 4, "current"),
+        ("b.txt", 1, 1, 1, 0, "outdated"),
+        ("c.txt", 0, 2, 0, 0, "orphaned"),
+        ("d.txt", 1, 0, 0, 0, "unindexed"),
+    ]
+    differences = spark.read.parquet(f"{output}/differences").where("doc = 'b.txt'").drop("doc")
+    assert rows_of(differences) == [("dog", 2, 1), ("eel", 0, 1), ("the", 1, 0)]
+    assert written_lines(tmp_path / "index") == INDEX
+
+
 def test_segments_are_built_one_by_one_and_merged(spark, corpus, tmp_path, output):
     later = write_files(tmp_path / "later", {"d.txt": "dog dog dog"})
     main(["index-segment", corpus, f"{tmp_path}/segments", "2024/1"])

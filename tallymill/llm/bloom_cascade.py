@@ -69,9 +69,12 @@ class BloomCascade:
             outside = _fingerprints(universe)
             while n_inside := inside.count():
                 first = not self._levels
-                n_probes = max(universe_size // n_inside, 1).bit_length() if first else _INNER_PROBES
+                # Level 0 lets about as many other keys through as are listed.
+                odds = max(universe_size // n_inside, 1)
+                n_probes = odds.bit_length() if first else _INNER_PROBES
                 self._levels.append(_build(inside, n_inside, n_probes, seed=len(self._levels)))
-                mistaken = outside.mapInArrow(partial(_let_through, self._levels[-1]), outside.schema)
+                let_through = partial(_let_through, self._levels[-1])
+                mistaken = outside.mapInArrow(let_through, outside.schema)
                 if first:
                     mistaken = mistaken.distinct().exceptAll(inside)
                 inside, outside = materialize(mistaken), inside
@@ -106,7 +109,8 @@ def _halves(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _build(keys: DataFrame, n_keys: int, n_probes: int, seed: int) -> Broadcast:
-    shape = _Filter(seed, n_probes, max(math.ceil(n_keys * n_probes / math.log(2) / 64), _MIN_WORDS))
+    n_words = max(math.ceil(n_keys * n_probes / math.log(2) / 64), _MIN_WORDS)
+    shape = _Filter(seed, n_probes, n_words)
     probed = keys.mapInArrow(partial(_probe_all, shape), "word bigint, bits bigint")
     filled = probed.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(shape.n_words, np.int64)

@@ -27,5 +27,5 @@ def release(rows: DataFrame, **results: Column | str) -> DataFrame:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often, or in whatever loop, it is used."""
+    """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -60,7 +60,8 @@ class HashTables:
         """The projections, scaled to intervals of width one, with their offsets as a last row."""
         random = np.random.default_rng([self.seed, dimension])
         count = self.n_tables * self.n_projections
-        return np.vstack([random.normal(size=(dimension, count)) / self.width, random.random(count)])
+        projections = random.normal(size=(dimension, count)) / self.width
+        return np.vstack([projections, random.random(count)])
 
     def keys(self, units: np.ndarray, directions: np.ndarray) -> np.ndarray:
         """The bucket of each unit vector in each table."""
@@ -111,7 +112,8 @@ def embedding_duplicates(
     cores = materialize(_cores(members, distinct, min_cosine, block_rows))
 
     def with_family(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, cores, "id", "left").withColumn("family", F.coalesce("family", "id"))
+        joined = join_lookup(rows, cores, "id", "left")
+        return joined.withColumn("family", F.coalesce("family", "id"))
 
     tiled = deal_tiles(with_family(members).withColumn("load", F.lit(1 / block_rows)))
     found = materialize(
@@ -134,7 +136,9 @@ def _vectors_by_id(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _cores(members: DataFrame, distinct: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+def _cores(
+    members: DataFrame, distinct: DataFrame, min_cosine: float, block_rows: int
+) -> DataFrame:
     """``(id, family)`` for the vectors very near the leader of their most crowded bucket."""
     crowded = materialize(
         members.groupBy("bucket")
@@ -161,7 +165,9 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _report(vectors: DataFrame, distinct: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
+def _report(
+    vectors: DataFrame, distinct: DataFrame, found: DataFrame, roots: DataFrame
+) -> DataFrame:
     families = distinct.groupBy("family").agg(F.sum("weight").alias("n_family"))
     families = materialize(families.where("n_family > 1"))
     outside = found.groupBy("id").agg(F.sum("n_links").alias("n_outside"))
@@ -170,7 +176,8 @@ def _report(vectors: DataFrame, distinct: DataFrame, found: DataFrame, roots: Da
         join_lookup(distinct, families, "family", "left", rows_per_key="n_family")
         .join(outside, "id", "left")
         .join(roots, "id", "left")
-        .select("vector", "weight", n_links.alias("n_links"), F.coalesce("root", "id").alias("root"))
+        .withColumns({"n_links": n_links, "root": F.coalesce("root", "id")})
+        .select("vector", "weight", "n_links", "root")
         .where("n_links > 0")
     )
     component = F.coalesce("root", "id")
@@ -226,4 +233,5 @@ def _compare(
                 np.add.at(n_links[tile], first, weight[tile][second])
                 np.add.at(n_links[tile], second, weight[tile][first])
                 roots[tile] = ids[tile][smallest_reachable(len(keys), first, second)]
-            yield pa.record_batch({"id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
+            found = pa.record_batch({"id": ids, "root": roots, "n_links": n_links})
+            yield found.filter(n_links > 0)

@@ -11,6 +11,7 @@
 import operator
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,9 +34,9 @@ _FURNITURE_ROLES = frozenset(
 _FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
     "breadcrumbs comment comments consent cookie cookies copyright discussion foot footer gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply respond share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 _COMMENTS_HEADING = re.compile(
@@ -94,7 +95,8 @@ class _ScoredPage:
                 own[owner.container.number] += _points(plain)
         self.points = _passed_up(page, own)
         self.chars, self.links = _over_subtrees(page, chars), _over_subtrees(page, links)
-        self.all_points, self.peak_points = _over_subtrees(page, own), _over_subtrees(page, own, max)
+        self.all_points = _over_subtrees(page, own)
+        self.peak_points = _over_subtrees(page, own, max)
 
     def link_density(self, element: Element) -> float:
         return self.links[element.number] / max(self.chars[element.number], 1)
@@ -202,31 +204,49 @@ def _furniture(page: Page) -> list[bool]:
     or around its title and most of its text, and the headings in an article's own header.
     """
     elements = page.elements
-    unread, in_article, in_header = ([False] * len(elements) for _ in range(3))
-    for element in elements[1:]:
-        unread[element.number] = unread[element.parent.number] or _is_unread(element)
-    dropped, chars = list(unread), [0] * len(elements)
-    for element, text in (piece for run in page.runs for piece in run):
-        block = element.block
-        if block.tag not in HEADINGS:
-            chars[element.number] += 0 if unread[element.number] or element.in_link else len(text.strip())
-        elif 0 < block.parent.number == block.number - 1 and _COMMENTS_HEADING.fullmatch(text):
-            dropped[block.parent.number] = True
-    chars = _over_subtrees(page, chars)
-    mains, titles = (_over_subtrees(page, [e.tag == tag for e in elements]) for tag in ("main", "h1"))
-
-    for element in elements[1:]:
-        at, above = element.number, element.parent.number
-        in_article[at] = in_article[above] or _is_article(element)
-        in_header[at] = in_header[above]
-        dropped[at] |= dropped[above]
-        if dropped[at] or mains[at] or not _looks_like_furniture(element):
+    dropped = _within(page, [_is_unread(element) for element in elements])
+    prose, mains, titles = _prose_chars(page, dropped), _count(page, "main"), _count(page, "h1")
+    in_article = _within(page, [_is_article(element) for element in elements])
+    own_header = [False] * len(elements)
+    for element in filter(_looks_like_furniture, elements):
+        at = element.number
+        if mains[at]:
             continue
         if element.tag == "header" or "header" in _names(element):
-            in_header[at], dropped[at] = True, not in_article[at]
+            own_header[at] = in_article[at]
+            dropped[at] |= not in_article[at]
         else:
-            dropped[at] = not (titles[at] and 2 * chars[at] > chars[0])
-    return [
-        dropped[at] or in_header[at] and element.block.tag not in HEADINGS
-        for at, element in enumerate(elements)
-    ]
+            dropped[at] |= not (titles[at] and 2 * prose[at] > prose[0])
+    for section in _headed_as_comments(page):
+        dropped[section.number] = True
+    marks = zip(elements, _within(page, dropped), _within(page, own_header))
+    return [gone or header and element.block.tag not in HEADINGS for element, gone, header in marks]
+
+
+def _within(page: Page, marked: list[bool]) -> list[bool]:
+    """For each element, whether it or one around it is marked."""
+    marked = list(marked)
+    for element in page.elements[1:]:
+        marked[element.number] |= marked[element.parent.number]
+    return marked
+
+
+def _count(page: Page, tag: str) -> list[int]:
+    return _over_subtrees(page, [element.tag == tag for element in page.elements])
+
+
+def _prose_chars(page: Page, unread: list[bool]) -> list[int]:
+    chars = [0] * len(page.elements)
+    for element, text in chain.from_iterable(page.runs):
+        if not (unread[element.number] or element.in_link or element.block.tag in HEADINGS):
+            chars[element.number] += len(text.strip())
+    return _over_subtrees(page, chars)
+
+
+def _headed_as_comments(page: Page) -> Iterator[Element]:
+    """The elements that open with a heading such as "12 comments"."""
+    for element, text in chain.from_iterable(page.runs):
+        heading = element.block
+        if heading.tag in HEADINGS and 0 < heading.parent.number == heading.number - 1:
+            if _COMMENTS_HEADING.fullmatch(text):
+                yield heading.parent

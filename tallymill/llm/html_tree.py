@@ -33,7 +33,8 @@ _IMPLIED_ENDS = {
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:--!?>|\Z)
-      | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?
+      | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)
+            (?P<rest>(?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>=]++ | = )*+)>?
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.VERBOSE,
 )
@@ -41,7 +42,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 # Within these elements nothing is markup but their own end tag.
 _RAW_TEXT_ENDS = {
-    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
 }
 _SPACE = re.compile(r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+")
 # Python refuses to read a number of thousands of digits, and no character has such a number.
@@ -80,7 +82,8 @@ def parse(html: str) -> Page:
         is_end, tag, rest = markup.groups("")
         place, tag = markup.end(), tag.lower()
         if tag and not is_end:
-            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+            pairs = _ATTRIBUTE.findall(rest)
+            attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
             builder.start(tag, attributes)
         if is_end or _SELF_CLOSING.search(rest):
             builder.end(tag)

@@ -20,7 +20,7 @@ _CELL_SHIFTS = (63 - 8, 63 - 16)
 
 
 def cycled_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
-    """``(source, weight)``: the weights in turn, over the sources in code point order, null last."""
+    """``(source, weight)``: the weights in turn, over the sources by code point, null last."""
     sources = materialize(docs.select("source").distinct())
     numbered = number_rows(sources, [F.asc_nulls_last("source")], first=0)
     turn = (F.col("place") % len(cycle)).cast("int")

@@ -180,7 +180,9 @@ def _shared_buckets(classes: DataFrame, rule: Resemblance) -> DataFrame:
 def _leader_tiles(members: DataFrame, sketches: DataFrame, rule: Resemblance) -> DataFrame:
     """Tiles of one leader against a block of the classes that resemble it most."""
     followers = materialize(
-        members.where("id != leader").groupBy("id", "leader").agg(F.max("n_blocks").alias("n_blocks"))
+        members.where("id != leader")
+        .groupBy("id", "leader")
+        .agg(F.max("n_blocks").alias("n_blocks"))
     )
     leaders = sketches.toDF("leader", "leader_shingles", "leader_sketch")
     pairs = join_salted(followers, leaders, "leader").join(sketches, "id")
@@ -188,7 +190,7 @@ def _leader_tiles(members: DataFrame, sketches: DataFrame, rule: Resemblance) ->
         "sketch", "leader_sketch", "n_shingles", "leader_shingles"
     )
     best = (
-        pairs.select("id", F.struct(estimate.alias("estimate"), "leader", "n_blocks").alias("offer"))
+        pairs.withColumn("offer", F.struct(estimate.alias("estimate"), "leader", "n_blocks"))
         .groupBy("id")
         .agg(F.max("offer").alias("offer"))
         .where(F.col("offer.estimate") >= rule.min_estimate)

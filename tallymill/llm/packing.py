@@ -111,7 +111,7 @@ def _pack_shards(
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:
-    """Pack pieces in the given order: each one's sequence and offset, and each sequence's length."""
+    """Pack pieces in the given order. Gives their sequences and offsets, and the final lengths."""
     sequences, offsets, filled = [], [], []
     rooms, with_room = [], defaultdict(list)
     unplaced = sum(sizes)
@@ -136,6 +136,6 @@ def best_fit(
 
 
 def _cheapest(costs: Mapping[int, float], needed: int, available: int) -> int:
-    """Among the lengths that hold ``needed`` tokens, the cheapest per token that is there to pack."""
+    """Among the lengths that hold ``needed`` tokens, the cheapest per token left to pack."""
     fitting = (length for length in costs if length >= needed)
     return min(fitting, key=lambda length: (costs[length] / min(length, available), length))

@@ -48,7 +48,8 @@ def gather_conversations(turns: DataFrame) -> DataFrame:
     """
     order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
     gathered = F.sort_array(F.collect_set(order))
-    return turns.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(_plain(gathered).alias("turns"))
+    conversations = turns.where(F.isnotnull("conv_id")).groupBy("conv_id")
+    return conversations.agg(_plain(gathered).alias("turns"))
 
 
 def format_preferences(
@@ -91,7 +92,8 @@ def format_preferences(
 
 def _plain(turns: Column) -> Column:
     def filled(turn: Column) -> Column:
-        return F.struct(*(F.coalesce(turn[name], F.lit("")).alias(name) for name in ("role", "text")))
+        role, text = (F.coalesce(turn[name], F.lit("")).alias(name) for name in ("role", "text"))
+        return F.struct(role, text)
 
     return F.coalesce(F.transform(turns, filled), F.array().cast(TURNS))
 
@@ -122,6 +124,7 @@ def _encode(encoder: Encoder, template: ChatTemplate, conversations: pa.ListArra
     counted = np.outer(trained, [False, False, False, True, True, False]).ravel()
     mask = np.repeat(counted, laid_out.value_lengths().to_numpy())
 
-    bounds = laid_out.offsets.take(len(layout) * offsets_of(conversations.value_lengths().to_numpy()))
+    first_turns = offsets_of(conversations.value_lengths().to_numpy())
+    bounds = laid_out.offsets.take(len(layout) * first_turns)
     lists = [pa.ListArray.from_arrays(bounds, values) for values in (laid_out.values, mask)]
     return pa.StructArray.from_arrays(lists, ["ids", "mask"])

@@ -97,7 +97,8 @@ def drop_poor_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """The rows that `assess_quality` keeps, with all their columns."""
     rejected = assess_quality(docs, rules).where("NOT kept").select("doc_id", "content_hash")
     rows = enclose(docs, doc_id="doc_id", content_hash=_content_hash())
-    return release(join_lookup(rows, materialize(rejected.distinct()), rejected.columns, "left_anti"))
+    rejected = materialize(rejected.distinct())
+    return release(join_lookup(rows, rejected, rejected.columns, "left_anti"))
 
 
 def _content_hash() -> Column:
@@ -105,7 +106,7 @@ def _content_hash() -> Column:
 
 
 def common_words(docs: DataFrame, n: int) -> DataFrame:
-    """``(lang, common)``: the ``n`` words made of letters that most documents of a language hold."""
+    """``(lang, common)``: the ``n`` words of letters that most documents of a language hold."""
     spread = (
         docs.where(F.isnotnull("lang"))
         .select("lang", F.explode(F.array_distinct(words_of("text"))).alias("word"))
@@ -221,7 +222,7 @@ def _profiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
         measured.where("NOT base_failed")
         .select("lang", "content_hash", "class_counts", "word_counts")
         .distinct()
-        .select("lang", _shares("class_counts").alias("classes"), _shares("word_counts").alias("words"))
+        .withColumns({"classes": _shares("class_counts"), "words": _shares("word_counts")})
     )
     classes = [F.round(F.col("classes")[at] * 1000) for at in range(len(CHARACTER_CLASSES) + 1)]
     words = [F.floor(F.get("words", at) * 1e6) for at in range(rules.n_common_words + 1)]
@@ -250,7 +251,10 @@ def jensen_shannon(left: Column | str, right: Column | str) -> Column:
     """The Jensen-Shannon distance of two histograms, from 0 to 1; null if either is all zeros."""
 
     def both_terms(p: Column, q: Column) -> Column:
-        terms = [F.when(own == 0, 0).otherwise(own * F.log2(F.try_divide(2 * own, p + q))) for own in (p, q)]
+        terms = [
+            F.when(own == 0, 0).otherwise(own * F.log2(F.try_divide(2 * own, p + q)))
+            for own in (p, q)
+        ]
         return (terms[0] + terms[1]) / 2
 
     return F.sqrt(F.abs(_total(F.zip_with(_shares(left), _shares(right), both_terms))))

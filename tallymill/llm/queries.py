@@ -48,7 +48,13 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = LanguageModel(docs.where(~held_out))
     train_tokens = F.lit(model.shortlist.n_tokens).cast("bigint").alias("train_tokens")
     return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        train_tokens,
+        "base_score",
+        "score",
     )
 
 

@@ -86,7 +86,7 @@ def write_token_store(
     end_id: int,
     segment_bytes: int = TEXT_BYTES_AT_ONCE,
 ) -> TokenStore:
-    """Encode ``(doc_id, text)`` into a new folder, in ascending id order, each ending in ``end_id``.
+    """Encode ``(doc_id, text)`` into a new folder, by ascending id, each ending in ``end_id``.
 
     A null or empty text is stored as the end id alone, and a long one is never cut. Every row is
     stored: rows with one id follow each other, ordered by the hash of their text, and rows without
@@ -175,7 +175,9 @@ def _open_segments(data: TaskFolder, batch: pa.RecordBatch) -> Iterator[tuple[Se
             yield Segment(file, offset), list(rows)
 
 
-def _read_documents(data: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_documents(
+    data: TaskFolder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for segment, [listed] in _open_segments(data, batch):
             doc_ids, lengths = segment.documents()

@@ -32,10 +32,10 @@ def judge_urls(
     The host follows the first ``://``, up to ``/``, ``?`` or ``#``, with A-Z lower-cased; the path
     goes on up to ``?`` or ``#``. A rule of ``(host, path, verdict)`` fits its host and all
     subdomains, if the path starts with the rule's. The longest fitting rule decides, or of two
-    equally long ones that with the longer host. Without one, ``rule`` is null and ``default`` holds.
+    equally long ones that with the longer host. Otherwise ``rule`` is null and ``default`` holds.
 
     A URL that is null or lacks ``://`` has an empty host and path and fits no rule. Every row is
-    judged on its own, repeated ones too, and a URL of any length counts in full. Other columns stay,
+    judged on its own, repeated ones too, and a long URL counts in full. Other columns stay,
     unless they have one of the four names. No pages give no rows. A rule's null path is empty, a
     rule without a host is ignored, and a rule given with both verdicts blocks.
 
@@ -57,7 +57,8 @@ def judge_urls(
     for number in range(n_passes):
         part = rules.where(F.pmod(F.xxhash64("key"), n_passes) == number)
         listed = BloomCascade(part.select("key"), universe, universe_size)
-        blocking = BloomCascade(part.where("blocks").select("key"), part.select("key"), shapes.n_rules)
+        blocked = part.where("blocks").select("key")
+        blocking = BloomCascade(blocked, part.select("key"), shapes.n_rules)
         rows = _with_best_match(materialize(rows) if number else rows, shapes, listed, blocking)
 
     blocks = F.col("best.blocks")

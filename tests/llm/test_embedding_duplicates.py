@@ -22,7 +22,8 @@ def by_all_pairs(ids: list[int], vectors: np.ndarray) -> list[tuple]:
 
 def test_the_query_agrees_with_all_pairs(spark):
     rows = table_rows("embeddings")
-    expected = by_all_pairs([row["vec_id"] for row in rows], np.array([r["embedding"] for r in rows]))
+    vectors = np.array([row["embedding"] for row in rows])
+    expected = by_all_pairs([row["vec_id"] for row in rows], vectors)
     assert_same_rows(queries.near_duplicate_embeddings(spark, shared_tables("sf0.01")), expected)
 
 

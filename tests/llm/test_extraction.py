@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, plan_of, shared_tables
 A, B, C = prose(1, 60), prose(2, 45), "A short end."
 OTHER = prose(3, 200)
 STORY = f"<h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p>"
-LINKS = "".join(f'<li><a href="/{n}">Link number {n}, with a long label</a></li>' for n in range(30))
+LINKS = "".join(f'<li><a href="/{n}">Link {n}, with a long label</a></li>' for n in range(30))
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}"
@@ -36,11 +36,11 @@ LAYOUTS = {
     f"</div><p>{C}</article>",
     "split containers": f'<div><h1>Title</h1><div class="x"><p>{A}</p></div><div class="promo">'
     f'{OTHER}</div><div><div><p>{B}</p></div></div><div class="x"><p>{C}</p></div></div>',
-    "sections": f"<div><section><h1>Title</h1><p>{A}</section><section><p>{B}</section><p>{C}</div>",
+    "sections": f"<div><section><h1>Title</h1><p>{A}</section><section><p>{B}</section><p>{C}",
     "line breaks": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1>{A}<br><br>{B}<br/>{C}</div>",
     "page in a form": f'<form><nav>{LINKS}</nav><div class="has-sidebar">{STORY}</div></form>',
     "layout names": f'<div class="content-sidebar-wrap"><main>{STORY}</main><aside>{OTHER}</aside>',
-    "unclosed and stray tags": f"<title>x</title><DIV></span><H1>Title</h2><P><b>{A}<p>{B}</b><p>{C}",
+    "stray tags": f"<title>x</title><DIV></span><H1>Title</h2><P><b>{A}<p>{B}</b><p>{C}",
 }
 
 
@@ -50,9 +50,9 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_blocks_references_and_white_space():
-    page = """<article><p> a\n\t<i>b</i>c &amp;lt; &#x1F600;&nbsp;<a href="/">d</a> </p><p>&nbsp;</p>
+    page = """<article><p> a\n\t<i>b</i>c &amp;lt; &#x1F600;&nbsp;<a href="/">d</a> </p><p>&nbsp;
         <ul><li>one<li>two</ul><pre>x\n   y</pre><!-- <p>no</p> --><blockquote>said</blockquote>
-        <table><tr><td>1<td>2</table><p><a href="/">source</a></p><p>same</p><p>same</p></article>"""
+        <table><tr><td>1<td>2</table><p><a href="/">source</a></p><p>same<p>same</article>"""
     blocks = ["a bc &lt; 😀 d", "one", "two", "x y", "said", "1", "2", "source", "same", "same"]
     assert main_text(page).split("\n") == blocks
 
@@ -68,11 +68,12 @@ def test_deep_long_and_hostile_pages_are_read_in_full():
     assert main_text(f"<p>{A}&#{'9' * 5000};<![if x]><![x") == f"{A}�"
 
 
-PIECES = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <article> <nav> <br> <!-- <![ < > & x ,"
+TAGS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <h1> <article> <nav> <br>".split()
+PIECES = [*TAGS, "<a href>", "<b class>", "<!--", "<![", *"<>&x, \n"]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*PIECES.split(), " ", "\n", "<a href>", "<b class>"])).map("".join))
+@given(st.lists(st.sampled_from(PIECES)).map("".join))
 def test_any_tag_soup_gives_trimmed_blocks(page):
     text = main_text(page)
     assert not text or all(line and line == " ".join(words(line)) for line in text.split("\n"))

@@ -60,7 +60,8 @@ def test_odd_rows_and_a_vocabulary_far_beyond_the_shortlist(spark, little_memory
 
     ordered = counting(999, 20_000)
     shuffled = " ".join(random.Random(0).sample(ordered.split(), 20_000))
-    rows = [(1, ordered), (2, shuffled), (3, None), (4, " "), (5, "É\x0bnew"), (5, "w1"), (None, "w1")]
+    rows = [(1, ordered), (2, shuffled), (3, None), (4, " ")]
+    rows += [(5, "É\x0bnew"), (5, "w1"), (None, "w1")]
     docs = docs_of(spark, [(*row, 0, 0) for row in rows], f"{DOCS}, row int, score int")
     found = model.score(docs).collect()
 
@@ -97,4 +98,5 @@ def test_the_gradient_is_the_slope_of_the_log_likelihood():
     texts = random.integers(40, size=500), np.array([0, 200, 500])
     gradient, _ = softmax.gradient(weights, [texts])
     up, down = (softmax.gains(weights + step * direction, *texts).sum() for step in (0.01, -0.01))
-    assert (gradient * direction).sum() == pytest.approx((up - down) * math.log(10) / 0.02, rel=0.01)
+    slope = (up - down) * math.log(10) / 0.02
+    assert (gradient * direction).sum() == pytest.approx(slope, rel=0.01)

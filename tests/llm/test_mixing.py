@@ -19,7 +19,8 @@ def water_filled(sizes: dict, weights: dict, total: float, max_epochs: float = 3
     full = {}
     while rest := {source: weights[source] for source in sizes if source not in full}:
         level = (total - sum(full.values())) / (sum(rest.values()) or 1)
-        over = {at: max_epochs * sizes[at] for at in rest if rest[at] * level > max_epochs * sizes[at]}
+        caps = {source: max_epochs * sizes[source] for source in rest}
+        over = {source: cap for source, cap in caps.items() if rest[source] * level > cap}
         if not over:
             return full | {source: weight * level for source, weight in rest.items()}
         full |= over
@@ -32,7 +33,8 @@ def assert_meets(decisions: list, targets: dict, max_epochs: int = 3) -> None:
         copies = [row.copies for row in own]
         assert {row.source_size for row in own} == {sum(row.size for row in own)}
         assert all(row.target == pytest.approx(target) for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        miss = abs(sum(row.taken for row in own) - target)
+        assert miss <= max(row.size for row in own) / 2 + 1e-6
         assert max(copies) - min(copies) <= 1 and max(copies) <= max_epochs
 
 
@@ -44,7 +46,8 @@ def test_the_query_meets_every_target_with_built_in_functions(spark):
     mix = queries.source_mix(spark, shared_tables("sf0.01"))
     decisions = mix.collect()
     assert "Python" not in plan_of(mix) and "Arrow" not in plan_of(mix)
-    assert_same_rows([row[:2] for row in decisions], [(r["doc_id"], len(words(r["text"]))) for r in rows])
+    expected = [(row["doc_id"], len(words(row["text"]))) for row in rows]
+    assert_same_rows([row[:2] for row in decisions], expected)
     assert_meets(decisions, water_filled(sizes, weights, sizes.total()))
 
 
@@ -65,7 +68,8 @@ def test_excess_is_reshared_again_and_again_in_any_row_order(spark, little_memor
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, None, "wordless"), (2, "", "wordless"), (None, "a b c", None), *[(3, "a b", "é")] * 2]
+    rows = [(1, None, "wordless"), (2, "", "wordless"), (None, "a b c", None)]
+    rows += [(3, "a b", "é")] * 2
     rows += [(4, prose(0, 50_000), "Z"), (5, prose(1, 50_000), "Z")]
     schema = "doc_id bigint, text string, source string, size string, draw int, row int"
     docs = docs_of(spark, [(*row, "own", 7, 8) for row in rows], schema)
@@ -74,7 +78,8 @@ def test_odd_rows_and_clashing_columns(spark):
     assert Counter(row[:1] + row[3:] for row in rows_of(mix)) == {
         (doc_id, "own", 7, 8): copies for doc_id, copies in {None: 3, 3: 6, 4: 1, 5: 1}.items()
     }
-    assert dict(rows_of(cycled_weights(docs, [1, 2, 3]))) == {"Z": 1, "wordless": 2, "é": 3, None: 1}
+    weights = dict(rows_of(cycled_weights(docs, [1, 2, 3])))
+    assert weights == {"Z": 1, "wordless": 2, "é": 3, None: 1}
 
 
 def test_no_documents_give_an_empty_mix(spark):

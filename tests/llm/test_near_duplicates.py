@@ -127,6 +127,7 @@ def test_components_of_a_long_path_and_a_large_star(spark, many_partitions):
 
 def test_a_large_family_is_not_tiled_against_itself(spark):
     family = F.when(F.col("id") >= 5, -1).otherwise(F.col("id"))
-    members = spark.range(5000).withColumns({"bucket": F.lit(1), "family": family, "load": F.lit(0.01)})
+    columns = {"bucket": F.lit(1), "family": family, "load": F.lit(0.01)}
+    members = spark.range(5000).withColumns(columns)
     sizes = [count for *_, count in rows_of(deal_tiles(members).groupBy("low", "high").count())]
     assert sum(sizes) < 5500 and max(sizes) < 160

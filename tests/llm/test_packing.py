@@ -73,7 +73,8 @@ def test_the_query_packs_all_tokens_with_little_padding(spark):
 
 def test_odd_rows_over_many_shards_in_any_row_order(spark, many_partitions):
     sizes = [*((number, 1 + number % 70) for number in range(300)), *[(-1, 7)] * 200]
-    sizes += [(None, 5), (None, 5), (-2, 300_000), (-3, 64), (-4, 128), (-7, 70), (-7, 9), (None, 3)]
+    sizes += [(None, 5), (None, 5), (None, 3), (-7, 70), (-7, 9)]
+    sizes += [(-2, 300_000), (-3, 64), (-4, 128)]
     rows = [(*row, "own") for row in [*sizes, (-5, 0), (-6, None)]]
 
     def packed(ordered: list[tuple]) -> list:

@@ -53,7 +53,8 @@ def test_pairs_are_split_after_their_common_turns(spark, tokenizer):
 
     for row, (status, *sides) in zip(found, CASES, strict=True):
         chosen, rejected = (
-            [tuple(part or "" for part in turn or ("", "")) for turn in side or []] for side in sides
+            [tuple(part or "" for part in turn or ("", "")) for turn in side or []]
+            for side in sides
         )
         n_common = [*(a == b for a, b in zip(chosen, rejected)), False].index(False)
         assert (row.status, row.expected, row.n_prompt_turns) == (status, status, n_common)

@@ -22,7 +22,8 @@ def base_figures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     return (
         len(found),
         sum(map(len, found)),
@@ -51,7 +52,8 @@ def test_odd_texts_are_counted_exactly_and_judged_by_the_base_rules_alone(spark)
     draw = random.Random(0)
     texts = [None, "", " \n\n", "a a a", "a a a a", "x\n \nx\n \nx\r\n😀# <\x0b|", prose(1, 40_000)]
     texts += ["".join(draw.choices("ab \n", k=draw.randrange(90))) for _ in range(60)]
-    found = assess_quality(docs_of(spark, [(n, text, None) for n, text in enumerate(texts)], LABELLED))
+    rows = [(number, text, None) for number, text in enumerate(texts)]
+    found = assess_quality(docs_of(spark, rows, LABELLED))
     figures = [base_figures(text) for text in texts]
     expected = [(n, *own, not own[-1], None, None) for n, own in enumerate(figures)]
     assert_same_rows(found.drop("content_hash"), expected)
@@ -69,7 +71,8 @@ def test_text_unlike_its_language_goes_however_often_it_is_copied(spark, little_
         (None, None, None),
         *((100 + copy, prose(94).replace(" ", " $$$ "), "en") for copy in range(100)),
     ]
-    docs = docs_of(spark, [(*row, 1, 2) for row in clean + junk], f"{LABELLED}, kept int, common int")
+    rows = [(*row, 1, 2) for row in clean + junk]
+    docs = docs_of(spark, rows, f"{LABELLED}, kept int, common int")
     staying = drop_poor_documents(docs)
     assert staying.columns == docs.columns
     assert_same_rows(staying, [(*row, 1, 2) for row in clean])

@@ -81,7 +81,8 @@ def test_the_query_gives_the_checksums_of_the_tokenizer(spark, ids_of, many_part
     assert_same_rows(queries.stored_token_ids(spark, shared_tables("sf0.01")), expected)
 
 
-def test_odd_rows_are_all_stored_and_any_token_can_be_fetched(spark, ids_of, tmp_path, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_odd_rows_are_all_stored_and_any_token_can_be_fetched(spark, ids_of, tmp_path):
     rows = [
         *((-3, None), (0, ""), (1, " \n"), (2, prose(0, 40_000)), *[(4, "twice é 😀")] * 2),
         *((number, prose(number)) for number in range(10, 60)),
@@ -104,7 +105,8 @@ def test_odd_rows_are_all_stored_and_any_token_can_be_fetched(spark, ids_of, tmp
 
 
 def test_no_documents_give_an_empty_store_and_an_unfinished_one_is_refused(spark, tmp_path):
-    store = write_token_store(docs_of(spark, []), f"{tmp_path}/out", corpus_tokenizer(spark), END_ID)
+    tokenizer = corpus_tokenizer(spark)
+    store = write_token_store(docs_of(spark, []), f"{tmp_path}/out", tokenizer, END_ID)
     assert store.documents().isEmpty()
     with pytest.raises(FileNotFoundError):
         TokenStore(spark, str(tmp_path))

@@ -44,7 +44,8 @@ def test_odd_urls_and_clashing_columns(spark):
         *(None, "", "example.net/en/", "://", "http://net", "http://net/", "http://planet/"),
         *("HTTP://A.Example.NET/en/x", "http://a.example.net/EN/", "http://example.net/en"),
         *("http://badexample.net/en/", "http://example.net:80/en/", "http://example.net?/en/"),
-        *("http://É.org/fr/\n#x", "x?to=http://a.org/fr/://b.net/", "http://..net/", "http://net./"),
+        *("http://É.org/fr/\n#x", "x?to=http://a.org/fr/://b.net/"),
+        *("http://..net/", "http://net./"),
         *["http://" + "a." * 50_000 + "example.com/de/" + "b" * 100_000] * 2,
     ]
     pages = docs_of(spark, [(url, 1, 2) for url in urls], "url string, keys int, host int")

@@ -23,7 +23,6 @@ MAX_MODEL_VALUES = 2**25
 MAX_FETCHED_VALUES = 2**23
 
 _BLOCK_VALUES = 4096
-_BLOCKS = "block bigint, values array<double>"
 
 
 def require_model_size(n_values: int, advice: str) -> None:
@@ -53,8 +52,13 @@ class Passes:
         if self._repeated:
             self._rows.unpersist()
 
-    def sum(self, measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
-        """Add up what ``measure`` returns for each batch of rows."""
+    def sum(self, measure: Measure, shape: tuple[int, ...], rough: bool = False) -> np.ndarray:
+        """Add up what ``measure`` returns for each batch of rows.
+
+        With ``rough``, the tasks send their sums in single precision, which halves the traffic.
+        """
+        sent_as = np.float32 if rough else np.float64
+        schema = f"block bigint, values array<{'float' if rough else 'double'}>"
         packed = self._repeated
         size = int(np.prod(shape))
         block_size = min(max(size, 1), _BLOCK_VALUES)
@@ -64,12 +68,12 @@ class Passes:
             total = np.zeros(layout)
             for batch in filter(len, _unpack(batches) if packed else batches):
                 total.ravel()[:size] += measure(batch).ravel()
-            yield _filled_blocks(total)
+            yield _filled_blocks(total, sent_as)
 
-        sums = self._rows.mapInArrow(task_sum, _BLOCKS)
+        sums = self._rows.mapInArrow(task_sum, schema)
         if self._n_tasks * size > MAX_FETCHED_VALUES:
             sums = sums.repartition("block").mapInArrow(
-                lambda batches: iter([_filled_blocks(_added_up(batches, layout))]), _BLOCKS
+                lambda batches: iter([_filled_blocks(_added_up(batches, layout), sent_as)]), schema
             )
         return _added_up(sums.toArrow().to_batches(), layout).ravel()[:size].reshape(shape)
 
@@ -79,9 +83,9 @@ def passes_over(vectors: DataFrame | Passes) -> AbstractContextManager[Passes]:
     return nullcontext(vectors) if isinstance(vectors, Passes) else Passes(vectors.select("vector"))
 
 
-def _filled_blocks(total: np.ndarray) -> pa.RecordBatch:
+def _filled_blocks(total: np.ndarray, dtype: type) -> pa.RecordBatch:
     filled = np.flatnonzero(total.any(axis=1))
-    return pa.record_batch({"block": filled, "values": list_array(total[filled])})
+    return pa.record_batch({"block": filled, "values": list_array(total[filled].astype(dtype))})
 
 
 def _added_up(batches: Iterable[pa.RecordBatch], layout: tuple[int, int]) -> np.ndarray:

@@ -6,15 +6,17 @@ Pairing up all documents that share a keyword is quadratic in the commonest keyw
    that keyword on, and the tail's length is its *reach*. At the first keyword that two documents
    share, their cosine is the dot product of their tails, so at most the product of their reaches.
    At later keywords the tails give less, hence the best score seen for a pair is its cosine.
-2. The tails at a keyword are cut into *tiles* of bounded size, longest reach first. Of equal
-   tails, as copies of a document have, only the few that could win a tie by name are needed.
-3. Every document probes the first tile of each of its keywords, which yields a floor under the
-   score of its last neighbour.
-4. It then probes only those further tiles whose reach could still meet that floor.
-
-A probe is a small matrix product that returns only the best few partners. The work is close to
-linear unless very many distinct documents are nearly alike; then it grows, but in bounded tiles
-spread over all executors.
+2. The tails at a keyword are cut into *tiles* of bounded size: the first holds the longest reaches
+   and earliest names, and the others keep similar tails together. Of equal tails, as copies of a
+   document have, only the few that could win a tie by name are needed.
+3. Every document probes the first tile of each of its keywords and then, where that might help, its
+   own. This yields a floor under the score of its last neighbour.
+4. It then probes only those further tiles whose bounds could still meet that floor.
+
+A probe is a small matrix product that returns only the best few partners. Within a family of near
+copies the bounds exclude the more tiles, the fewer directions its members differ in. If they differ
+in all their keywords independently, no exact method can skip much, but the tiles still spread that
+work over all executors.
 """
 
 from pyspark.sql import DataFrame
@@ -25,19 +27,18 @@ from tallymill.operators.grouped import first_per_group
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import secondary_sort
 from tallymill.operators.tfidf import top_keywords
+from tallymill.operators.tile_bounds import SCORE_STEP, promising_tiles
 from tallymill.operators.tile_products import best_in_tiles
 from tallymill.sources.scratch import materialize
 
 TILE_SIZE = 512
 PROBES_PER_CHUNK = 1024
 
-# Tiles start small, since most probes need only the first, and double up to a full size.
-_GROWING_TILES = [1, 2]
-_UNITS_PER_FULL_TILE = 4
+# The first tile is the smallest, since most probes need only that one.
+_FURTHER_TILE_FACTOR = 4
+_CUT_WEIGHTS = 3
 _TILE_KEY = ["word", "tile"]
-
-# Scores are compared at six places, so one slightly under the floor can still win by name.
-_TIE_MARGIN = 2e-6
+_ROUNDING_NOISE = 1e-12
 
 
 def related_documents(
@@ -49,20 +50,22 @@ def related_documents(
     keyword are related; ties go to the first name. ``tile_size`` does not affect the result.
     """
     tails = _tails(top_keywords(scores.where(F.col("tfidf") > 0), n_keywords))
-    tiles = _tiles(tails, n_related, tile_size)
-
-    first_probes = tails.withColumns({"tile": F.lit(0).cast("bigint"), "floor": F.lit(0.0)})
-    found = _probe(first_probes, tiles.where(F.col("tile") == 0), "holders", n_related)
+    targets = _ranked_targets(tails, n_related)
+    first_tile = {"tile": F.lit(0).cast("bigint"), "floor": F.lit(0.0)}
+    first_tiles = _tiles(targets.where(F.col("place") <= tile_size).withColumns(first_tile))
+    found = _probe(tails.withColumns(first_tile), first_tiles, "holders", n_related)
     related = _best_partners(found, n_related)
 
-    further_tiles = tiles.where(F.col("tile") > 0)
-    if not further_tiles.isEmpty():
-        related = materialize(related)
-        probes = _further_probes(tails, further_tiles, related, n_related)
-        demand = materialize(probes.groupBy(_TILE_KEY).agg(F.count("*").alias("n_probes")))
-        probes = join_lookup(probes, demand, _TILE_KEY, rows_per_key="n_probes")
-        found = _probe(probes, further_tiles.join(demand, _TILE_KEY), "n_probes", n_related)
-        related = _best_partners(related.drop("place").unionByName(found), n_related)
+    further = targets.where(F.col("place") > tile_size).select(tails.columns)
+    if not further.isEmpty():
+        further = _in_further_tiles(further, _FURTHER_TILE_FACTOR * tile_size)
+        tiles, related = _tiles(further), materialize(related)
+        can_improve = F.col("reach") ** 2 >= F.col("floor") + SCORE_STEP
+        at_home = materialize(_with_floors(further, related, n_related).where(can_improve))
+        related = materialize(_improved(related, at_home, tiles, n_related))
+        promising = promising_tiles(_with_floors(tails, related, n_related), further)
+        elsewhere = materialize(promising.join(at_home, ["doc", *_TILE_KEY], "left_anti"))
+        related = _improved(related, elsewhere, tiles, n_related)
     return related.select("doc", "place", "other_doc", "similarity")
 
 
@@ -95,52 +98,49 @@ def _tails(keywords: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(tails: DataFrame, n_related: int, tile_size: int) -> DataFrame:
-    """``(word, tile, holders, tile_reach, targets)``, the targets in name order.
-
-    A tile is named by where it starts, in units of ``tile_size``: 0, 1, 2, 4, 8, 12, 16, ...
-    """
+def _ranked_targets(tails: DataFrame, n_related: int) -> DataFrame:
+    """The tails that could be someone's neighbour, with their ``place`` at their word."""
     marked = tails.withColumn("digest", F.xxhash64("tail"))
     # One more than wanted, because a document may meet itself among them.
     needed = first_per_group(marked, ["digest", "word", "reach"], ["doc"], n_related + 1)
-    ranked = secondary_sort(needed.select(tails.columns), "word", [F.desc("reach"), "doc"])
+    order = [ranking_score("reach").desc(), "doc"]
+    return secondary_sort(needed.select(tails.columns), "word", order)
 
-    unit = F.floor((F.col("place") - 1) / tile_size)
-    growing = (F.when(unit >= start, start) for start in _GROWING_TILES)
-    tile = F.greatest(unit - unit % _UNITS_PER_FULL_TILE, *growing)
-    return materialize(
-        ranked.groupBy("word", tile.alias("tile"), "holders").agg(
-            F.max("reach").alias("tile_reach"),
-            F.sort_array(F.collect_list(F.struct("doc", "tail"))).alias("targets"),
-        )
-    )
 
+def _in_further_tiles(targets: DataFrame, size: int) -> DataFrame:
+    """Add ``tile``, from 1, by cutting a word's tails into slabs along one weight after another."""
+    n_slabs = F.ceil((F.col("holders") / size) ** (1 / _CUT_WEIGHTS))
+    tiled = targets.withColumn("tile", F.lit(1).cast("bigint"))
+    for axis in range(_CUT_WEIGHTS):
+        slabs = tiled.withColumns({"slab": F.array(_TILE_KEY), "along": F.get("tail.weight", axis)})
+        placed = secondary_sort(slabs, "slab", [F.round("reach", 2).desc(), F.desc("along"), "doc"])
+        n_tiles = (n_slabs ** (_CUT_WEIGHTS - 1 - axis)).cast("bigint")
+        skipped = F.floor((F.col("place") - 1) / (n_tiles * size)) * n_tiles
+        tiled = placed.select(*targets.columns, (F.col("tile") + skipped).alias("tile"))
+    return tiled
 
-def _further_probes(
-    tails: DataFrame, further_tiles: DataFrame, related: DataFrame, n_related: int
-) -> DataFrame:
-    """Each tail once for every tile after the first that may hold a better neighbour."""
+
+def _tiles(targets: DataFrame) -> DataFrame:
+    """``(word, tile, holders, targets)``, the targets in name order."""
+    listed = F.sort_array(F.collect_list(F.struct("doc", "tail"))).alias("targets")
+    return materialize(targets.groupBy(*_TILE_KEY, "holders").agg(listed))
+
+
+def _with_floors(tails: DataFrame, related: DataFrame, n_related: int) -> DataFrame:
+    """Add the ``last_name`` of the document's neighbours, and the ``floor`` for a tie with it."""
+    floor = (ranking_score("similarity") - 0.5) * SCORE_STEP - _ROUNDING_NOISE
     floors = related.where(F.col("place") == n_related).select(
-        "doc", (F.col("similarity") - _TIE_MARGIN).alias("floor")
-    )
-    # Knowing the reach of tiles 1, 2, 4, 8, ... keeps the list short and at most doubles the work.
-    milestone = F.when(F.bit_count("tile") == 1, F.struct("tile", "tile_reach"))
-    outlines = materialize(
-        further_tiles.groupBy("word").agg(
-            F.max("tile").alias("last_tile"), F.collect_list(milestone).alias("milestones")
-        )
-    )
-    hopeless = F.filter("milestones", lambda m: m.tile_reach * F.col("reach") < F.col("floor"))
-    full_tiles = F.sequence(F.lit(0), "depth", F.lit(_UNITS_PER_FULL_TILE))
-    return (
-        join_lookup(tails, outlines, "word")
-        .join(floors, "doc", "left")
-        .fillna({"floor": 0.0})
-        .withColumn("depth", F.coalesce(F.array_min(hopeless["tile"]) - 1, "last_tile"))
-        .withColumn("tile", F.explode(F.concat(F.lit(_GROWING_TILES), full_tiles)))
-        .where(F.col("tile").between(1, F.col("depth")))
-        .select("doc", "tail", "floor", "word", "tile")
+        "doc", floor.alias("floor"), F.col("other_doc").alias("last_name")
     )
+    return tails.join(floors, "doc", "left").fillna({"floor": -1.0})
+
+
+def _improved(related: DataFrame, probes: DataFrame, tiles: DataFrame, n_related: int) -> DataFrame:
+    """The best partners among those known and those that stored probes find."""
+    demand = materialize(probes.groupBy(_TILE_KEY).agg(F.count("*").alias("n_probes")))
+    probes = join_lookup(probes, demand, _TILE_KEY, rows_per_key="n_probes")
+    found = _probe(probes, tiles.join(demand, _TILE_KEY), "n_probes", n_related)
+    return _best_partners(related.drop("place").unionByName(found), n_related)
 
 
 def _probe(probes: DataFrame, tiles: DataFrame, n_probes: str, n_related: int) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,15 +168,21 @@ def test_related_documents_are_exact_when_the_tiles_cannot_be_broadcast(spark):
     assert_same_rows(related, brute_force.nearest_by_cosine(vectors, 5))
 
 
-@pytest.mark.parametrize("kind", ["copies", "one leading word"])
-def test_a_keyword_in_a_third_of_the_documents_costs_linear_work(spark, kind, monkeypatch):
-    n_probes, probe = [], similarity._probe
+def probes_by_phase(scores, tile_size: int) -> list[int]:
+    with mock.patch.object(similarity, "_probe", wraps=similarity._probe) as probe:
+        similarity.related_documents(scores, tile_size=tile_size)
+    return [call.args[0].count() for call in probe.call_args_list]
 
-    def counting_probe(probes, *arguments):
-        n_probes.append(probes.count())
-        return probe(probes, *arguments)
 
-    monkeypatch.setattr(similarity, "_probe", counting_probe)
+@pytest.mark.parametrize("kind", ["copies", "one leading word"])
+def test_a_keyword_in_a_third_of_the_documents_costs_linear_work(spark, kind):
     scores = scores_of(spark, keyword_vectors(kind, 3000))
-    similarity.related_documents(scores, tile_size=8)
-    assert sum(n_probes) < 1.5 * scores.count()
+    assert sum(probes_by_phase(scores, tile_size=8)) < 1.5 * scores.count()
+
+
+def test_twice_the_near_copies_cost_well_under_four_times_the_probes(spark):
+    small, large = (
+        sum(probes_by_phase(scores_of(spark, keyword_vectors("near copies", n)), tile_size=8)[1:])
+        for n in (3000, 6000)
+    )
+    assert large < 3.2 * small

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,11 +55,11 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """Parameters without a default become positional arguments and the others options."""
     parser = argparse.ArgumentParser(prog="tallymill")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in commands.items():
         description = inspect.getdoc(job)
         command = subparsers.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -82,13 +82,13 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=type(default), default=default, help=f"default {default}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one job and print what it reports. A failure ends the process with a non-zero status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     name = arguments.pop("command")
     spark = SparkSession.builder.appName(f"tallymill {name}").getOrCreate()
     try:
-        report = COMMANDS[name](spark, **arguments)
+        report = commands[name](spark, **arguments)
     except (FileExistsError, FileNotFoundError, ValueError) as refusal:
         raise SystemExit(f"tallymill {name}: {refusal}") from refusal
     if isinstance(report, DataFrame):

@@ -60,5 +60,6 @@ def run_index_audit(spark: SparkSession, index_dir: str, corpus_dir: str, output
 
     Prints how many files are current, outdated, unindexed and orphaned. The index is only read.
     """
-    saved, corpus = read_index_postings(spark, index_dir), CorpusDirectory(spark, corpus_dir).lines()
+    saved = read_index_postings(spark, index_dir)
+    corpus = CorpusDirectory(spark, corpus_dir).lines()
     return write_index_audit(saved, corpus, output).groupBy("status").count()

@@ -33,7 +33,12 @@ class DocumentCounts:
     def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self.table = MergedTable(
-            spark, path, self.SCHEMA, _drop_replaced_versions, ["doc", "term"], partition_by=["kind"]
+            spark,
+            path,
+            self.SCHEMA,
+            merge=_drop_replaced_versions,
+            key=["doc", "term"],
+            partition_by=["kind"],
         )
 
     def _append(self, rows: DataFrame, batch_id: int | None = None) -> None:

@@ -48,7 +48,7 @@ def write_document_clusters(
 
 
 def read_cluster_tags(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc, cid, place, term, weight)``: each document of stored clusters with their leading words."""
+    """``(doc, cid, place, term, weight)``: each clustered document with its cluster's words."""
     members = spark.read.parquet(f"{path}/members").select("doc", "cid")
     return join_lookup(members, spark.read.parquet(f"{path}/leading_words"), "cid")
 

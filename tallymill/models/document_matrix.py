@@ -28,7 +28,7 @@ MAX_COLUMNS = 2**18
 
 @dataclass(frozen=True)
 class DocumentMatrix:
-    """Stored ``rows (doc, vector)`` of ``width`` columns, and ``vocabulary (term_id, term, column)``.
+    """Stored ``rows (doc, vector)`` of ``width`` columns; ``vocabulary (term_id, term, column)``.
 
     A folded matrix also has its exact ``cells (doc, term_id, weight)``.
     """
@@ -91,7 +91,7 @@ def tf_idf_matrix(
 def _build(
     corpus: DataFrame, n_components: int, min_df: float, weight: Column, geometric: bool
 ) -> DocumentMatrix:
-    """``geometric`` rows have length 1, and fold with random signs, which preserves their angles."""
+    """``geometric`` rows have length 1, and fold with random signs to preserve their angles."""
     counts = materialize(term_frequency(corpus))
     kept = document_frequency(counts).where(F.col("df") >= min_df)
     numbered = materialize(number_rows(kept, [F.desc("df"), "term"], "term_id", first=0))

@@ -43,13 +43,16 @@ class Factorization(NamedTuple):
     documents: DataFrame
 
 
-def factorize(matrix: DocumentMatrix, n_factors: int = 5, tolerance: float = 0.005) -> Factorization:
+def factorize(
+    matrix: DocumentMatrix, n_factors: int = 5, tolerance: float = 0.005
+) -> Factorization:
     """The leading factors, each word's weights in them and each document's dense coordinates."""
     factors = fit_factors(matrix.rows, matrix.width, n_factors, tolerance)
     documents = _project(matrix.rows, factors.directions)
     if matrix.is_folded and len(factors.singular_values):
         return _unfolded(matrix, documents, factors.singular_values, tolerance)
-    return Factorization(factors.singular_values, matrix.word_vectors(factors.directions), documents)
+    words = matrix.word_vectors(factors.directions)
+    return Factorization(factors.singular_values, words, documents)
 
 
 def fit_factors(
@@ -121,7 +124,8 @@ def _unfolded(
     """Subspace iteration on the exact cells, from the coordinates that the folded rows gave."""
     squares = singular_values**2
     for _ in range(MAX_PASSES):
-        words = matrix.sum_by_word(materialize(_times(documents, np.diag(1 / squares))), len(squares))
+        balanced = materialize(_times(documents, np.diag(1 / squares)))
+        words = matrix.sum_by_word(balanced, len(squares))
         documents = matrix.sum_by_document(words, len(squares))
         lengths, axes = np.linalg.eigh(_gram(words, len(squares)))
         spanned = lengths > _NOISE * lengths.max()

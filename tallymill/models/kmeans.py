@@ -237,7 +237,7 @@ def fit_on_sample(
 ) -> Tally:
     """Fit on a uniform random share of the points, about ``min_points`` at least; tally all points.
 
-    A sample can miss a few far points that outweigh all others. If the cost is clearly more than the
+    A sample can miss a few far points that outweigh all others. If the cost is well above what the
     sample foretold, and the farthest points are why, they join the sample and it is fitted again.
     """
     points = points.select("vector")

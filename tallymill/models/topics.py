@@ -66,7 +66,7 @@ def fit_topics(
 
 
 def _learn(matrix: DocumentMatrix, n_topics: int, tolerance: float, seed: int) -> np.ndarray:
-    """One row of column probabilities per topic, by expectation-maximization from a random start."""
+    """Each topic's column probabilities, by expectation-maximization from a random start."""
     claimed = np.random.default_rng(seed).gamma(4, size=(n_topics, matrix.width))
     fits = []
     with Passes(matrix.rows.select("vector")) as passes:
@@ -80,8 +80,10 @@ def _learn(matrix: DocumentMatrix, n_topics: int, tolerance: float, seed: int) -
             fits.append(sums[-1] / claimed.sum())
 
 
-def _shared_out(matrix: DocumentMatrix, words: DataFrame, mixes: DataFrame, n_topics: int) -> DataFrame:
-    """Divide a column's weight in each topic among its words, as that topic's documents use them."""
+def _shared_out(
+    matrix: DocumentMatrix, words: DataFrame, mixes: DataFrame, n_topics: int
+) -> DataFrame:
+    """Divide a column's weight in a topic among its words, as the topic's documents use them."""
     uses = matrix.sum_by_word(mixes, n_topics).withColumnRenamed("vector", "uses")
     in_column = Window.partitionBy("column")
     weights = [

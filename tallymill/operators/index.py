@@ -52,13 +52,13 @@ def with_term_averages(postings: DataFrame) -> DataFrame:
 
 
 def posting_lists(postings: DataFrame) -> DataFrame:
-    """``(term, avg_freq, postings)``: one row per term, with its ``(doc, tf)`` in document order."""
+    """``(term, avg_freq, postings)``: each term once, with its ``(doc, tf)`` in document order."""
     lists = _per_term(postings, F.col("items"))
     return lists.select("term", "avg_freq", F.flatten("pieces").alias("postings"))
 
 
 def rendered_lists(postings: DataFrame, render: Callable[[Column], Column]) -> DataFrame:
-    """Like `posting_lists`, with ``postings`` as one text. ``render`` gives that of a ``(doc, tf)``."""
+    """Like `posting_lists`, with ``postings`` as one text, to which ``render`` adds each one's."""
     lists = _per_term(postings, F.array_join(F.transform("items", render), ""))
     return lists.select("term", "avg_freq", F.array_join("pieces", "").alias("postings"))
 

@@ -82,7 +82,8 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     key = F.col(*wanted.columns)
     n_bytes = F.zeroifnull(F.sum(_row_bytes(wanted.schema)))
-    n_keys, lowest, highest, size = wanted.agg(F.count("*"), F.min(key), F.max(key), n_bytes).first()
+    extent = wanted.agg(F.count("*"), F.min(key), F.max(key), n_bytes)
+    n_keys, lowest, highest, size = extent.first()
     in_range = rows.where(key.between(lowest, highest) | key.isNull())
     if size > broadcast_budget(rows.sparkSession):
         return in_range

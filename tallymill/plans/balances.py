@@ -79,7 +79,7 @@ RESTORED_RESULTS_SQL = f"""
 def balance_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the totals as a table and query them by nation name, with subtotals per region.
 
-    The table holds decimals, so that the subtotals are exact to the cent as well. The grand total is
+    The table holds decimals, so that the subtotals are exact to the cent too. The grand total is
     always there, and 0 if no line is valid.
     """
     output = scratch_path(spark, "nation_totals")

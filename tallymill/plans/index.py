@@ -206,7 +206,8 @@ AUDITED_FILES_SQL = f"""
     saved AS (WITH {sql.TERM_COUNTS} SELECT doc, term, tf AS was FROM counts),
     fresh AS (
         WITH {sql.counted(sql.LINE_TERMS, "changed_lines")} SELECT doc, term, tf AS now FROM counts)
-    SELECT doc, count(*) FILTER (was IS NULL) AS n_missing, count(*) FILTER (now IS NULL) AS n_stale,
+    SELECT doc, count(*) FILTER (was IS NULL) AS n_missing,
+           count(*) FILTER (now IS NULL) AS n_stale,
            count(*) FILTER (was <> now) AS n_miscounted, count(*) FILTER (was = now) AS n_right,
            CASE WHEN count(was) = 0 THEN 'unindexed' WHEN count(now) = 0 THEN 'orphaned'
                 WHEN n_right = count(*) THEN 'current' ELSE 'outdated' END AS status

@@ -73,11 +73,16 @@ def publish_table(rows: DataFrame, name: str, path: str) -> None:
     A tab, CR or LF within a value becomes a space. All other text reads back as it was.
     """
     files.require_new(rows.sparkSession, path)
-    definition = _definition(rows.sparkSession, name, path, rows.schema.toNullable().toDDL(), _QUOTED)
+    schema = rows.schema.toNullable().toDDL()
+    definition = _definition(rows.sparkSession, name, path, schema, _QUOTED)
     texts = [column for column, kind in rows.dtypes if kind == "string"]
     one_line = rows.withColumns({column: F.translate(column, "\t\r\n", "   ") for column in texts})
     one_line.write.csv(
-        path, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTED
+        path,
+        quoteAll=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        **_QUOTED,
     )
     files.write_small_file(rows.sparkSession, f"{path}/{DEFINITION}", definition)
 

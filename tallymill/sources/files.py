@@ -74,7 +74,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 @contextmanager
 def drafted(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a draft path for an output of several parts. It gets its real name once all are written.
+    """Yield a draft path for an output of several parts, and rename it once all are written.
 
     A crash leaves only ``<path>.draft-...``, which neither looks finished nor blocks a rerun.
     """

@@ -88,7 +88,8 @@ class MergedTable(_JournaledTable):
     def _write(self, rows: DataFrame, in_ranges: bool = False) -> str:
         folder, rows = self._new_folder(), self._conform(rows)
         if self._order:
-            rows = rows.orderBy(self._order) if in_ranges else rows.sortWithinPartitions(self._order)
+            sort = rows.orderBy if in_ranges else rows.sortWithinPartitions
+            rows = sort(self._order)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._data}/{folder}")
         return folder
 
@@ -122,7 +123,7 @@ class MergedTable(_JournaledTable):
         self._journal.append(state | {"compact": False})
 
     def compact(self) -> None:
-        """Rewrite the table as one folder that holds only current rows, unless it is that already."""
+        """Rewrite the table as one folder of only current rows, unless it is that already."""
         state = self._state()
         folders = state["appends_by_folder"]
         if folders and not state.get("compact"):

@@ -39,7 +39,7 @@ class StreamJob(ABC):
         """Bring the tables up to date with one batch of transformed rows."""
 
     def compact(self) -> None:
-        """After a run, leave only current rows in the tables, so that any Parquet reader can use them."""
+        """After a run, leave only current rows in the tables, for any Parquet reader to use."""
 
     @abstractmethod
     def result(self) -> DataFrame:

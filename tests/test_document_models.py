@@ -119,7 +119,8 @@ def test_topics_recover_planted_themes_however_rare(spark, tmp_path, monkeypatch
     # Made-up documents, each drawn from the words of one theme. Theme d is in under 1% of them.
     draw, sizes = random.Random(0), {"a": 110, "b": 110, "c": 110, "d": 3}
     texts = {
-        f"{theme}{n}": "the " + " ".join(f"{theme}{draw.randrange(15)}" for _ in range(4400 // size))
+        f"{theme}{n}": "the "
+        + " ".join(f"{theme}{draw.randrange(15)}" for _ in range(4400 // size))
         for theme, size in sizes.items()
         for n in range(size)
     }

@@ -58,7 +58,9 @@ def test_nation_balance(spark, tmp_path):
         main(["nation-balance", source, output])
 
 
-@pytest.mark.parametrize(("command", "lines"), [("nation-balance", CUSTOMERS), ("top-orders", ORDERS)])
+@pytest.mark.parametrize(
+    ("command", "lines"), [("nation-balance", CUSTOMERS), ("top-orders", ORDERS)]
+)
 def test_a_crash_before_the_rejects_are_written_does_not_block_a_rerun(tmp_path, command, lines):
     arguments = [command, export(tmp_path / "in", lines), f"{tmp_path}/out"]
     with mock.patch("tallymill.jobs.exports.write_table", side_effect=OSError("made-up crash")):

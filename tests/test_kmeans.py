@@ -135,7 +135,8 @@ def test_a_sampled_fit_costs_little_more_than_a_full_one(spark, case):
 def test_a_far_point_that_the_sample_missed_still_gets_a_center(spark):
     random = np.random.default_rng(0)
     clumps = random.normal(size=(6, 4)) * 10
-    vectors = np.vstack([clumps.repeat(300, axis=0) + random.normal(size=(1800, 4)), [[20_000] * 4]])
+    near = clumps.repeat(300, axis=0) + random.normal(size=(1800, 4))
+    vectors = np.vstack([near, [[20_000] * 4]])
     points, initial = points_of(spark, vectors.tolist()), centers_of(clumps + 1)
     assert points.sample(fraction=0.1, seed=0).where("vector[0] = 20000").isEmpty()
     cost = kmeans.fit_on_sample(points, initial, min_points=1).costs.sum()

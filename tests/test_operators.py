@@ -117,7 +117,8 @@ def test_group_sum_is_exact_for_any_finite_doubles(spark, ansi):
     draw = random.Random(0)
     groups = [[1e36], [9e35, 9e35], [1e300, 0.25, -1e300], [-1e20, 0.01], [2e23, -1e23, -1e23]]
     groups += [[1.7e308, 1.7e308], [5e-324, 0.005], [1e21, -9.9e19, -9.01e20]]
-    groups += [[draw.uniform(-9, 9) * 10 ** draw.randrange(n) for _ in range(9)] for n in range(1, 60)]
+    for n_digits in range(1, 60):
+        groups.append([draw.uniform(-9, 9) * 10 ** draw.randrange(n_digits) for _ in range(9)])
     rows = [(number, value) for number, values in enumerate(groups) for value in values]
     with localcontext(prec=400, rounding=ROUND_HALF_UP):
         expected = [float(sum(round(Decimal(repr(x)), 2) for x in values)) for values in groups]

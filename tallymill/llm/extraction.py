@@ -38,18 +38,20 @@ _FURNITURE_NAMES = frozenset(
     "promo recommended related replies reply respond share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_TEXT_NAMES = _ARTICLE_NAMES | frozenset("body content main text".split())
 _COMMENTS_HEADING = re.compile(
     r"[\W\d]*+(?:reader )?(?:comments?|replies|commentaires?|comentarios?|kommentare?)[\W\d]*+",
     re.IGNORECASE,
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 # A class such as "has-sidebar" or "tag-social" describes an element without naming it.
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
+_DESCRIBING_CLASS = re.compile(r"(?<![A-Za-z])(?:has|no|with|without|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _LISTS = frozenset("div dl ol section table ul".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_NAME_BONUS, _TITLE_BONUS, _ARTICLE_BONUS, _TITLED_ARTICLE_BONUS = 1.5, 1.9, 3, 100
 _FULL_PARAGRAPH_CHARS = 25
 _MIN_SIBLING_SHARE = 0.25
 _MAX_LINK_DENSITY = 0.5
@@ -94,6 +96,8 @@ class _ScoredPage:
                 links[owner.number] += len(text) - len(plain)
                 own[owner.container.number] += _points(plain)
         self.points = _passed_up(page, own)
+        self.titled = {owner.container for owner, _ in self.blocks if owner.tag == "h1"}
+        self.titles = _over_subtrees(page, [element in self.titled for element in page.elements])
         self.chars, self.links = _over_subtrees(page, chars), _over_subtrees(page, links)
         self.all_points = _over_subtrees(page, own)
         self.peak_points = _over_subtrees(page, own, max)
@@ -102,10 +106,14 @@ class _ScoredPage:
         return self.links[element.number] / max(self.chars[element.number], 1)
 
     def score(self, element: Element) -> float:
+        """Discounted points, raised where the markup suggests an article."""
         score = self.points[element.number] * (1 - self.link_density(element))
         if score and _is_article(element):
-            return 3 * score
-        return 1.5 * score if score and _names(element) & _ARTICLE_NAMES else score
+            has_title = self.titles[element.number]
+            return score * (_TITLED_ARTICLE_BONUS if has_title else _ARTICLE_BONUS)
+        if score and _names(element) & _TEXT_NAMES:
+            score *= _NAME_BONUS
+        return score * _TITLE_BONUS if element in self.titled else score
 
     def article(self) -> Iterator[str]:
         best = self._widened(max(self.elements, key=self.score))
@@ -144,7 +152,7 @@ class _ScoredPage:
             return alike and strong
         if sibling.tag in TEXT_PARTS or alike and (own_class or sibling.tag == "section"):
             return True
-        return strong and (not own_class or bool(_names(sibling) & (_names(best) | _ARTICLE_NAMES)))
+        return strong and (not own_class or bool(_names(sibling) & (_names(best) | _TEXT_NAMES)))
 
 
 def _points(text: str) -> float:
@@ -172,6 +180,8 @@ def _over_subtrees(page: Page, values: list, combine: Callable = operator.add) -
 
 
 def _names(element: Element) -> set[str]:
+    if not element.attributes:
+        return set()
     names = " ".join(element.attributes.get(name) or "" for name in ("class", "id"))
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))}
 
@@ -180,6 +190,14 @@ def _is_article(element: Element) -> bool:
     return element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
 
 
+def _is_named_article(element: Element) -> bool:
+    return bool(_names(element) & _ARTICLE_NAMES)
+
+
+def _is_main(element: Element) -> bool:
+    return element.tag == "main" or element.attributes.get("role") == "main"
+
+
 def _is_unread(element: Element) -> bool:
     attributes = element.attributes
     return element.tag in _UNREAD_TAGS or bool(
@@ -193,20 +211,27 @@ def _looks_like_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS or element.attributes.get("role") in _FURNITURE_ROLES:
         return True
     # The id of a heading is usually made from its own words.
-    named = element.attributes and element.tag not in HEADINGS
-    return bool(named and _names(element) & _FURNITURE_NAMES)
+    return element.tag not in HEADINGS and bool(_names(element) & _FURNITURE_NAMES)
 
 
 def _furniture(page: Page) -> list[bool]:
     """For each element, whether its text goes.
 
-    What only looks like furniture stays: a form or layout element around the page's main element
-    or around its title and most of its text, and the headings in an article's own header.
+    If the page has a main element, all else goes. What only looks like furniture stays: a form or
+    layout element around that element, or around the title and most of the text, and the headings
+    in an article's own header.
     """
     elements = page.elements
     dropped = _within(page, [_is_unread(element) for element in elements])
-    prose, mains, titles = _prose_chars(page, dropped), _count(page, "main"), _count(page, "h1")
-    in_article = _within(page, [_is_article(element) for element in elements])
+    prose = _prose_chars(page, dropped)
+    is_main = [_is_main(element) and prose[element.number] > 0 for element in elements]
+    mains, in_main = _over_subtrees(page, is_main), _within(page, is_main)
+    titles = _over_subtrees(page, [element.tag == "h1" for element in elements])
+    articles = [_is_article(each) or _is_named_article(each) for each in elements]
+    in_article = _within(page, list(map(operator.or_, articles, is_main)))
+    if mains[0]:
+        dropped = [gone or not (mains[at] or in_main[at]) for at, gone in enumerate(dropped)]
+
     own_header = [False] * len(elements)
     for element in filter(_looks_like_furniture, elements):
         at = element.number
@@ -231,10 +256,6 @@ def _within(page: Page, marked: list[bool]) -> list[bool]:
     return marked
 
 
-def _count(page: Page, tag: str) -> list[int]:
-    return _over_subtrees(page, [element.tag == tag for element in page.elements])
-
-
 def _prose_chars(page: Page, unread: list[bool]) -> list[int]:
     chars = [0] * len(page.elements)
     for element, text in chain.from_iterable(page.runs):

@@ -40,6 +40,10 @@ LAYOUTS = {
     "line breaks": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1>{A}<br><br>{B}<br/>{C}</div>",
     "page in a form": f'<form><nav>{LINKS}</nav><div class="has-sidebar">{STORY}</div></form>',
     "layout names": f'<div class="content-sidebar-wrap"><main>{STORY}</main><aside>{OTHER}</aside>',
+    "longer text beside main": f"<div><p>{OTHER}<p>{OTHER}</div><div role=main>{STORY}</div>",
+    "longer text beside article": f"<div><p>{OTHER * 9}</div><article>{STORY}</article>",
+    "named header": f'<div class="page-with-sidebar"><div class="post"><div class="post-header">'
+    f"<h1>Title</h1>Today</div><p>{A}<p>{B}<p>{C}</div></div><footer>{OTHER}</footer>",
     "stray tags": f"<title>x</title><DIV></span><H1>Title</h2><P><b>{A}<p>{B}</b><p>{C}",
 }
 

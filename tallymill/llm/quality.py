@@ -6,6 +6,7 @@ Jensen-Shannon distances come from those counts. All of it is built-in column ex
 """
 
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import enclose, let, release
-from tallymill.llm.words import WORD, words_of
+from tallymill.llm.words import WORD, spaced, words_of
 from tallymill.operators.grouped import first_per_group
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.scratch import materialize
@@ -130,8 +131,8 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
             F.size(words).cast("bigint").alias("n_words"),
             let(lines, _n_repeats).cast("bigint").alias("n_dup_lines"),
             _n_repeat_words(words).cast("bigint").alias("n_repeat_words"),
-            _class_counts(text, list(CHARACTER_CLASSES.values())).alias("class_counts"),
-            _word_counts(words, F.col("common")).alias("word_counts"),
+            _class_counts(text).alias("class_counts"),
+            _word_counts(text, F.size(words), F.col("common")).alias("word_counts"),
         )
 
     # As the output of a generator, the measures cannot be inlined into each expression below.
@@ -190,26 +191,41 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(entries), beside_equal)
 
 
-def _class_counts(text: Column, classes: Sequence[str]) -> Column:
+def _class_counts(text: Column) -> Column:
+    """Most of a text is usually runs of a-z and spaces, which one cheap step takes out first."""
+
+    def counts(rest: Column) -> Column:
+        n_spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        n_plain = F.octet_length(text) - F.octet_length(rest)
+        plain = let(n_spaces, lambda spaces: F.array(n_plain - spaces, spaces))
+        others = _count_in_turn(rest, list(CHARACTER_CLASSES.values()))
+        return F.zip_with(others, plain, lambda count, more: count + F.zeroifnull(more))
+
+    return let(F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", ""), counts)
+
+
+def _count_in_turn(text: Column, classes: Sequence[str]) -> Column:
     """Take one class after another out of the text, so that each step has less to read."""
     if not classes:
         return F.array(F.length(text))
     return let(
         F.regexp_replace(text, f"[{classes[0]}]+", ""),
         lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])
+            F.array(F.length(text) - F.length(rest)), _count_in_turn(rest, classes[1:])
         ),
     )
 
 
-def _word_counts(words: Column, common: Column) -> Column:
+def _word_counts(text: Column, n_words: Column, common: Column) -> Column:
     """How often each common word occurs, and then all other words together."""
 
     def counts(hits: Column) -> Column:
         each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
-        return F.array_append(each, F.size(words) - F.size(hits))
+        return F.array_append(each, n_words - F.size(hits))
 
-    return let(F.filter(words, lambda word: F.array_contains(common, word)), counts)
+    any_common = F.concat(F.lit(" (?! )("), F.array_join(common, "|"), F.lit(")(?= )"))
+    padded = F.concat(F.lit(" "), spaced(text), F.lit(" "))
+    return let(F.regexp_extract_all(padded, any_common), counts)
 
 
 def _profiles(measured: DataFrame, rules: QualityRules) -> DataFrame:

@@ -10,7 +10,6 @@ unknown token, whatever its size.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,19 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import binary_array, string_buffers, text_slices
-from tallymill.llm.maximum_entropy import CLASS_SIZE, ClassSoftmax
+from tallymill.llm.maximum_entropy import CLASS_SIZE, ClassSoftmax, gradient_and_uses
 from tallymill.llm.sharing import share
 from tallymill.llm.vocabulary import SMOOTHING, SYMBOL, Shortlist, count_tokens, tokens_of
+from tallymill.models.passes import Passes
 from tallymill.operators.joins import join_salted
 from tallymill.sources.parquet import write_partitioned_table
 from tallymill.sources.scratch import materialize, scratch_path, scratch_scope
 
-_SUMS = "block bigint, sums binary"
 _SCORED = (
     "doc_id bigint, n_tokens bigint, n_listed bigint, log_counts double, gain double, "
     "unlisted array<bigint>"
 )
-_N_BLOCKS = 256
 _MIN_TOKENS_PER_TASK = 2_500_000
 _MAX_TILT = 40
 
@@ -131,20 +129,17 @@ class LanguageModel:
         limit = _MAX_TILT / len(settings.features)
         for step in range(settings.n_epochs * settings.n_batches):
             texts = encoded.where(F.col("batch") == step % settings.n_batches).coalesce(n_tasks)
-            gradient, uses = np.hsplit(self._gradient(texts, weights), [CLASS_SIZE])
+            gradient, uses = gradient_and_uses(self._error_sums(texts, weights))
             # As in AdaGrad, a weight's steps shrink with all that has been seen of it so far.
             evidence += uses / CLASS_SIZE + np.abs(gradient) / 2
             weights = np.clip(weights + settings.learning_rate * gradient / evidence, -limit, limit)
         return weights
 
-    def _gradient(self, texts: DataFrame, weights: np.ndarray) -> np.ndarray:
+    def _error_sums(self, texts: DataFrame, weights: np.ndarray) -> np.ndarray:
         shared = share(texts.sparkSession, weights)
-        per_task = texts.mapInArrow(partial(_sum_gradient, self._softmax, shared), _SUMS)
-        blocks = per_task.repartition("block").mapInArrow(_add_blocks, _SUMS).toArrow()
+        with Passes(texts.select("symbols"), repeated=False) as passes:
+            sums = passes.sum(partial(_errors, self._softmax, shared), weights.shape, rough=True)
         shared.destroy()
-        sums = np.zeros((len(weights), CLASS_SIZE + 1), np.float32)
-        for batch in blocks.to_batches():
-            sums.reshape(_N_BLOCKS, -1)[batch["block"].to_numpy()] = _block_values(batch)
         return sums
 
 
@@ -156,32 +151,9 @@ def _encode(shortlist: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"batch": batch["batch"], "symbols": packed})
 
 
-def _sum_gradient(
-    softmax: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    buffers = (string_buffers(batch["symbols"]) for batch in batches)
-    texts = ((content.view(SYMBOL), offsets // SYMBOL.itemsize) for content, offsets in buffers)
-    gradient, uses = softmax.value.gradient(weights.value, texts)
-    sums = np.hstack([gradient, uses[:, None]], dtype=np.float32)
-    yield _block_rows(np.arange(_N_BLOCKS), sums.reshape(_N_BLOCKS, -1))
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(float)
-    for batch in batches:
-        for block, values in zip(batch["block"].to_pylist(), _block_values(batch)):
-            totals[block] += values
-    if totals:
-        yield _block_rows(np.array(list(totals)), np.stack(list(totals.values())))
-
-
-def _block_rows(blocks: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    offsets = np.arange(len(blocks) + 1) * values[0].nbytes
-    return pa.record_batch({"block": blocks, "sums": binary_array(values, offsets)})
-
-
-def _block_values(batch: pa.RecordBatch) -> np.ndarray:
-    return string_buffers(batch["sums"])[0].view(np.float32).reshape(len(batch), -1)
+def _errors(softmax: Broadcast, weights: Broadcast, batch: pa.RecordBatch) -> np.ndarray:
+    content, offsets = string_buffers(batch["symbols"])
+    return softmax.value.error_sums(weights.value, content.view(SYMBOL), offsets // SYMBOL.itemsize)
 
 
 def _score(

@@ -10,7 +10,7 @@ rows tilt the members' unigram shares. With all weights at zero, this is the uni
 """
 
 import heapq
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,22 +65,22 @@ class ClassSoftmax:
             gains += np.bincount(step.texts, np.log10(ratios), len(gains))
         return gains
 
-    def gradient(
-        self, weights: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The log-likelihood's gradient over batches of texts, and how often each row is used."""
-        gradient, uses = np.zeros_like(weights), np.zeros(len(weights), np.int64)
+    def error_sums(
+        self, weights: np.ndarray, symbols: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """What `gradient_and_uses` needs, in the shape of the weights. Sums of batches add up."""
+        sums = np.zeros_like(weights)
         # Seen as complex numbers, the values are scattered two at a time.
-        pairs, n_pairs = gradient.view(np.complex64).ravel(), CLASS_SIZE // 2
-        for symbols, offsets in batches:
-            for step in self._choices(weights, symbols, offsets):
-                step.shares.ravel()[step.chosen] -= 1
-                errors = step.shares.view(np.complex64).ravel()
-                columns = np.arange(len(errors)) % n_pairs
-                for rows in step.rows:
-                    np.subtract.at(pairs, np.repeat(rows * n_pairs, n_pairs) + columns, errors)
-                    np.add.at(uses, rows, 1)
-        return gradient, uses
+        pairs = sums.view(np.complex64).T
+        for step in self._choices(weights, symbols, offsets):
+            errors = step.shares
+            errors.ravel()[step.chosen] -= 1
+            # A choice's errors add up to zero, so the last column is free to count the uses.
+            errors[:, -1] = 1
+            for rows in step.rows:
+                for totals, addends in zip(pairs, errors.view(np.complex64).T):
+                    np.add.at(totals, rows, addends)
+        return sums
 
     def _choices(
         self, weights: np.ndarray, symbols: np.ndarray, offsets: np.ndarray
@@ -113,3 +113,9 @@ class ClassSoftmax:
                 context = scramble(context ^ np.where(depth < distance, _BEFORE_TEXT, earlier))
             contexts[number] = context
         return contexts
+
+
+def gradient_and_uses(error_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood's gradient, and a column of how often each row of weights was used."""
+    errors, uses = np.hsplit(error_sums.astype(np.float32), [CLASS_SIZE - 1])
+    return np.hstack([-errors, errors.sum(axis=1, keepdims=True)]), uses

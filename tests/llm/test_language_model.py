@@ -10,7 +10,7 @@ import pytest
 
 from tallymill.llm import queries
 from tallymill.llm.language_model import LanguageModel, ModelSettings
-from tallymill.llm.maximum_entropy import CLASS_SIZE, ClassSoftmax
+from tallymill.llm.maximum_entropy import CLASS_SIZE, ClassSoftmax, gradient_and_uses
 from tests.llm.support import DOCS, docs_of, lower, table_rows, words
 from tests.support import assert_same_rows, shared_tables
 
@@ -96,7 +96,7 @@ def test_the_gradient_is_the_slope_of_the_log_likelihood():
     softmax = ClassSoftmax(random.random(40) + 0.5, FEATURES, 8)
     weights, direction = random.normal(size=(2, 1 << 8, CLASS_SIZE)).astype(np.float32) / 4
     texts = random.integers(40, size=500), np.array([0, 200, 500])
-    gradient, _ = softmax.gradient(weights, [texts])
+    gradient, _ = gradient_and_uses(softmax.error_sums(weights, *texts))
     up, down = (softmax.gains(weights + step * direction, *texts).sum() for step in (0.01, -0.01))
     slope = (up - down) * math.log(10) / 0.02
     assert (gradient * direction).sum() == pytest.approx(slope, rel=0.01)

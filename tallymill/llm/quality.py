@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.columns import enclose, let, release
+from tallymill.llm.columns import ROW, enclose, let, release
 from tallymill.llm.words import WORD, spaced, words_of
 from tallymill.operators.grouped import first_per_group
 from tallymill.operators.joins import join_lookup
@@ -31,6 +31,10 @@ CHARACTER_CLASSES = {
 }
 _CLASS_PLACES = {name: place for place, name in enumerate(CHARACTER_CLASSES)}
 _COMMON_WORD = r"^\p{L}{1,24}$"
+_RESULTS = (
+    *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    *("base_failed", "kept", "class_distance", "word_distance"),
+)
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,6 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - ``base_failed``: too few words, or too many of them repeated
     - ``kept``: not that, and within both limits of distance
     - ``class_distance`` and ``word_distance``: from the profile of the document's language
-    - ``content_hash``: of language and text, to tell apart rows that share an id
 
     A profile needs ``min_profile_docs`` different texts that pass the base rules. Where a language
     is null or has too few, only character classes are compared, with those of all languages. If
@@ -70,7 +73,16 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     equal rows get equal verdicts, and copies of a text count once in a profile. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "lang", "text", _content_hash().alias("content_hash"))
+    assessed = _assessed(docs.select(F.struct("doc_id").alias(ROW), "lang", "text"), rules)
+    return release(assessed, **{name: name for name in _RESULTS})
+
+
+def drop_poor_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that `assess_quality` keeps, with all their columns. No text is shuffled."""
+    return release(_assessed(enclose(docs, lang="lang", text="text"), rules).where("kept"))
+
+
+def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
     common = materialize(common_words(docs, rules.n_common_words))
     measured = materialize(_measure(join_lookup(docs, common, "lang", "left"), rules))
     profiles = materialize(_profiles(measured, rules))
@@ -86,24 +98,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     )
     strays = _strays("class", rules.max_class_distance, rules.noise_allowance)
     strays |= _strays("word", rules.max_word_distance, rules.noise_allowance)
-    return compared.select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        "base_failed",
-        (~F.col("base_failed") & ~strays).alias("kept"),
-        *("class_distance", "word_distance", "content_hash"),
-    )
-
-
-def drop_poor_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns."""
-    rejected = assess_quality(docs, rules).where("NOT kept").select("doc_id", "content_hash")
-    rows = enclose(docs, doc_id="doc_id", content_hash=_content_hash())
-    rejected = materialize(rejected.distinct())
-    return release(join_lookup(rows, rejected, rejected.columns, "left_anti"))
-
-
-def _content_hash() -> Column:
-    return F.xxhash64("lang", F.isnull("lang"), "text")
+    return compared.withColumn("kept", ~F.col("base_failed") & ~strays)
 
 
 def common_words(docs: DataFrame, n: int) -> DataFrame:
@@ -139,7 +134,7 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     once = F.inline(F.transform(F.array(words_of("text")), measures))
     n_words, classes = F.col("n_words"), F.col("class_counts")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    return docs.select("doc_id", "lang", "content_hash", once).withColumns(
+    return docs.select(ROW, "lang", F.xxhash64("text").alias("text_hash"), once).withColumns(
         {
             "word_chars": (_total(classes) - classes[_CLASS_PLACES["white space"]]).cast("bigint"),
             "n_symbols": classes[_CLASS_PLACES["symbols"]].cast("bigint"),
@@ -236,7 +231,7 @@ def _profiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """
     votes = (
         measured.where("NOT base_failed")
-        .select("lang", "content_hash", "class_counts", "word_counts")
+        .select("lang", "text_hash", "class_counts", "word_counts")
         .distinct()
         .withColumns({"classes": _shares("class_counts"), "words": _shares("word_counts")})
     )

@@ -15,6 +15,7 @@ from tallymill.llm.token_store import write_token_store
 from tallymill.llm.tokenizer import SharedTokenizer
 from tallymill.llm.url_filter import RULES, judge_urls
 from tallymill.llm.words import count_words
+from tallymill.sources import files
 
 
 def run_extraction(spark: SparkSession, pages: str, output: str) -> None:
@@ -48,10 +49,15 @@ def run_embedding_groups(
     embedding_duplicates(spark.read.parquet(embeddings), min_cosine).write.parquet(output)
 
 
-def run_scoring(spark: SparkSession, training_docs: str, docs: str, output: str) -> None:
-    """Train a language model on one table of (doc_id, text), and score another."""
-    model = LanguageModel(spark.read.parquet(training_docs))
-    model.score(spark.read.parquet(docs)).write.parquet(output)
+def run_training(spark: SparkSession, docs: str, output: str) -> None:
+    """Train a language model on (doc_id, text) and store it."""
+    files.require_new(spark, output)
+    LanguageModel.train(spark.read.parquet(docs)).save(output)
+
+
+def run_scoring(spark: SparkSession, docs: str, model: str, output: str) -> None:
+    """Give each (doc_id, text) its log10 probability under a stored language model."""
+    LanguageModel.load(spark, model).score(spark.read.parquet(docs)).write.parquet(output)
 
 
 def run_mixing(
@@ -97,6 +103,7 @@ COMMANDS = {
     "filter-quality": run_quality_filter,
     "deduplicate": run_deduplication,
     "group-embeddings": run_embedding_groups,
+    "train": run_training,
     "score": run_scoring,
     "mix": run_mixing,
     "tokenize": run_tokenizing,

@@ -9,23 +9,26 @@ which are joined from the table. So probabilities add up to one over the whole v
 unknown token, whatever its size.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import binary_array, string_buffers, text_slices
 from tallymill.llm.maximum_entropy import CLASS_SIZE, ClassSoftmax, gradient_and_uses
 from tallymill.llm.sharing import share
 from tallymill.llm.vocabulary import SMOOTHING, SYMBOL, Shortlist, count_tokens, tokens_of
+from tallymill.models.blocks import list_array
 from tallymill.models.passes import Passes
 from tallymill.operators.joins import join_salted
+from tallymill.sources import files
 from tallymill.sources.parquet import write_partitioned_table
 from tallymill.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -35,6 +38,8 @@ _SCORED = (
 )
 _MIN_TOKENS_PER_TASK = 2_500_000
 _MAX_TILT = 40
+_SAVED_PARTS = 256
+_SETTINGS = "settings.json"
 
 
 @dataclass(frozen=True)
@@ -62,20 +67,46 @@ class ModelSettings:
 
 
 class LanguageModel:
-    """A model trained on all rows of ``(doc_id, text)``.
+    """A table of token ``counts`` and an array of ``weights``. Get one from `train` or `load`."""
 
-    A null text is empty, repeated rows all count, and other columns are ignored. Trained on no
-    rows, the model knows only the unknown token and gives every text a probability of one.
-    """
-
-    def __init__(self, docs: DataFrame, settings: ModelSettings = ModelSettings()):
-        spark = docs.sparkSession
-        self.counts = materialize(count_tokens(docs))
-        self.shortlist = Shortlist(self.counts, settings.max_listed, settings.n_symbols)
+    def __init__(self, counts: DataFrame, settings: ModelSettings):
+        spark = counts.sparkSession
+        self.counts, self.settings = counts, settings
+        self.shortlist = Shortlist(counts, settings.max_listed, settings.n_symbols)
+        self.weights = np.zeros((1 << settings.row_bits, CLASS_SIZE), np.float32)
         softmax = ClassSoftmax(self.shortlist.symbol_counts, settings.features, settings.row_bits)
         self._shortlist, self._softmax = share(spark, self.shortlist), share(spark, softmax)
+
+    @classmethod
+    def train(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
+        """Learn from all rows of ``(doc_id, text)``.
+
+        A null text is empty, repeated rows all count, and other columns are ignored. Trained on no
+        rows, the model knows only the unknown token and gives every text a probability of one.
+        """
+        model = cls(materialize(count_tokens(docs)), settings)
         with scratch_scope():
-            self._weights = share(spark, self._fit(docs, settings))
+            model._fit(docs)
+        return model
+
+    def save(self, path: str) -> None:
+        """Store the model in a new folder."""
+        spark = self.counts.sparkSession
+        parts = self.weights.reshape(_SAVED_PARTS, -1)
+        weights = pa.table({"part": np.arange(len(parts)), "weights": list_array(parts)})
+        with files.drafted(spark, path) as draft:
+            self.counts.write.parquet(f"{draft}/counts")
+            spark.createDataFrame(weights).write.parquet(f"{draft}/weights")
+            files.write_small_file(spark, f"{draft}/{_SETTINGS}", json.dumps(asdict(self.settings)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Open what `save` stored."""
+        settings = ModelSettings(**json.loads(files.read_small_file(spark, f"{path}/{_SETTINGS}")))
+        model = cls(spark.read.parquet(f"{path}/counts"), settings)
+        parts = spark.read.parquet(f"{path}/weights").toArrow().sort_by("part")["weights"]
+        model.weights = parts.combine_chunks().flatten().to_numpy().reshape(-1, CLASS_SIZE)
+        return model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, base_score, score)`` for each row of ``(doc_id, text)``.
@@ -86,7 +117,8 @@ class LanguageModel:
         A null or empty text is its end token alone. Null and repeated ids pass through, each row
         with its own scores. Other columns are ignored, and an empty table gives an empty result.
         """
-        score = partial(_score, self._shortlist, self._softmax, self._weights)
+        weights = share(docs.sparkSession, self.weights)
+        score = partial(_score, self._shortlist, self._softmax, weights)
         scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, _SCORED)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         unlisted = scored.select("row", F.explode("unlisted").alias("token"))
@@ -113,8 +145,8 @@ class LanguageModel:
             (base_score + F.col("gain")).alias("score"),
         )
 
-    def _fit(self, docs: DataFrame, settings: ModelSettings) -> np.ndarray:
-        spark = docs.sparkSession
+    def _fit(self, docs: DataFrame) -> None:
+        spark, settings = docs.sparkSession, self.settings
         batch = F.pmod(F.xxhash64("doc_id", "text"), settings.n_batches).alias("batch")
         encoded = docs.select(batch, "text").mapInArrow(
             partial(_encode, self._shortlist), "batch bigint, symbols binary"
@@ -124,21 +156,21 @@ class LanguageModel:
         n_tasks = self.shortlist.n_tokens // (settings.n_batches * _MIN_TOKENS_PER_TASK) + 1
         n_tasks = min(n_tasks, 4 * spark.sparkContext.defaultParallelism)
 
-        weights = np.zeros((1 << settings.row_bits, CLASS_SIZE), np.float32)
-        evidence = np.full_like(weights, settings.prior_uses / CLASS_SIZE)
+        evidence = np.full_like(self.weights, settings.prior_uses / CLASS_SIZE)
         limit = _MAX_TILT / len(settings.features)
         for step in range(settings.n_epochs * settings.n_batches):
             texts = encoded.where(F.col("batch") == step % settings.n_batches).coalesce(n_tasks)
-            gradient, uses = gradient_and_uses(self._error_sums(texts, weights))
+            gradient, uses = gradient_and_uses(self._error_sums(texts))
             # As in AdaGrad, a weight's steps shrink with all that has been seen of it so far.
             evidence += uses / CLASS_SIZE + np.abs(gradient) / 2
-            weights = np.clip(weights + settings.learning_rate * gradient / evidence, -limit, limit)
-        return weights
+            moved = self.weights + settings.learning_rate * gradient / evidence
+            self.weights = moved.clip(-limit, limit)
 
-    def _error_sums(self, texts: DataFrame, weights: np.ndarray) -> np.ndarray:
-        shared = share(texts.sparkSession, weights)
+    def _error_sums(self, texts: DataFrame) -> np.ndarray:
+        shared = share(texts.sparkSession, self.weights)
+        errors = partial(_errors, self._softmax, shared)
         with Passes(texts.select("symbols"), repeated=False) as passes:
-            sums = passes.sum(partial(_errors, self._softmax, shared), weights.shape, rough=True)
+            sums = passes.sum(errors, self.weights.shape, rough=True)
         shared.destroy()
         return sums
 

@@ -45,7 +45,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a model trained on four fifths of them, beside a unigram model."""
     docs = _table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
-    model = LanguageModel(docs.where(~held_out))
+    model = LanguageModel.train(docs.where(~held_out))
     train_tokens = F.lit(model.shortlist.n_tokens).cast("bigint").alias("train_tokens")
     return model.score(docs).select(
         "doc_id",
@@ -91,7 +91,7 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, its distances from its language, and whether it is kept."""
-    return assess_quality(_table(spark, sf_dir, "documents")).drop("content_hash")
+    return assess_quality(_table(spark, sf_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,10 +53,11 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_documents(spark
     assert sum(row.score > row.base_score for row in unseen) > 0.9 * len(unseen)
 
 
-def test_odd_rows_and_a_vocabulary_far_beyond_the_shortlist(spark, little_memory, many_partitions):
+@pytest.mark.usefixtures("little_memory", "many_partitions")
+def test_odd_rows_and_a_vocabulary_far_beyond_the_shortlist(spark, tmp_path):
     training = [(seed, counting(seed)) for seed in range(200)] + [(None, None), *[(1, "é É")] * 2]
     settings = ModelSettings(row_bits=12, n_symbols=28, max_listed=40, n_batches=2, n_epochs=2)
-    model = LanguageModel(docs_of(spark, training), settings)
+    model = LanguageModel.train(docs_of(spark, training), settings)
 
     ordered = counting(999, 20_000)
     shuffled = " ".join(random.Random(0).sample(ordered.split(), 20_000))
@@ -71,9 +72,12 @@ def test_odd_rows_and_a_vocabulary_far_beyond_the_shortlist(spark, little_memory
     gains = {row.doc_id: (row.score - row.base_score) / row.n_tokens for row in found}
     assert gains[1] > 0.5 and gains[2] < 0 and gains[3] == pytest.approx(gains[4])
 
+    model.save(f"{tmp_path}/model")
+    assert_same_rows(LanguageModel.load(spark, f"{tmp_path}/model").score(docs), found)
+
 
 def test_a_model_of_no_documents_is_certain_of_the_unknown(spark):
-    model = LanguageModel(docs_of(spark, []), ModelSettings(row_bits=8, n_batches=1))
+    model = LanguageModel.train(docs_of(spark, []), ModelSettings(row_bits=8, n_batches=1))
     assert_same_rows(model.score(docs_of(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])
     assert model.score(docs_of(spark, [])).isEmpty()
 

@@ -4,8 +4,8 @@
    sets become one class, and only classes go further.
 2. Bands of registers are hashed to buckets. Only classes that share a bucket have their texts read
    a second time.
-3. Each bucket elects a leader, and each class is checked against the leader that it resembles
-   most. That joins a family of near copies with one check per member.
+3. Each bucket elects its most central class as leader, and each class is checked against the leader
+   that it resembles most. That joins a family of near copies with one check per member.
 4. The buckets that still hold several families are compared in full, in tiles.
 
 In the last two steps the sketches' estimate comes first, and the full sets decide.
@@ -140,7 +140,9 @@ def _sketches(texts: DataFrame, rule: Resemblance) -> DataFrame:
 def _link_classes(classes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """``(node, root)`` for the classes that are linked to one with a smaller id."""
     members = materialize(_shared_buckets(classes, rule))
-    suspects = materialize(classes.join(members.select("id").distinct(), "id", "left_semi"))
+    # The text that a family's members were copied from has more bucket mates than any of them.
+    centrality = members.groupBy("id").agg(F.sum("n_members").alias("n_mates"))
+    suspects = materialize(classes.join(centrality, "id"))
     wanted = suspects.select("id", "text_hash")
     suspect_texts = materialize(
         join_lookup(texts, wanted, wanted.columns, "left_semi").select("id", "text").distinct()
@@ -151,13 +153,14 @@ def _link_classes(classes: DataFrame, texts: DataFrame, rule: Resemblance) -> Da
         with_texts = join_salted(materialize(tiled), suspect_texts, "id")
         return materialize(gather_tiles(with_texts).mapInArrow(partial(_confirm, rule), LINKS))
 
-    families = connected_components(confirmed(_leader_tiles(members, sketches, rule)))
+    followers = materialize(_followers(members, suspects.select("id", "n_mates")))
+    families = connected_components(confirmed(_leader_tiles(followers, sketches, rule)))
     bridges = confirmed(_remaining_tiles(members, families, sketches, rule))
     return families if bridges.isEmpty() else connected_components(families.union(bridges))
 
 
 def _shared_buckets(classes: DataFrame, rule: Resemblance) -> DataFrame:
-    """``(bucket, id, load, leader, n_blocks)`` for the buckets with more than one class."""
+    """``(bucket, id, load, n_members, n_blocks)`` for the buckets with more than one class."""
     width = rule.band_registers * REGISTER.itemsize
     band = F.col("band")
     content = F.xxhash64(F.substring("sketch", band * width + 1, width))
@@ -165,25 +168,33 @@ def _shared_buckets(classes: DataFrame, rule: Resemblance) -> DataFrame:
         (content.bitwiseAND(~_BAND_MASK) + band).alias("bucket"), "id", "n_shingles"
     )
     load = F.greatest(F.col("n_shingles") / rule.block_shingles, F.lit(1 / rule.block_documents))
-    # The same class leads in all buckets that it is in, yet no order of the ids favours an outlier.
     shared = banded.groupBy("bucket").agg(
         F.count("*").alias("n_members"),
-        F.min_by("id", F.xxhash64("id", F.lit("leader"))).alias("leader"),
         F.ceil(F.sum(load)).alias("n_blocks"),
     )
     shared = materialize(shared.where("n_members > 1"))
     return join_lookup(banded, shared, "bucket", rows_per_key="n_members").select(
-        "bucket", "id", load.alias("load"), "leader", "n_blocks"
+        "bucket", "id", load.alias("load"), "n_members", "n_blocks"
     )
 
 
-def _leader_tiles(members: DataFrame, sketches: DataFrame, rule: Resemblance) -> DataFrame:
-    """Tiles of one leader against a block of the classes that resemble it most."""
-    followers = materialize(
-        members.where("id != leader")
+def _followers(members: DataFrame, centrality: DataFrame) -> DataFrame:
+    """``(id, leader, n_blocks)``: each class with the leaders of its buckets."""
+    leaders = (
+        members.join(centrality, "id")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("n_mates", "id"))["id"].alias("leader"), F.count("*").alias("n_led"))
+    )
+    return (
+        join_lookup(members, materialize(leaders), "bucket", rows_per_key="n_led")
+        .where("id != leader")
         .groupBy("id", "leader")
         .agg(F.max("n_blocks").alias("n_blocks"))
     )
+
+
+def _leader_tiles(followers: DataFrame, sketches: DataFrame, rule: Resemblance) -> DataFrame:
+    """Tiles of one leader against a block of the classes that resemble it most."""
     leaders = sketches.toDF("leader", "leader_shingles", "leader_sketch")
     pairs = join_salted(followers, leaders, "leader").join(sketches, "id")
     estimate = F.arrow_udf(_estimate_pairs, "double")(

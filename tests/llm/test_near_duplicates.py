@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,14 @@ def test_families_chains_and_odd_texts_in_tiny_tiles(spark, little_memory, many_
     assert_same_rows(found.drop("n_rows"), by_all_pairs(rows, 5))
 
 
+def test_copies_that_resemble_only_their_original_are_not_compared_with_each_other(spark):
+    original = prose(4, 200)
+    rows = [(0, original), *((seed, edited(original, seed, 4)) for seed in range(1, 400))]
+    with mock.patch("tallymill.llm.near_duplicates.deal_tiles", wraps=deal_tiles) as dealt:
+        assert near_duplicates(docs_of(spark, rows)).where("kept").count() == 1
+    assert deal_tiles(*dealt.call_args.args).count() < 10 * len(rows)
+
+
 def test_dropping_keeps_columns_and_settles_null_and_repeated_ids(spark):
     rows = [
         (5, prose(1), "first", True),

@@ -125,12 +125,9 @@ def write_tf_idf_vectors(corpus: DataFrame, n_docs: int, output: str) -> DataFra
     )
     weights = materialize(tfidf.unit_weights(scores).drop("tfidf"))
     vectors = (
-        sorted_pieces(weights.drop("term"), "doc", ["term_id", "weight"])
+        sorted_pieces(weights, "doc", ["term_id"], indices=F.col("term_id"), values=F.col("weight"))
         .groupBy("doc")
-        .agg(
-            F.flatten(in_piece_order("items.term_id")).alias("indices"),
-            F.flatten(in_piece_order("items.weight")).alias("values"),
-        )
+        .agg(*(F.flatten(in_piece_order(name)).alias(name) for name in ("indices", "values")))
     )
     write_table(vectors, f"{output}/vectors")
     return weights

@@ -1,7 +1,10 @@
 """Sums, maxima and leading rows per group, for groups of any size and in any number."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,23 +109,31 @@ def newer_rows(
     )
 
 
-def sorted_pieces(rows: DataFrame, key: str, columns: Sequence[str], **totals: Column) -> DataFrame:
-    """``(key, piece, items, *totals)``: each key's rows as sorted arrays of bounded length.
+def sorted_pieces(rows: DataFrame, key: str, order: Order, **values: Column) -> DataFrame:
+    """``(key, piece, *values)``: the values of each key's rows, in order, as bounded arrays.
 
-    A key's pieces cover successive ranges of ``columns``, which must tell its rows apart. So the
-    rows of a very frequent key are sorted by many tasks, and `in_piece_order` need only line up
-    what was made of each piece. ``totals`` are named aggregates over a piece.
+    A key's pieces cover successive ranges of ``order``, which must tell its rows apart. So the rows
+    of a very frequent key are sorted by many tasks, and `in_piece_order` need only line up what was
+    made of each piece. Cutting the sorted batches saves the shuffle that grouping would cost.
     """
-    piece = F.call_function("div", F.monotonically_increasing_id(), F.lit(PIECE_ROWS))
-    return (
-        rows.orderBy(key, *columns)
-        .withColumn("piece", piece)
-        .groupBy(key, "piece")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*columns))).alias("items"),
-            *(total.alias(name) for name, total in totals.items()),
-        )
+    flat = rows.orderBy(key, *order).select(
+        key,
+        F.monotonically_increasing_id().alias("piece"),
+        *(value.alias(name) for name, value in values.items()),
     )
+    schema = flat.withColumns({name: F.array(name) for name in values}).schema.toNullable()
+    return flat.mapInArrow(partial(_cut_into_pieces, PIECE_ROWS), schema)
+
+
+def _cut_into_pieces(max_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), max_rows):
+            keys, numbers, *values = batch.slice(first, max_rows).columns
+            runs = pc.run_end_encode(keys)
+            bounds = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
+            lists = [pa.ListArray.from_arrays(bounds, column) for column in values]
+            pieces = [runs.values, numbers.take(bounds[:-1]), *lists]
+            yield pa.record_batch(pieces, names=batch.schema.names)
 
 
 def in_piece_order(column: str) -> Column:

@@ -4,8 +4,6 @@ Its working form is the table of *postings* ``(term, doc, tf)``, which has no la
 common a term is. Lists of documents per term are built only for output.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,21 +51,22 @@ def with_term_averages(postings: DataFrame) -> DataFrame:
 
 def posting_lists(postings: DataFrame) -> DataFrame:
     """``(term, avg_freq, postings)``: each term once, with its ``(doc, tf)`` in document order."""
-    lists = _per_term(postings, F.col("items"))
+    lists = _per_term(postings, F.struct("doc", "tf"), F.col("items"))
     return lists.select("term", "avg_freq", F.flatten("pieces").alias("postings"))
 
 
-def rendered_lists(postings: DataFrame, render: Callable[[Column], Column]) -> DataFrame:
-    """Like `posting_lists`, with ``postings`` as one text, to which ``render`` adds each one's."""
-    lists = _per_term(postings, F.array_join(F.transform("items", render), ""))
-    return lists.select("term", "avg_freq", F.array_join("pieces", "").alias("postings"))
+def rendered_lists(postings: DataFrame, text: Column) -> DataFrame:
+    """Like `posting_lists`, but ``postings`` is the ``text`` of all of them, run together."""
+    lists = _per_term(postings, text, F.concat_ws("", "items"))
+    return lists.select("term", "avg_freq", F.concat_ws("", "pieces").alias("postings"))
 
 
-def _per_term(postings: DataFrame, finished: Column) -> DataFrame:
+def _per_term(postings: DataFrame, item: Column, finished: Column) -> DataFrame:
     """Only finished pieces meet in a term's task. The result is range-partitioned by term."""
-    pieces = sorted_pieces(postings, "term", ["doc", "tf"], total=F.sum("tf"), df=F.count("*"))
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, tf: so_far + tf)
     return (
-        pieces.select("term", "piece", "total", "df", finished.alias("finished"))
+        sorted_pieces(postings, "term", ["doc"], items=item, counts=F.col("tf"))
+        .withColumns({"total": total, "df": F.size("counts"), "finished": finished})
         .repartitionByRange("term")
         .groupBy("term")
         .agg(

@@ -20,13 +20,10 @@ _POSTING = r"([^:\t]++:[0-9]{1,18}+);"
 
 def write_index_text(postings: DataFrame, path: str) -> None:
     """Write ``(term, doc, tf)`` as one line per term, in byte order of term."""
-
-    def render(posting: Column) -> Column:
-        return F.concat(posting.doc, F.lit(":"), posting.tf, F.lit(";"))
-
+    posting = F.concat("doc", F.lit(":"), "tf", F.lit(";"))
     average = F.col("avg_freq").cast("decimal(20,2)")
     line = F.concat("term", F.lit(TAB), average, F.lit(","), "postings")
-    write_sorted_lines(rendered_lists(postings, render), path, line, ["term"])
+    write_sorted_lines(rendered_lists(postings, posting), path, line, ["term"])
 
 
 def _checked_entries(

@@ -169,11 +169,11 @@ def test_newer_rows_names_what_each_replaces(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_a_long_list_is_sorted_in_bounded_pieces_by_several_tasks(skewed, monkeypatch):
     monkeypatch.setattr(grouped, "PIECE_ROWS", 64)
-    pieces = grouped.sorted_pieces(skewed, "key", ["n"], size=F.count("*"))
+    pieces = grouped.sorted_pieces(skewed, "key", ["n"], numbers=F.col("n"))
     hot = pieces.where("key = 'hot'").collect()
-    assert max(piece.size for piece in hot) <= 64
-    assert len({piece.piece * 64 >> 33 for piece in hot}) > 1
-    lists = dict(pieces.groupBy("key").agg(F.flatten(grouped.in_piece_order("items.n"))).collect())
+    assert max(len(piece.numbers) for piece in hot) <= 64
+    assert len({piece.piece >> 33 for piece in hot}) > 1
+    lists = dict(pieces.groupBy("key").agg(F.flatten(grouped.in_piece_order("numbers"))).collect())
     assert (lists["hot"], lists[None]) == (list(range(0, 600, 3)), list(range(1, 600, 3)))
     assert sum(map(len, lists.values())) == 600
 

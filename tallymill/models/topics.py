@@ -71,7 +71,8 @@ def _learn(matrix: DocumentMatrix, n_topics: int, tolerance: float, seed: int) -
     fits = []
     with Passes(matrix.rows.select("vector")) as passes:
         while True:
-            topics = _as_shares(claimed + PSEUDO_COUNT).astype(np.float32)
+            in_use = claimed.any(axis=0)
+            topics = _as_shares(claimed + PSEUDO_COUNT * in_use).astype(np.float32)
             gains = np.diff(fits[1:])
             if not matrix.width or len(gains) > 1 and gains[-1] < min(tolerance, gains[-2] + 1e-6):
                 return topics

@@ -52,13 +52,13 @@ class Passes:
         if self._repeated:
             self._rows.unpersist()
 
-    def sum(self, measure: Measure, shape: tuple[int, ...], rough: bool = False) -> np.ndarray:
+    def sum(self, measure: Measure, shape: tuple[int, ...], bulky: bool = False) -> np.ndarray:
         """Add up what ``measure`` returns for each batch of rows.
 
-        With ``rough``, the tasks send their sums in single precision, which halves the traffic.
+        ``bulky`` sums travel in single precision, and only their total is ever fetched.
         """
-        sent_as = np.float32 if rough else np.float64
-        schema = f"block bigint, values array<{'float' if rough else 'double'}>"
+        sent_as = np.float32 if bulky else np.float64
+        schema = f"block bigint, values array<{'float' if bulky else 'double'}>"
         packed = self._repeated
         size = int(np.prod(shape))
         block_size = min(max(size, 1), _BLOCK_VALUES)
@@ -71,7 +71,7 @@ class Passes:
             yield _filled_blocks(total, sent_as)
 
         sums = self._rows.mapInArrow(task_sum, schema)
-        if self._n_tasks * size > MAX_FETCHED_VALUES:
+        if bulky or self._n_tasks * size > MAX_FETCHED_VALUES:
             sums = sums.repartition("block").mapInArrow(
                 lambda batches: iter([_filled_blocks(_added_up(batches, layout), sent_as)]), schema
             )

@@ -170,7 +170,7 @@ class LanguageModel:
         shared = share(texts.sparkSession, self.weights)
         errors = partial(_errors, self._softmax, shared)
         with Passes(texts.select("symbols"), repeated=False) as passes:
-            sums = passes.sum(errors, self.weights.shape, rough=True)
+            sums = passes.sum(errors, self.weights.shape, bulky=True)
         shared.destroy()
         return sums
 

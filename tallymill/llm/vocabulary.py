@@ -87,7 +87,9 @@ class Shortlist:
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each token, and its count, which is 0 if the token is not listed."""
-        places = np.searchsorted(self._tokens, tokens)
+        # Searching in ascending order keeps the steps within the processor's cache.
+        ascending, places = np.argsort(tokens), np.empty(len(tokens), np.intp)
+        places[ascending] = np.searchsorted(self._tokens, tokens[ascending])
         if len(self._tokens):
             places[self._tokens.take(places, mode="clip") != tokens] = -1
         return self._symbols[places], self._counts[places]

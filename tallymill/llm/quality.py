@@ -19,7 +19,7 @@ from tallymill.operators.grouped import first_per_group
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.scratch import materialize
 
-# Whatever is in none of these forms a last class.
+# Whatever is in none of these forms a last class. Those of a-z and of the space come first.
 CHARACTER_CLASSES = {
     "small and caseless letters": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "white space": r"\x20\x09-\x0D",

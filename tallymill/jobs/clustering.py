@@ -127,8 +127,9 @@ def write_labelled_points(
     files.require_new(points.sparkSession, output)
     final = kmeans.fit(points, centers).centers
     write_centers(points.sparkSession, final, f"{output}/centers")
-    labelled = kmeans.assign(points, final)
-    return write_partitioned_table(labelled, f"{output}/points", "cid", spread_by=key)
+    with scratch_scope():
+        labelled = materialize(kmeans.assign(points, final))
+        return write_partitioned_table(labelled, f"{output}/points", "cid", spread_by=key)
 
 
 def write_initial_centers(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.exports import write_top_orders
 from tallymill.operators import accounts, grouped, ordering
 from tallymill.plans import inputs, sql
-from tallymill.sources.scratch import scratch_path
+from tallymill.sources.scratch import materialize, scratch_path
 from tallymill.sources.tables import load_table
 
 
@@ -51,7 +51,9 @@ HIGHEST_SHIP_PRIORITIES_SQL = f"""
 
 def secondary_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store all orders by priority, highest ship priority first, and number them per priority."""
-    orders = inputs.orders(spark, sf_dir).select("line_id", *accounts.TOP_ORDER_COLUMNS)
+    parsed = inputs.orders(spark, sf_dir).select("line_id", *accounts.TOP_ORDER_COLUMNS)
+    # A range sort samples its input first, which would parse every line twice.
+    orders = materialize(parsed)
     order = [F.desc("o_shippriority"), "o_orderkey", "line_id"]
     return ordering.secondary_sort(orders, "o_orderpriority", order, scratch_path(spark, "orders"))
 

@@ -27,7 +27,7 @@ from tallymill.llm.components import LINKS, connected_components
 from tallymill.llm.hyperminhash import N_BUCKETS, REGISTER, estimate_jaccard, sketch
 from tallymill.llm.shingles import Overlaps, shingle_sets
 from tallymill.llm.tiles import TILE, deal_tiles, gather_tiles, tile_sides
-from tallymill.operators.joins import join_lookup, join_salted
+from tallymill.operators.joins import fits_broadcast, join_lookup, join_salted
 from tallymill.sources.scratch import materialize
 
 _SKETCHES = "id bigint, text_hash bigint, n_shingles bigint, digest bigint, sketch binary"
@@ -142,7 +142,7 @@ def _link_classes(classes: DataFrame, texts: DataFrame, rule: Resemblance) -> Da
     members = materialize(_shared_buckets(classes, rule))
     # The text that a family's members were copied from has more bucket mates than any of them.
     centrality = members.groupBy("id").agg(F.sum("n_members").alias("n_mates"))
-    suspects = materialize(classes.join(centrality, "id"))
+    suspects = materialize(join_lookup(classes, materialize(centrality), "id"))
     wanted = suspects.select("id", "text_hash")
     suspect_texts = materialize(
         join_lookup(texts, wanted, wanted.columns, "left_semi").select("id", "text").distinct()
@@ -150,7 +150,11 @@ def _link_classes(classes: DataFrame, texts: DataFrame, rule: Resemblance) -> Da
     sketches = suspects.select("id", "n_shingles", "sketch")
 
     def confirmed(tiled: DataFrame) -> DataFrame:
-        with_texts = join_salted(materialize(tiled), suspect_texts, "id")
+        tiled = materialize(tiled)
+        if fits_broadcast(tiled):
+            with_texts = suspect_texts.join(F.broadcast(tiled), "id")
+        else:
+            with_texts = join_salted(tiled, suspect_texts, "id")
         return materialize(gather_tiles(with_texts).mapInArrow(partial(_confirm, rule), LINKS))
 
     followers = materialize(_followers(members, suspects.select("id", "n_mates")))

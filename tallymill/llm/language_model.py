@@ -4,15 +4,15 @@ Training deals the documents into batches and reads each once per epoch. For eac
 sum the gradient of their documents, Spark adds those sums block by block, and the weights take one
 step. Only the weights and the shortlist of tokens are broadcast, and the settings bound both.
 
-The model predicts the rare tokens as one symbol, and shares that among them by their exact counts,
-which are joined from the table. So probabilities add up to one over the whole vocabulary and one
-unknown token, whatever its size.
+Features read the tokens' 64-bit hashes, and every training token has its own path through the
+classes. The paths of tokens beyond the shortlist are a table, which is joined to their occurrences.
+So probabilities add up to one over the whole vocabulary and one unknown token, whatever its size.
 """
 
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,21 +21,40 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import binary_array, string_buffers, text_slices
-from tallymill.llm.maximum_entropy import CLASS_SIZE, ClassSoftmax, gradient_and_uses
+from tallymill.llm.batches import (
+    binary_array,
+    even_slices,
+    run_bounds,
+    string_buffers,
+    text_slices,
+    whole_groups,
+)
+from tallymill.llm.maximum_entropy import (
+    CLASS_SIZE,
+    ClassSoftmax,
+    Occurrences,
+    gradient_and_uses,
+    group_paths,
+)
+from tallymill.llm.row_sums import BLOCKS, blocks_of, summed_rows
 from tallymill.llm.sharing import share
-from tallymill.llm.vocabulary import SMOOTHING, SYMBOL, Shortlist, count_tokens, tokens_of
+from tallymill.llm.vocabulary import SMOOTHING, SYMBOL, UNLISTED, Shortlist, count_tokens, tokens_of
 from tallymill.models.blocks import list_array
-from tallymill.models.passes import Passes
+from tallymill.models.passes import MAX_MODEL_VALUES
 from tallymill.operators.joins import join_salted
 from tallymill.sources import files
 from tallymill.sources.parquet import write_partitioned_table
 from tallymill.sources.scratch import materialize, scratch_path, scratch_scope
 
+_UNLISTED = "unlisted array<struct<token bigint, contexts binary>>"
+_ENCODED = f"batch bigint, symbols binary, tokens binary, {_UNLISTED}"
 _SCORED = (
-    "doc_id bigint, n_tokens bigint, n_listed bigint, log_counts double, gain double, "
-    "unlisted array<bigint>"
+    f"doc_id bigint, n_tokens bigint, n_listed bigint, log_counts double, gain double, {_UNLISTED}"
 )
+_PATHS = "token bigint, count bigint, symbol bigint, place bigint, sizes binary"
+_FORMAT = 2
+_ROW_BYTES = 4 * CLASS_SIZE
+_CHOICES_PER_TOKEN = 4
 _MIN_TOKENS_PER_TASK = 2_500_000
 _MAX_TILT = 40
 _SAVED_PARTS = 256
@@ -46,13 +65,15 @@ _SETTINGS = "settings.json"
 class ModelSettings:
     """The model's shape and training. The default features are bigram, trigram and two skips.
 
-    The weights take ``32 * 2**row_bits`` bytes, and the shortlist ``18 * max_listed`` at most.
+    The weights take ``32 * 2**row_bits`` bytes, and the shortlist ``16 * max_listed`` at most. All
+    further tokens are found through at most ``n_symbols`` groups. Neither limits the vocabulary.
     ``prior_uses`` holds back the weights of features that have been seen only a few times.
+    What is left at None follows from the size of the corpus; see `sized_for`.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    row_bits: int = 19
-    n_symbols: int = 1 << 14
+    row_bits: int | None = None
+    n_symbols: int = 1 << 20
     max_listed: int = 1 << 20
     n_batches: int = 8
     n_epochs: int = 1
@@ -60,22 +81,36 @@ class ModelSettings:
     prior_uses: float = 32
 
     def __post_init__(self):
-        if not 8 <= self.row_bits <= 23 or not 1 <= self.n_symbols <= 1 << 16:
-            raise ValueError("row_bits must be 8 to 23, and n_symbols 1 to 65,536")
+        if self.row_bits not in (None, *range(8, 24)) or self.n_symbols < 1:
+            raise ValueError("row_bits must be 8 to 23, and n_symbols positive")
         if not self.features or any(back < 1 for feature in self.features for back in feature):
             raise ValueError("The model needs features, and they may only look back")
 
+    def sized_for(self, n_tokens: int) -> "ModelSettings":
+        """These settings, with the open ones filled in for so many training tokens.
+
+        There is a row of weights for each feature of each choice in training, up to the
+        `MAX_MODEL_VALUES` that a task may be sent (128 MB). Beyond that, more features share a row.
+        """
+        n_rows = n_tokens * _CHOICES_PER_TOKEN * len(self.features)
+        row_bits = max((min(n_rows, MAX_MODEL_VALUES // CLASS_SIZE) - 1).bit_length(), 8)
+        return replace(self, row_bits=self.row_bits or row_bits)
+
 
 class LanguageModel:
     """A table of token ``counts`` and an array of ``weights``. Get one from `train` or `load`."""
 
     def __init__(self, counts: DataFrame, settings: ModelSettings):
         spark = counts.sparkSession
-        self.counts, self.settings = counts, settings
         self.shortlist = Shortlist(counts, settings.max_listed, settings.n_symbols)
+        settings = settings.sized_for(self.shortlist.n_tokens)
+        self.counts, self.settings = counts, settings
         self.weights = np.zeros((1 << settings.row_bits, CLASS_SIZE), np.float32)
         softmax = ClassSoftmax(self.shortlist.symbol_counts, settings.features, settings.row_bits)
         self._shortlist, self._softmax = share(spark, self.shortlist), share(spark, softmax)
+        groups = self.shortlist.unlisted(counts).repartition("symbol")
+        groups = groups.sortWithinPartitions("symbol", "token")
+        self._paths = materialize(groups.mapInArrow(_paths, _PATHS))
 
     @classmethod
     def train(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
@@ -97,13 +132,16 @@ class LanguageModel:
         with files.drafted(spark, path) as draft:
             self.counts.write.parquet(f"{draft}/counts")
             spark.createDataFrame(weights).write.parquet(f"{draft}/weights")
-            files.write_small_file(spark, f"{draft}/{_SETTINGS}", json.dumps(asdict(self.settings)))
+            settings = json.dumps(asdict(self.settings) | {"format": _FORMAT})
+            files.write_small_file(spark, f"{draft}/{_SETTINGS}", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """Open what `save` stored."""
-        settings = ModelSettings(**json.loads(files.read_small_file(spark, f"{path}/{_SETTINGS}")))
-        model = cls(spark.read.parquet(f"{path}/counts"), settings)
+        settings = json.loads(files.read_small_file(spark, f"{path}/{_SETTINGS}"))
+        if settings.pop("format", None) != _FORMAT:
+            raise ValueError(f"The weights in {path} are hashed another way; train the model again")
+        model = cls(spark.read.parquet(f"{path}/counts"), ModelSettings(**settings))
         parts = spark.read.parquet(f"{path}/weights").toArrow().sort_by("part")["weights"]
         model.weights = parts.combine_chunks().flatten().to_numpy().reshape(-1, CLASS_SIZE)
         return model
@@ -117,17 +155,20 @@ class LanguageModel:
         A null or empty text is its end token alone. Null and repeated ids pass through, each row
         with its own scores. Other columns are ignored, and an empty table gives an empty result.
         """
-        weights = share(docs.sparkSession, self.weights)
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         score = partial(_score, self._shortlist, self._softmax, weights)
         scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, _SCORED)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        unlisted = scored.select("row", F.explode("unlisted").alias("token"))
+        unlisted = scored.select("row", F.inline("unlisted"))
+        score_rest = partial(_score_unlisted, self._shortlist, self._softmax, weights)
         rest = (
-            join_salted(unlisted, self.counts, "token", rows_per_key="count")
+            join_salted(unlisted, self._paths, "token", "left")
+            .mapInArrow(score_rest, "row bigint, count bigint, gain double")
             .groupBy("row")
             .agg(
-                F.count("*").alias("n_found"),
+                F.count("count").alias("n_found"),
                 F.sum(F.log10(F.col("count") + SMOOTHING)).alias("log_found"),
+                F.sum("gain").alias("unlisted_gain"),
             )
         )
         n_known = F.col("n_listed") + F.zeroifnull("n_found")
@@ -142,50 +183,112 @@ class LanguageModel:
             "n_tokens",
             n_known.alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + F.col("gain") + F.zeroifnull("unlisted_gain")).alias("score"),
         )
 
     def _fit(self, docs: DataFrame) -> None:
         spark, settings = docs.sparkSession, self.settings
         batch = F.pmod(F.xxhash64("doc_id", "text"), settings.n_batches).alias("batch")
-        encoded = docs.select(batch, "text").mapInArrow(
-            partial(_encode, self._shortlist), "batch bigint, symbols binary"
-        )
+        encode = partial(_encode, self._shortlist, self._softmax)
+        encoded = docs.select(batch, "text").mapInArrow(encode, _ENCODED)
         encoded = write_partitioned_table(encoded, scratch_path(spark, "symbols"), "batch")
-        # Every task sends a whole gradient, so each must have enough tokens to be worth that.
-        n_tasks = self.shortlist.n_tokens // (settings.n_batches * _MIN_TOKENS_PER_TASK) + 1
-        n_tasks = min(n_tasks, 4 * spark.sparkContext.defaultParallelism)
+        unlisted = encoded.select("batch", F.inline("unlisted"))
+        unlisted = join_salted(unlisted, self._paths, "token", "left", rows_per_key="count")
+        unlisted = unlisted.drop("token", "count")
+        unlisted = write_partitioned_table(unlisted, scratch_path(spark, "unlisted"), "batch")
+
+        def part(rows: DataFrame, n_tokens: int, step: int) -> DataFrame:
+            # Every task sends a whole gradient, so each must have enough tokens to be worth that.
+            n_tasks = n_tokens // (settings.n_batches * _MIN_TOKENS_PER_TASK) + 1
+            n_tasks = min(n_tasks, 4 * spark.sparkContext.defaultParallelism)
+            return rows.where(F.col("batch") == step % settings.n_batches).coalesce(n_tasks)
 
         evidence = np.full_like(self.weights, settings.prior_uses / CLASS_SIZE)
-        limit = _MAX_TILT / len(settings.features)
         for step in range(settings.n_epochs * settings.n_batches):
-            texts = encoded.where(F.col("batch") == step % settings.n_batches).coalesce(n_tasks)
-            gradient, uses = gradient_and_uses(self._error_sums(texts))
+            rows = part(encoded.drop("unlisted"), self.shortlist.n_tokens, step).unionByName(
+                part(unlisted, self.shortlist.n_unlisted, step), allowMissingColumns=True
+            )
+            self._update(rows, evidence)
+
+    def _update(self, batch: DataFrame, evidence: np.ndarray) -> None:
+        limit = _MAX_TILT / len(self.settings.features)
+        shared = batch.sparkSession.sparkContext.broadcast(self.weights)
+        errors = batch.mapInArrow(partial(_errors, self._shortlist, self._softmax, shared), BLOCKS)
+        for rows, sums in summed_rows(errors, CLASS_SIZE):
+            gradient, uses = gradient_and_uses(sums)
             # As in AdaGrad, a weight's steps shrink with all that has been seen of it so far.
-            evidence += uses / CLASS_SIZE + np.abs(gradient) / 2
-            moved = self.weights + settings.learning_rate * gradient / evidence
-            self.weights = moved.clip(-limit, limit)
-
-    def _error_sums(self, texts: DataFrame) -> np.ndarray:
-        shared = share(texts.sparkSession, self.weights)
-        errors = partial(_errors, self._softmax, shared)
-        with Passes(texts.select("symbols"), repeated=False) as passes:
-            sums = passes.sum(errors, self.weights.shape, bulky=True)
+            seen = evidence.take(rows, axis=0) + uses / CLASS_SIZE + np.abs(gradient) / 2
+            moved = self.weights.take(rows, axis=0) + self.settings.learning_rate * gradient / seen
+            evidence[rows], self.weights[rows] = seen, moved.clip(-limit, limit)
         shared.destroy()
-        return sums
 
 
-def _encode(shortlist: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, ["symbol"]):
+        bounds = run_bounds(rows["symbol"].to_numpy())
+        places, sizes, offsets = group_paths(rows["count"].to_numpy() + SMOOTHING, bounds)
+        rows = rows.append_column("place", pa.array(places))
+        yield rows.append_column("sizes", binary_array(sizes.ravel(), offsets * _ROW_BYTES))
+
+
+def _unlisted(
+    softmax: ClassSoftmax, symbols: np.ndarray, offsets: np.ndarray, tokens: np.ndarray
+) -> pa.ListArray:
+    """For each text, its unlisted tokens with their contexts."""
+    places = np.flatnonzero(symbols == UNLISTED)
+    bounds = np.searchsorted(places, offsets)
+    contexts = softmax.contexts(tokens, places, places - np.repeat(offsets[:-1], np.diff(bounds)))
+    starts = np.arange(len(places) + 1) * len(contexts) * contexts.itemsize
+    fields = [pa.array(tokens[places]), binary_array(contexts.T.ravel(), starts)]
+    found = pa.StructArray.from_arrays(fields, ["token", "contexts"])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), found)
+
+
+def _occurrences(rows: pa.RecordBatch, unknown: int) -> Occurrences:
+    """Unlisted tokens joined to their paths. One that found no path is the unknown token."""
+    sizes, offsets = string_buffers(rows["sizes"].fill_null(b""))
+    return Occurrences(
+        string_buffers(rows["contexts"])[0].view(np.uint64).reshape(len(rows), -1).T,
+        rows["symbol"].fill_null(unknown).to_numpy(),
+        rows["place"].fill_null(0).to_numpy(),
+        sizes.view(np.float32).reshape(-1, CLASS_SIZE),
+        offsets // _ROW_BYTES,
+    )
+
+
+def _encode(
+    shortlist: Broadcast, softmax: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         tokens = tokens_of(batch["text"])
         symbols = shortlist.value.look_up(tokens.distinct)[0][tokens.places]
-        packed = binary_array(symbols, tokens.offsets * SYMBOL.itemsize)
-        yield pa.record_batch({"batch": batch["batch"], "symbols": packed})
+        unlisted = _unlisted(softmax.value, symbols, tokens.offsets, tokens.distinct[tokens.places])
+        hashes = unlisted.values.field("token").to_numpy()
+        yield pa.record_batch(
+            {
+                "batch": batch["batch"],
+                "symbols": binary_array(symbols, tokens.offsets * SYMBOL.itemsize),
+                "tokens": binary_array(hashes, unlisted.offsets.to_numpy() * hashes.itemsize),
+                "unlisted": unlisted,
+            }
+        )
 
 
-def _errors(softmax: Broadcast, weights: Broadcast, batch: pa.RecordBatch) -> np.ndarray:
-    content, offsets = string_buffers(batch["symbols"])
-    return softmax.value.error_sums(weights.value, content.view(SYMBOL), offsets // SYMBOL.itemsize)
+def _errors(
+    shortlist: Broadcast, softmax: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros_like(weights.value)
+    for batch in even_slices(batches):
+        if len(texts := batch.filter(batch["symbols"].is_valid())):
+            content, offsets = string_buffers(texts["symbols"])
+            symbols, offsets = content.view(SYMBOL), offsets // SYMBOL.itemsize
+            unlisted = string_buffers(texts["tokens"])[0].view(np.int64)
+            tokens = shortlist.value.tokens(symbols, unlisted)
+            softmax.value.error_sums(weights.value, symbols, offsets, tokens, into=sums)
+        if len(rest := batch.filter(batch["symbols"].is_null())):
+            found = _occurrences(rest, shortlist.value.unknown)
+            softmax.value.occurrence_errors(weights.value, found, into=sums)
+    yield from blocks_of(sums)
 
 
 def _score(
@@ -195,17 +298,24 @@ def _score(
         tokens = tokens_of(batch["text"])
         symbols, counts = shortlist.value.look_up(tokens.distinct)
         log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
-        unlisted = np.flatnonzero((counts == 0)[tokens.places])
-        bounds = np.searchsorted(unlisted, tokens.offsets)
+        texts = symbols[tokens.places], tokens.offsets, tokens.distinct[tokens.places]
+        unlisted = _unlisted(softmax.value, *texts)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(tokens.offsets),
-                "n_listed": np.diff(tokens.offsets - bounds),
+                "n_listed": np.diff(tokens.offsets - unlisted.offsets.to_numpy()),
                 "log_counts": np.add.reduceat(log_counts[tokens.places], tokens.offsets[:-1]),
-                "gain": softmax.value.gains(weights.value, symbols[tokens.places], tokens.offsets),
-                "unlisted": pa.ListArray.from_arrays(
-                    bounds.astype(np.int32), tokens.distinct[tokens.places[unlisted]]
-                ),
+                "gain": softmax.value.gains(weights.value, *texts),
+                "unlisted": unlisted,
             }
         )
+
+
+def _score_unlisted(
+    shortlist: Broadcast, softmax: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in filter(len, batches):
+        found = _occurrences(rows, shortlist.value.unknown)
+        gains = softmax.value.occurrence_gains(weights.value, found)
+        yield pa.record_batch({"row": rows["row"], "count": rows["count"], "gain": gains})

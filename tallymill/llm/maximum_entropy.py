@@ -2,24 +2,26 @@
 
 The softmax is factored by classes (Goodman, "Classes for fast maximum entropy training", 2001):
 a symbol is predicted by choosing its class, a class within that, and at last the symbol. Classes
-have eight members and follow Huffman's rule, so an average token takes about three choices.
+have eight members and follow Huffman's rule, so frequent tokens take few choices. A symbol may stand
+for a group of tokens. The choices then go on within the group, until one token is left.
 
 Each feature of the context is hashed, with the class being chosen from, to a row of eight weights
 (Mikolov et al., "Strategies for training large scale neural network language models", 2011). The
 rows tilt the members' unigram shares. With all weights at zero, this is the unigram model.
 """
 
-import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from tallymill.llm.batches import scramble
+from tallymill.llm.batches import offsets_of, scramble
+from tallymill.llm.vocabulary import UNLISTED
 
 CLASS_SIZE = 8
 
 _TOKENS_AT_ONCE = 8192
+_MAX_LEVELS = 16
 _BEFORE_TEXT = np.uint64(1 << 16)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,11 +37,45 @@ class _Choices:
     unigram_shares: np.ndarray
 
 
+@dataclass(frozen=True)
+class Occurrences:
+    """Tokens taken out of their texts: their contexts, their groups' symbols and `group_paths`."""
+
+    contexts: np.ndarray
+    symbols: np.ndarray
+    places: np.ndarray
+    sizes: np.ndarray
+    offsets: np.ndarray
+
+
+def group_paths(counts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Nest the tokens of each group ``counts[bounds[g]:bounds[g + 1]]`` in classes of neighbours.
+
+    Returns ``places, sizes, offsets``. Token ``i`` is number ``places[i]`` of its group, and
+    ``sizes[offsets[i]:offsets[i + 1]]`` are the members' counts in its classes, innermost first.
+    """
+    starts, ends = (np.repeat(side, np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
+    places = np.arange(len(counts)) - starts
+    offsets = offsets_of(np.searchsorted(CLASS_SIZE ** np.arange(_MAX_LEVELS), ends - starts))
+    owners, levels = _levels(offsets)
+    firsts = owners - places[owners] % CLASS_SIZE ** (levels + 1)
+    edges = firsts[:, None] + np.outer(CLASS_SIZE**levels, np.arange(CLASS_SIZE + 1))
+    totals = np.append(0, np.cumsum(counts))[np.minimum(edges, ends[owners, None])]
+    return places, np.diff(totals).astype(np.float32), offsets
+
+
+def _levels(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return owners, np.arange(len(owners)) - offsets[owners]
+
+
 class ClassSoftmax:
     """The classes of symbols with the given counts, and the features that predict them.
 
     A feature lists the distances of the earlier tokens that it looks at: ``(1, 2)`` makes a
     trigram and ``(3,)`` skips two tokens. Text ``i`` is ``symbols[offsets[i]:offsets[i + 1]]``.
+    Features read its 64-bit ``tokens``, or else its symbols. `UNLISTED` symbols are passed over,
+    to be predicted as `Occurrences`.
     """
 
     def __init__(self, counts: np.ndarray, features: Sequence[Sequence[int]], row_bits: int):
@@ -47,73 +83,137 @@ class ClassSoftmax:
         n_classes = max(-(-(len(counts) - 1) // (CLASS_SIZE - 1)), 1)
         self._n_leaves = n_classes * (CLASS_SIZE - 1) + 1
         # Symbols, unused leaves and then classes each have a slot: a class and a place within it.
-        self._slots = np.zeros(self._n_leaves + n_classes, np.int64)
+        self._slots = np.zeros(self._n_leaves + n_classes, np.int32)
         self._shares = np.zeros((n_classes, CLASS_SIZE), np.float32)
-        padded = np.pad(counts, (0, self._n_leaves - len(counts)))
-        unplaced = sorted(zip(padded.tolist(), range(self._n_leaves)))
-        for number in range(n_classes):
-            sizes, members = zip(*(heapq.heappop(unplaced) for _ in range(CLASS_SIZE)))
-            self._slots[list(members)] = number * CLASS_SIZE + np.arange(CLASS_SIZE)
-            self._shares[number] = np.divide(sizes, sum(sizes))
-            heapq.heappush(unplaced, (sum(sizes), self._n_leaves + number))
-
-    def gains(self, weights: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        sizes = np.pad(counts, (0, self._n_leaves - len(counts)))
+        members, first = np.arange(self._n_leaves), 0
+        while first < n_classes:
+            ascending = np.argsort(sizes, kind="stable")
+            sizes, members = sizes[ascending], members[ascending]
+            # No new class is smaller than the first, so all members up to its size go in at once.
+            n_new = np.searchsorted(sizes, sizes[:CLASS_SIZE].sum(), "right") // CLASS_SIZE
+            n_placed, classes = n_new * CLASS_SIZE, first + np.arange(n_new)
+            placed = sizes[:n_placed].reshape(n_new, CLASS_SIZE)
+            totals = placed.sum(axis=1, keepdims=True)
+            self._slots[members[:n_placed]] = first * CLASS_SIZE + np.arange(n_placed)
+            self._shares[classes] = placed / np.where(totals > 0, totals, 1)
+            sizes = np.append(sizes[n_placed:], totals)
+            members = np.append(members[n_placed:], self._n_leaves + classes)
+            first += n_new
+
+    def gains(
+        self,
+        weights: np.ndarray,
+        symbols: np.ndarray,
+        offsets: np.ndarray,
+        tokens: np.ndarray | None = None,
+    ) -> np.ndarray:
         """For each text, log10 of how many times likelier it is than under the unigram model."""
-        gains = np.zeros(len(offsets) - 1)
-        for step in self._choices(weights, symbols, offsets):
-            ratios = step.shares.ravel()[step.chosen] / step.unigram_shares.ravel()[step.chosen]
-            gains += np.bincount(step.texts, np.log10(ratios), len(gains))
-        return gains
+        return _gains(self._text_choices(weights, symbols, offsets, tokens), len(offsets) - 1)
+
+    def occurrence_gains(self, weights: np.ndarray, found: Occurrences) -> np.ndarray:
+        """As `gains`, for each occurrence."""
+        return _gains(self._occurrence_choices(weights, found), len(found.symbols))
 
     def error_sums(
-        self, weights: np.ndarray, symbols: np.ndarray, offsets: np.ndarray
+        self,
+        weights: np.ndarray,
+        symbols: np.ndarray,
+        offsets: np.ndarray,
+        tokens: np.ndarray | None = None,
+        into: np.ndarray | None = None,
     ) -> np.ndarray:
-        """What `gradient_and_uses` needs, in the shape of the weights. Sums of batches add up."""
-        sums = np.zeros_like(weights)
-        # Seen as complex numbers, the values are scattered two at a time.
-        pairs = sums.view(np.complex64).T
-        for step in self._choices(weights, symbols, offsets):
-            errors = step.shares
-            errors.ravel()[step.chosen] -= 1
-            # A choice's errors add up to zero, so the last column is free to count the uses.
-            errors[:, -1] = 1
-            for rows in step.rows:
-                for totals, addends in zip(pairs, errors.view(np.complex64).T):
-                    np.add.at(totals, rows, addends)
+        """What `gradient_and_uses` needs, in the shape of the weights, added ``into`` such sums."""
+        sums = np.zeros_like(weights) if into is None else into
+        _add_errors(self._text_choices(weights, symbols, offsets, tokens), sums)
         return sums
 
-    def _choices(
-        self, weights: np.ndarray, symbols: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[_Choices]:
-        for first in range(0, len(symbols), _TOKENS_AT_ONCE):
-            places = np.arange(first, min(first + _TOKENS_AT_ONCE, len(symbols)))
-            texts = np.searchsorted(offsets, places, "right") - 1
-            contexts = self._contexts(symbols, places, places - offsets[texts])
-            members = symbols[places]
-            while len(members):
-                classes, chosen = np.divmod(self._slots[members], CLASS_SIZE)
-                hashed = (contexts ^ classes.view(np.uint64)) * _ODD_MULTIPLIER
-                rows = (hashed >> np.uint64(64 - self.row_bits)).view(np.int64)
-                unigram_shares = self._shares.take(classes, axis=0)
-                shares = np.exp(weights.take(rows, axis=0).sum(axis=0)) * unigram_shares
-                shares /= np.einsum("ij->i", shares)[:, None]
-                chosen += np.arange(len(chosen)) * CLASS_SIZE
-                yield _Choices(texts, rows, chosen, shares, unigram_shares)
-
-                inner = np.flatnonzero(classes < len(self._shares) - 1)
-                members = classes[inner] + self._n_leaves
-                texts, contexts = texts[inner], contexts.take(inner, axis=1)
-
-    def _contexts(self, symbols: np.ndarray, places: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    def occurrence_errors(self, weights: np.ndarray, found: Occurrences, into: np.ndarray) -> None:
+        """Add the errors of occurrences ``into`` what `error_sums` gave."""
+        _add_errors(self._occurrence_choices(weights, found), into)
+
+    def contexts(self, tokens: np.ndarray, places: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        """A hash of each feature at the ``places``, which lie ``depth`` tokens into their texts."""
         contexts = np.empty((len(self.features), len(places)), np.uint64)
         for number, distances in enumerate(self.features):
             context = np.uint64(number << 32)
             for distance in distances:
-                earlier = symbols.take(places - distance, mode="clip").astype(np.uint64)
+                earlier = tokens.take(places - distance, mode="clip").astype(np.uint64)
                 context = scramble(context ^ np.where(depth < distance, _BEFORE_TEXT, earlier))
             contexts[number] = context
         return contexts
 
+    def _text_choices(
+        self,
+        weights: np.ndarray,
+        symbols: np.ndarray,
+        offsets: np.ndarray,
+        tokens: np.ndarray | None,
+    ) -> Iterator[_Choices]:
+        tokens = symbols if tokens is None else tokens
+        for first in range(0, len(symbols), _TOKENS_AT_ONCE):
+            places = first + np.flatnonzero(symbols[first : first + _TOKENS_AT_ONCE] != UNLISTED)
+            texts = np.searchsorted(offsets, places, "right") - 1
+            contexts = self.contexts(tokens, places, places - offsets[texts])
+            yield from self._symbol_choices(weights, texts, contexts, symbols[places])
+
+    def _occurrence_choices(self, weights: np.ndarray, found: Occurrences) -> Iterator[_Choices]:
+        each = np.arange(len(found.symbols))
+        yield from self._symbol_choices(weights, each, found.contexts, found.symbols)
+        owners, levels = _levels(found.offsets)
+        classes, chosen = np.divmod(found.places[owners] // CLASS_SIZE**levels, CLASS_SIZE)
+        layers = scramble((found.symbols[owners] * _MAX_LEVELS + levels).astype(np.uint64))
+        keys = found.contexts[:, owners] ^ scramble(layers ^ classes.astype(np.uint64))
+        shares = found.sizes / found.sizes.sum(axis=1, keepdims=True)
+        yield self._choose(weights, owners, keys, chosen, shares)
+
+    def _symbol_choices(
+        self, weights: np.ndarray, texts: np.ndarray, contexts: np.ndarray, members: np.ndarray
+    ) -> Iterator[_Choices]:
+        while len(members):
+            classes, chosen = np.divmod(self._slots.take(members).astype(np.int64), CLASS_SIZE)
+            keys, shares = contexts ^ classes.view(np.uint64), self._shares.take(classes, axis=0)
+            yield self._choose(weights, texts, keys, chosen, shares)
+
+            inner = np.flatnonzero(classes < len(self._shares) - 1)
+            members = classes[inner] + self._n_leaves
+            texts, contexts = texts[inner], contexts.take(inner, axis=1)
+
+    def _choose(
+        self,
+        weights: np.ndarray,
+        texts: np.ndarray,
+        keys: np.ndarray,
+        chosen: np.ndarray,
+        unigram_shares: np.ndarray,
+    ) -> _Choices:
+        rows = (keys * _ODD_MULTIPLIER >> np.uint64(64 - self.row_bits)).view(np.int64)
+        shares = np.exp(weights.take(rows, axis=0).sum(axis=0)) * unigram_shares
+        shares /= np.einsum("ij->i", shares)[:, None]
+        chosen = chosen + np.arange(len(chosen)) * CLASS_SIZE
+        return _Choices(texts, rows, chosen, shares, unigram_shares)
+
+
+def _gains(choices: Iterator[_Choices], n_texts: int) -> np.ndarray:
+    gains = np.zeros(n_texts)
+    for step in choices:
+        ratios = step.shares.ravel()[step.chosen] / step.unigram_shares.ravel()[step.chosen]
+        gains += np.bincount(step.texts, np.log10(ratios), n_texts)
+    return gains
+
+
+def _add_errors(choices: Iterator[_Choices], sums: np.ndarray) -> None:
+    # Seen as complex numbers, the values are scattered two at a time.
+    pairs = sums.view(np.complex64).T
+    for step in choices:
+        errors = step.shares
+        errors.ravel()[step.chosen] -= 1
+        # A choice's errors add up to zero, so the last column is free to count the uses.
+        errors[:, -1] = 1
+        for rows in step.rows:
+            for totals, addends in zip(pairs, errors.view(np.complex64).T):
+                np.add.at(totals, rows, addends)
+
 
 def gradient_and_uses(error_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log-likelihood's gradient, and a column of how often each row of weights was used."""

@@ -16,11 +16,12 @@ from tallymill.llm.batches import offsets_of, text_slices
 from tallymill.llm.words import hashed_words, lower_words
 
 SMOOTHING = 0.5
-SYMBOL = np.dtype("<u2")
-RARE = 0
+SYMBOL = np.dtype("<i4")
+UNLISTED = -1
 
 _END_HASH = 0
 _COUNTED_BYTES_AT_ONCE = 4 << 20
+_TOKENS_PER_GROUP = 4
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Shortlist:
     """At most ``max_listed`` frequent tokens of a table of counts, with that table's totals.
 
-    The ``n_symbols - 1`` most frequent have a symbol of their own; all others share `RARE`.
+    Each listed token has a symbol, and so has the ``unknown`` token. The unlisted ones are dealt by
+    hash into at most ``n_symbols`` groups, which take the symbols after those.
     ``symbol_counts`` are smoothed, and add up to ``denominator``.
     """
 
@@ -67,29 +69,44 @@ class Shortlist:
         # Eight levels for each doubling of the count make at most 512 rows.
         level = F.floor(8 * F.log2("count"))
         levels = counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect()
-        self.n_tokens = n_distinct = 0
+        self.n_tokens = self.n_unlisted = n_distinct = 0
         listed_levels = []
         for number, n_here, total in sorted(levels, reverse=True):
             n_distinct += n_here
             self.n_tokens += total
             if n_distinct <= max_listed:
                 listed_levels.append(number)
+            else:
+                self.n_unlisted += total
         self.denominator = self.n_tokens + SMOOTHING * (n_distinct + 1)
 
         listed = counts.where(level.isin(listed_levels)).toArrow().sort_by("token")
         self._tokens = listed["token"].to_numpy()
         self._counts = np.append(listed["count"].to_numpy(), 0)
-        commonest = np.argsort(-self._counts[:-1], kind="stable")[: n_symbols - 1]
-        self._symbols = np.full(len(self._counts), RARE, SYMBOL)
-        self._symbols[commonest] = np.arange(len(commonest)) + 1
-        own = self._counts[commonest] + SMOOTHING
-        self.symbol_counts = np.concatenate([[self.denominator - own.sum()], own])
+        self.unknown = len(listed)
+        self._n_groups = min((n_distinct - len(listed)) // _TOKENS_PER_GROUP + 1, n_symbols)
+        total = F.sum(F.col("count") + SMOOTHING).alias("total")
+        groups = self.unlisted(counts).groupBy("symbol").agg(total).toArrow()
+        self.symbol_counts = np.pad(self._counts + SMOOTHING, (0, self._n_groups))
+        self.symbol_counts[groups["symbol"].to_numpy()] = groups["total"].to_numpy()
+
+    def unlisted(self, counts: DataFrame) -> DataFrame:
+        """``(token, count, symbol)``: the rest of the table, with the symbols of their groups."""
+        if len(self._tokens):
+            counts = counts.where(F.col("count") < int(self._counts[:-1].min()))
+        return counts.withColumn("symbol", self.unknown + 1 + F.pmod("token", self._n_groups))
+
+    def tokens(self, symbols: np.ndarray, unlisted: np.ndarray) -> np.ndarray:
+        """The tokens that `look_up` gave these symbols, given the ``unlisted`` ones in order."""
+        tokens, listed = np.empty(len(symbols), np.int64), symbols != UNLISTED
+        tokens[listed], tokens[~listed] = self._tokens[symbols[listed]], unlisted
+        return tokens
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each token, and its count, which is 0 if the token is not listed."""
+        """The symbol and the count of each token; `UNLISTED` and 0 if it is not listed."""
         # Searching in ascending order keeps the steps within the processor's cache.
         ascending, places = np.argsort(tokens), np.empty(len(tokens), np.intp)
         places[ascending] = np.searchsorted(self._tokens, tokens[ascending])
-        if len(self._tokens):
-            places[self._tokens.take(places, mode="clip") != tokens] = -1
-        return self._symbols[places], self._counts[places]
+        found = len(self._tokens) > 0 and self._tokens.take(places, mode="clip") == tokens
+        symbols = np.where(found, places, UNLISTED).astype(SYMBOL)
+        return symbols, self._counts[symbols]

@@ -76,6 +76,34 @@ def test_odd_rows_and_a_vocabulary_far_beyond_the_shortlist(spark, tmp_path):
     assert_same_rows(LanguageModel.load(spark, f"{tmp_path}/model").score(docs), found)
 
 
+@pytest.mark.parametrize(("max_listed", "n_symbols"), [(1000, 4), (1, 4), (0, 1)])
+def test_every_word_is_told_apart_as_context_and_as_target(spark, max_listed, n_symbols):
+    # Made-up pairs of equally rare words, in which the first word gives the second away.
+    training = [(n, f"key{n % 50} value{n % 50}") for n in range(1000)]
+    settings = ModelSettings(row_bits=16, n_symbols=n_symbols, max_listed=max_listed, n_batches=2)
+    model = LanguageModel.train(docs_of(spark, training), settings)
+
+    pairs = docs_of(spark, [(n, f"key{n // 50} value{n % 50}") for n in range(2500)])
+    scores = np.reshape([row.score for row in sorted(model.score(pairs).collect())], (50, 50))
+    # Keys differ in how likely they are to start a text, so compare the values given the key.
+    scores -= np.log10((10**scores).sum(axis=1, keepdims=True))
+    right, wrong = scores.diagonal(), np.where(np.eye(50), -np.inf, scores)
+    assert (right > wrong.max(axis=0) + 0.1).all() and (right > wrong.max(axis=1) + 0.1).all()
+
+
+def test_listed_unlisted_and_unknown_tokens_share_a_probability_of_one(spark):
+    text = " ".join(f"w{n}" for n in range(200) for _ in range(1 + 40 // (n + 1)))
+    # This feature looks back past the start of a one-word text, so its end is as likely as ever.
+    settings = ModelSettings(((2,),), row_bits=10, n_symbols=2, max_listed=10, n_batches=1)
+    model = LanguageModel.train(docs_of(spark, [(0, text)]), settings)
+    model.weights = np.random.default_rng(0).normal(size=model.weights.shape).astype(np.float32)
+
+    texts = docs_of(spark, list(enumerate(["", "unseen", *set(text.split())])))
+    end, *others = (10**row.score for row in sorted(model.score(texts).collect()))
+    assert end + sum(others) / end == pytest.approx(1, abs=1e-5)
+    assert len(set(others)) == 201
+
+
 def test_a_model_of_no_documents_is_certain_of_the_unknown(spark):
     model = LanguageModel.train(docs_of(spark, []), ModelSettings(row_bits=8, n_batches=1))
     assert_same_rows(model.score(docs_of(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])

@@ -2,7 +2,7 @@
 
 Training deals the documents into batches and reads each once per epoch. For each batch, the tasks
 sum the gradient of their documents, Spark adds those sums block by block, and the weights take one
-step. Only the weights and the shortlist of tokens are broadcast, and the settings bound both.
+step. Only the weights and the shortlist of tokens reach every task, and the settings bound both.
 
 Features read the tokens' 64-bit hashes, and every training token has its own path through the
 classes. The paths of tokens beyond the shortlist are a table, which is joined to their occurrences.
@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ from tallymill.llm.maximum_entropy import (
     group_paths,
 )
 from tallymill.llm.row_sums import BLOCKS, blocks_of, summed_rows
-from tallymill.llm.sharing import share
+from tallymill.llm.stored import Stored, store
 from tallymill.llm.vocabulary import SMOOTHING, SYMBOL, UNLISTED, Shortlist, count_tokens, tokens_of
 from tallymill.models.blocks import list_array
 from tallymill.models.passes import MAX_MODEL_VALUES
@@ -55,6 +54,7 @@ _PATHS = "token bigint, count bigint, symbol bigint, place bigint, sizes binary"
 _FORMAT = 2
 _ROW_BYTES = 4 * CLASS_SIZE
 _CHOICES_PER_TOKEN = 4
+_MIN_BATCHES = 8
 _MIN_TOKENS_PER_TASK = 2_500_000
 _MAX_TILT = 40
 _SAVED_PARTS = 256
@@ -75,7 +75,7 @@ class ModelSettings:
     row_bits: int | None = None
     n_symbols: int = 1 << 20
     max_listed: int = 1 << 20
-    n_batches: int = 8
+    n_batches: int | None = None
     n_epochs: int = 1
     learning_rate: float = 0.7
     prior_uses: float = 32
@@ -91,10 +91,14 @@ class ModelSettings:
 
         There is a row of weights for each feature of each choice in training, up to the
         `MAX_MODEL_VALUES` that a task may be sent (128 MB). Beyond that, more features share a row.
+        The batches grow in number and in size alike: by the root of the millions of tokens.
         """
         n_rows = n_tokens * _CHOICES_PER_TOKEN * len(self.features)
         row_bits = max((min(n_rows, MAX_MODEL_VALUES // CLASS_SIZE) - 1).bit_length(), 8)
-        return replace(self, row_bits=self.row_bits or row_bits)
+        n_batches = max(math.ceil(math.sqrt(n_tokens / 1e6)), _MIN_BATCHES)
+        return replace(
+            self, row_bits=self.row_bits or row_bits, n_batches=self.n_batches or n_batches
+        )
 
 
 class LanguageModel:
@@ -107,7 +111,7 @@ class LanguageModel:
         self.counts, self.settings = counts, settings
         self.weights = np.zeros((1 << settings.row_bits, CLASS_SIZE), np.float32)
         softmax = ClassSoftmax(self.shortlist.symbol_counts, settings.features, settings.row_bits)
-        self._shortlist, self._softmax = share(spark, self.shortlist), share(spark, softmax)
+        self._classes = store(spark, (self.shortlist, softmax))
         groups = self.shortlist.unlisted(counts).repartition("symbol")
         groups = groups.sortWithinPartitions("symbol", "token")
         self._paths = materialize(groups.mapInArrow(_paths, _PATHS))
@@ -155,12 +159,12 @@ class LanguageModel:
         A null or empty text is its end token alone. Null and repeated ids pass through, each row
         with its own scores. Other columns are ignored, and an empty table gives an empty result.
         """
-        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
-        score = partial(_score, self._shortlist, self._softmax, weights)
+        weights = store(docs.sparkSession, self.weights)
+        score = partial(_score, self._classes, weights)
         scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, _SCORED)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         unlisted = scored.select("row", F.inline("unlisted"))
-        score_rest = partial(_score_unlisted, self._shortlist, self._softmax, weights)
+        score_rest = partial(_score_unlisted, self._classes, weights)
         rest = (
             join_salted(unlisted, self._paths, "token", "left")
             .mapInArrow(score_rest, "row bigint, count bigint, gain double")
@@ -189,7 +193,7 @@ class LanguageModel:
     def _fit(self, docs: DataFrame) -> None:
         spark, settings = docs.sparkSession, self.settings
         batch = F.pmod(F.xxhash64("doc_id", "text"), settings.n_batches).alias("batch")
-        encode = partial(_encode, self._shortlist, self._softmax)
+        encode = partial(_encode, self._classes)
         encoded = docs.select(batch, "text").mapInArrow(encode, _ENCODED)
         encoded = write_partitioned_table(encoded, scratch_path(spark, "symbols"), "batch")
         unlisted = encoded.select("batch", F.inline("unlisted"))
@@ -197,30 +201,33 @@ class LanguageModel:
         unlisted = unlisted.drop("token", "count")
         unlisted = write_partitioned_table(unlisted, scratch_path(spark, "unlisted"), "batch")
 
-        def part(rows: DataFrame, n_tokens: int, step: int) -> DataFrame:
+        def n_tasks(n_tokens: int) -> int:
             # Every task sends a whole gradient, so each must have enough tokens to be worth that.
-            n_tasks = n_tokens // (settings.n_batches * _MIN_TOKENS_PER_TASK) + 1
-            n_tasks = min(n_tasks, 4 * spark.sparkContext.defaultParallelism)
-            return rows.where(F.col("batch") == step % settings.n_batches).coalesce(n_tasks)
+            filled = n_tokens // (settings.n_batches * _MIN_TOKENS_PER_TASK)
+            return min(max(filled, 1), 4 * spark.sparkContext.defaultParallelism)
+
+        def part(rows: DataFrame, n_tokens: int, step: int) -> DataFrame:
+            rows = rows.where(F.col("batch") == step % settings.n_batches)
+            return rows.coalesce(n_tasks(n_tokens))
 
         evidence = np.full_like(self.weights, settings.prior_uses / CLASS_SIZE)
         for step in range(settings.n_epochs * settings.n_batches):
             rows = part(encoded.drop("unlisted"), self.shortlist.n_tokens, step).unionByName(
                 part(unlisted, self.shortlist.n_unlisted, step), allowMissingColumns=True
             )
-            self._update(rows, evidence)
+            with scratch_scope():
+                self._update(rows.coalesce(n_tasks(self.shortlist.n_tokens)), evidence)
 
     def _update(self, batch: DataFrame, evidence: np.ndarray) -> None:
         limit = _MAX_TILT / len(self.settings.features)
-        shared = batch.sparkSession.sparkContext.broadcast(self.weights)
-        errors = batch.mapInArrow(partial(_errors, self._shortlist, self._softmax, shared), BLOCKS)
+        weights = store(batch.sparkSession, self.weights)
+        errors = batch.mapInArrow(partial(_errors, self._classes, weights), BLOCKS)
         for rows, sums in summed_rows(errors, CLASS_SIZE):
             gradient, uses = gradient_and_uses(sums)
             # As in AdaGrad, a weight's steps shrink with all that has been seen of it so far.
             seen = evidence.take(rows, axis=0) + uses / CLASS_SIZE + np.abs(gradient) / 2
             moved = self.weights.take(rows, axis=0) + self.settings.learning_rate * gradient / seen
             evidence[rows], self.weights[rows] = seen, moved.clip(-limit, limit)
-        shared.destroy()
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,13 +263,12 @@ def _occurrences(rows: pa.RecordBatch, unknown: int) -> Occurrences:
     )
 
 
-def _encode(
-    shortlist: Broadcast, softmax: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encode(classes: Stored, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shortlist, softmax = classes.read()
     for batch in text_slices(batches):
         tokens = tokens_of(batch["text"])
-        symbols = shortlist.value.look_up(tokens.distinct)[0][tokens.places]
-        unlisted = _unlisted(softmax.value, symbols, tokens.offsets, tokens.distinct[tokens.places])
+        symbols = shortlist.look_up(tokens.distinct)[0][tokens.places]
+        unlisted = _unlisted(softmax, symbols, tokens.offsets, tokens.distinct[tokens.places])
         hashes = unlisted.values.field("token").to_numpy()
         yield pa.record_batch(
             {
@@ -275,47 +281,50 @@ def _encode(
 
 
 def _errors(
-    shortlist: Broadcast, softmax: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]
+    classes: Stored, stored_weights: Stored, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros_like(weights.value)
+    (shortlist, softmax), weights = classes.read(), stored_weights.read()
+    sums = np.zeros_like(weights)
     for batch in even_slices(batches):
         if len(texts := batch.filter(batch["symbols"].is_valid())):
             content, offsets = string_buffers(texts["symbols"])
             symbols, offsets = content.view(SYMBOL), offsets // SYMBOL.itemsize
             unlisted = string_buffers(texts["tokens"])[0].view(np.int64)
-            tokens = shortlist.value.tokens(symbols, unlisted)
-            softmax.value.error_sums(weights.value, symbols, offsets, tokens, into=sums)
+            tokens = shortlist.tokens(symbols, unlisted)
+            softmax.error_sums(weights, symbols, offsets, tokens, into=sums)
         if len(rest := batch.filter(batch["symbols"].is_null())):
-            found = _occurrences(rest, shortlist.value.unknown)
-            softmax.value.occurrence_errors(weights.value, found, into=sums)
+            found = _occurrences(rest, shortlist.unknown)
+            softmax.occurrence_errors(weights, found, into=sums)
     yield from blocks_of(sums)
 
 
 def _score(
-    shortlist: Broadcast, softmax: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]
+    classes: Stored, stored_weights: Stored, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    (shortlist, softmax), weights = classes.read(), stored_weights.read()
     for batch in text_slices(batches):
         tokens = tokens_of(batch["text"])
-        symbols, counts = shortlist.value.look_up(tokens.distinct)
+        symbols, counts = shortlist.look_up(tokens.distinct)
         log_counts = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
         texts = symbols[tokens.places], tokens.offsets, tokens.distinct[tokens.places]
-        unlisted = _unlisted(softmax.value, *texts)
+        unlisted = _unlisted(softmax, *texts)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(tokens.offsets),
                 "n_listed": np.diff(tokens.offsets - unlisted.offsets.to_numpy()),
                 "log_counts": np.add.reduceat(log_counts[tokens.places], tokens.offsets[:-1]),
-                "gain": softmax.value.gains(weights.value, *texts),
+                "gain": softmax.gains(weights, *texts),
                 "unlisted": unlisted,
             }
         )
 
 
 def _score_unlisted(
-    shortlist: Broadcast, softmax: Broadcast, weights: Broadcast, batches: Iterator[pa.RecordBatch]
+    classes: Stored, stored_weights: Stored, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    (shortlist, softmax), weights = classes.read(), stored_weights.read()
     for rows in filter(len, batches):
-        found = _occurrences(rows, shortlist.value.unknown)
-        gains = softmax.value.occurrence_gains(weights.value, found)
+        found = _occurrences(rows, shortlist.unknown)
+        gains = softmax.occurrence_gains(weights, found)
         yield pa.record_batch({"row": rows["row"], "count": rows["count"], "gain": gains})

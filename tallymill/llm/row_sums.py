@@ -1,16 +1,21 @@
 """Adding up the tasks' copies of a large matrix, of which only the filled rows travel."""
 
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallymill.sources.scratch import scratch_path
+from tallymill.sources.task_files import TaskFolder
+
 BLOCKS = "first bigint, places binary, values binary"
 
 _ROWS_PER_BLOCK = 8192
-_FETCHES = 4
+_SCHEMA = pa.schema({"first": pa.int64(), "places": pa.binary(), "values": pa.binary()})
 
 
 def blocks_of(matrix: np.ndarray, first: int = 0) -> Iterator[pa.RecordBatch]:
@@ -28,28 +33,44 @@ def blocks_of(matrix: np.ndarray, first: int = 0) -> Iterator[pa.RecordBatch]:
 
 
 def summed_rows(blocks: DataFrame, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The numbers and the totals of the filled rows, a block at a time. No row comes twice."""
-    summed = blocks.repartition("first").mapInArrow(lambda rows: _added_up(rows, width), BLOCKS).rdd
-    parts = list(range(summed.getNumPartitions()))
-    for part in parts[:_FETCHES]:
-        for first, places, values in summed.context.runJob(summed, iter, parts[part::_FETCHES]):
-            places, values = _unpacked(places, values)
-            yield first + places, values
+    """The numbers and the totals of the filled rows. No row comes twice.
+
+    The totals pass through a working folder, so the caller holds only one block at a time.
+    """
+    folder = TaskFolder.of(blocks.sparkSession, scratch_path(blocks.sparkSession, "sums"))
+    system, path = folder.open()
+    system.create_dir(path)
+    add_up = partial(_add_up, folder, width)
+    written = blocks.repartition("first").mapInArrow(add_up, "name string").rdd
+    names = written.collect()
     # Spark would keep the tasks' copies on disk until its next garbage collection.
-    summed.cleanShuffleDependencies(blocking=True)
+    written.cleanShuffleDependencies(blocking=True)
+    for (name,) in names:
+        with system.open_input_stream(f"{path}/{name}") as stream:
+            for first, places, values in _unpacked(pa.ipc.open_stream(stream)):
+                yield first + places, values
 
 
-def _added_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _add_up(
+    folder: TaskFolder, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(lambda: np.zeros((_ROWS_PER_BLOCK, width), np.float32))
-    for batch in batches:
-        for first, places, values in zip(*batch.columns):
-            places, values = _unpacked(places.as_buffer(), values.as_buffer())
-            total = totals[first.as_py()]
-            total[places] = total.take(places, axis=0) + values
-    for first, total in totals.items():
-        yield from blocks_of(total, first)
+    for first, places, values in _unpacked(batches):
+        totals[first][places] = totals[first].take(places, axis=0) + values
+    if totals:
+        # Each attempt of a task has its own file, and only a finished one is ever named.
+        (system, path), name = folder.open(), uuid.uuid4().hex
+        with system.open_output_stream(f"{path}/{name}") as stream:
+            with pa.ipc.new_stream(stream, _SCHEMA) as writer:
+                for first, total in totals.items():
+                    for block in blocks_of(total, first):
+                        writer.write_batch(block)
+        yield pa.record_batch({"name": [name]})
 
 
-def _unpacked(places: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
-    places = np.frombuffer(places, np.uint16).astype(np.intp)
-    return places, np.frombuffer(values, np.float32).reshape(len(places), -1)
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for first, places, values in zip(*batch.columns):
+            places = np.frombuffer(places.as_buffer(), np.uint16).astype(np.intp)
+            values = np.frombuffer(values.as_buffer(), np.float32).reshape(len(places), -1)
+            yield first.as_py(), places, values

@@ -104,6 +104,18 @@ def test_listed_unlisted_and_unknown_tokens_share_a_probability_of_one(spark):
     assert len(set(others)) == 201
 
 
+def test_the_weights_and_the_updates_grow_with_the_corpus(spark):
+    sized = [ModelSettings().sized_for(n) for n in (0, 10**3, 10**5, 10**8, 10**10)]
+    assert [settings.row_bits for settings in sized] == [8, 14, 21, 22, 22]
+    assert [settings.n_batches for settings in sized] == [8, 8, 8, 10, 100]
+    chosen = ModelSettings(row_bits=12, n_batches=2)
+    assert chosen.sized_for(10**10) == chosen
+
+    counts = spark.range(2).selectExpr("id AS token", "200000000L AS count")
+    model = LanguageModel(counts, ModelSettings())
+    assert (len(model.weights), model.settings.n_batches) == (1 << 22, 20)
+
+
 def test_a_model_of_no_documents_is_certain_of_the_unknown(spark):
     model = LanguageModel.train(docs_of(spark, []), ModelSettings(row_bits=8, n_batches=1))
     assert_same_rows(model.score(docs_of(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])

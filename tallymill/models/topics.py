@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallymill.models.blocks import SparseBlock, list_array
 from tallymill.models.document_matrix import DocumentMatrix, count_matrix, word_weights
 from tallymill.models.passes import Passes
+from tallymill.operators.joins import fits_broadcast, join_lookup
 from tallymill.sources.scratch import materialize
 
 PSEUDO_COUNT = 0.1
@@ -58,7 +59,8 @@ def fit_topics(
     words = matrix.word_vectors(_as_shares(topics.astype(float)))
     if matrix.is_folded:
         mixes = materialize(mixes)
-        words = _shared_out(matrix, words, mixes, n_topics)
+        words = materialize(_shared_out(matrix, words, mixes, n_topics))
+        mixes = _exact_mixes(matrix, words, n_topics, fits_broadcast(mixes))
     return Topics(
         word_weights(words, "topic"),
         mixes.select("doc", F.posexplode("vector").alias("topic", "share")),
@@ -95,6 +97,26 @@ def _shared_out(
     return placed.select("term_id", "term", F.array(weights).alias("vector"))
 
 
+def _exact_mixes(matrix: DocumentMatrix, words: DataFrame, n_topics: int, fits: bool) -> DataFrame:
+    """The steps of `_fit_mixes` on the exact cells, where each word has its own topic weights.
+
+    They are joins, because a document may hold any number of words. ``fits`` says whether the mixes
+    of all documents can be broadcast.
+    """
+    likelihoods = words.select("term_id", F.col("vector").alias("likelihoods"))
+    cells = materialize(join_lookup(matrix.cells, likelihoods, "term_id").drop("term_id"))
+    claims = [F.col("vector")[topic] * F.col("likelihoods")[topic] for topic in range(n_topics)]
+    scale = F.col("weight") / F.aggregate(F.array(claims), F.lit(0.0), lambda a, b: a + b)
+    total = F.sum("weight") + n_topics * PSEUDO_COUNT
+    shares = F.array([(F.sum(claim * F.col("scale")) + PSEUDO_COUNT) / total for claim in claims])
+    mixed = cells.withColumn("vector", F.array_repeat(F.lit(1 / n_topics), n_topics))
+    for _ in range(STEPS_PER_DOCUMENT):
+        by_document = mixed.withColumn("scale", scale).groupBy("doc")
+        mixes = materialize(by_document.agg(shares.alias("vector")))
+        mixed = join_lookup(cells, mixes, "doc", fits=fits)
+    return mixes
+
+
 def _as_shares(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)
 

@@ -17,6 +17,7 @@ from tallymill.models.classifier import TextClassifier
 from tallymill.models.document_clusters import cluster_documents
 from tallymill.models.document_matrix import tf_idf_matrix
 from tallymill.models.factors import factorize
+from tallymill.models.topics import PSEUDO_COUNT, STEPS_PER_DOCUMENT
 from tallymill.plans import document_models, inputs
 from tallymill.sources.frames import small_frame
 from tallymill.sources.tables import load_corpus, load_listing
@@ -136,6 +137,24 @@ def test_topics_recover_planted_themes_however_rare(spark, tmp_path, monkeypatch
     assert_same_rows(words.agg(F.count("*"), F.sum("weight")), [(n, 62, 1.0) for n in range(4)])
 
 
+def test_mixes_follow_each_words_own_weights_when_columns_are_shared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(document_matrix, "MAX_COLUMNS", 6)
+    # Made-up documents of two themes, whose rare words collide in three columns.
+    texts = {f"{t}{n}": f"{t} " * 20 + f"{t}{n} " * 3 for t in "ab" for n in range(20)}
+    texts |= {f"rare {t}": " ".join(f"{t}{n}" for n in range(20)) for t in "ab"}
+    _, mixes = jobs.write_topics(corpus_of(spark, texts), f"{tmp_path}/out", n_topics=2)
+    shares = mixes.toPandas().pivot(index="doc", columns="topic", values="share")
+    words = spark.read.parquet(f"{tmp_path}/out/words").toPandas()
+    weights = words.pivot(index="term", columns="topic", values="weight")
+
+    for doc, text in texts.items():
+        mix = np.ones(2)
+        for _ in range(STEPS_PER_DOCUMENT):
+            claims = mix * weights.loc[text.split()].to_numpy()
+            mix = (claims / claims.sum(axis=1, keepdims=True)).sum(axis=0) + PSEUDO_COUNT
+        assert shares.loc[doc].to_numpy() == pytest.approx(mix / mix.sum())
+
+
 def test_topics_of_the_generated_corpus_follow_genres_that_they_never_saw(spark):
     folder = shared_tables("sf0.01")
     mixes = document_models.topic_model(spark, folder).toPandas()

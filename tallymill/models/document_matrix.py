@@ -7,18 +7,21 @@ large scale multitask learning", 2009). No word is left out. A model is then fit
 rows, and what it says about words and documents is worked out from the exact cells, by joins.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numeric import inverse_document_frequency, vector_length
+from tallymill.functions.numeric import inverse_document_frequency
 from tallymill.models import passes
 from tallymill.models.blocks import list_array
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_by_frequency, join_lookup
 from tallymill.operators.ordering import number_rows
+from tallymill.operators.sizing import spread
 from tallymill.operators.tfidf import document_frequency, unit_weights
 from tallymill.operators.words import term_frequency
 from tallymill.sources.scratch import materialize
@@ -43,6 +46,15 @@ class DocumentMatrix:
         """Whether some words share a column."""
         return self.cells is not None
 
+    @property
+    def n_own(self) -> int:
+        """How many words have a column to themselves. Its number is their ``term_id``."""
+        return self.width // 2 if self.is_folded else self.width
+
+    def shared_part(self) -> "DocumentMatrix":
+        """A folded matrix with the exact cells of only those words that share a column."""
+        return replace(self, cells=self.cells.where(F.col("term_id") >= self.n_own))
+
     def word_vectors(self, model: np.ndarray) -> DataFrame:
         """``(term_id, term, vector)``: for each word, its column of a model."""
         columns = pa.table({"column": np.arange(self.width), "vector": list_array(model.T)})
@@ -98,7 +110,7 @@ def _build(
     n_words = numbered.count()
     width = min(n_words, MAX_COLUMNS, passes.MAX_MODEL_VALUES // n_components)
     cells = (
-        join_lookup(counts, numbered, "term", rows_per_key="df")
+        join_by_frequency(counts, numbered, "term", rows_per_key="df")
         .select("doc", "term_id", weight.cast("double").alias("weight"))
         .where(F.col("weight") != 0)
     )
@@ -113,22 +125,36 @@ def _build(
     shares = F.col("term_id") >= n_own
     column = F.when(shares, n_own + F.pmod(draw, width - n_own)).otherwise(F.col("term_id"))
     sign = F.when(shares & (draw < 0) & F.lit(geometric), -1).otherwise(1)
-    folded = cells.groupBy("doc", column.alias("column")).agg(
-        F.sum(sign * F.col("weight")).alias("weight")
+    shared = (
+        spread(cells.where(shares).withColumn("column", column), "doc", "column")
+        .groupBy("doc", "column")
+        .agg(F.sum(sign * F.col("weight")).alias("weight"))
     )
+    folded = cells.where(~shares).withColumnRenamed("term_id", "column").unionByName(shared)
     vocabulary = numbered.select("term_id", "term", column.alias("column"))
     return DocumentMatrix(_rows(folded, unit_length=False), vocabulary, width, cells)
 
 
 def _rows(cells: DataFrame, unit_length: bool) -> DataFrame:
-    entry = F.struct(F.col("column").cast("int").alias("column"), "weight")
-    entries = (
-        cells.repartition("doc")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    scale = vector_length(F.col("entries.weight")) if unit_length else F.lit(1.0)
-    # Repeating the scale computes it once per document; inside the lambda it would be per word.
-    values = F.zip_with("entries.weight", F.array_repeat(scale, F.size("entries")), F.try_divide)
-    vector = F.struct(F.col("entries.column").alias("indices"), values.alias("values"))
-    return materialize(entries.select("doc", vector.alias("vector")))
+    entries = cells.select("doc", F.col("column").cast("int"), "weight").repartition("doc")
+    vector = F.struct(F.array("column").alias("indices"), F.array("weight").alias("values"))
+    schema = entries.select("doc", vector.alias("vector")).schema.toNullable()
+    return materialize(spread(entries, "doc").mapInArrow(partial(_vectors, unit_length), schema))
+
+
+def _vectors(unit_length: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One vector, in column order, for each document among a task's bounded share of the cells."""
+    held = list(filter(len, batches))
+    if not held:
+        return
+    cells = pa.concat_batches(held)
+    docs = cells["doc"].dictionary_encode(null_encoding="encode")
+    owners, columns = docs.indices.to_numpy().astype(np.int64), cells["column"].to_numpy()
+    order = np.argsort(owners << 32 | columns)
+    owners, columns, values = owners[order], columns[order], cells["weight"].to_numpy()[order]
+    if unit_length:
+        values /= np.sqrt(np.bincount(owners, values * values))[owners]
+    bounds = np.append(0, np.cumsum(np.bincount(owners))).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(bounds, part) for part in (columns, values)]
+    vectors = pa.StructArray.from_arrays(lists, ["indices", "values"])
+    yield pa.record_batch({"doc": docs.dictionary, "vector": vectors})

@@ -20,12 +20,16 @@ from tallymill.models.blocks import SparseBlock, list_array
 from tallymill.models.document_matrix import DocumentMatrix, count_matrix, word_weights
 from tallymill.models.passes import Passes
 from tallymill.operators.joins import fits_broadcast, join_lookup
+from tallymill.operators.sizing import spread
 from tallymill.sources.scratch import materialize
 
 PSEUDO_COUNT = 0.1
 STEPS_PER_DOCUMENT = 10
 COUNTS_PER_BLOCK = 8192
 
+# A document with more words in shared columns than this is not gathered in one task.
+MAX_GATHERED_WORDS = 2**18
+
 
 class Topics(NamedTuple):
     """``words (topic, term_id, term, weight)`` and ``mixes (doc, topic, share)``.
@@ -56,11 +60,11 @@ def fit_topics(
         return list_array(_as_shares(np.hstack(mixes, dtype=float).T))
 
     mixes = matrix.rows.select("doc", mix_of("vector").alias("vector"))
-    words = matrix.word_vectors(_as_shares(topics.astype(float)))
+    weights = _as_shares(topics.astype(float))
+    words = matrix.word_vectors(weights)
     if matrix.is_folded:
-        mixes = materialize(mixes)
-        words = materialize(_shared_out(matrix, words, mixes, n_topics))
-        mixes = _exact_mixes(matrix, words, n_topics, fits_broadcast(mixes))
+        words = materialize(_shared_out(matrix, words, materialize(mixes), n_topics))
+        mixes = _exact_mixes(matrix, words, weights[:, : matrix.n_own].copy())
     return Topics(
         word_weights(words, "topic"),
         mixes.select("doc", F.posexplode("vector").alias("topic", "share")),
@@ -87,32 +91,74 @@ def _shared_out(
     matrix: DocumentMatrix, words: DataFrame, mixes: DataFrame, n_topics: int
 ) -> DataFrame:
     """Divide a column's weight in a topic among its words, as the topic's documents use them."""
-    uses = matrix.sum_by_word(mixes, n_topics).withColumnRenamed("vector", "uses")
+    uses = matrix.shared_part().sum_by_word(mixes, n_topics).withColumnRenamed("vector", "uses")
     in_column = Window.partitionBy("column")
     weights = [
         F.col("vector")[topic] * F.col("uses")[topic] / F.sum(F.col("uses")[topic]).over(in_column)
         for topic in range(n_topics)
     ]
     placed = words.join(matrix.vocabulary.drop("term"), "term_id").join(uses, "term_id")
-    return placed.select("term_id", "term", F.array(weights).alias("vector"))
+    shared = placed.select("term_id", "term", F.array(weights).alias("vector"))
+    return words.where(F.col("term_id") < matrix.n_own).unionByName(shared)
 
 
-def _exact_mixes(matrix: DocumentMatrix, words: DataFrame, n_topics: int, fits: bool) -> DataFrame:
+def _exact_mixes(matrix: DocumentMatrix, words: DataFrame, own_weights: np.ndarray) -> DataFrame:
     """The steps of `_fit_mixes` on the exact cells, where each word has its own topic weights.
 
-    They are joins, because a document may hold any number of words. ``fits`` says whether the mixes
-    of all documents can be broadcast.
+    Every task gets ``own_weights``, those of the words with a column to themselves. The weights of
+    the other words are joined to their documents once, and all steps then run inside the task.
     """
+    cells = matrix.shared_part().cells
     likelihoods = words.select("term_id", F.col("vector").alias("likelihoods"))
-    cells = materialize(join_lookup(matrix.cells, likelihoods, "term_id").drop("term_id"))
+    sizes = cells.groupBy("doc").count()
+    outsized = materialize(sizes.where(F.col("count") > MAX_GATHERED_WORDS).select("doc"))
+    choose = partial(join_lookup, lookup=outsized, on="doc", fits=fits_broadcast(outsized))
+
+    @F.arrow_udf("array<double>")
+    def mix_of(vectors: pa.Array, rare: pa.Array) -> pa.Array:
+        return list_array(_as_shares(np.hstack(list(_refits(vectors, rare, own_weights))).T))
+
+    weighted = join_lookup(choose(cells, how="left_anti"), likelihoods, "term_id")
+    rare = spread(weighted, "doc").groupBy("doc").agg(
+        F.collect_list(F.struct("weight", "likelihoods")).alias("rare")
+    )
+    gathered = choose(matrix.rows, how="left_anti").join(
+        rare.withColumnRenamed("doc", "owner"), F.col("doc").eqNullSafe(F.col("owner")), "left"
+    )
+    mixes = gathered.select("doc", mix_of("vector", "rare").alias("vector"))
+    if outsized.isEmpty():
+        return mixes
+    scattered = join_lookup(choose(matrix.cells, how="left_semi"), likelihoods, "term_id")
+    return mixes.unionByName(_mixes_by_joins(materialize(scattered), len(own_weights)))
+
+
+def _refits(vectors: pa.StructArray, rare: pa.ListArray, own: np.ndarray) -> Iterator[np.ndarray]:
+    """The mixes of a few folded rows at a time, with ``rare`` in place of the shared columns."""
+    n_topics, n_own = own.shape
+    n_rare = rare.value_lengths().fill_null(0).to_numpy()
+    for start, end in _spans(vectors.field("indices").value_lengths().to_numpy() + n_rare):
+        block, joined = SparseBlock(vectors[start:end], n_own), rare[start:end].flatten()
+        kept, docs = block.columns < n_own, np.arange(end - start)
+        owners = np.append(docs.repeat(block.lengths)[kept], docs.repeat(n_rare[start:end]))
+        counts = np.append(block.values[kept], joined.field("weight").to_numpy())
+        of_rare = joined.field("likelihoods").flatten().to_numpy().reshape(-1, n_topics).T
+        likelihoods = np.hstack([own.take(block.columns[kept], axis=1), of_rare])
+        order = np.argsort(owners, kind="stable")
+        yield _fit_counts(counts[order], likelihoods.take(order, axis=1), np.bincount(owners)).mixes
+
+
+def _mixes_by_joins(cells: DataFrame, n_topics: int) -> DataFrame:
+    """The same steps on stored ``(doc, weight, likelihoods)``, for documents of any size."""
     claims = [F.col("vector")[topic] * F.col("likelihoods")[topic] for topic in range(n_topics)]
     scale = F.col("weight") / F.aggregate(F.array(claims), F.lit(0.0), lambda a, b: a + b)
     total = F.sum("weight") + n_topics * PSEUDO_COUNT
     shares = F.array([(F.sum(claim * F.col("scale")) + PSEUDO_COUNT) / total for claim in claims])
     mixed = cells.withColumn("vector", F.array_repeat(F.lit(1 / n_topics), n_topics))
+    fits = None
     for _ in range(STEPS_PER_DOCUMENT):
         by_document = mixed.withColumn("scale", scale).groupBy("doc")
         mixes = materialize(by_document.agg(shares.alias("vector")))
+        fits = fits or fits_broadcast(mixes)
         mixed = join_lookup(cells, mixes, "doc", fits=fits)
     return mixes
 
@@ -121,11 +167,14 @@ def _as_shares(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)
 
 
-def _blocks(vectors: pa.StructArray, topics: np.ndarray) -> Iterator[SparseBlock]:
+def _spans(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
     """A few documents at a time, because the work arrays hold every count once per topic."""
-    ends = np.cumsum(vectors.field("indices").value_lengths().to_numpy())
-    starts = np.unique(ends // COUNTS_PER_BLOCK, return_index=True)[1]
-    for start, end in pairwise([*starts, len(vectors)]):
+    starts = np.unique(np.cumsum(lengths) // COUNTS_PER_BLOCK, return_index=True)[1]
+    return pairwise([*starts, len(lengths)])
+
+
+def _blocks(vectors: pa.StructArray, topics: np.ndarray) -> Iterator[SparseBlock]:
+    for start, end in _spans(vectors.field("indices").value_lengths().to_numpy()):
         yield SparseBlock(vectors.slice(start, end - start), topics.shape[1])
 
 
@@ -138,15 +187,19 @@ class _Fit(NamedTuple):
 
 
 def _fit_mixes(block: SparseBlock, topics: np.ndarray) -> _Fit:
-    likelihoods = topics.take(block.columns, axis=1)
-    counts, starts = block.values.astype(topics.dtype), np.cumsum(block.lengths) - block.lengths
-    mixes = np.ones((len(topics), len(starts)), topics.dtype)
+    return _fit_counts(block.values, topics.take(block.columns, axis=1), block.lengths)
+
+
+def _fit_counts(values: np.ndarray, likelihoods: np.ndarray, lengths: np.ndarray) -> _Fit:
+    counts, starts = values.astype(likelihoods.dtype), np.cumsum(lengths) - lengths
+    mixes = np.ones((len(likelihoods), len(starts)), likelihoods.dtype)
     for _ in range(STEPS_PER_DOCUMENT):
-        claims = np.repeat(mixes / mixes.sum(axis=0), block.lengths, axis=1) * likelihoods
+        claims = np.repeat(mixes / mixes.sum(axis=0), lengths, axis=1)
+        claims *= likelihoods
         chances = claims.sum(axis=0)
         claims *= counts / chances
         mixes = np.add.reduceat(claims, starts, axis=1) + PSEUDO_COUNT
-    return _Fit(mixes, claims, block.values @ np.log(chances))
+    return _Fit(mixes, claims, (values * np.log(chances)).sum())
 
 
 def _claims_and_fit(batch: pa.RecordBatch, topics: np.ndarray) -> np.ndarray:

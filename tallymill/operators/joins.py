@@ -111,6 +111,31 @@ def join_lookup(
     return join_salted(rows, lookup, on, how, rows_per_key)
 
 
+def join_by_frequency(
+    rows: DataFrame, lookup: DataFrame, on: str, rows_per_key: str, how: str = "inner"
+) -> DataFrame:
+    """Like `join_lookup`, for stored ``rows`` and a lookup with one row and a count per key.
+
+    Of a lookup that is too large, the most frequent keys are still broadcast, as many as fit. In
+    text they cover most rows, and only the others are shuffled. ``how`` is ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A lookup cannot be joined by frequency as {how!r}")
+    # Four levels per doubling of the count, so a few hundred at the very most.
+    level = F.floor(4 * F.log2(F.greatest(rows_per_key, F.lit(1))))
+    sizes = lookup.groupBy(level).agg(F.sum(_row_bytes(lookup.schema))).collect()
+    room = broadcast_budget(rows.sparkSession)
+    for cut, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            common, rare = lookup.where(level > cut), lookup.where(level <= cut)
+            others = _join(rows, F.broadcast(common.select(on)), [on], "left_anti")
+            return _join(rows, F.broadcast(common), [on], "inner").unionByName(
+                join_salted(others, rare, on, how, rows_per_key)
+            )
+    return join_lookup(rows, lookup, on, how, fits=True)
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,

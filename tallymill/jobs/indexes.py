@@ -11,7 +11,7 @@ from tallymill.functions.text import line_terms
 from tallymill.operators import tfidf
 from tallymill.operators.grouped import in_piece_order, sorted_pieces
 from tallymill.operators.index import build_postings
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_by_frequency, join_lookup
 from tallymill.operators.ordering import number_rows
 from tallymill.operators.words import corpus_size, term_frequency
 from tallymill.sources import files
@@ -119,7 +119,7 @@ def write_tf_idf_vectors(corpus: DataFrame, n_docs: int, output: str) -> DataFra
         tfidf.with_idf(numbered.select("term_id", "term", "df"), n_docs), f"{output}/vocabulary"
     )
     scores = materialize(
-        join_lookup(counts, vocabulary, "term", rows_per_key="df").select(
+        join_by_frequency(counts, vocabulary, "term", rows_per_key="df").select(
             "doc", "term_id", "term", (F.col("tf") * F.col("idf")).alias("tfidf")
         )
     )

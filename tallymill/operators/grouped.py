@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions import wide_sums
 from tallymill.operators.joins import join_lookup, narrowed_to
 from tallymill.operators.ordering import Order
+from tallymill.operators.sizing import spread
 from tallymill.sources.scratch import materialize
 
 PIECE_ROWS = 16_384
@@ -116,7 +117,8 @@ def sorted_pieces(rows: DataFrame, key: str, order: Order, **values: Column) ->
     of a very frequent key are sorted by many tasks, and `in_piece_order` need only line up what was
     made of each piece. Cutting the sorted batches saves the shuffle that grouping would cost.
     """
-    flat = rows.orderBy(key, *order).select(
+    ranges = spread(rows, key, *order, in_ranges=True)
+    flat = ranges.orderBy(key, *order).select(
         key,
         F.monotonically_increasing_id().alias("piece"),
         *(value.alias(name) for name, value in values.items()),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import inverse_document_frequency, ranking_score
 from tallymill.operators.grouped import first_per_group
 from tallymill.operators.index import term_averages
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_by_frequency, join_lookup
 from tallymill.operators.words import term_frequency
 from tallymill.sources.scratch import materialize
 
@@ -76,5 +76,5 @@ def unit_weights(scores: DataFrame) -> DataFrame:
         )
     )
     weight = F.coalesce(F.try_divide("tfidf", "length"), F.lit(0.0))
-    scaled = join_lookup(scores, lengths, "doc", rows_per_key="n_terms")
+    scaled = join_by_frequency(scores, lengths, "doc", rows_per_key="n_terms")
     return scaled.select(*scores.columns, weight.alias("weight"))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.jobs import indexes
 from tallymill.models import document_matrix, topics
 from tallymill.operators import joins
 from tests.support import assert_same_rows, corpus_of, rows_of, settings
@@ -50,3 +51,24 @@ def test_only_outsized_documents_take_a_job_per_step_of_their_mix(corpus, monkey
     monkeypatch.setattr(topics, "MAX_GATHERED_WORDS", 8)
     assert_same_rows(topics.fit_topics(corpus, n_topics=2).mixes, in_tasks)
     assert len(stored) > topics.STEPS_PER_DOCUMENT
+
+
+@pytest.fixture
+def shuffled_for_joins(spark, monkeypatch):
+    """The rows that each shuffle join is given, when only part of a vocabulary can be broadcast."""
+    sizes, join_salted = [], joins.join_salted
+
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return join_salted(rows, *arguments)
+
+    monkeypatch.setattr(joins, "join_salted", counting)
+    with settings(spark, {joins.BROADCAST_BYTES_SETTING: 4000}):
+        yield sizes
+
+
+def test_vectors_shuffle_only_the_counts_of_rare_words(spark, corpus, tmp_path, shuffled_for_joins):
+    cells = indexes.write_tf_idf_vectors(corpus, 100, f"{tmp_path}/split").collect()
+    assert 0 < sum(shuffled_for_joins) < len(cells) / 2
+    with settings(spark, {joins.BROADCAST_BYTES_SETTING: 10**6}):
+        assert_same_rows(indexes.write_tf_idf_vectors(corpus, 100, f"{tmp_path}/whole"), cells)

@@ -5,9 +5,15 @@ in a hash table or a sort, so such steps first deal large inputs over tasks of a
 """
 
 import math
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.operators.joins import fits_broadcast, join_lookup
+from tallymill.sources.scratch import materialize
 from tallymill.sources.text import MAX_FILES
 
 TASK_BYTES_SETTING = "spark.tallymill.taskBytes"
@@ -50,3 +56,47 @@ def spread(rows: DataFrame, *keys: Column | str, in_ranges: bool = False) -> Dat
         return rows
     deal = rows.repartitionByRange if in_ranges else rows.repartition
     return deal(_tasks_for(spark, n_bytes * _TEXT_PER_STORED_BYTE), *keys)
+
+
+class Portions(NamedTuple):
+    """The rows of ``short`` documents, which fill ``n_tasks``, and those of ``long`` ones, if any.
+
+    A long document exceeds a task's budget. Its rows are already dealt over enough tasks.
+    """
+
+    short: DataFrame
+    n_tasks: int
+    long: DataFrame | None
+
+
+def portions_of(corpus: DataFrame, by: Sequence[str]) -> Portions:
+    """Measure each document's ``text``, and set those apart that are too long for one task."""
+    spark, size = corpus.sparkSession, F.col("_bytes")
+    corpus, is_long = corpus.select(*by, "text"), size > task_budget(spark)
+    sizes = materialize(corpus.groupBy(*by).agg(F.sum(F.octet_length("text") + 1).alias("_bytes")))
+    totals = sizes.agg(F.sum(F.when(~is_long, size)), F.sum(F.when(is_long, size)))
+    short_bytes, long_bytes = totals.first()
+    n_tasks = _tasks_for(spark, short_bytes or 0)
+    if not long_bytes:
+        return Portions(corpus, n_tasks, None)
+    names = sizes.where(is_long).select(*by)
+    choose = partial(join_lookup, corpus, names, by, fits=fits_broadcast(names))
+    # Neither part of the hash depends on row order, so a repeated task deals its rows alike.
+    lot = F.xxhash64(F.spark_partition_id(), *by, "text")
+    long = choose("left_semi").repartition(_tasks_for(spark, long_bytes), lot)
+    return Portions(choose("left_anti"), n_tasks, long)
+
+
+def per_document(
+    corpus: DataFrame, by: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run an aggregation of ``(*by, text)`` that groups by at least ``by``, in bounded tasks.
+
+    Of a large corpus, which is measured at once, the text is shuffled: it is smaller than its
+    counts. A short document is then finished in its task; only long ones need a second shuffle.
+    """
+    if corpus.isStreaming or _is_small(corpus.sparkSession, _stored_bytes(corpus)) or not by:
+        return aggregate(corpus)
+    short, n_tasks, long = portions_of(corpus, by)
+    finished = aggregate(short.repartition(n_tasks, *by))
+    return finished if long is None else finished.unionByName(aggregate(long))

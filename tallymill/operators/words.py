@@ -3,6 +3,7 @@ a *listing* has one ``doc`` per directory entry.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import Tokenizer, is_hidden, words
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import running_total
+from tallymill.operators.sizing import per_document
 from tallymill.sources.scratch import materialize
 
 
@@ -55,6 +57,10 @@ def term_frequency(
     corpus: DataFrame, tokenizer: Tokenizer = words, by: Sequence[str] = ("doc",)
 ) -> DataFrame:
     """``(term, *by, tf)``: how often each token occurs in each document."""
+    return per_document(corpus, by, partial(_count_tokens, tokenizer=tokenizer, by=by))
+
+
+def _count_tokens(corpus: DataFrame, tokenizer: Tokenizer, by: Sequence[str]) -> DataFrame:
     return tokenize(corpus, tokenizer, by).groupBy("term", *by).agg(F.count("*").alias("tf"))
 
 

@@ -13,6 +13,7 @@ from tallymill.jobs.changes import DocumentCounts
 from tallymill.jobs.indexes import CorpusStatistics
 from tallymill.operators.index import build_postings, term_averages
 from tallymill.operators.joins import fits_broadcast, narrowed_to
+from tallymill.operators.sizing import spread
 from tallymill.operators.tfidf import score_new_counts, top_keywords
 from tallymill.operators.words import term_frequency, word_count
 from tallymill.sources.scratch import materialize
@@ -46,6 +47,11 @@ class WordCountStream(StreamJob):
         return self.counts.read()
 
 
+def _summed_postings(rows: DataFrame) -> DataFrame:
+    """A batch holds a posting once, so summing before the shuffle would only fill memory."""
+    return spread(rows, "term", "doc").groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
+
+
 class InvertedIndexStream(StreamJob):
     """``(term, total, df, avg_freq)`` over all lines so far, and the table of ``postings``.
 
@@ -59,7 +65,7 @@ class InvertedIndexStream(StreamJob):
             spark,
             f"{path}/postings",
             "term string, doc string, tf bigint",
-            merge=lambda rows: rows.groupBy("term", "doc").agg(F.sum("tf").alias("tf")),
+            merge=_summed_postings,
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,13 +1,17 @@
 """The plans for large corpora, forced by small budgets: the same rows from bounded work."""
 
 import random
+from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import indexes
 from tallymill.models import document_matrix, topics
-from tallymill.operators import joins
+from tallymill.operators import index, joins
+from tallymill.streaming.replay import replay
+from tallymill.streaming.text import InvertedIndexStream
 from tests.support import assert_same_rows, corpus_of, rows_of, settings
 
 TASK_BYTES = {"spark.tallymill.taskBytes": 2500}
@@ -72,3 +76,27 @@ def test_vectors_shuffle_only_the_counts_of_rare_words(spark, corpus, tmp_path,
     assert 0 < sum(shuffled_for_joins) < len(cells) / 2
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: 10**6}):
         assert_same_rows(indexes.write_tf_idf_vectors(corpus, 100, f"{tmp_path}/whole"), cells)
+
+
+def rows_by_task(rows) -> Counter:
+    return Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+
+
+def test_more_text_is_counted_by_more_tasks_not_by_larger_ones(spark):
+    largest = []
+    for n_docs in (80, 320):
+        corpus = corpus_of(spark, made_up_texts(n_docs) | {None: "w1 w1\nw1"})
+        expected = index.build_postings(corpus).collect()
+        with settings(spark, TASK_BYTES):
+            postings = index.build_postings(corpus)
+            assert_same_rows(postings, expected)
+            largest.append(max(rows_by_task(postings).values()))
+    assert largest[1] < 2.5 * largest[0]
+
+
+def test_streamed_postings_are_merged_in_bounded_tasks(spark):
+    corpus = corpus_of(spark, made_up_texts(160))
+    with settings(spark, TASK_BYTES):
+        job = replay(corpus, F.col("line_no") % 2, partial(InvertedIndexStream, spark))
+    assert len(job.postings.read().inputFiles()) > 2 * spark.sparkContext.defaultParallelism
+    assert_same_rows(job.postings.read(), index.build_postings(corpus).collect())

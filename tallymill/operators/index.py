@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import average_frequency
 from tallymill.functions.text import line_terms, lines, terms
 from tallymill.operators.grouped import in_piece_order, sorted_pieces
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_by_frequency, join_lookup
 from tallymill.operators.words import positioned_tokens, term_frequency, term_totals
 from tallymill.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def with_term_averages(postings: DataFrame) -> DataFrame:
     """Add each term's ``df`` and ``avg_freq`` to stored postings."""
     # Most terms have a single posting, which is its own average, so the lookup omits them.
     shared = materialize(term_averages(postings).where(F.col("df") > 1).drop("total"))
-    return join_lookup(postings, shared, "term", "left", rows_per_key="df").withColumns(
+    return join_by_frequency(postings, shared, "term", rows_per_key="df", how="left").withColumns(
         {"df": F.coalesce("df", F.lit(1)), "avg_freq": F.coalesce("avg_freq", "tf")}
     )
 

@@ -100,3 +100,13 @@ def test_streamed_postings_are_merged_in_bounded_tasks(spark):
         job = replay(corpus, F.col("line_no") % 2, partial(InvertedIndexStream, spark))
     assert len(job.postings.read().inputFiles()) > 2 * spark.sparkContext.defaultParallelism
     assert_same_rows(job.postings.read(), index.build_postings(corpus).collect())
+
+
+def test_averages_reach_the_postings_of_common_terms_without_a_shuffle(
+    spark, corpus, shuffled_for_joins
+):
+    postings = index.build_postings(corpus)
+    rows = index.with_term_averages(postings).collect()
+    assert 0 < sum(shuffled_for_joins) < len(rows) / 2
+    with settings(spark, {joins.BROADCAST_BYTES_SETTING: 10**6}):
+        assert_same_rows(index.with_term_averages(postings), rows)

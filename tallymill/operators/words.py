@@ -71,6 +71,11 @@ def term_totals(counts: DataFrame) -> DataFrame:
 
 def document_profile(listing: DataFrame, corpus: DataFrame) -> DataFrame:
     """Line and word figures for every listed document; all zero for an empty one."""
+    by_document = per_document(corpus, ["doc"], _profiles)
+    return documents(listing).select("doc").join(by_document, "doc", "left").fillna(0)
+
+
+def _profiles(corpus: DataFrame) -> DataFrame:
     # A line without words comes out as one null term, and each line is counted at its first row.
     occurrences = positioned_tokens(
         corpus.withColumn("length", F.char_length("text")), words, keep_rows_without=True
@@ -80,14 +85,13 @@ def document_profile(listing: DataFrame, corpus: DataFrame) -> DataFrame:
         F.count_if(F.zeroifnull("pos") == 0).alias("n_lines"),
         F.max("length").alias("length"),
     )
-    by_document = by_word.groupBy("doc").agg(
+    return by_word.groupBy("doc").agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum(F.when(F.isnull("term"), F.col("n_lines"))).alias("n_wordless"),
         F.sum("tf").alias("n_words"),
         F.count("term").alias("n_distinct"),
         F.max("length").alias("longest_line"),
     )
-    return documents(listing).select("doc").join(by_document, "doc", "left").fillna(0)
 
 
 def top_words(corpus: DataFrame, limit: int = 100) -> DataFrame:

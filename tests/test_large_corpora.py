@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs import indexes
 from tallymill.models import document_matrix, topics
-from tallymill.operators import index, joins
+from tallymill.operators import index, joins, words
+from tallymill.plans.lookup import named_queries
 from tallymill.streaming.replay import replay
 from tallymill.streaming.text import InvertedIndexStream
+from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, corpus_of, rows_of, settings
 
 TASK_BYTES = {"spark.tallymill.taskBytes": 2500}
@@ -110,3 +113,36 @@ def test_averages_reach_the_postings_of_common_terms_without_a_shuffle(
     assert 0 < sum(shuffled_for_joins) < len(rows) / 2
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: 10**6}):
         assert_same_rows(index.with_term_averages(postings), rows)
+
+
+@pytest.fixture(scope="module")
+def tables(tmp_path_factory) -> str:
+    texts = made_up_texts(240)
+    lines = [(doc, *line) for doc in texts for line in enumerate(texts[doc].split("\n"), start=1)]
+    rows = {
+        "corpus_files": [(doc, datetime(2024, 1, 1), None) for doc in [*texts, "unread", "empty"]],
+        "corpus_lines": [*lines, ("unread", 1, None)],
+        "search_requests": [(1, "w1 w9"), (2, "w30")],
+    }
+    return write_tables(tmp_path_factory.mktemp("corpus"), rows)
+
+
+COUNTING_QUERIES = [
+    "document_profile",
+]
+
+
+@pytest.mark.parametrize("name", COUNTING_QUERIES)
+def test_a_query_gives_the_same_rows_from_bounded_tasks(spark, tables, monkeypatch, name):
+    expected = named_queries()[name](spark, tables).collect()
+    n_tasks = []
+
+    def watched(tokenize, corpus, *arguments, **options):
+        n_tasks.append(len(rows_by_task(corpus)))
+        return tokenize(corpus, *arguments, **options)
+
+    for function in ("tokenize", "positioned_tokens"):
+        monkeypatch.setattr(words, function, partial(watched, getattr(words, function)))
+    with settings(spark, TASK_BYTES):
+        assert_same_rows(named_queries()[name](spark, tables), expected)
+    assert max(n_tasks) > 2 * spark.sparkContext.defaultParallelism

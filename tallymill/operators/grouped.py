@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import wide_sums
 from tallymill.operators.joins import join_lookup, narrowed_to
-from tallymill.operators.ordering import Order
+from tallymill.operators.ordering import SERIAL, Order
 from tallymill.operators.sizing import spread
 from tallymill.sources.scratch import materialize
 
 PIECE_ROWS = 16_384
 
+# Spark evens out ranges by rows, so pieces that are yet to be sorted must not differ too much.
+_ADJACENT_ROWS = 64
+
 
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -138,6 +142,32 @@ def _cut_into_pieces(max_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterat
             yield pa.record_batch(pieces, names=batch.schema.names)
 
 
+def adjacent_pieces(rows: DataFrame, key: str, order: str, **values: Column) -> DataFrame:
+    """Like `sorted_pieces` without the sort, for rows whose `SERIAL` shows which are neighbours.
+
+    Only rows of one key with consecutive serials are put together, so they may come in any order.
+    ``piece`` is the ``order`` value of a piece's first row.
+    """
+    named = (value.alias(name) for name, value in values.items())
+    flat = rows.select(SERIAL, key, F.col(order).alias("piece"), *named)
+    schema = flat.drop(SERIAL).withColumns({name: F.array(name) for name in values}).schema
+    cut = partial(_cut_at_gaps, min(PIECE_ROWS, _ADJACENT_ROWS))
+    return flat.mapInArrow(cut, schema.toNullable())
+
+
+def _cut_at_gaps(max_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        serials, keys, order, *values = batch.columns
+        numbers = serials.to_numpy()
+        opens = np.append(True, np.diff(numbers) != 1) | (numbers % max_rows == 0)
+        opens[pc.run_end_encode(keys).run_ends.to_numpy()[:-1]] = True
+        starts = np.flatnonzero(opens)
+        bounds = np.append(starts, len(batch)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(bounds, column) for column in values]
+        pieces = [keys.take(starts), order.take(starts), *lists]
+        yield pa.record_batch(pieces, names=batch.schema.names[1:])
+
+
 def in_piece_order(column: str) -> Column:
     """Aggregate: an array of a column's values over the `sorted_pieces` of one key."""
     return F.sort_array(F.collect_list(F.struct("piece", F.col(column).alias("value"))))["value"]

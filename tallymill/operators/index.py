@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import average_frequency
 from tallymill.functions.text import line_terms, lines, terms
-from tallymill.operators.grouped import in_piece_order, sorted_pieces
+from tallymill.operators.grouped import adjacent_pieces, in_piece_order, sorted_pieces
 from tallymill.operators.joins import join_by_frequency, join_lookup
+from tallymill.operators.ordering import SERIAL
+from tallymill.operators.sizing import spread
 from tallymill.operators.words import positioned_tokens, term_frequency, term_totals
 from tallymill.sources.scratch import materialize
 
@@ -29,9 +31,12 @@ def tokenize_index(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
     return occurrences if keep_empty else occurrences.where(F.col("term") != "")
 
 
-def build_postings(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
-    """``(term, doc, tf)`` of a corpus with one row per line."""
-    return term_frequency(corpus, line_terms if keep_empty else terms)
+def build_postings(corpus: DataFrame, keep_empty: bool = True, serials: bool = False) -> DataFrame:
+    """``(term, doc, tf)`` of a corpus with one row per line.
+
+    With ``serials``, as in `term_frequency`, lists are made from them with one shuffle less.
+    """
+    return term_frequency(corpus, line_terms if keep_empty else terms, serials=serials)
 
 
 def term_averages(postings: DataFrame) -> DataFrame:
@@ -64,10 +69,13 @@ def rendered_lists(postings: DataFrame, text: Column) -> DataFrame:
 def _per_term(postings: DataFrame, item: Column, finished: Column) -> DataFrame:
     """Only finished pieces meet in a term's task. The result is range-partitioned by term."""
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, tf: so_far + tf)
+    if SERIAL in postings.columns:
+        pieces = adjacent_pieces(postings, "term", "doc", items=item, counts=F.col("tf"))
+    else:
+        pieces = sorted_pieces(postings, "term", ["doc"], items=item, counts=F.col("tf"))
+    pieces = pieces.withColumns({"total": total, "df": F.size("counts"), "finished": finished})
     return (
-        sorted_pieces(postings, "term", ["doc"], items=item, counts=F.col("tf"))
-        .withColumns({"total": total, "df": F.size("counts"), "finished": finished})
-        .repartitionByRange("term")
+        spread(pieces.repartitionByRange("term"), "term", in_ranges=True)
         .groupBy("term")
         .agg(
             average_frequency(F.sum("total"), F.sum("df")).alias("avg_freq"),

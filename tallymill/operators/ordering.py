@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.frames import small_frame
-from tallymill.sources.parquet import write_sorted_table
+from tallymill.sources.parquet import write_sorted_partitions, write_sorted_table
 from tallymill.sources.scratch import materialize, scratch_path
 from tallymill.sources.text import read_lines
 
 Order = Sequence[Column | str]
 
+SERIAL = "_serial"
+
 
 def _file_number() -> Column:
     """The number in ``part-00012-...``, which unlike the name stays in order past 99,999 files."""
@@ -29,6 +31,13 @@ def _sort_into_files(rows: DataFrame, order: Order, path: str | None = None) ->
     return stored.withColumns({"_file": _file_number(), "_row": F.col("_metadata.row_index")})
 
 
+def store_with_serials(rows: DataFrame, order: Order) -> DataFrame:
+    """Store each partition in order, and add `SERIAL`, which is consecutive only within one."""
+    stored = write_sorted_partitions(rows, scratch_path(rows.sparkSession, "runs"), order)
+    first_in_file = F.shiftleft(_file_number().cast("bigint"), 40)
+    return stored.withColumn(SERIAL, first_in_file + F.col("_metadata.row_index"))
+
+
 def _with_earlier_files(rows: DataFrame, **measures: Column) -> DataFrame:
     """Add, for each named whole-number aggregate, its sum over all files before the row's own."""
     running = [0] * len(measures)

@@ -11,6 +11,7 @@ from tallymill.functions.numeric import inverse_document_frequency, ranking_scor
 from tallymill.operators.grouped import first_per_group
 from tallymill.operators.index import term_averages
 from tallymill.operators.joins import join_by_frequency, join_lookup
+from tallymill.operators.ordering import SERIAL
 from tallymill.operators.words import term_frequency
 from tallymill.sources.scratch import materialize
 
@@ -32,12 +33,13 @@ def term_statistics(corpus: DataFrame, n_docs: int) -> DataFrame:
 
 
 def score_counts(counts: DataFrame, n_docs: int) -> DataFrame:
-    """``(doc, term, tf, idf, tfidf)`` from stored term frequencies."""
+    """``(doc, term, tf, idf, tfidf)`` from stored term frequencies, with their serials if any."""
     # Most words are in a single document. They all have the same IDF, so the lookup omits them.
     shared = materialize(with_idf(document_frequency(counts).where(F.col("df") > 1), n_docs))
     idf = F.coalesce("idf", inverse_document_frequency(F.lit(1), n_docs))
-    return join_lookup(counts, shared, "term", "left", rows_per_key="df").select(
-        "doc", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf")
+    serials = [SERIAL] if SERIAL in counts.columns else []
+    return join_by_frequency(counts, shared, "term", rows_per_key="df", how="left").select(
+        "doc", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf"), *serials
     )
 
 
@@ -50,9 +52,13 @@ def score_new_counts(
     return joined.select(*counts.columns, (F.col("tf") * idf).alias("tfidf"))
 
 
-def tf_idf(corpus: DataFrame, n_docs: int) -> DataFrame:
-    """``(doc, term, tf, idf, tfidf)`` for every word of every document. Reads the text once."""
-    return score_counts(materialize(term_frequency(corpus)), n_docs)
+def tf_idf(corpus: DataFrame, n_docs: int, serials: bool = False) -> DataFrame:
+    """``(doc, term, tf, idf, tfidf)`` for every word of every document. Tokenizes the text once.
+
+    `term_frequency` explains ``serials``.
+    """
+    counts = term_frequency(corpus, serials=serials)
+    return score_counts(counts if serials else materialize(counts), n_docs)
 
 
 def collection_tf_idf(corpus: DataFrame, listing: DataFrame, label: str) -> DataFrame:

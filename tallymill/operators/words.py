@@ -5,13 +5,13 @@ a *listing* has one ``doc`` per directory entry.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import Tokenizer, is_hidden, words
 from tallymill.operators.joins import join_lookup
-from tallymill.operators.ordering import running_total
-from tallymill.operators.sizing import per_document
+from tallymill.operators.ordering import running_total, store_with_serials
+from tallymill.operators.sizing import per_document, portions_of
 from tallymill.sources.scratch import materialize
 
 
@@ -54,9 +54,18 @@ def word_count(corpus: DataFrame) -> DataFrame:
 
 
 def term_frequency(
-    corpus: DataFrame, tokenizer: Tokenizer = words, by: Sequence[str] = ("doc",)
+    corpus: DataFrame,
+    tokenizer: Tokenizer = words,
+    by: Sequence[str] = ("doc",),
+    serials: bool = False,
 ) -> DataFrame:
-    """``(term, *by, tf)``: how often each token occurs in each document."""
+    """``(term, *by, tf)``: how often each token occurs in each document.
+
+    With ``serials`` the counts are stored and numbered for `grouped.adjacent_pieces`: no document
+    that holds a term sorts between two of its rows with consecutive numbers.
+    """
+    if serials:
+        return store_with_serials(_count_in_ranges(corpus, tokenizer, by), ["term", *by])
     return per_document(corpus, by, partial(_count_tokens, tokenizer=tokenizer, by=by))
 
 
@@ -64,6 +73,27 @@ def _count_tokens(corpus: DataFrame, tokenizer: Tokenizer, by: Sequence[str]) ->
     return tokenize(corpus, tokenizer, by).groupBy("term", *by).agg(F.count("*").alias("tf"))
 
 
+def _count_in_ranges(corpus: DataFrame, tokenizer: Tokenizer, by: Sequence[str]) -> DataFrame:
+    """The counts in bounded partitions, each of which holds a range of the documents.
+
+    Every grouping here includes the keys of the ranges, and so leaves the rows where they are.
+    """
+    short, n_tasks, long = portions_of(corpus, by)
+    if long is None:
+        return _count_tokens(short.repartitionByRange(n_tasks, *by), tokenizer, by)
+
+    # Long documents take their place among the text of the others as finished counts.
+    counted = _count_tokens(long, tokenizer, by).withColumnRenamed("term", "_counted")
+    mixed = short.withColumn("tf", F.lit(1)).unionByName(counted, allowMissingColumns=True)
+    keys = [*by, "_counted"]
+
+    def tokens(text: Column | str) -> Column:
+        return F.when(F.isnull("_counted"), tokenizer(text)).otherwise(F.array("_counted"))
+
+    occurrences = tokenize(mixed.repartitionByRange(n_tasks, *keys), tokens, [*keys, "tf"])
+    return occurrences.groupBy("term", *keys).agg(F.sum("tf").alias("tf")).drop("_counted")
+
+
 def term_totals(counts: DataFrame) -> DataFrame:
     """``(term, total, df)`` from term frequencies: all occurrences and documents holding each."""
     return counts.groupBy("term").agg(F.sum("tf").alias("total"), F.count("*").alias("df"))

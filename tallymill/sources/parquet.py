@@ -29,6 +29,12 @@ def write_partitioned_table(
     return _read_back(rows, path).select(rows.columns)
 
 
+def write_sorted_partitions(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
+    """Write each partition as one file, sorted on its own."""
+    rows.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0).parquet(path)
+    return _read_back(rows, path)
+
+
 def write_sorted_table(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
     """Write the rows in one order across all files, one file per key range.
 

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.jobs import indexes
+from tallymill.jobs import text as text_jobs
 from tallymill.models import document_matrix, topics
 from tallymill.operators import index, joins, words
 from tallymill.plans.lookup import named_queries
 from tallymill.streaming.replay import replay
 from tallymill.streaming.text import InvertedIndexStream
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_rows, corpus_of, rows_of, settings
+from tests.support import assert_same_rows, corpus_of, rows_of, settings, written_lines
 
 TASK_BYTES = {"spark.tallymill.taskBytes": 2500}
 
@@ -146,3 +147,27 @@ def test_a_query_gives_the_same_rows_from_bounded_tasks(spark, tables, monkeypat
     with settings(spark, TASK_BYTES):
         assert_same_rows(named_queries()[name](spark, tables), expected)
     assert max(n_tasks) > 2 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("limits", [{}, TASK_BYTES | {joins.BROADCAST_BYTES_SETTING: 4000}])
+def test_text_outputs_are_sorted_in_runs_of_lines(spark, corpus, tmp_path, monkeypatch, limits):
+    n_sorted, write = [], text_jobs.write_sorted_lines
+
+    def counting(rows, *arguments, **options):
+        n_sorted.append(rows.count())
+        write(rows, *arguments, **options)
+
+    monkeypatch.setattr(text_jobs, "write_sorted_lines", counting)
+    with settings(spark, limits):
+        scores = text_jobs.write_tf_idf(corpus, 100, f"{tmp_path}/scores")
+        text_jobs.write_inverted_index(corpus, f"{tmp_path}/index")
+    lines = [row.line for row in scores.orderBy("term", "doc").collect()]
+    assert written_lines(tmp_path / "scores") == lines
+    assert n_sorted[0] < len(lines) / 2
+
+    lists = sorted(index.posting_lists(index.build_postings(corpus)).collect())
+    assert written_lines(tmp_path / "index") == [
+        f"{term}\t{average:.2f}," + "".join(f"{doc}:{tf};" for doc, tf in postings)
+        for term, average, postings in lists
+    ]

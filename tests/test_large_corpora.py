@@ -131,6 +131,7 @@ def tables(tmp_path_factory) -> str:
 COUNTING_QUERIES = [
     "document_profile",
     "document_cluster_words",
+    "document_clusters",
 ]
 
 

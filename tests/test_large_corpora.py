@@ -132,6 +132,7 @@ COUNTING_QUERIES = [
     "document_profile",
     "document_cluster_words",
     "document_clusters",
+    "document_keywords",
 ]
 
 

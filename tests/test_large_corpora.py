@@ -133,6 +133,7 @@ COUNTING_QUERIES = [
     "document_cluster_words",
     "document_clusters",
     "document_keywords",
+    "export_tf_idf_legacy",
 ]
 
 

@@ -134,6 +134,7 @@ COUNTING_QUERIES = [
     "document_clusters",
     "document_keywords",
     "export_tf_idf_legacy",
+    "latent_factors",
 ]
 
 

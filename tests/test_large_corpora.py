@@ -135,6 +135,7 @@ COUNTING_QUERIES = [
     "document_keywords",
     "export_tf_idf_legacy",
     "latent_factors",
+    "related_documents",
 ]
 
 

@@ -136,6 +136,7 @@ COUNTING_QUERIES = [
     "export_tf_idf_legacy",
     "latent_factors",
     "related_documents",
+    "search_ranked",
 ]
 
 

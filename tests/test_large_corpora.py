@@ -137,6 +137,7 @@ COUNTING_QUERIES = [
     "latent_factors",
     "related_documents",
     "search_ranked",
+    "term_frequency",
 ]
 
 

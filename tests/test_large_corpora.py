@@ -138,6 +138,7 @@ COUNTING_QUERIES = [
     "related_documents",
     "search_ranked",
     "term_frequency",
+    "tf_idf_job",
 ]
 
 

@@ -139,6 +139,7 @@ COUNTING_QUERIES = [
     "search_ranked",
     "term_frequency",
     "tf_idf_job",
+    "term_statistics",
 ]
 
 

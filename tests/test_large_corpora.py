@@ -140,6 +140,7 @@ COUNTING_QUERIES = [
     "term_frequency",
     "tf_idf_job",
     "term_statistics",
+    "top_words",
 ]
 
 

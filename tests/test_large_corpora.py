@@ -141,6 +141,7 @@ COUNTING_QUERIES = [
     "tf_idf_job",
     "term_statistics",
     "top_words",
+    "frequency_sort_job",
 ]
 
 

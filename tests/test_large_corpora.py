@@ -142,6 +142,7 @@ COUNTING_QUERIES = [
     "term_statistics",
     "top_words",
     "frequency_sort_job",
+    "inverted_index_job",
 ]
 
 

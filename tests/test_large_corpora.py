@@ -143,6 +143,7 @@ COUNTING_QUERIES = [
     "top_words",
     "frequency_sort_job",
     "inverted_index_job",
+    "read_index_postings",
 ]
 
 

@@ -36,7 +36,8 @@ from tallymill.llm.maximum_entropy import (
     group_paths,
 )
 from tallymill.llm.row_sums import BLOCKS, blocks_of, summed_rows
-from tallymill.llm.stored import Stored, store
+from tallymill.llm.row_tables import paired_zeros, put_rows
+from tallymill.llm.stored import Stored, StoredMatrix, store, store_matrix
 from tallymill.llm.vocabulary import SMOOTHING, SYMBOL, UNLISTED, Shortlist, count_tokens, tokens_of
 from tallymill.models.blocks import list_array
 from tallymill.models.passes import MAX_MODEL_VALUES
@@ -159,7 +160,7 @@ class LanguageModel:
         A null or empty text is its end token alone. Null and repeated ids pass through, each row
         with its own scores. Other columns are ignored, and an empty table gives an empty result.
         """
-        weights = store(docs.sparkSession, self.weights)
+        weights = store_matrix(docs.sparkSession, self.weights)
         score = partial(_score, self._classes, weights)
         scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, _SCORED)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -220,14 +221,15 @@ class LanguageModel:
 
     def _update(self, batch: DataFrame, evidence: np.ndarray) -> None:
         limit = _MAX_TILT / len(self.settings.features)
-        weights = store(batch.sparkSession, self.weights)
+        weights = store_matrix(batch.sparkSession, self.weights)
         errors = batch.mapInArrow(partial(_errors, self._classes, weights), BLOCKS)
         for rows, sums in summed_rows(errors, CLASS_SIZE):
             gradient, uses = gradient_and_uses(sums)
             # As in AdaGrad, a weight's steps shrink with all that has been seen of it so far.
             seen = evidence.take(rows, axis=0) + uses / CLASS_SIZE + np.abs(gradient) / 2
             moved = self.weights.take(rows, axis=0) + self.settings.learning_rate * gradient / seen
-            evidence[rows], self.weights[rows] = seen, moved.clip(-limit, limit)
+            put_rows(evidence, rows, seen)
+            put_rows(self.weights, rows, moved.clip(-limit, limit))
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,10 +283,10 @@ def _encode(classes: Stored, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _errors(
-    classes: Stored, stored_weights: Stored, batches: Iterator[pa.RecordBatch]
+    classes: Stored, stored_weights: StoredMatrix, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    (shortlist, softmax), weights = classes.read(), stored_weights.read()
-    sums = np.zeros_like(weights)
+    (shortlist, softmax), (weights, sums) = classes.read(), paired_zeros(*stored_weights.shape)
+    stored_weights.read(into=weights)
     for batch in even_slices(batches):
         if len(texts := batch.filter(batch["symbols"].is_valid())):
             content, offsets = string_buffers(texts["symbols"])
@@ -299,7 +301,7 @@ def _errors(
 
 
 def _score(
-    classes: Stored, stored_weights: Stored, batches: Iterator[pa.RecordBatch]
+    classes: Stored, stored_weights: StoredMatrix, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     (shortlist, softmax), weights = classes.read(), stored_weights.read()
     for batch in text_slices(batches):
@@ -321,7 +323,7 @@ def _score(
 
 
 def _score_unlisted(
-    classes: Stored, stored_weights: Stored, batches: Iterator[pa.RecordBatch]
+    classes: Stored, stored_weights: StoredMatrix, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     (shortlist, softmax), weights = classes.read(), stored_weights.read()
     for rows in filter(len, batches):

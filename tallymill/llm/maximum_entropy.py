@@ -16,11 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 
 from tallymill.llm.batches import offsets_of, scramble
+from tallymill.llm.row_tables import sum_of_rows
 from tallymill.llm.vocabulary import UNLISTED
 
-CLASS_SIZE = 8
+_CLASS_BITS = 3
+CLASS_SIZE = 1 << _CLASS_BITS
 
 _TOKENS_AT_ONCE = 8192
+# The rows of so many choices are still in the processor's cache when their errors are added.
+_CHOICES_AT_ONCE = 2048
 _MAX_LEVELS = 16
 _BEFORE_TEXT = np.uint64(1 << 16)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -28,12 +32,11 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class _Choices:
-    """One choice each for some tokens: its text, weight rows, outcome and predicted shares."""
+    """One choice each for some tokens: its text, weight rows, outcome and unigram shares."""
 
     texts: np.ndarray
     rows: np.ndarray
     chosen: np.ndarray
-    shares: np.ndarray
     unigram_shares: np.ndarray
 
 
@@ -109,11 +112,11 @@ class ClassSoftmax:
         tokens: np.ndarray | None = None,
     ) -> np.ndarray:
         """For each text, log10 of how many times likelier it is than under the unigram model."""
-        return _gains(self._text_choices(weights, symbols, offsets, tokens), len(offsets) - 1)
+        return _gains(weights, self._text_choices(symbols, offsets, tokens), len(offsets) - 1)
 
     def occurrence_gains(self, weights: np.ndarray, found: Occurrences) -> np.ndarray:
         """As `gains`, for each occurrence."""
-        return _gains(self._occurrence_choices(weights, found), len(found.symbols))
+        return _gains(weights, self._occurrence_choices(found), len(found.symbols))
 
     def error_sums(
         self,
@@ -125,12 +128,12 @@ class ClassSoftmax:
     ) -> np.ndarray:
         """What `gradient_and_uses` needs, in the shape of the weights, added ``into`` such sums."""
         sums = np.zeros_like(weights) if into is None else into
-        _add_errors(self._text_choices(weights, symbols, offsets, tokens), sums)
+        _add_errors(weights, self._text_choices(symbols, offsets, tokens), sums)
         return sums
 
     def occurrence_errors(self, weights: np.ndarray, found: Occurrences, into: np.ndarray) -> None:
         """Add the errors of occurrences ``into`` what `error_sums` gave."""
-        _add_errors(self._occurrence_choices(weights, found), into)
+        _add_errors(weights, self._occurrence_choices(found), into)
 
     def contexts(self, tokens: np.ndarray, places: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """A hash of each feature at the ``places``, which lie ``depth`` tokens into their texts."""
@@ -144,74 +147,88 @@ class ClassSoftmax:
         return contexts
 
     def _text_choices(
-        self,
-        weights: np.ndarray,
-        symbols: np.ndarray,
-        offsets: np.ndarray,
-        tokens: np.ndarray | None,
+        self, symbols: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None
     ) -> Iterator[_Choices]:
         tokens = symbols if tokens is None else tokens
         for first in range(0, len(symbols), _TOKENS_AT_ONCE):
             places = first + np.flatnonzero(symbols[first : first + _TOKENS_AT_ONCE] != UNLISTED)
             texts = np.searchsorted(offsets, places, "right") - 1
             contexts = self.contexts(tokens, places, places - offsets[texts])
-            yield from self._symbol_choices(weights, texts, contexts, symbols[places])
+            yield from self._symbol_choices(texts, contexts, symbols[places])
 
-    def _occurrence_choices(self, weights: np.ndarray, found: Occurrences) -> Iterator[_Choices]:
+    def _occurrence_choices(self, found: Occurrences) -> Iterator[_Choices]:
         each = np.arange(len(found.symbols))
-        yield from self._symbol_choices(weights, each, found.contexts, found.symbols)
+        yield from self._symbol_choices(each, found.contexts, found.symbols)
         owners, levels = _levels(found.offsets)
         classes, chosen = np.divmod(found.places[owners] // CLASS_SIZE**levels, CLASS_SIZE)
         layers = scramble((found.symbols[owners] * _MAX_LEVELS + levels).astype(np.uint64))
         keys = found.contexts[:, owners] ^ scramble(layers ^ classes.astype(np.uint64))
         shares = found.sizes / found.sizes.sum(axis=1, keepdims=True)
-        yield self._choose(weights, owners, keys, chosen, shares)
+        yield self._choose(owners, keys, chosen, shares)
 
     def _symbol_choices(
-        self, weights: np.ndarray, texts: np.ndarray, contexts: np.ndarray, members: np.ndarray
+        self, texts: np.ndarray, contexts: np.ndarray, members: np.ndarray
     ) -> Iterator[_Choices]:
         while len(members):
-            classes, chosen = np.divmod(self._slots.take(members).astype(np.int64), CLASS_SIZE)
+            slots = self._slots.take(members).astype(np.int64)
+            classes, chosen = slots >> _CLASS_BITS, slots & (CLASS_SIZE - 1)
             keys, shares = contexts ^ classes.view(np.uint64), self._shares.take(classes, axis=0)
-            yield self._choose(weights, texts, keys, chosen, shares)
+            yield self._choose(texts, keys, chosen, shares)
 
-            inner = np.flatnonzero(classes < len(self._shares) - 1)
-            members = classes[inner] + self._n_leaves
-            texts, contexts = texts[inner], contexts.take(inner, axis=1)
+            members, goes_on = classes + self._n_leaves, classes < len(self._shares) - 1
+            if not goes_on.all():
+                inner = np.flatnonzero(goes_on)
+                members, texts = members.take(inner), texts.take(inner)
+                contexts = contexts.take(inner, axis=1)
 
     def _choose(
-        self,
-        weights: np.ndarray,
-        texts: np.ndarray,
-        keys: np.ndarray,
-        chosen: np.ndarray,
-        unigram_shares: np.ndarray,
+        self, texts: np.ndarray, keys: np.ndarray, chosen: np.ndarray, unigram_shares: np.ndarray
     ) -> _Choices:
-        rows = (keys * _ODD_MULTIPLIER >> np.uint64(64 - self.row_bits)).view(np.int64)
-        shares = np.exp(weights.take(rows, axis=0).sum(axis=0)) * unigram_shares
-        shares /= np.einsum("ij->i", shares)[:, None]
-        chosen = chosen + np.arange(len(chosen)) * CLASS_SIZE
-        return _Choices(texts, rows, chosen, shares, unigram_shares)
+        rows = np.multiply(keys, _ODD_MULTIPLIER, order="C")
+        rows >>= np.uint64(64 - self.row_bits)
+        return _Choices(texts, rows.view(np.int64), chosen, unigram_shares)
 
 
-def _gains(choices: Iterator[_Choices], n_texts: int) -> np.ndarray:
+def _in_parts(choices: Iterator[_Choices]) -> Iterator[_Choices]:
+    """The choices in small parts, with ``chosen`` as places in a part's flattened shares."""
+    starts = np.arange(_CHOICES_AT_ONCE) * CLASS_SIZE
+    for step in choices:
+        for first in range(0, len(step.chosen), _CHOICES_AT_ONCE):
+            part = slice(first, first + _CHOICES_AT_ONCE)
+            chosen = step.chosen[part] + starts[: len(step.chosen) - first]
+            yield _Choices(step.texts[part], step.rows[:, part], chosen, step.unigram_shares[part])
+
+
+def _tilted(weights: np.ndarray, step: _Choices) -> tuple[np.ndarray, np.ndarray]:
+    """The predicted shares before they are scaled to a sum of one, and their sums."""
+    shares = sum_of_rows(weights, step.rows)
+    np.exp(shares, out=shares)
+    shares *= step.unigram_shares
+    return shares, np.einsum("ij->i", shares)
+
+
+def _gains(weights: np.ndarray, choices: Iterator[_Choices], n_texts: int) -> np.ndarray:
     gains = np.zeros(n_texts)
     for step in choices:
-        ratios = step.shares.ravel()[step.chosen] / step.unigram_shares.ravel()[step.chosen]
+        shares, totals = _tilted(weights, step)
+        chosen = step.chosen + np.arange(0, shares.size, CLASS_SIZE)
+        ratios = shares.take(chosen) / totals / step.unigram_shares.take(chosen)
         gains += np.bincount(step.texts, np.log10(ratios), n_texts)
     return gains
 
 
-def _add_errors(choices: Iterator[_Choices], sums: np.ndarray) -> None:
+def _add_errors(weights: np.ndarray, choices: Iterator[_Choices], sums: np.ndarray) -> None:
     # Seen as complex numbers, the values are scattered two at a time.
-    pairs = sums.view(np.complex64).T
-    for step in choices:
-        errors = step.shares
-        errors.ravel()[step.chosen] -= 1
+    pairs = list(sums.view(np.complex64).T)
+    for step in _in_parts(choices):
+        errors, scale = _tilted(weights, step)
+        errors /= scale[:, None]
+        np.subtract.at(errors.ravel(), step.chosen, np.float32(1))
         # A choice's errors add up to zero, so the last column is free to count the uses.
         errors[:, -1] = 1
+        columns = list(errors.view(np.complex64).T)
         for rows in step.rows:
-            for totals, addends in zip(pairs, errors.view(np.complex64).T):
+            for totals, addends in zip(pairs, columns):
                 np.add.at(totals, rows, addends)
 
 

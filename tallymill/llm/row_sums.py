@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallymill.llm.row_tables import put_rows
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.task_files import TaskFolder
 
@@ -21,13 +22,14 @@ _SCHEMA = pa.schema({"first": pa.int64(), "places": pa.binary(), "values": pa.bi
 def blocks_of(matrix: np.ndarray, first: int = 0) -> Iterator[pa.RecordBatch]:
     """`BLOCKS` of a single-precision matrix. A row is filled if its last value is not zero."""
     for start in range(0, len(matrix), _ROWS_PER_BLOCK):
-        places = np.flatnonzero(matrix[start : start + _ROWS_PER_BLOCK, -1] != 0)
+        block = np.ascontiguousarray(matrix[start : start + _ROWS_PER_BLOCK])
+        places = np.flatnonzero(block[:, -1] != 0)
         if len(places):
             yield pa.record_batch(
                 {
                     "first": [first + start],
                     "places": [places.astype(np.uint16).tobytes()],
-                    "values": [matrix.take(start + places, axis=0).tobytes()],
+                    "values": [block.take(places, axis=0).tobytes()],
                 }
             )
 
@@ -41,7 +43,9 @@ def summed_rows(blocks: DataFrame, width: int) -> Iterator[tuple[np.ndarray, np.
     system, path = folder.open()
     system.create_dir(path)
     add_up = partial(_add_up, folder, width)
-    written = blocks.repartition("first").mapInArrow(add_up, "name string").rdd
+    # The matrix does not grow with the input, so further tasks would only add their start-up cost.
+    n_tasks = 2 * blocks.sparkSession.sparkContext.defaultParallelism
+    written = blocks.repartition(n_tasks, "first").mapInArrow(add_up, "name string").rdd
     names = written.collect()
     # Spark would keep the tasks' copies on disk until its next garbage collection.
     written.cleanShuffleDependencies(blocking=True)
@@ -56,7 +60,7 @@ def _add_up(
 ) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(lambda: np.zeros((_ROWS_PER_BLOCK, width), np.float32))
     for first, places, values in _unpacked(batches):
-        totals[first][places] = totals[first].take(places, axis=0) + values
+        put_rows(totals[first], places, totals[first].take(places, axis=0) + values)
     if totals:
         # Each attempt of a task has its own file, and only a finished one is ever named.
         (system, path), name = folder.open(), uuid.uuid4().hex

@@ -7,12 +7,17 @@ was destroyed. This keeps a single copy, which ends with the enclosing `scratch_
 import pickle
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from tallymill.llm.row_tables import aligned_zeros
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.task_files import TaskFolder
 
+_ROWS_AT_ONCE = 32768
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -27,11 +32,41 @@ class Stored:
             return pickle.load(stream)
 
 
-def store(spark: SparkSession, value: object) -> Stored:
-    """Write a value of bounded size where all tasks can read it."""
+@dataclass(frozen=True)
+class StoredMatrix(Stored):
+    """The address of a single-precision matrix. Get one from `store_matrix`."""
+
+    shape: tuple[int, int]
+
+    def read(self, into: np.ndarray | None = None) -> np.ndarray:
+        """The matrix, read piece by piece ``into`` one of its shape or into `aligned_zeros`."""
+        matrix = aligned_zeros(*self.shape) if into is None else into
+        system, path = self.folder.open()
+        with system.open_input_stream(f"{path}/value") as stream:
+            for first in range(0, len(matrix), _ROWS_AT_ONCE):
+                piece = matrix[first : first + _ROWS_AT_ONCE]
+                piece[:] = np.frombuffer(stream.read(piece.nbytes), np.float32).reshape(piece.shape)
+        return matrix
+
+
+def _new_file(spark: SparkSession) -> tuple[TaskFolder, pa.NativeFile]:
     folder = TaskFolder.of(spark, scratch_path(spark, "stored"))
     system, path = folder.open()
     system.create_dir(path)
-    with system.open_output_stream(f"{path}/value") as stream:
+    return folder, system.open_output_stream(f"{path}/value")
+
+
+def store(spark: SparkSession, value: object) -> Stored:
+    """Write a value of bounded size where all tasks can read it."""
+    folder, stream = _new_file(spark)
+    with stream:
         cloudpickle.dump(value, stream)
     return Stored(folder)
+
+
+def store_matrix(spark: SparkSession, matrix: np.ndarray) -> StoredMatrix:
+    """Like `store`, for a single-precision matrix, which tasks can then lay out as they need."""
+    folder, stream = _new_file(spark)
+    with stream:
+        stream.write(memoryview(np.ascontiguousarray(matrix, np.float32)).cast("B"))
+    return StoredMatrix(folder, matrix.shape)

@@ -98,8 +98,8 @@ class Shortlist:
 
     def tokens(self, symbols: np.ndarray, unlisted: np.ndarray) -> np.ndarray:
         """The tokens that `look_up` gave these symbols, given the ``unlisted`` ones in order."""
-        tokens, listed = np.empty(len(symbols), np.int64), symbols != UNLISTED
-        tokens[listed], tokens[~listed] = self._tokens[symbols[listed]], unlisted
+        tokens = self._tokens.take(symbols) if len(self._tokens) else symbols.astype(np.int64)
+        tokens[symbols == UNLISTED] = unlisted
         return tokens
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

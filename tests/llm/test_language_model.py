@@ -2,17 +2,22 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import queries, row_sums
 from tallymill.llm.language_model import LanguageModel, ModelSettings
 from tallymill.llm.maximum_entropy import CLASS_SIZE, ClassSoftmax, gradient_and_uses
+from tallymill.llm.row_tables import paired_zeros
+from tallymill.llm.stored import store_matrix
 from tests.llm.support import DOCS, docs_of, lower, table_rows, words
 from tests.support import assert_same_rows, shared_tables
+from tests.support import settings as session_settings
 
 FEATURES = ModelSettings().features
 
@@ -144,3 +149,34 @@ def test_the_gradient_is_the_slope_of_the_log_likelihood():
     up, down = (softmax.gains(weights + step * direction, *texts).sum() for step in (0.01, -0.01))
     slope = (up - down) * math.log(10) / 0.02
     assert (gradient * direction).sum() == pytest.approx(slope, rel=0.01)
+
+
+def test_weights_and_their_error_sums_share_cache_lines_and_are_never_copied(spark):
+    random = np.random.default_rng(0)
+    softmax = ClassSoftmax(random.random(40) + 0.5, FEATURES, 19)
+    plain = random.normal(size=(1 << 19, CLASS_SIZE)).astype(np.float32)
+    texts = random.integers(40, size=5000), np.array([0, 2000, 5000])
+    stored, (weights, sums) = store_matrix(spark, plain), paired_zeros(*plain.shape)
+
+    tracemalloc.start()
+    softmax.error_sums(stored.read(into=weights), *texts, into=sums)
+    _, allocated = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert allocated < plain.nbytes / 4
+    assert [matrix.ctypes.data % 64 for matrix in (stored.read(), weights, sums)] == [0, 0, 32]
+    assert (weights == plain).all() and (stored.read() == plain).all()
+    assert (sums == softmax.error_sums(plain, *texts)).all()
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_gradients_are_added_up_by_a_few_tasks_for_each_core(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(row_sums, "scratch_path", lambda *_: str(tmp_path))
+    row = np.arange(CLASS_SIZE, dtype=np.float32)[None]
+    blocks = [block for n in range(40) for block in row_sums.blocks_of(row, n << 13)]
+    copies = spark.createDataFrame(pa.Table.from_batches(3 * blocks).combine_chunks())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 40}):
+        totals = {rows.item(): sums for rows, sums in row_sums.summed_rows(copies, CLASS_SIZE)}
+    assert sorted(totals) == [n << 13 for n in range(40)]
+    assert all((sums == 3 * row).all() for sums in totals.values())
+    assert len(list(tmp_path.iterdir())) <= 2 * spark.sparkContext.defaultParallelism

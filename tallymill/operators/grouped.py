@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.functions import wide_sums
 from tallymill.operators.joins import join_lookup, narrowed_to
 from tallymill.operators.ordering import SERIAL, Order
-from tallymill.operators.sizing import spread
+from tallymill.operators.sizing import needs_spreading, spread
 from tallymill.sources.scratch import materialize
 
 PIECE_ROWS = 16_384
@@ -90,6 +90,21 @@ def first_per_group(rows: DataFrame, keys: str | Sequence[str], order: Order, n:
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def first_per_group_in_lots(
+    rows: DataFrame, keys: str | Sequence[str], order: Order, n: int, lot: Column
+) -> DataFrame:
+    """Like `first_per_group`, in tasks of bounded size if the rows come from large stored tables.
+
+    ``lot`` divides a large group over tasks. Only the first rows of each lot then meet.
+    """
+    keys = _names(keys)
+    if needs_spreading(rows):
+        lots = spread(rows.withColumn("_lot", lot), *keys, "_lot")
+        leaders = first_per_group(lots, [*keys, "_lot"], order, n).drop("_lot", "place")
+        rows = spread(leaders, *keys)
+    return first_per_group(rows, keys, order, n)
+
+
 def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The row with the highest version for each key. Map tasks send one row per key."""
     others = F.struct([name for name in rows.columns if name != key])

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import ranking_score, vector_length
-from tallymill.operators.grouped import first_per_group
+from tallymill.operators.grouped import first_per_group, first_per_group_in_lots
 from tallymill.operators.joins import join_lookup
-from tallymill.operators.ordering import secondary_sort
+from tallymill.operators.ordering import Order, secondary_sort
+from tallymill.operators.sizing import spread
 from tallymill.operators.tfidf import top_keywords
 from tallymill.operators.tile_bounds import SCORE_STEP, promising_tiles
 from tallymill.operators.tile_products import best_in_tiles
@@ -37,7 +38,9 @@ PROBES_PER_CHUNK = 1024
 # The first tile is the smallest, since most probes need only that one.
 _FURTHER_TILE_FACTOR = 4
 _CUT_WEIGHTS = 3
+_LOTS_OF_COPIES = 256
 _TILE_KEY = ["word", "tile"]
+_CHUNK_KEY = [*_TILE_KEY, "chunk"]
 _ROUNDING_NOISE = 1e-12
 
 
@@ -88,7 +91,7 @@ def _tails(keywords: DataFrame) -> DataFrame:
     )
     rest = F.slice("vector", F.col("pos") + 1, F.size("vector"))
     return materialize(
-        join_lookup(weights, vocabulary, "term", rows_per_key="holders")
+        spread(join_lookup(weights, vocabulary, "term", rows_per_key="holders"), "doc")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "word", "weight"))).alias("vector"))
         .select("doc", "vector", F.posexplode("vector").alias("pos", "head"))
@@ -100,11 +103,18 @@ def _tails(keywords: DataFrame) -> DataFrame:
 
 def _ranked_targets(tails: DataFrame, n_related: int) -> DataFrame:
     """The tails that could be someone's neighbour, with their ``place`` at their word."""
-    marked = tails.withColumn("digest", F.xxhash64("tail"))
+    # Spark would shuffle the rows once more for a window whose key is a double.
+    marked = tails.withColumns({"digest": F.xxhash64("tail"), "length": F.xxhash64("reach")})
+    equal, lot = ["digest", "word", "length"], F.pmod(F.xxhash64("doc"), _LOTS_OF_COPIES)
     # One more than wanted, because a document may meet itself among them.
-    needed = first_per_group(marked, ["digest", "word", "reach"], ["doc"], n_related + 1)
+    needed = first_per_group_in_lots(marked, equal, ["doc"], n_related + 1, lot)
     order = [ranking_score("reach").desc(), "doc"]
-    return secondary_sort(needed.select(tails.columns), "word", order)
+    return _placed(needed.select(tails.columns), "word", order)
+
+
+def _placed(tails: DataFrame, group: str, order: Order) -> DataFrame:
+    """Add each tail's ``place`` within its group, sorting in tasks of bounded size."""
+    return secondary_sort(spread(tails, group, *order, in_ranges=True), group, order)
 
 
 def _in_further_tiles(targets: DataFrame, size: int) -> DataFrame:
@@ -113,7 +123,7 @@ def _in_further_tiles(targets: DataFrame, size: int) -> DataFrame:
     tiled = targets.withColumn("tile", F.lit(1).cast("bigint"))
     for axis in range(_CUT_WEIGHTS):
         slabs = tiled.withColumns({"slab": F.array(_TILE_KEY), "along": F.get("tail.weight", axis)})
-        placed = secondary_sort(slabs, "slab", [F.round("reach", 2).desc(), F.desc("along"), "doc"])
+        placed = _placed(slabs, "slab", [F.round("reach", 2).desc(), F.desc("along"), "doc"])
         n_tiles = (n_slabs ** (_CUT_WEIGHTS - 1 - axis)).cast("bigint")
         skipped = F.floor((F.col("place") - 1) / (n_tiles * size)) * n_tiles
         tiled = placed.select(*targets.columns, (F.col("tile") + skipped).alias("tile"))
@@ -123,7 +133,7 @@ def _in_further_tiles(targets: DataFrame, size: int) -> DataFrame:
 def _tiles(targets: DataFrame) -> DataFrame:
     """``(word, tile, holders, targets)``, the targets in name order."""
     listed = F.sort_array(F.collect_list(F.struct("doc", "tail"))).alias("targets")
-    return materialize(targets.groupBy(*_TILE_KEY, "holders").agg(listed))
+    return materialize(spread(targets, *_TILE_KEY).groupBy(*_TILE_KEY, "holders").agg(listed))
 
 
 def _with_floors(tails: DataFrame, related: DataFrame, n_related: int) -> DataFrame:
@@ -132,7 +142,7 @@ def _with_floors(tails: DataFrame, related: DataFrame, n_related: int) -> DataFr
     floors = related.where(F.col("place") == n_related).select(
         "doc", floor.alias("floor"), F.col("other_doc").alias("last_name")
     )
-    return tails.join(floors, "doc", "left").fillna({"floor": -1.0})
+    return spread(tails, "doc").join(floors, "doc", "left").fillna({"floor": -1.0})
 
 
 def _improved(related: DataFrame, probes: DataFrame, tiles: DataFrame, n_related: int) -> DataFrame:
@@ -148,15 +158,21 @@ def _probe(probes: DataFrame, tiles: DataFrame, n_probes: str, n_related: int) -
 
     ``n_probes`` names the column, on both sides, that tells how many probes a tile gets.
     """
-    chunk = F.pmod(F.xxhash64("doc"), F.ceil(F.col(n_probes) / PROBES_PER_CHUNK))
-    chunks = (
-        probes.withColumn("chunk", chunk)
-        .repartition(*_TILE_KEY, "chunk")
-        .groupBy(*_TILE_KEY, "chunk")
-        .agg(F.collect_list(F.struct("doc", "tail", "floor")).alias("probes"))
-    )
+    n_chunks = F.ceil(F.col(n_probes) / PROBES_PER_CHUNK)
+    own_chunk = F.pmod(F.xxhash64("doc"), n_chunks).alias("chunk")
+    every_chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).alias("chunk")
+    # A copy of its tile is dealt along with each chunk. A join would choose its own, larger tasks.
+    dealt = probes.select(*_TILE_KEY, own_chunk, F.struct("doc", "tail", "floor").alias("probe"))
+    copies = tiles.select(*_TILE_KEY, every_chunk, "targets")
+    both = dealt.unionByName(copies, allowMissingColumns=True).repartition(*_CHUNK_KEY)
     return (
-        join_lookup(chunks, tiles, _TILE_KEY, rows_per_key=n_probes)
+        spread(both, *_CHUNK_KEY)
+        .groupBy(_CHUNK_KEY)
+        .agg(
+            F.collect_list("probe").alias("probes"),
+            F.flatten(F.collect_list("targets")).alias("targets"),
+        )
+        .where((F.size("probes") > 0) & (F.size("targets") > 0))
         .select("probes", "targets")
         .mapInArrow(
             lambda batches: best_in_tiles(batches, n_related + 1),
@@ -167,6 +183,7 @@ def _probe(probes: DataFrame, tiles: DataFrame, n_probes: str, n_related: int) -
 
 
 def _best_partners(pairs: DataFrame, n_related: int) -> DataFrame:
-    cosines = pairs.groupBy("doc", "other_doc").agg(F.max("similarity").alias("similarity"))
+    best = F.max("similarity").alias("similarity")
+    cosines = spread(pairs, "doc").groupBy("doc", "other_doc").agg(best)
     order = [ranking_score("similarity").desc(), "other_doc"]
     return first_per_group(cosines, "doc", order, n_related)

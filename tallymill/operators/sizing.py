@@ -46,16 +46,21 @@ def _tasks_for(spark: SparkSession, text_bytes: float) -> int:
     return min(max(needed, spark.sparkContext.defaultParallelism), MAX_FILES)
 
 
+def needs_spreading(rows: DataFrame) -> bool:
+    """Whether what the rows are read from is known to be large. Starts no job."""
+    n_bytes = _stored_bytes(rows)
+    return math.isfinite(n_bytes) and not _is_small(rows.sparkSession, n_bytes)
+
+
 def spread(rows: DataFrame, *keys: Column | str, in_ranges: bool = False) -> DataFrame:
     """Deal rows that come from large stored counts over tasks of bounded size, by their keys.
 
     Rows from small inputs, or from inputs of unknown size, are left to the session's settings.
     """
-    spark, n_bytes = rows.sparkSession, _stored_bytes(rows)
-    if _is_small(spark, n_bytes) or math.isinf(n_bytes):
+    if not needs_spreading(rows):
         return rows
     deal = rows.repartitionByRange if in_ranges else rows.repartition
-    return deal(_tasks_for(spark, n_bytes * _TEXT_PER_STORED_BYTE), *keys)
+    return deal(_tasks_for(rows.sparkSession, _stored_bytes(rows) * _TEXT_PER_STORED_BYTE), *keys)
 
 
 class Portions(NamedTuple):

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import inverse_document_frequency, ranking_score
-from tallymill.operators.grouped import first_per_group
+from tallymill.operators.grouped import first_per_group_in_lots
 from tallymill.operators.index import term_averages
 from tallymill.operators.joins import join_by_frequency, join_lookup
 from tallymill.operators.ordering import SERIAL
-from tallymill.operators.sizing import spread
 from tallymill.operators.words import term_frequency
 from tallymill.sources.scratch import materialize
 
@@ -74,8 +73,8 @@ def collection_tf_idf(corpus: DataFrame, listing: DataFrame, label: str) -> Data
 def top_keywords(scores: DataFrame, n: int, by: str = "doc") -> DataFrame:
     """The ``n`` best-scoring words of each document with their ``place``, ties in byte order."""
     # Each task sorts all its scores to find its leaders. The lots divide a long document's words.
-    dealt = spread(scores, by, F.pmod(F.xxhash64("term"), _LOTS_PER_DOCUMENT))
-    return first_per_group(dealt, by, [ranking_score("tfidf").desc(), "term"], n)
+    lot = F.pmod(F.xxhash64("term"), _LOTS_PER_DOCUMENT)
+    return first_per_group_in_lots(scores, by, [ranking_score("tfidf").desc(), "term"], n, lot)
 
 
 def unit_weights(scores: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tallymill.jobs import indexes
 from tallymill.jobs import text as text_jobs
 from tallymill.models import document_matrix, topics
-from tallymill.operators import index, joins, words
+from tallymill.operators import index, joins, similarity, tfidf, words
 from tallymill.plans.lookup import named_queries
+from tallymill.sources.frames import small_frame
 from tallymill.streaming.replay import replay
 from tallymill.streaming.text import InvertedIndexStream
+from tests import brute_force
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, corpus_of, rows_of, settings, written_lines
 
@@ -98,6 +100,43 @@ def test_more_text_is_counted_by_more_tasks_not_by_larger_ones(spark):
     assert largest[1] < 2.5 * largest[0]
 
 
+def made_up_vectors(n_docs: int) -> dict[str, dict[str, float]]:
+    """Made up for the tests: random scores, one word in all documents, and a crowd of copies."""
+    draw = random.Random(0)
+    vectors = {
+        f"{n}.txt": {f"w{k}": draw.uniform(1, 3) for k in [0, *draw.sample(range(n_docs), 3)]}
+        for n in range(n_docs)
+    }
+    return vectors | {f"copy {n}.txt": vectors["0.txt"] for n in range(n_docs // 4)}
+
+
+def scores_of(spark, vectors):
+    cells = [(doc, word, score) for doc, own in vectors.items() for word, score in own.items()]
+    return small_frame(spark, cells, "doc string, term string, tfidf double")
+
+
+def test_more_keywords_are_ranked_by_more_tasks_not_by_larger_ones(spark):
+    largest = []
+    for n_docs in (200, 800):
+        scores = scores_of(spark, made_up_vectors(n_docs) | {None: {"w1": 1.0, "w2": 1.0}})
+        expected = tfidf.top_keywords(scores, 2).collect()
+        with settings(spark, {"spark.tallymill.taskBytes": 10_000}):
+            keywords = tfidf.top_keywords(scores, 2)
+            assert_same_rows(keywords, expected)
+            largest.append(max(rows_by_task(keywords).values()))
+    assert largest[1] < 2 * largest[0]
+
+
+def test_related_documents_are_exact_from_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PROBES_PER_CHUNK", 64)
+    vectors = made_up_vectors(600)
+    with settings(spark, {"spark.tallymill.taskBytes": 12_000}):
+        related = similarity.related_documents(scores_of(spark, vectors), tile_size=16)
+        assert_same_rows(related, brute_force.nearest_by_cosine(vectors, 5))
+        by_task = rows_by_task(related)
+    assert max(by_task.values()) < by_task.total() / (2 * spark.sparkContext.defaultParallelism)
+
+
 def test_streamed_postings_are_merged_in_bounded_tasks(spark):
     corpus = corpus_of(spark, made_up_texts(160))
     with settings(spark, TASK_BYTES):

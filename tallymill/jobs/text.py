@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.grouped import adjacent_pieces
 from tallymill.operators.index import build_postings
 from tallymill.operators.ordering import SERIAL
-from tallymill.operators.sizing import spread
+from tallymill.operators.sizing import KeySample, spread
 from tallymill.operators.tfidf import tf_idf
 from tallymill.operators.words import corpus_size, word_count
 from tallymill.sources import files
@@ -28,7 +28,8 @@ def run_word_count(spark: SparkSession, corpus_dir: str, output: str) -> None:
 
 def write_inverted_index(corpus: DataFrame, output: str) -> None:
     """Write one ``term TAB average,doc:count;...`` line per term, in byte order of term."""
-    write_index_text(build_postings(corpus, serials=True), output)
+    sample = KeySample("term")
+    write_index_text(build_postings(corpus, serials=True, sample=sample), output, sample)
 
 
 def run_inverted_index(spark: SparkSession, corpus_dir: str, output: str) -> None:
@@ -63,11 +64,13 @@ def write_tf_idf(corpus: DataFrame, n_docs: int, output: str, legacy: bool = Fal
     files.require_new(corpus.sparkSession, output)
     score = F.concat("tf", F.lit("-"), "idf", F.lit(TAB)) if legacy else F.col("tfidf")
     line = F.concat_ws(", ", "doc", "term", score.cast("string"))
-    scores = tf_idf(corpus, n_docs, serials=True)
+    sample = KeySample("term", "doc")
+    scores = tf_idf(corpus, n_docs, serials=True, sample=sample)
     # Neighbouring lines are sorted as one row, which shuffles far fewer bytes.
     pieces = adjacent_pieces(scores, "term", "doc", lines=line)
     pieces, order = pieces.withColumn("lines", F.concat_ws("\n", "lines")), ["term", "piece"]
-    write_sorted_lines(spread(pieces, *order, in_ranges=True), output, F.col("lines"), order)
+    ranges = spread(pieces, *order, sample=sample)
+    write_sorted_lines(ranges, output, F.col("lines"), order, in_ranges=True)
     return scores.drop(SERIAL).withColumn("line", line)
 
 

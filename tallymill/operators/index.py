@@ -12,7 +12,7 @@ from tallymill.functions.text import line_terms, lines, terms
 from tallymill.operators.grouped import adjacent_pieces, in_piece_order, sorted_pieces
 from tallymill.operators.joins import join_by_frequency, join_lookup
 from tallymill.operators.ordering import SERIAL
-from tallymill.operators.sizing import spread
+from tallymill.operators.sizing import RANGE, KeySample, spread
 from tallymill.operators.words import positioned_tokens, term_frequency, term_totals
 from tallymill.sources.scratch import materialize
 
@@ -31,12 +31,19 @@ def tokenize_index(corpus: DataFrame, keep_empty: bool = True) -> DataFrame:
     return occurrences if keep_empty else occurrences.where(F.col("term") != "")
 
 
-def build_postings(corpus: DataFrame, keep_empty: bool = True, serials: bool = False) -> DataFrame:
+def build_postings(
+    corpus: DataFrame,
+    keep_empty: bool = True,
+    serials: bool = False,
+    sample: KeySample | None = None,
+) -> DataFrame:
     """``(term, doc, tf)`` of a corpus with one row per line.
 
     With ``serials``, as in `term_frequency`, lists are made from them with one shuffle less.
+    A ``sample`` of their terms also saves `rendered_lists` a pass over them.
     """
-    return term_frequency(corpus, line_terms if keep_empty else terms, serials=serials)
+    tokenizer = line_terms if keep_empty else terms
+    return term_frequency(corpus, tokenizer, serials=serials, sample=sample)
 
 
 def term_averages(postings: DataFrame) -> DataFrame:
@@ -60,13 +67,15 @@ def posting_lists(postings: DataFrame) -> DataFrame:
     return lists.select("term", "avg_freq", F.flatten("pieces").alias("postings"))
 
 
-def rendered_lists(postings: DataFrame, text: Column) -> DataFrame:
+def rendered_lists(postings: DataFrame, text: Column, sample: KeySample | None = None) -> DataFrame:
     """Like `posting_lists`, but ``postings`` is the ``text`` of all of them, run together."""
-    lists = _per_term(postings, text, F.concat_ws("", "items"))
+    lists = _per_term(postings, text, F.concat_ws("", "items"), sample)
     return lists.select("term", "avg_freq", F.concat_ws("", "pieces").alias("postings"))
 
 
-def _per_term(postings: DataFrame, item: Column, finished: Column) -> DataFrame:
+def _per_term(
+    postings: DataFrame, item: Column, finished: Column, sample: KeySample | None = None
+) -> DataFrame:
     """Only finished pieces meet in a term's task. The result is range-partitioned by term."""
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, tf: so_far + tf)
     if SERIAL in postings.columns:
@@ -74,13 +83,14 @@ def _per_term(postings: DataFrame, item: Column, finished: Column) -> DataFrame:
     else:
         pieces = sorted_pieces(postings, "term", ["doc"], items=item, counts=F.col("tf"))
     pieces = pieces.withColumns({"total": total, "df": F.size("counts"), "finished": finished})
-    return (
-        spread(pieces.repartitionByRange("term"), "term", in_ranges=True)
-        .groupBy("term")
-        .agg(
-            average_frequency(F.sum("total"), F.sum("df")).alias("avg_freq"),
-            in_piece_order("finished").alias("pieces"),
-        )
+    if sample:
+        # Grouping by the range too leaves the pieces where they are.
+        by_term = spread(pieces, "term", sample=sample).groupBy("term", RANGE)
+    else:
+        by_term = spread(pieces.repartitionByRange("term"), "term", in_ranges=True).groupBy("term")
+    return by_term.agg(
+        average_frequency(F.sum("total"), F.sum("df")).alias("avg_freq"),
+        in_piece_order("finished").alias("pieces"),
     )
 
 

@@ -4,13 +4,15 @@ Spark sizes a scan's tasks by compressed bytes. Words and their counts take tens
 in a hash table or a sort, so such steps first deal large inputs over tasks of a set size.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallymill.operators.joins import fits_broadcast, join_lookup
 from tallymill.sources.scratch import materialize
@@ -23,6 +25,12 @@ DEFAULT_TASK_BYTES = 8 * 2**20
 _TEXT_PER_STORED_BYTE = 2
 _TASKS_OF_A_SMALL_INPUT = 2
 
+# Limits of a key sample, if every byte of input gave a row. Spark's own stops at a million too.
+_KEYS_PER_TASK = 2048
+_MAX_KEYS = 1_000_000
+
+RANGE = "_range"
+
 
 def task_budget(spark: SparkSession) -> int:
     """The bytes of text whose words one task should hold."""
@@ -52,15 +60,60 @@ def needs_spreading(rows: DataFrame) -> bool:
     return math.isfinite(n_bytes) and not _is_small(rows.sparkSession, n_bytes)
 
 
-def spread(rows: DataFrame, *keys: Column | str, in_ranges: bool = False) -> DataFrame:
+class KeySample:
+    """Sort keys of counts, sampled by the job that stores them.
+
+    To choose ranges by itself, Spark computes the rows of a sort twice, once only for their keys.
+    The sample decides how even the ranges are, but never the order of the rows.
+    """
+
+    def __init__(self, *keys: str):
+        self._keys = keys
+        self._observation = Observation()
+        self._key_type = None
+
+    def watch(self, counts: DataFrame) -> DataFrame:
+        """The same rows, sampled when they are stored. That must happen before `deal`."""
+        self._key_type = counts.select(*self._keys).schema
+        one_in = task_budget(counts.sparkSession) / _KEYS_PER_TASK
+        if needs_spreading(counts):
+            one_in = max(one_in, _stored_bytes(counts) / _MAX_KEYS)
+        picked = F.xxhash64(*counts.columns) % math.ceil(one_in) == 0
+        keys = F.sort_array(F.collect_list(F.when(picked, F.struct(*self._keys))))
+        return counts.observe(self._observation, F.to_json(keys).alias("keys"))
+
+    def deal(self, rows: DataFrame, n_tasks: int, *keys: Column | str) -> DataFrame:
+        """Deal rows made from the counts over successive key ranges, numbered in `RANGE`."""
+        sampled = json.loads(self._observation.get["keys"])
+        n_ranges = max(1, min(n_tasks, len(sampled)))
+        starts = [sampled[number * len(sampled) // n_ranges] for number in range(1, n_ranges)]
+        starts = F.from_json(F.lit(json.dumps(starts)), ArrayType(self._key_type))
+        key, number = F.struct(*keys).cast(self._key_type.toNullable()), F.col(RANGE)
+
+        # A binary search: a row moves on by ever smaller steps, as far as its key reaches.
+        rows = rows.withColumn(RANGE, F.lit(0))
+        for power in reversed(range((n_ranges - 1).bit_length())):
+            further = number + 2**power
+            reached = key >= F.try_element_at(starts, further)
+            rows = rows.withColumn(RANGE, F.when(reached, further).otherwise(number))
+        return rows.repartitionById(n_ranges, number)
+
+
+def spread(
+    rows: DataFrame, *keys: Column | str, in_ranges: bool = False, sample: KeySample | None = None
+) -> DataFrame:
     """Deal rows that come from large stored counts over tasks of bounded size, by their keys.
 
     Rows from small inputs, or from inputs of unknown size, are left to the session's settings.
+    With a ``sample`` of the counts, rows of any number are dealt in ranges, and read only once.
     """
-    if not needs_spreading(rows):
+    if not needs_spreading(rows) and sample is None:
         return rows
+    n_tasks = _tasks_for(rows.sparkSession, _stored_bytes(rows) * _TEXT_PER_STORED_BYTE)
+    if sample:
+        return sample.deal(rows, n_tasks, *keys)
     deal = rows.repartitionByRange if in_ranges else rows.repartition
-    return deal(_tasks_for(rows.sparkSession, _stored_bytes(rows) * _TEXT_PER_STORED_BYTE), *keys)
+    return deal(n_tasks, *keys)
 
 
 class Portions(NamedTuple):

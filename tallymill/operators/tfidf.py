@@ -12,6 +12,7 @@ from tallymill.operators.grouped import first_per_group_in_lots
 from tallymill.operators.index import term_averages
 from tallymill.operators.joins import join_by_frequency, join_lookup
 from tallymill.operators.ordering import SERIAL
+from tallymill.operators.sizing import KeySample
 from tallymill.operators.words import term_frequency
 from tallymill.sources.scratch import materialize
 
@@ -54,12 +55,14 @@ def score_new_counts(
     return joined.select(*counts.columns, (F.col("tf") * idf).alias("tfidf"))
 
 
-def tf_idf(corpus: DataFrame, n_docs: int, serials: bool = False) -> DataFrame:
+def tf_idf(
+    corpus: DataFrame, n_docs: int, serials: bool = False, sample: KeySample | None = None
+) -> DataFrame:
     """``(doc, term, tf, idf, tfidf)`` for every word of every document. Tokenizes the text once.
 
-    `term_frequency` explains ``serials``.
+    `term_frequency` explains ``serials`` and ``sample``.
     """
-    counts = term_frequency(corpus, serials=serials)
+    counts = term_frequency(corpus, serials=serials, sample=sample)
     return score_counts(counts if serials else materialize(counts), n_docs)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import Tokenizer, is_hidden, words
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import running_total, store_with_serials
-from tallymill.operators.sizing import per_document, portions_of
+from tallymill.operators.sizing import KeySample, per_document, portions_of
 from tallymill.sources.scratch import materialize
 
 
@@ -58,15 +58,21 @@ def term_frequency(
     tokenizer: Tokenizer = words,
     by: Sequence[str] = ("doc",),
     serials: bool = False,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """``(term, *by, tf)``: how often each token occurs in each document.
 
     With ``serials`` the counts are stored and numbered for `grouped.adjacent_pieces`: no document
-    that holds a term sorts between two of its rows with consecutive numbers.
+    that holds a term sorts between two of its rows with consecutive numbers. A ``sample`` is filled
+    when the counts are stored.
     """
     if serials:
-        return store_with_serials(_count_in_ranges(corpus, tokenizer, by), ["term", *by])
-    return per_document(corpus, by, partial(_count_tokens, tokenizer=tokenizer, by=by))
+        counts = _count_in_ranges(corpus, tokenizer, by)
+    else:
+        counts = per_document(corpus, by, partial(_count_tokens, tokenizer=tokenizer, by=by))
+    if sample:
+        counts = sample.watch(counts)
+    return store_with_serials(counts, ["term", *by]) if serials else counts
 
 
 def _count_tokens(corpus: DataFrame, tokenizer: Tokenizer, by: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import fields
 from tallymill.operators.index import rendered_lists
+from tallymill.operators.sizing import KeySample
 from tallymill.sources import files
 from tallymill.sources.text import TAB, read_lines, write_sorted_lines
 
@@ -18,12 +19,16 @@ _HEAD = rf"[^\t]*+\t({fields.NUMBER})"
 _POSTING = r"([^:\t]++:[0-9]{1,18}+);"
 
 
-def write_index_text(postings: DataFrame, path: str) -> None:
-    """Write ``(term, doc, tf)`` as one line per term, in byte order of term."""
+def write_index_text(postings: DataFrame, path: str, sample: KeySample | None = None) -> None:
+    """Write ``(term, doc, tf)`` as one line per term, in byte order of term.
+
+    Stored postings that come with a ``sample`` of their terms are read only once.
+    """
     posting = F.concat("doc", F.lit(":"), "tf", F.lit(";"))
     average = F.col("avg_freq").cast("decimal(20,2)")
     line = F.concat("term", F.lit(TAB), average, F.lit(","), "postings")
-    write_sorted_lines(rendered_lists(postings, posting), path, line, ["term"])
+    lists = rendered_lists(postings, posting, sample)
+    write_sorted_lines(lists, path, line, ["term"], in_ranges=sample is not None)
 
 
 def _checked_entries(

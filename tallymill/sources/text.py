@@ -44,19 +44,21 @@ def _keep_leading_mark(line: Column) -> Column:
 
 
 def write_sorted_lines(
-    rows: DataFrame, path: str, line: Column, order: Sequence[Column | str]
+    rows: DataFrame, path: str, line: Column, order: Sequence[Column | str], in_ranges: bool = False
 ) -> None:
     """Write one UTF-8 line per row to a new folder, sorted across the files in name order.
 
     Each file holds a range of the whole sort key. Where a leading key can be very frequent, end
-    the key with a column that varies, so that its rows spread over many files.
+    the key with a column that varies, so that its rows spread over many files. Rows whose
+    partitions are already ``in_ranges`` of that key are only sorted where they are.
     """
     files.require_new(rows.sparkSession, path)
     n_ranges = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-    if n_ranges > MAX_FILES:
+    if n_ranges > MAX_FILES and not in_ranges:
         rows = rows.repartitionByRange(MAX_FILES, *order)
+    sort = rows.sortWithinPartitions if in_ranges else rows.orderBy
     (
-        rows.orderBy(*order)
+        sort(*order)
         .select(_keep_leading_mark(line))
         .write.option("maxRecordsPerFile", 0)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -3,7 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -110,6 +111,21 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while doing the work."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        work()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def corpus_of(spark: SparkSession, texts: dict[str, str]) -> DataFrame:
     """``(doc, line_no, text)`` from each document's lines, given as one string."""
     rows = [

@@ -14,11 +14,20 @@ from tallymill.models import document_matrix, topics
 from tallymill.operators import index, joins, similarity, tfidf, words
 from tallymill.plans.lookup import named_queries
 from tallymill.sources.frames import small_frame
+from tallymill.sources.index_text import write_index_text
 from tallymill.streaming.replay import replay
 from tallymill.streaming.text import InvertedIndexStream
 from tests import brute_force
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_rows, corpus_of, rows_of, settings, written_lines
+from tests.support import (
+    assert_same_rows,
+    corpus_of,
+    part_files,
+    rows_of,
+    rows_read,
+    settings,
+    written_lines,
+)
 
 TASK_BYTES = {"spark.tallymill.taskBytes": 2500}
 
@@ -224,3 +233,41 @@ def test_text_outputs_are_sorted_in_runs_of_lines(spark, corpus, tmp_path, monke
         f"{term}\t{average:.2f}," + "".join(f"{doc}:{tf};" for doc, tf in postings)
         for term, average, postings in lists
     ]
+
+
+def test_sorting_text_outputs_takes_no_extra_pass_over_the_counts(spark, corpus, tmp_path):
+    n_counts = words.term_frequency(corpus).count()
+    write_index = partial(text_jobs.write_inverted_index, corpus, f"{tmp_path}/index")
+    write_scores = partial(text_jobs.write_tf_idf, corpus, 100, f"{tmp_path}/scores")
+    assert n_counts <= rows_read(spark, write_index) < 2 * n_counts
+    # Scores take one more pass, for the document frequencies.
+    assert 2 * n_counts <= rows_read(spark, write_scores) < 3 * n_counts
+
+
+def test_the_scores_of_a_common_word_are_sorted_by_many_tasks(spark, tmp_path):
+    corpus = corpus_of(spark, {f"{n}.txt": f"the w{n}" for n in range(1000)})
+    with settings(spark, TASK_BYTES):
+        text_jobs.write_tf_idf(corpus, 1000, f"{tmp_path}/scores")
+    n_lines = [file.read_text().count("\n") for file in part_files(tmp_path / "scores")]
+    assert sum(n_lines) == 2000 and max(n_lines) < 400
+
+
+# Made up for the test: nulls, repeated and empty lines, and text that sorts otherwise in UTF-16.
+ODD_LINES = [(None, "x y"), ("a", None), ("a", ""), ("b", 'x "z\\'), ("b", 'x "z\\')]
+ODD_LINES += [("😀", "x 😀 \uffff"), ("\uffff", " x é")]
+
+
+@pytest.mark.parametrize("limits", [{}, {"spark.tallymill.taskBytes": 12}])
+@pytest.mark.parametrize(
+    ("lines", "doc_type"),
+    [(ODD_LINES, "string"), ([], "string"), ([(n, f"x w{n}") for n in range(8, 13)], "bigint")],
+)
+def test_sampled_ranges_keep_the_order_of_odd_rows(spark, tmp_path, lines, doc_type, limits):
+    corpus = small_frame(spark, lines, f"doc {doc_type}, text string")
+    with settings(spark, limits):
+        scores = text_jobs.write_tf_idf(corpus, 9, f"{tmp_path}/scores")
+        text_jobs.write_inverted_index(corpus, f"{tmp_path}/index")
+    in_order = scores.orderBy("term", "doc").collect()
+    assert written_lines(tmp_path / "scores") == [row.line for row in in_order]
+    write_index_text(index.build_postings(corpus), f"{tmp_path}/unsampled")
+    assert written_lines(tmp_path / "index") == written_lines(tmp_path / "unsampled")

index_audit: compare postings in tasks of bounded size

Symptom: The audit held more (term, document) counts in each task as the corpus grew, until they spilled to disk.
Evidence: It aggregated whole scan splits and then a fixed number of partitions: 12.9 million shuffled counts and up to 134 MB in a task on a corpus of 2 million lines.
Fix: Measure each document once, deal its text and saved postings over a number of tasks that follows the size, and compare long documents term by term.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1824 -> 1441 s, shuffle 5.37 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 6.60 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 875 -> 671 MB; at 6 GB of input CPU 9951 -> 7478 s, shuffle 34.77 -> 29.37 GB, spill 8.81 -> 0.00 GB, read 37.10 -> 40.12 GB, longest task 93 -> 51 s, peak JVM execution memory of a task 1460 -> 772 MB; with hot keys, at 1 GB of input CPU 1687 -> 1487 s, shuffle 5.37 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 6.60 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 875 -> 671 MB.

@@ -1,14 +1,22 @@
 """Checking a saved inverted index against the corpus as it stands now."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import terms
+from tallymill.operators.joins import fits_broadcast, join_lookup
+from tallymill.operators.sizing import spread_measured, task_budget
 from tallymill.operators.words import tokenize
 from tallymill.sources import files
 from tallymill.sources.corpus import CorpusDirectory
 from tallymill.sources.index_text import read_index_postings
 from tallymill.sources.parquet import write_table
+from tallymill.sources.scratch import materialize
+
+# The lots of a long document fall on tasks by chance, so an even load takes several for each task.
+_LOTS_PER_TASK = 8
 
 
 def write_index_audit(saved: DataFrame, corpus: DataFrame, output: str) -> DataFrame:
@@ -20,30 +28,78 @@ def write_index_audit(saved: DataFrame, corpus: DataFrame, output: str) -> DataF
     """
     files.require_new(corpus.sparkSession, output)
     saved = saved.where(F.col("term") != "").select("term", "doc", "tf")
-    differences = write_table(
-        saved.unionByName(tokenize(corpus, terms), allowMissingColumns=True)
-        .groupBy("term", "doc")
+    corpus = corpus.select("doc", "text")
+    sizes = materialize(_document_sizes(saved, corpus))
+    compared = _compare(saved, corpus, sizes)
+    differences = write_table(compared.where("saved_tf != current_tf"), f"{output}/differences")
+    return write_table(_report(sizes, differences), f"{output}/report")
+
+
+def _document_sizes(saved: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``(doc, n_saved, n_bytes)``: how many postings are saved, and their size with the text."""
+    content = F.coalesce("text", F.concat_ws("", "term", "doc"))
+    return (
+        saved.unionByName(corpus, allowMissingColumns=True)
+        .groupBy("doc")
+        .agg(F.count("term").alias("n_saved"), F.sum(F.octet_length(content) + 1).alias("n_bytes"))
+    )
+
+
+def _compare(saved: DataFrame, corpus: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(term, doc, saved_tf, current_tf)``, counted in tasks of bounded size.
+
+    A document's text and saved postings meet in one task. One that is too long for a task is first
+    counted in lots, and these counts meet its postings term by term.
+    """
+    budget, size = task_budget(corpus.sparkSession), F.col("n_bytes")
+    all_bytes, long_bytes = sizes.agg(F.sum(size), F.sum(F.when(size > budget, size))).first()
+    current, keys = corpus.withColumn("count", F.lit(1)), ["doc"]
+    if long_bytes:
+        n_lots = F.ceil(size * _LOTS_PER_TASK / budget)
+        long = sizes.where(size > budget).select("doc", n_lots.alias("n_lots"))
+        join_long = partial(join_lookup, lookup=long, on="doc", fits=fits_broadcast(long))
+        counted = _count_lots(join_long(corpus), long_bytes).withColumn("long_term", F.col("term"))
+        current = join_long(current, how="left_anti").unionByName(counted, allowMissingColumns=True)
+        long_term = F.when(F.isnotnull("n_lots"), F.col("term"))
+        saved = join_long(saved, how="left").withColumn("long_term", long_term)
+        keys = ["doc", "long_term"]
+
+    both = saved.unionByName(current, allowMissingColumns=True)
+    together = spread_measured(both, all_bytes or 0, *keys)
+    return (
+        tokenize(together, _own_term_or_terms, [*keys, "tf", "count"])
+        .groupBy("term", *keys)
         .agg(
             F.zeroifnull(F.sum("tf")).alias("saved_tf"),
-            F.count_if(F.isnull("tf")).alias("current_tf"),
+            F.zeroifnull(F.sum("count")).alias("current_tf"),
         )
-        .where("saved_tf != current_tf"),
-        f"{output}/differences",
+        .select("term", "doc", "saved_tf", "current_tf")
     )
-    return write_table(_report(saved, differences), f"{output}/report")
 
 
-def _report(saved: DataFrame, differences: DataFrame) -> DataFrame:
+def _own_term_or_terms(text: Column | str) -> Column:
+    return F.when(F.isnull("term"), terms(text)).otherwise(F.array("term"))
+
+
+def _count_lots(corpus: DataFrame, n_bytes: int) -> DataFrame:
+    """``(term, doc, count)`` for each of the ``n_lots`` that a document's lines are dealt into."""
+    # Neither part of the hash depends on row order, so a repeated task deals its rows alike.
+    lot = F.pmod(F.xxhash64(F.spark_partition_id(), "text"), "n_lots")
+    lots = spread_measured(corpus.withColumn("lot", lot), n_bytes, "doc", "lot")
+    return tokenize(lots, terms, ["doc", "lot"]).groupBy("term", "doc", "lot").count().drop("lot")
+
+
+def _report(sizes: DataFrame, differences: DataFrame) -> DataFrame:
     """The right postings are never stored; they are the saved ones that do not differ."""
     was, now = F.col("saved_tf") > 0, F.col("current_tf") > 0
     counts = (
-        differences.unionByName(saved.select("doc"), allowMissingColumns=True)
+        differences.unionByName(sizes.where("n_saved > 0"), allowMissingColumns=True)
         .groupBy("doc")
         .agg(
             F.count_if(~was).alias("n_missing"),
             F.count_if(~now).alias("n_stale"),
             F.count_if(was & now).alias("n_miscounted"),
-            (F.count_if(F.isnull(was)) - F.count_if(was)).alias("n_right"),
+            (F.zeroifnull(F.sum("n_saved")) - F.count_if(was)).alias("n_right"),
         )
     )
     status = (

@@ -116,6 +116,11 @@ def spread(
     return deal(n_tasks, *keys)
 
 
+def spread_measured(rows: DataFrame, text_bytes: int, *keys: Column | str) -> DataFrame:
+    """Deal rows that hold a known amount of text over tasks of bounded size, by their keys."""
+    return rows.repartition(_tasks_for(rows.sparkSession, text_bytes), *keys)
+
+
 class Portions(NamedTuple):
     """The rows of ``short`` documents, which fill ``n_tasks``, and those of ``long`` ones, if any.
 

@@ -5,10 +5,11 @@ from collections import Counter
 from datetime import datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.jobs import indexes
+from tallymill.jobs import audit, indexes
 from tallymill.jobs import text as text_jobs
 from tallymill.models import document_matrix, topics
 from tallymill.operators import index, joins, similarity, tfidf, words
@@ -271,3 +272,44 @@ def test_sampled_ranges_keep_the_order_of_odd_rows(spark, tmp_path, lines, doc_t
     assert written_lines(tmp_path / "scores") == [row.line for row in in_order]
     write_index_text(index.build_postings(corpus), f"{tmp_path}/unsampled")
     assert written_lines(tmp_path / "index") == written_lines(tmp_path / "unsampled")
+
+
+def test_a_larger_audit_takes_more_tasks_not_larger_ones(spark, tmp_path):
+    largest = []
+    for n_docs in (80, 320):
+        removed = {"removed.txt": " ".join(f"gone{n}" for n in range(10 * n_docs))}
+        saved = index.build_postings(corpus_of(spark, removed))
+        corpus, output = corpus_of(spark, made_up_texts(n_docs)), tmp_path / str(n_docs)
+        with settings(spark, TASK_BYTES):
+            audit.write_index_audit(saved, corpus, str(output))
+        n_rows = [pq.read_metadata(file).num_rows for file in part_files(output / "differences")]
+        assert sum(n_rows) == 10 * n_docs + index.build_postings(corpus, keep_empty=False).count()
+        largest.append(max(n_rows))
+    assert largest[1] < 2 * largest[0]
+
+
+@pytest.mark.parametrize("limits", [{}, {"spark.tallymill.taskBytes": 9}])
+def test_an_audit_of_odd_rows(spark, tmp_path, limits):
+    # Made up for the test: null names and texts, repeated rows, and terms that no text can give.
+    postings = [("x", None, 2), ("x", "a", 1), ("x", "a", 1), ("", "b", 1), (None, "b", 1)]
+    saved = small_frame(spark, [*postings, ("x y", "c", 1)], "term string, doc string, tf bigint")
+    lines = [(None, "x y y y"), ("a", "x"), ("a", "x"), ("b", None), ("c", "x y"), ("d", " ,")]
+    corpus = small_frame(spark, lines, "doc string, text string")
+    with settings(spark, limits):
+        report = audit.write_index_audit(saved, corpus, f"{tmp_path}/odd")
+        assert audit.write_index_audit(saved.limit(0), corpus.limit(0), f"{tmp_path}/no").isEmpty()
+    assert rows_of(report) == [
+        ("a", 0, 0, 0, 2, "current"),
+        ("c", 2, 1, 0, 0, "outdated"),
+        (None, 1, 0, 1, 0, "outdated"),
+    ]
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/odd/differences"),
+        [
+            ("x", "c", 0, 1),
+            ("y", "c", 0, 1),
+            ("x y", "c", 1, 0),
+            ("x", None, 2, 1),
+            ("y", None, 0, 3),
+        ],
+    )

@@ -13,7 +13,7 @@ from tallymill.operators.grouped import in_piece_order, sorted_pieces
 from tallymill.operators.index import build_postings
 from tallymill.operators.joins import join_by_frequency, join_lookup
 from tallymill.operators.ordering import number_rows
-from tallymill.operators.sizing import spread
+from tallymill.operators.sizing import RANGE, KeySample, spread
 from tallymill.operators.words import corpus_size, term_frequency
 from tallymill.sources import files
 from tallymill.sources.corpus import CorpusDirectory
@@ -60,8 +60,10 @@ def write_search_index(corpus: DataFrame, output: str) -> DataFrame:
 
 def write_score_index(corpus: DataFrame, n_docs: int, output: str) -> DataFrame:
     """Store ``(term, doc, tfidf)`` for ranked search."""
-    scores = tfidf.tf_idf(corpus, n_docs).select("term", "doc", "tfidf")
-    return write_sorted_table(spread(scores, *TERM_ORDER, in_ranges=True), output, TERM_ORDER)
+    sample = KeySample(*TERM_ORDER)
+    scores = tfidf.tf_idf(corpus, n_docs, sample=sample).select("term", "doc", "tfidf")
+    ranges = spread(scores, *TERM_ORDER, sample=sample).drop(RANGE)
+    return write_sorted_table(ranges, output, TERM_ORDER, in_ranges=True)
 
 
 def write_index_segments(

@@ -35,10 +35,15 @@ def write_sorted_partitions(rows: DataFrame, path: str, order: Sequence[Column |
     return _read_back(rows, path)
 
 
-def write_sorted_table(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
+def write_sorted_table(
+    rows: DataFrame, path: str, order: Sequence[Column | str], in_ranges: bool = False
+) -> DataFrame:
     """Write the rows in one order across all files, one file per key range.
 
-    Filters on the leading key skip the files outside their range.
+    Filters on the leading key skip the files outside their range. Rows whose partitions are already
+    ``in_ranges`` of the key are only sorted where they are.
     """
+    if in_ranges:
+        return write_sorted_partitions(rows, path, order)
     rows.orderBy(*order).write.option("maxRecordsPerFile", 0).parquet(path)
     return _read_back(rows, path)

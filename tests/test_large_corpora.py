@@ -313,3 +313,22 @@ def test_an_audit_of_odd_rows(spark, tmp_path, limits):
             ("y", None, 0, 3),
         ],
     )
+
+
+def test_sorting_the_score_index_takes_no_extra_pass_over_the_counts(spark, corpus, tmp_path):
+    n_counts = words.term_frequency(corpus).count()
+    write = partial(indexes.write_score_index, corpus, 100, f"{tmp_path}/scores")
+    assert 2 * n_counts <= rows_read(spark, write) < 3 * n_counts
+
+
+@pytest.mark.parametrize(
+    "limits", [{}, {"spark.tallymill.taskBytes": 8, joins.BROADCAST_BYTES_SETTING: 40}]
+)
+@pytest.mark.parametrize("lines", [ODD_LINES, []])
+def test_the_score_index_is_in_one_order_across_its_files(spark, tmp_path, lines, limits):
+    corpus = small_frame(spark, lines, "doc string, text string")
+    with settings(spark, limits):
+        indexes.write_score_index(corpus, 9, f"{tmp_path}/scores")
+    tables = map(pq.read_table, part_files(tmp_path / "scores"))
+    expected = tfidf.tf_idf(corpus, 9).select("term", "doc", "tfidf").orderBy("term", "doc")
+    assert [row for table in tables for row in table.to_pylist()] == expected.toArrow().to_pylist()
